@@ -1,0 +1,72 @@
+"""Whether messages were answered within 24 hours.
+
+That span is exactly a day long, so only two times can decide: the last reply on the day of the
+message and the first reply on the day after. Replies are reduced to those per conversation and
+day, and no message is ever compared with all replies.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from inboxframe.distributed.joins import lookup
+from inboxframe.functions.messages import is_incoming, is_outgoing, is_unread
+from inboxframe.functions.times import day_of
+
+DAY_KEY = ["phone_number", "day"]
+
+
+def due_at() -> Column:
+    """When the time to read or answer a message runs out."""
+    return F.col("received_at") + F.lit(timedelta(days=1))
+
+
+def with_day(messages: DataFrame) -> DataFrame:
+    """Add the ``day`` of each message."""
+    return messages.withColumn("day", day_of(F.col("received_at")))
+
+
+def reply_evidence(messages: DataFrame) -> DataFrame:
+    """What each reply says about its own day and the day before, for ``reply_aggregates``."""
+    days_back, sent_at = F.col("days_back"), F.col("received_at")
+    return (
+        messages.where(is_outgoing())
+        .withColumn("days_back", F.explode(F.lit([0, 1])))
+        .select(
+            "phone_number",
+            F.date_sub(day_of(sent_at), days_back).alias("day"),
+            F.when(days_back == 0, sent_at).alias("last_reply_that_day"),
+            F.when(days_back == 1, sent_at).alias("first_reply_next_day"),
+        )
+    )
+
+
+def reply_aggregates() -> dict[str, Column]:
+    """How the ``reply_evidence`` of one conversation and day combines."""
+    return {
+        "last_reply_that_day": F.max("last_reply_that_day"),
+        "first_reply_next_day": F.min("first_reply_next_day"),
+    }
+
+
+def daily_replies(messages: DataFrame) -> DataFrame:
+    """The combined ``reply_evidence`` of a whole log."""
+    aggregates = (item.alias(name) for name, item in reply_aggregates().items())
+    return reply_evidence(messages).groupBy(DAY_KEY).agg(*aggregates)
+
+
+def with_replied(messages: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add ``replied``: a reply is dated from the message to its due time, both included."""
+    same_day = F.col("last_reply_that_day") >= F.col("received_at")
+    next_day = F.col("first_reply_next_day") <= due_at()
+    return (
+        lookup(with_day(messages), replies, DAY_KEY)
+        .withColumn("replied", (same_day | next_day).eqNullSafe(True))
+        .drop(*reply_aggregates())
+    )
+
+
+def is_unread_when_due() -> Column:
+    """The message is incoming and was not read in time."""
+    return is_incoming() & (is_unread() | (F.col("read_at") > due_at()))

@@ -1,0 +1,25 @@
+"""Example parameters, which a job uses when it is called from Python with only a data folder.
+
+The command line does not fall back on them: it asks for each value, or takes the current time.
+"""
+
+from datetime import date, datetime
+
+THREAD_PHONE = "+15550000004"
+MARK_READ_PHONE = "+110010"
+SEARCH_TERM = "invoice"
+
+NOW = datetime(2024, 4, 1)
+FIRST_DAY = date(2023, 10, 1)
+LAST_DAY = date(2024, 3, 31)
+MONTH_STARTS = (
+    datetime(2023, 11, 1),
+    datetime(2023, 12, 1),
+    datetime(2024, 1, 1),
+    datetime(2024, 2, 1),
+    datetime(2024, 3, 1),
+    datetime(2024, 4, 1),
+)
+SCORING_START = datetime(2024, 3, 1)
+SCORING_END = datetime(2024, 3, 31)
+FORECAST_CUT = datetime(2024, 3, 25)

@@ -1,0 +1,34 @@
+"""Incremental upkeep of horizons, inbox and feed, shared by the streaming jobs.
+
+A late reply can turn any number of new messages into seen ones, so counts cannot simply be added
+up. The conversations that a batch touches are counted anew from their unread rows instead.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from inboxframe.operators.inbox import inbox, latest_of_feed, new_messages, read_horizons
+from inboxframe.sources.table_set import KeySet, TableSet
+
+HORIZONS = "horizons"
+INBOX = "inbox"
+FEED = "feed"
+
+
+def advance_horizons(tables: TableSet, messages: DataFrame) -> KeySet:
+    """Take the replies among ``messages`` into account and return their conversations."""
+    return tables.accumulate(
+        HORIZONS, read_horizons(messages), ["phone_number"], last_sent_at=F.max("last_sent_at")
+    )
+
+
+def refresh_inbox(tables: TableSet, changed: KeySet, unread: DataFrame, contacts: DataFrame) -> None:
+    """Replace the inbox entries of the changed conversations, given their unread rows."""
+    entries = inbox(unread, contacts, tables.read(HORIZONS, only=changed))
+    tables.upsert(INBOX, entries, replacing=changed)
+
+
+def refresh_feed(tables: TableSet, unread: DataFrame, contacts: DataFrame, limit: int) -> None:
+    """Replace the feed, given rows that include all new messages."""
+    feed = new_messages(unread, contacts, tables.read(HORIZONS))
+    tables.overwrite(FEED, latest_of_feed(feed, limit))
