@@ -1,6 +1,7 @@
 """Equi-joins in shapes that adaptive execution can split when one key is very frequent."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,11 @@ ROWS_PER_BLOCK = 128
 BLOCKS_PER_STRIDE = 8192
 
 
+def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in which no key is null. Unlike ``dropna``, the filter reaches the scan."""
+    return reduce(DataFrame.where, map(F.isnotnull, keys), rows)
+
+
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys``, where null equals null, and keep the key columns of ``rows``."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -25,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     and sends the whole key to one task. A null-safe join hashes different expressions, which
     gives it the shuffles of its own.
     """
-    return join_null_safe(rows, table.dropna(subset=list(keys)), keys, how)
+    return join_null_safe(rows, with_keys(table, keys), keys, how)
 
 
 def join_range(

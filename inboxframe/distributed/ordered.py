@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
 from inboxframe.distributed.joins import join_null_safe
-from inboxframe.distributed.slicing import SLICE, sort_key, with_slices
+from inboxframe.distributed.slicing import SLICE, CutGroups, long_array, sort_key, with_slices
 
 
 def ascending(order: Sequence[str]) -> list[Column]:
@@ -82,9 +82,13 @@ class _Neighbour:
         return F.coalesce(within, carried)["value"]
 
 
+def _plus(left: Column, right: Column) -> Column:
+    return F.zeroifnull(left) + F.zeroifnull(right)
+
+
 def running_sum(value: Column) -> Measure:
     """The sum of whole numbers from the start of the group through the row. Null counts as 0."""
-    return _Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), backward=False)
+    return _Running(value, F.sum, _plus, backward=False)
 
 
 def running_count(condition: Column | None = None) -> Measure:
@@ -97,6 +101,11 @@ def running_max(value: Column) -> Measure:
     return _Running(value, F.max, F.greatest, backward=False)
 
 
+def remaining_count() -> Measure:
+    """How many rows there are from the row through the end of the group."""
+    return _Running(F.lit(1), F.sum, _plus, backward=True)
+
+
 def remaining_min(value: Column) -> Measure:
     """The smallest value from the row through the end of the group."""
     return _Running(value, F.min, F.least, backward=True)
@@ -114,76 +123,96 @@ def next_value(value: Column) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys``, in ascending ``order`` with nulls last, large groups sliced."""
+    """Rows grouped by ``keys``, in ascending ``order`` with nulls last, large groups sliced.
+
+    Both operations can be limited to the groups in ``only``, a table with one row per key whose
+    other columns are joined to the rows. That join is on key and slice, so it is balanced and
+    shares its shuffle with the window.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_cut: Column | None
+    cut: CutGroups | None
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all measures added so far."""
         return self.sliced.drop(SLICE)
 
-    def add(self, **measures: Measure) -> "OrderedGroups":
+    def add(self, only: DataFrame | None = None, **measures: Measure) -> "OrderedGroups":
         """Add one column per measure. Chained calls share a single shuffle of the rows."""
-        rows = self._with_carried({f"_carried_{name}": item for name, item in measures.items()})
-        own_slice = Window.partitionBy(*self.keys, SLICE)
+        carrying = {f"_carried_{name}": measure for name, measure in measures.items()}
+        if self.cut:
+            rows = self._with_carried(self._carried(carrying))
+        else:
+            rows = self.sliced.withColumns(dict.fromkeys(carrying, F.lit(None)))
+        own_slice = Window.partitionBy(self._slice_keys)
         finished = {
             name: measure.finish(F.col(f"_carried_{name}"), own_slice, self.order)
             for name, measure in measures.items()
         }
-        columns = [*self.sliced.columns, *measures]
-        return replace(self, sliced=rows.withColumns(finished).select(columns))
+        return replace(self, sliced=self._limited(rows, only).withColumns(finished).drop(*carrying))
 
-    def last(self, limit: Column) -> DataFrame:
-        """Keep each group's last ``limit`` rows, where the limit is constant within a group.
+    def last(self, limit: Column, only: DataFrame | None = None) -> DataFrame:
+        """Keep each group's last ``limit`` rows. The limit is a literal or a column of ``only``.
 
         Adds ``recency``, which counts from the last row, and ``position``, which counts from the
         first row kept. Slices that lie beyond the limit are dropped before the shuffle.
         """
-        count = running_count()
-        rows = self._with_carried({"_before": count, "_after": replace(count, backward=True)})
-        before, after = F.zeroifnull("_before").cast("long"), F.zeroifnull("_after").cast("long")
-        own_slice = Window.partitionBy(*self.keys, SLICE).orderBy(descending(self.order))
+        before, after = F.zeroifnull("_before"), F.zeroifnull("_after")
+        if self.cut:
+            sizes = self._carried({"_before": running_count(), "_after": remaining_count()})
+            needed = sizes if only is None else sizes.join(only, list(self.keys))
+            needed = needed.where(after < limit).select(sizes.columns).withColumn("_after", after)
+            rows = self._with_carried(needed).where(~self.cut.is_cut | F.isnotnull("_after"))
+        else:
+            rows = self.sliced.withColumns(dict.fromkeys(["_before", "_after"], F.lit(0).cast("long")))
+        own_slice = Window.partitionBy(self._slice_keys).orderBy(descending(self.order))
         whole_slice = own_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         recency = after + F.row_number().over(own_slice)
         kept = F.least(limit, before + F.count("*").over(whole_slice) + after)
         return (
-            rows.where(after < limit)
-            .withColumns({"recency": recency, "position": kept - recency + 1})
+            self._limited(rows, only)
+            .withColumns({"recency": recency, "position": kept})
             .where(F.col("recency") <= limit)
+            .withColumn("position", F.col("position") - F.col("recency") + 1)
             .drop(SLICE, "_before", "_after")
         )
 
-    def _with_carried(self, measures: dict[str, Measure]) -> DataFrame:
-        if self.is_cut is None:
-            return self.sliced.withColumns({name: F.lit(None) for name in measures})
-        slice_keys = [*self.keys, SLICE]
+    @property
+    def _slice_keys(self) -> list[str]:
+        return [SLICE, *self.keys]
+
+    def _carried(self, measures: dict[str, Measure]) -> DataFrame:
+        """What each slice of the cut groups inherits, in one column per measure."""
         group = Window.partitionBy(*self.keys)
-        carried = (
-            self.sliced.where(self.is_cut)
-            .groupBy(slice_keys)
+        return (
+            self.sliced.where(self.cut.is_cut)
+            .groupBy(self._slice_keys)
             .agg(*(item.summarize(self.order).alias(name) for name, item in measures.items()))
             .withColumns({name: item.carry(F.col(name), group) for name, item in measures.items()})
         )
-        # One row per slice of a cut group: bounded by the number of cuts, not by the data.
-        return join_null_safe(self.sliced, F.broadcast(carried), slice_keys, "left")
+
+    def _with_carried(self, carried: DataFrame) -> DataFrame:
+        # One row per slice of a cut group: bounded by twice the number of cuts, not by the data.
+        return join_null_safe(self.sliced, F.broadcast(carried), self._slice_keys, "left")
+
+    def _limited(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
+        if only is None:
+            return rows
+        if not self.cut:
+            return rows.join(only, list(self.keys))
+        return rows.join(only.withColumn(SLICE, F.explode(self.cut.slices)), self._slice_keys)
 
 
-def ordered_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sample_of: DataFrame | None = None,
-) -> OrderedGroups:
+def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group and order rows for window measures. Null keys form a group.
 
     The rows are scanned more than once, so pass something cheap to compute or a checkpoint.
     """
-    sliced, is_cut = with_slices(rows, keys, order, sample_of)
-    return OrderedGroups(sliced, keys, order, is_cut)
+    sliced, cut = with_slices(rows, keys, order)
+    return OrderedGroups(sliced, keys, order, cut)
 
 
 def sorted_table(rows: DataFrame, order: Sequence[Column]) -> OrderedGroups:
@@ -198,6 +227,6 @@ def sorted_table(rows: DataFrame, order: Sequence[Column]) -> OrderedGroups:
     starts = accumulate((size for _, size, _ in partitions), initial=1)
     shift_of = {index: start - first for (index, _, first), start in zip(partitions, starts)}
     shifts = [shift_of.get(index, 0) for index in range(max(shift_of, default=0) + 1)]
-    position = F.col("position") + F.get(F.lit(shifts), SLICE)
-    is_cut = F.lit(True) if len(partitions) > 1 else None
-    return OrderedGroups(ordered.withColumn("position", position), [], ["position"], is_cut)
+    position = F.col("position") + F.get(long_array(shifts), SLICE)
+    cut = CutGroups(F.lit(True), long_array(shift_of)) if len(partitions) > 1 else None
+    return OrderedGroups(ordered.withColumn("position", position), [], ["position"], cut)

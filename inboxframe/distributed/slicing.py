@@ -22,9 +22,17 @@ SAMPLES_PER_SLICE = 16
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+@dataclass(frozen=True)
+class CutGroups:
+    """Expressions over the keys: whether a group was cut, and the slices that it has."""
+
+    is_cut: Column
+    slices: Column
+
+
 @dataclass(frozen=True)
 class _Cut:
-    """A sampled row at which a slice ends: the hash of its keys and its place, as JSON."""
+    """A sampled row at which a slice ends: the hash of its keys, and its place as JSON."""
 
     group: int
     place: str
@@ -32,26 +40,26 @@ class _Cut:
 
 def sort_key(order: Sequence[str]) -> Column:
     """A struct that compares as the columns do in ascending order with nulls last."""
-    fields = [part for name in order for part in (F.col(name).isNull(), F.col(name))]
+    fields = [part for name in order for part in (F.isnull(name), F.col(name))]
     return F.struct(*(field.alias(f"f{index}") for index, field in enumerate(fields)))
 
 
+def long_array(values: Sequence[int]) -> Column:
+    """A constant array, sent to Spark as one text because ``lit`` makes a call per element."""
+    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+
+
 def with_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    sample_of: DataFrame | None = None,
-) -> tuple[DataFrame, Column | None]:
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, CutGroups | None]:
     """Add the column ``SLICE``, which never decreases along ``order`` within a group.
 
     A sample of bounded size shows which groups are large and where to cut them. It affects only
-    the balance, never a result, and there are at most ``2 * MAX_SLICES`` cuts. ``sample_of`` may
-    name a superset of the rows that is cheaper to scan.
-
-    Also returns a predicate for the rows of the groups that were cut, or None if none was.
+    the balance, never a result. There are at most ``MAX_SLICES`` cuts, and a group without any
+    is slice 0. Also returns which groups were cut, or None if none had to be.
     """
     columns = list(order[:1])
-    cuts = _sample_cuts(rows if sample_of is None else sample_of, keys, columns)
+    cuts = _sample_cuts(rows, keys, columns)
     if len(set(cuts)) < len(cuts):
         # More than a slice of rows tie on the leading column, and they may even be exact copies.
         # A serial number tells them apart, stored so that every later pass sees the same one.
@@ -60,13 +68,13 @@ def with_slices(
         cuts = _sample_cuts(rows, keys, columns)
     if not cuts:
         return rows.withColumn(SLICE, F.lit(0)).drop("_serial"), None
-    is_cut = _group_hash(keys).isin(sorted({cut.group for cut in cuts}))
-    slice_number = F.when(is_cut, _cuts_before(rows, _place(keys, columns), cuts)).otherwise(0)
-    return rows.withColumn(SLICE, slice_number).drop("_serial"), is_cut
+    cut_groups = _cut_groups(_group_hash(keys), [cut.group for cut in cuts])
+    placed = rows.withColumn("_place", F.when(cut_groups.is_cut, _place(keys, columns)))
+    return _with_cuts_passed(placed, cuts).drop("_serial", "_place"), cut_groups
 
 
 def _group_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
 def _place(keys: Sequence[str], columns: Sequence[str]) -> Column:
@@ -74,35 +82,52 @@ def _place(keys: Sequence[str], columns: Sequence[str]) -> Column:
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> list[_Cut]:
-    """Every ``SAMPLES_PER_SLICE``-th sampled row of each group, in order."""
+    """Evenly spaced places within each large group, in order, from a single scan.
+
+    The rows are thinned, dealt at random into a fixed number of buckets, and one is drawn from
+    each. That bounds the sample without knowing the table's size, and estimates the size too.
+    """
     conf = rows.sparkSession.conf
     slices = min(max(2 * int(conf.get("spark.sql.shuffle.partitions")), MIN_SLICES), MAX_SLICES)
     smallest = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    total = rows.count()
-    slice_rows = max(math.ceil(total / slices), smallest)
-    if total <= slice_rows:
-        return []
-    step = min(SAMPLES_PER_SLICE, slice_rows)
+    buckets = slices * SAMPLES_PER_SLICE
+    rate = min(SAMPLES_PER_SLICE / smallest, 1.0)
     sample = (
-        rows.sample(step / slice_rows, seed=0)
-        .select(_place(keys, columns).alias("place"))
+        rows.select(*dict.fromkeys([*keys, *columns]))
+        .sample(rate, seed=0)
+        .select(_place(keys, columns).alias("place"), (F.rand(seed=1 << 32) * buckets).alias("draw"))
+        .groupBy(F.floor("draw"))
+        .agg(F.min_by("place", "draw").alias("place"), F.count("*").alias("size"))
         .orderBy("place")
-        .limit(2 * step * slices)
-        .select("place.group", F.to_json("place", _EXACT_TIMES))
+        .limit(buckets)
+        .select("place.group", F.to_json("place", _EXACT_TIMES).alias("place"), "size")
         .collect()
     )
-    by_group = groupby((_Cut(*row) for row in sample), key=attrgetter("group"))
+    total = sum(row.size for row in sample) / rate
+    if total <= smallest:
+        return []
+    step = math.ceil(len(sample) * max(1 / slices, smallest / total))
+    by_group = groupby((_Cut(row.group, row.place) for row in sample), key=attrgetter("group"))
     return [cut for _, sampled in by_group for cut in list(sampled)[step - 1 : -1 : step]]
 
 
-def _cuts_before(rows: DataFrame, place: Column, cuts: list[_Cut]) -> Column:
-    """How many cuts lie before ``place``, by binary search in a constant array."""
-    place_type = rows.select(place).schema[0].dataType
-    listed = "[" + ",".join(cut.place for cut in cuts) + "]"
-    places = F.from_json(F.lit(listed), ArrayType(place_type), _EXACT_TIMES)
-    jumps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+def _cut_groups(group: Column, groups_of_cuts: list[int]) -> CutGroups:
+    is_cut = group.isin(sorted(set(groups_of_cuts)))
+    listed = long_array(groups_of_cuts)
+    first = F.array_position(listed, group) - 1
+    last = len(groups_of_cuts) + 1 - F.array_position(F.reverse(listed), group)
+    slices = F.when(is_cut, F.sequence(first, last).cast("array<int>")).otherwise(F.lit([0]))
+    return CutGroups(is_cut, slices)
 
-    def advance(passed: Column, jump: Column) -> Column:
-        return F.when(F.get(places, passed + jump - 1) < place, passed + jump).otherwise(passed)
 
-    return F.aggregate(F.lit(jumps), F.lit(0), advance)
+def _with_cuts_passed(rows: DataFrame, cuts: list[_Cut]) -> DataFrame:
+    """Count the cuts before each row's place, by a binary search unrolled into generated code."""
+    listed = "[" + ",".join(cut.place for cut in cuts) + "]"
+    place_type = rows.schema["_place"].dataType.toNullable()
+    places = F.from_json(F.lit(listed), ArrayType(place_type), _EXACT_TIMES)
+    passed, place = F.col(SLICE), F.col("_place")
+    rows = rows.withColumns({SLICE: F.lit(0), "_place": place.cast(place_type)})
+    for jump in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        is_beyond = F.get(places, passed + (jump - 1)) < place
+        rows = rows.withColumn(SLICE, passed + F.when(is_beyond, jump).otherwise(0))
+    return rows

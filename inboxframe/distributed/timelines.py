@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.distributed.joins import join_range, lookup
+from inboxframe.distributed.joins import join_range, lookup, with_keys
 from inboxframe.distributed.ordered import ordered_groups, remaining_min, running_count
 
 
@@ -15,6 +15,7 @@ def with_next_event(
     events: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    /,
     **values: Column,
 ) -> DataFrame:
     """As-of join: give each row the smallest ``values`` among its key's events at or after it.
@@ -23,7 +24,7 @@ def with_next_event(
     events. The sides are merged into one timeline instead of being paired, so the work is linear.
     Rows with a null key find no event.
     """
-    marks = events.dropna(subset=list(keys)).select(
+    marks = with_keys(events, keys).select(
         *keys,
         *order,
         F.lit(True).alias("_is_event"),
@@ -48,16 +49,13 @@ def number_with_probes(
     Both sides have the ``keys`` and ``order`` columns, and ``ties`` orders the rows further. Rows
     of keys without a probe are left out. ``join_range`` can then fetch what each probe saw.
     """
-
-    def timeline(history: DataFrame) -> DataFrame:
-        return history.withColumn("_is_probe", F.lit(False)).unionByName(
-            probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
-        )
-
+    timeline = rows.withColumn("_is_probe", F.lit(False)).unionByName(
+        probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True
+    )
     is_row = ~F.col("_is_probe")
-    probed = lookup(rows, probes.select(*keys).distinct(), keys, "left_semi")
-    groups = ordered_groups(timeline(probed), keys, [*order, "_is_probe", *ties], timeline(rows))
-    numbered = checkpoint(groups.add(number=running_count(is_row)).rows)
+    groups = ordered_groups(timeline, keys, [*order, "_is_probe", *ties])
+    probed = probes.select(*keys).distinct()
+    numbered = checkpoint(groups.add(only=probed, number=running_count(is_row)).rows)
     return (
         numbered.where(is_row).select(*rows.columns, "number"),
         numbered.where(~is_row).select(*probes.columns, F.col("number").alias("seen")),
@@ -82,14 +80,15 @@ def last_rows_in_force(
         "_index", F.floor((F.col("step") - 1) / F.col("_width"))
     )
     depths = asking.groupBy(block).agg(F.max("limit").alias("_depth"))
-    members = lookup(_blocks_of(spans, widths, steps).select(*block, *order), depths, block, "inner")
-    heads = checkpoint(ordered_groups(checkpoint(members), block, order).last(F.col("_depth")))
+    members = checkpoint(_blocks_of(spans, widths, steps).select(*block, *order))
+    heads = checkpoint(ordered_groups(members, block, order).last(F.col("_depth"), only=depths))
     sizes = heads.where(F.col("recency") == 1).select(*block, F.col("position").alias("_size"))
     candidates = join_range(
         lookup(asking, sizes, block, "inner"), heads, block, "recency", F.lit(1), F.least("limit", "_size")
     )
-    merged = ordered_groups(checkpoint(candidates.select("step", "limit", *order)), ["step"], order)
-    return merged.last(F.col("limit")).select("step", "recency", *order)
+    merged = ordered_groups(checkpoint(candidates.select("step", *order)), ["step"], order)
+    latest = merged.last(F.col("limit"), only=queries.select("step", "limit"))
+    return latest.select("step", "recency", *order)
 
 
 def _blocks_of(spans: DataFrame, widths: list[int], steps: int) -> DataFrame:

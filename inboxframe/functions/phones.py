@@ -1,10 +1,13 @@
 """Phone numbers are stored as ``+1`` and ten digits, short codes as five or six bare digits."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 COUNTRY_PREFIX = "+1"
 LONGEST_PREFIXED_SHORT_CODE = 8
+PUNCTUATION = " -()"
 
 
 def short_code_key(phone: Column) -> Column:
@@ -15,8 +18,11 @@ def short_code_key(phone: Column) -> Column:
 
 def canonical_number(phone: Column) -> Column:
     """The stored form of a number that was typed with punctuation or another prefix."""
-    bare = F.translate(phone, " -()", "")
-    return short_code_key(F.regexp_replace(bare, r"\A1?([0-9]{10})\z", COUNTRY_PREFIX + "$1"))
+    bare = reduce(lambda text, sign: F.replace(text, F.lit(sign)), PUNCTUATION, phone)
+    # The length is tested first to spare nearly all rows the regular expression.
+    lacks_prefix = F.octet_length(bare).isin(10, 11) & bare.rlike(r"\A1?[0-9]{10}\z")
+    completed = F.concat(F.lit(COUNTRY_PREFIX), F.substring(bare, -10, 10))
+    return F.when(lacks_prefix, completed).otherwise(short_code_key(bare))
 
 
 def is_well_formed(phone: Column) -> Column:

@@ -13,7 +13,7 @@ from inboxframe.distributed.ordered import ordered_groups, running_count, runnin
 from inboxframe.functions.messages import is_incoming, is_outgoing
 from inboxframe.functions.phones import LONGEST_PREFIXED_SHORT_CODE
 from inboxframe.functions.times import seconds_between, timestamp
-from inboxframe.models.text import TERM_BUCKETS, term_buckets
+from inboxframe.models.text import TERM_BUCKETS, terms
 from inboxframe.operators.conversations import exchanged_messages
 from inboxframe.operators.overdue import daily_replies, with_replied
 
@@ -28,7 +28,7 @@ def reply_likelihood(messages: DataFrame, start: datetime, end: datetime) -> Dat
     nothing that happens after a message can leak into its ``probability``.
     """
     received_at = F.col("received_at")
-    cases = _with_features(checkpoint(_cases(messages, end)))
+    cases = checkpoint(_with_features(_cases(messages, end)))
     training = cases.where(received_at < timestamp(start - timedelta(days=1)))
     scored = cases.where(received_at >= timestamp(start))
     known, answered = training.agg(F.count("*"), F.count_if("replied")).first()
@@ -42,22 +42,27 @@ def reply_likelihood(messages: DataFrame, start: datetime, end: datetime) -> Dat
 
 
 def _cases(messages: DataFrame, end: datetime) -> DataFrame:
-    """Each case with its outcome and its conversation's traffic strictly before it."""
+    """Each case with its outcome and its conversation's traffic strictly before it.
+
+    An incoming row enters the timeline twice: as a case, which sorts before everything of its own
+    time, and as history for later cases.
+    """
     exchanged = exchanged_messages(messages)
-    traffic = exchanged.where(F.col("received_at") < timestamp(end))
+    roles = F.when(is_incoming(), F.lit([False, True])).otherwise(F.lit([True]))
+    is_history = F.col("is_history")
     timeline = (
-        traffic.where(is_incoming())
-        .select(*CASE_COLUMNS)
-        .unionByName(traffic.select("phone_number", "received_at", "direction"), allowMissingColumns=True)
-        .withColumn("is_history", F.col("direction").isNotNull())
+        exchanged.where(F.col("received_at") < timestamp(end))
+        .select(*CASE_COLUMNS, "direction", F.explode(roles).alias("is_history"))
+        .withColumn("message", F.when(~is_history, F.col("message")))
     )
+    heard, sent = is_history & is_incoming(), is_outgoing()
     with_history = ordered_groups(timeline, ["phone_number"], ["received_at", "is_history"]).add(
-        heard=running_count(is_incoming()),
-        sent=running_count(is_outgoing()),
-        last_heard_at=running_max(F.when(is_incoming(), F.col("received_at"))),
-        last_sent_at=running_max(F.when(is_outgoing(), F.col("received_at"))),
+        heard=running_count(heard),
+        sent=running_count(sent),
+        last_heard_at=running_max(F.when(heard, F.col("received_at"))),
+        last_sent_at=running_max(F.when(sent, F.col("received_at"))),
     )
-    cases = with_history.rows.where(~F.col("is_history")).drop("direction", "is_history").distinct()
+    cases = with_history.rows.where(~is_history).drop("direction", "is_history").distinct()
     return with_replied(cases, daily_replies(exchanged))
 
 
@@ -79,5 +84,5 @@ def _with_features(cases: DataFrame) -> DataFrame:
     }
     hasher = HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="terms", outputCol="text")
     assembler = VectorAssembler(inputCols=[*signals, "text"], outputCol="features")
-    described = cases.withColumns(signals | {"terms": term_buckets(F.col("message"))})
-    return assembler.transform(hasher.transform(described))
+    described = cases.withColumns(signals | {"terms": terms(F.col("message"))})
+    return assembler.transform(hasher.transform(described)).select(*CASE_COLUMNS, "replied", "features")

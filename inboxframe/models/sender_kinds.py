@@ -13,7 +13,7 @@ from inboxframe.functions.messages import (
     is_unread_incoming,
 )
 from inboxframe.functions.phones import LONGEST_PREFIXED_SHORT_CODE
-from inboxframe.models.text import TERM_BUCKETS, term_buckets
+from inboxframe.models.text import TERM_BUCKETS, terms
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
 MAX_KINDS = 100
@@ -56,7 +56,8 @@ def _profiles(messages: DataFrame) -> DataFrame:
     )
     vocabularies = (
         numbered.where(is_incoming())
-        .select("phone_number", F.explode_outer(term_buckets(F.col("message"))).alias("term"))
+        .select("phone_number", F.explode_outer(terms(F.col("message"))).alias("term"))
+        .withColumn("term", F.pmod(F.hash("term"), TERM_BUCKETS))
         .distinct()
         .groupBy("phone_number")
         .agg(F.collect_list("term").alias("terms"))

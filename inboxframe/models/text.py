@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 TERM_BUCKETS = 4096
 
-_TERM = r"\p{L}+|[0-9]+|[?!$%]"
+_TERM = r"\p{L}+|[?!$%]"
 
 
-def term_buckets(message: Column) -> Column:
-    """The distinct words, number lengths and telling signs of a text, hashed to a fixed range."""
-    folded = F.regexp_replace(F.lower(F.coalesce(message, F.lit(""))), "[0-9]", "0")
-    terms = F.regexp_extract_all(folded, F.lit(_TERM), 0)
-    return F.array_distinct(F.transform(terms, lambda term: F.pmod(F.hash(term), TERM_BUCKETS)))
+def terms(message: Column) -> Column:
+    """The lower-case words and telling signs of a whole text. A missing text has none."""
+    return F.regexp_extract_all(F.lower(F.coalesce(message, F.lit(""))), F.lit(_TERM), 0)

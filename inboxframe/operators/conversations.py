@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
 from inboxframe.distributed.joins import lookup
+from inboxframe.distributed.ordered import ordered_groups, remaining_min
 from inboxframe.distributed.ranking import exact_quantiles
 from inboxframe.distributed.slicing import sort_key
-from inboxframe.distributed.timelines import with_next_event
 from inboxframe.functions.display import display_body, preview
 from inboxframe.functions.messages import (
     INCOMING,
@@ -61,16 +61,17 @@ def conversation_summary(messages: DataFrame, contacts: DataFrame) -> DataFrame:
 
 def reply_times(messages: DataFrame) -> DataFrame:
     """Every dated incoming message with the first reply at or after it, and the wait for that."""
-    exchanged = exchanged_messages(messages)
-    answered = with_next_event(
-        exchanged.where(is_incoming()).select("message_id", "phone_number", "received_at"),
-        exchanged.where(is_outgoing()),
-        ["phone_number"],
-        ["received_at"],
-        replied_at=F.col("received_at"),
+    received_at = F.col("received_at")
+    timeline = exchanged_messages(messages).select(
+        "message_id", "phone_number", "received_at", is_outgoing().alias("is_reply")
+    )
+    return (
+        ordered_groups(timeline, ["phone_number"], ["received_at", "is_reply"])
+        .add(replied_at=remaining_min(F.when(F.col("is_reply"), received_at)))
+        .rows.where(~F.col("is_reply"))
+        .drop("is_reply")
+        .withColumn("wait_seconds", seconds_between(received_at, F.col("replied_at")))
     )
-    wait = seconds_between(F.col("received_at"), F.col("replied_at"))
-    return answered.withColumn("wait_seconds", wait)
 
 
 def reply_time_by_contact(messages: DataFrame, contacts: DataFrame) -> DataFrame:

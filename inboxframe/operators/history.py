@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,25 +17,39 @@ from inboxframe.functions.messages import (
     is_unread,
 )
 from inboxframe.functions.times import calendar_day, day_of, timestamp
-from inboxframe.operators.inbox import inbox_aggregates
+from inboxframe.operators.inbox import active_conversations, inbox_aggregates
 
 
 def inbox_as_of(messages: DataFrame, moments: Sequence[datetime]) -> DataFrame:
-    """The counts of every active conversation at each moment. Undated messages never count."""
-    as_of = F.col("as_of")
-    all_moments = F.array(*map(timestamp, moments)).cast("array<timestamp_ntz>")
-    existing = messages.withColumn("as_of", F.explode(F.array_distinct(all_moments))).where(
-        F.col("received_at") <= as_of
-    )
-    key = ["as_of", "phone_number"]
-    horizons = (
-        existing.where(is_outgoing()).groupBy(key).agg(F.max("received_at").alias("last_sent_at"))
+    """The counts of every active conversation at each moment. Undated messages never count.
+
+    A conversation's horizons for all moments travel in one row, so a message is joined once and
+    only then repeated for the moments at which it was unread.
+    """
+    if not moments:
+        raise ValueError("At least one moment is needed")
+    received_at = F.col("received_at")
+    instants = [timestamp(moment) for moment in dict.fromkeys(moments)]
+
+    def was_unread(as_of: Column) -> Column:
+        return (received_at <= as_of) & (is_unread() | (F.col("read_at") > as_of))
+
+    def horizon(as_of: Column) -> Column:
+        last_sent_at = F.max(F.when(received_at <= as_of, received_at))
+        return F.struct(as_of.alias("as_of"), last_sent_at.alias("last_sent_at"))
+
+    replies = messages.where(is_outgoing()).groupBy("phone_number")
+    horizons = replies.agg(F.array(*map(horizon, instants)).alias("_horizons"))
+    no_reply = F.lit(None).cast("timestamp_ntz").alias("last_sent_at")
+    no_horizons = F.array(*(F.struct(as_of.alias("as_of"), no_reply) for as_of in instants))
+    counts = (
+        lookup(messages.where(reduce(or_, map(was_unread, instants))), horizons, ["phone_number"])
+        .select("*", F.inline(F.coalesce("_horizons", no_horizons)))
+        .where(was_unread(F.col("as_of")))
+        .groupBy("as_of", "phone_number")
+        .agg(*inbox_aggregates())
     )
-    unread_then = existing.withColumn(
-        "read_at", F.when(F.col("read_at") <= as_of, F.col("read_at"))
-    ).where(is_unread())
-    counts = lookup(unread_then, horizons, key).groupBy(key).agg(*inbox_aggregates())
-    return counts.where(F.col("unread_count") > 0)
+    return active_conversations(counts)
 
 
 def daily_backlog(messages: DataFrame, first_day: date, last_day: date) -> DataFrame:

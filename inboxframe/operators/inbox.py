@@ -17,6 +17,7 @@ from inboxframe.functions.messages import (
     is_incoming,
     is_new,
     is_outgoing,
+    is_past_horizon,
     is_unread,
     is_unread_incoming,
 )
@@ -45,7 +46,7 @@ def inbox_aggregates() -> list[Column]:
     return [
         F.max("received_at").alias("last_activity"),
         F.count_if(is_incoming()).alias("unread_count"),
-        F.count_if(is_new()).alias("truly_new_count"),
+        F.count_if(is_incoming() & is_past_horizon()).alias("truly_new_count"),
     ]
 
 

@@ -62,9 +62,9 @@ def render_threads(
 
 
 def transcript_lines(messages: DataFrame) -> DataFrame:
-    """The full history of every conversation as ``line_no`` and ``line``."""
+    """The full history of every conversation as ``line_no`` and ``line``, by ``volume``."""
     line = wording.thread_line(long_time(F.col("received_at")))
-    return numbered_history(messages).select("phone_number", "line_no", line.alias("line"))
+    return numbered_history(messages).select("phone_number", "line_no", line.alias("line"), "volume")
 
 
 def render_mark_read(read_requests: DataFrame, contacts: DataFrame) -> DataFrame:

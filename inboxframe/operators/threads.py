@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.distributed.joins import join_range, lookup
+from inboxframe.distributed.joins import join_range
 from inboxframe.distributed.ordered import (
     next_value,
     ordered_groups,
@@ -15,6 +14,7 @@ from inboxframe.distributed.ordered import (
     running_count,
 )
 from inboxframe.distributed.ranking import last_rows
+from inboxframe.distributed.slicing import SLICE
 from inboxframe.distributed.timelines import number_with_probes
 from inboxframe.functions.messages import THREAD_ORDER, has_phone, is_dated
 
@@ -57,19 +57,21 @@ def requested_limits(thread_requests: DataFrame) -> DataFrame:
 
 def threads(messages: DataFrame, thread_requests: DataFrame) -> DataFrame:
     """The thread of every requested conversation, each with its own limit."""
-    rows = _thread_rows(messages)
-    requested = lookup(rows, requested_limits(thread_requests), ["phone_number"], "inner")
     return (
-        ordered_groups(requested, ["phone_number"], THREAD_ORDER, sample_of=rows)
-        .last(F.col("max_messages"))
+        ordered_groups(_thread_rows(messages), ["phone_number"], THREAD_ORDER)
+        .last(F.col("max_messages"), only=requested_limits(thread_requests))
         .select("phone_number", "position", *THREAD_COLUMNS)
     )
 
 
 def numbered_history(messages: DataFrame) -> DataFrame:
-    """Every message of every conversation, with ``line_no`` counting from its oldest."""
+    """Every message of every conversation, with ``line_no`` counting from its oldest.
+
+    A conversation lies in one ``volume``, except that a very long one runs through consecutive
+    volumes. The rows of a conversation's volume are together in one partition.
+    """
     groups = ordered_groups(_thread_rows(messages), ["phone_number"], THREAD_ORDER)
-    return groups.add(line_no=running_count()).rows
+    return groups.add(line_no=running_count()).sliced.withColumnRenamed(SLICE, "volume")
 
 
 def threads_at_call_time(calls: DataFrame, messages: DataFrame) -> DataFrame:
@@ -100,15 +102,14 @@ def search_messages(messages: DataFrame, term: str) -> DataFrame:
     """Messages that contain ``term``, ignoring ASCII case, with their neighbours in the thread."""
     is_hit = F.col("message").rlike("(?i)" + re.escape(term))
     rows = _thread_rows(messages, _CONTENT_ORDER)
-    with_hits = checkpoint(rows.where(is_hit).select("phone_number").distinct())
-    searched = lookup(rows, with_hits, ["phone_number"], "left_semi")
+    with_hits = rows.where(is_hit).select("phone_number").distinct()
     neighbours = {
         "previous_message": previous_value(F.col("message")),
         "next_message": next_value(F.col("message")),
     }
-    groups = ordered_groups(searched, ["phone_number"], _CONTENT_ORDER, sample_of=rows)
+    groups = ordered_groups(rows, ["phone_number"], _CONTENT_ORDER).add(with_hits, **neighbours)
     columns = ["message_id", "direction", "phone_number", "message", "received_at"]
-    in_threads = groups.add(**neighbours).rows.where(is_hit).select(*columns, *neighbours)
+    in_threads = groups.rows.where(is_hit).select(*columns, *neighbours)
     loose = messages.where(~has_phone() & is_hit).select(*columns)
     return in_threads.unionByName(loose, allowMissingColumns=True)
 

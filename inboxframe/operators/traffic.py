@@ -1,6 +1,6 @@
 """Exact message volumes over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.ranking import checked_limit
@@ -11,36 +11,49 @@ from inboxframe.operators.contacts import with_contact_name
 
 DEFAULT_TOP_CONTACTS = 10
 
-_VOLUMES = ("message_count", "incoming_count", "outgoing_count", "unread_count")
+_COUNTS = ("message_count", "incoming_count", "outgoing_count", "unread_count", "conversations")
 
 
 def traffic_rollup(messages: DataFrame) -> DataFrame:
-    """Volumes and distinct conversations by day, by month and in total."""
-    day = day_of(F.col("received_at")).alias("day")
-    daily = messages.groupBy(day, "phone_number").agg(
-        F.count("*").alias("message_count"),
-        *direction_counts(),
-        F.count_if(is_unread_incoming()).alias("unread_count"),
+    """Volumes and exact distinct conversations by day, by month and in total.
+
+    Volumes simply add up. For conversations, the days on which a number was active in a month are
+    kept as the bits of one integer, so the shuffle has a row per number and month, not per day.
+    """
+    day, month = F.col("day"), F.col("month")
+    dated = messages.withColumn("day", day_of(F.col("received_at")))
+    volumes = (
+        dated.groupBy(day)
+        .agg(
+            F.count("*").alias("message_count"),
+            *direction_counts(),
+            F.count_if(is_unread_incoming()).alias("unread_count"),
+        )
+        .select("*", F.inline(F.array(_day_period(day), _month_period(day), _total_period())))
+    )
+    day_bit = F.expr("shiftleft(1, coalesce(dayofmonth(day), 1) - 1)")
+    is_first_month = F.row_number().over(Window.partitionBy("phone_number").orderBy(month)) == 1
+    monthly = (
+        dated.where(has_phone())
+        .groupBy("phone_number", F.trunc(day, "month").alias("month"))
+        .agg(F.bit_or(day_bit).alias("active_days"))
+        .withColumn("is_first_month", is_first_month)
     )
-    periods = F.create_map(
-        F.lit("day"),
-        F.coalesce(F.col("day").cast("string"), F.lit(NO_TIME)),
-        F.lit("month"),
-        F.coalesce(month_label(F.col("day")), F.lit(NO_TIME)),
-        F.lit("total"),
-        F.lit("all"),
+    patterns = monthly.groupBy(month, "active_days", "is_first_month").agg(
+        F.count("*").alias("conversations")
     )
-    total_of_nothing = messages.sparkSession.range(1, numPartitions=1).select(
-        F.lit("total").alias("grain"), F.lit("all").alias("period")
+    offsets = F.filter(F.sequence(F.lit(0), F.lit(30)), lambda bit: F.bit_get("active_days", bit) == 1)
+    periods = F.concat(
+        F.transform(offsets, lambda offset: _day_period(F.date_add(month, offset))),
+        F.array_compact(F.array(_month_period(month), F.when(F.col("is_first_month"), _total_period()))),
     )
+    conversations = patterns.select("conversations", F.inline(periods))
+    total_of_nothing = messages.sparkSession.range(1).select(F.inline(F.array(_total_period())))
     return (
-        daily.select("*", F.explode(periods).alias("grain", "period"))
+        volumes.unionByName(conversations, allowMissingColumns=True)
         .unionByName(total_of_nothing, allowMissingColumns=True)
         .groupBy("grain", "period")
-        .agg(
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in _VOLUMES),
-            F.count_distinct("phone_number").alias("conversations"),
-        )
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
     )
 
 
@@ -72,3 +85,19 @@ def top_contacts_by_month(
         (F.col("message_count") / F.col("month_total")).alias("share"),
         "previous_count",
     )
+
+
+def _period(grain: str, label: Column) -> Column:
+    return F.struct(F.lit(grain).alias("grain"), F.coalesce(label, F.lit(NO_TIME)).alias("period"))
+
+
+def _day_period(day: Column) -> Column:
+    return _period("day", day.cast("string"))
+
+
+def _month_period(day: Column) -> Column:
+    return _period("month", month_label(day))
+
+
+def _total_period() -> Column:
+    return _period("total", F.lit("all"))

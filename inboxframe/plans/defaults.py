@@ -23,3 +23,6 @@ MONTH_STARTS = (
 SCORING_START = datetime(2024, 3, 1)
 SCORING_END = datetime(2024, 3, 31)
 FORECAST_CUT = datetime(2024, 3, 25)
+
+# The parameters whose default is one of the values above, apart from ``now``.
+EXAMPLE_PARAMETERS = ("phone", "term", "first_day", "last_day", "moments", "start", "end", "cut")

@@ -7,8 +7,9 @@ cannot show that a request was applied, a ledger beside it does.
 from pyspark.sql import DataFrame
 
 from inboxframe.distributed.checkpoints import checkpoint
+from inboxframe.functions.messages import is_unread
 from inboxframe.operators.events import unlogged_messages, unusable_events
-from inboxframe.operators.read_state import marked_conversations, read_targets
+from inboxframe.operators.read_state import mark_read_on_time, marked_conversations, read_targets
 from inboxframe.operators.sends import sent_messages
 from inboxframe.sources.message_log import MessageLog
 
@@ -29,8 +30,13 @@ def accept_read_requests(log: MessageLog, read_requests: DataFrame) -> DataFrame
 def apply_read_requests(log: MessageLog, read_requests: DataFrame) -> None:
     """Mark the conversations of the requests that no earlier run has applied."""
     targets = accept_read_requests(log, read_requests)
-    conversations = log.tables.key_set(targets.select("phone_number"))
-    log.settle(conversations, marked_conversations(log.open_rows(), targets))
+    log.settle(marked_conversations(log.open_rows(), targets))
+
+
+def apply_targets_on_time(log: MessageLog, open_rows: DataFrame, targets: DataFrame) -> None:
+    """Of the open rows of whole conversations, mark those that were there when a request came."""
+    rows = checkpoint(mark_read_on_time(open_rows, targets))
+    log.settle(rows.where(~is_unread()), still_open=rows.where(is_unread()))
 
 
 def record_sends(log: MessageLog, send_requests: DataFrame, receipts: DataFrame) -> DataFrame:

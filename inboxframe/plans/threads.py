@@ -50,10 +50,14 @@ def latest_per_conversation(
 
 
 def export_transcripts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive every conversation's full history as transcript lines, stored in order."""
+    """Archive every conversation's full history as transcript lines, stored in order.
+
+    A conversation lies in one file. A very long one continues through numbered volume folders.
+    """
     lines = reports.transcript_lines(read_messages(spark, data_dir))
+    in_order = lines.sortWithinPartitions("volume", "phone_number", "line_no")
     folder = output_folder(spark, output, "export_transcripts")
-    return write_table(lines.orderBy("phone_number", "line_no"), folder, "transcripts")
+    return write_table(in_order, folder, "transcripts", partition_by="volume").drop("volume")
 
 
 def threads_at_call_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.functions.messages import is_unread
 from inboxframe.operators import read_state, reports
 from inboxframe.operators.events import received_events
 from inboxframe.operators.inbox import inbox
 from inboxframe.plans import defaults
-from inboxframe.plans.log_changes import apply_read_requests, ingest_received, record_sends
+from inboxframe.plans.log_changes import (
+    apply_read_requests,
+    apply_targets_on_time,
+    ingest_received,
+    record_sends,
+)
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.message_log import ROWS_PER_FILE, MessageLog
 from inboxframe.sources.tables import read_table
@@ -30,8 +34,7 @@ def mark_read(
     """Mark one conversation as read and return the updated log."""
     stored = MessageLog.open(spark, data_dir, log)
     rows = stored.open_rows().where(read_state.is_target_of(phone))
-    conversation = stored.tables.key_set(rows.select("phone_number"))
-    stored.settle(conversation, read_state.mark_read(rows, phone, now))
+    stored.settle(read_state.mark_read(rows, phone, now))
     stored.commit()
     return stored.read()
 
@@ -49,9 +52,7 @@ def replay_read_requests(spark: SparkSession, data_dir: str, log: str | None = N
     """Apply mark-read requests as if each had run on time, and return the updated log."""
     targets = read_state.read_targets(read_table(spark, data_dir, "read_requests"))
     stored = MessageLog.open(spark, data_dir, log)
-    conversations = stored.tables.key_set(targets.select("phone_number"))
-    rows = checkpoint(read_state.mark_read_on_time(stored.open_rows(conversations), targets))
-    stored.settle(conversations, rows.where(~is_unread()), still_open=rows.where(is_unread()))
+    apply_targets_on_time(stored, stored.open_rows(), targets)
     stored.commit()
     return stored.read()
 

@@ -64,12 +64,15 @@ class MessageLog:
         """Replace the open rows of some conversations by rows that stay open."""
         self.tables.upsert(_OPEN, rows, replacing=conversations)
 
-    def settle(
-        self, conversations: KeySet, read: DataFrame, still_open: DataFrame | None = None
-    ) -> None:
-        """Replace the open rows of some conversations by rows read for good, and any others."""
-        self.tables.append(_SETTLED, read)
-        self.revise(conversations, read.limit(0) if still_open is None else still_open)
+    def settle(self, read: DataFrame, still_open: DataFrame | None = None) -> None:
+        """Store open rows that are now read for good.
+
+        Their conversations keep no open rows other than those in ``still_open``. Conversations
+        in which nothing was read are left alone.
+        """
+        stored = self.tables.append(_SETTLED, read)
+        changed = self.tables.key_set(stored.select("phone_number"))
+        self.revise(changed, stored.limit(0) if still_open is None else changed.filter(still_open))
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Rewrite the log sorted by number and time, so that a lookup skips most row groups.

@@ -31,6 +31,10 @@ class KeySet:
     rows: DataFrame
     folder: str
 
+    def filter(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. Null is a key like any other."""
+        return join_null_safe(rows, self.rows, self.rows.columns, "left_semi")
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -77,15 +81,14 @@ class TableSet:
         return StructType.fromJson(self._tables[name].schema)
 
     def read(self, name: str, only: KeySet | None = None) -> DataFrame:
-        """The current rows of a table, or those of some keys. Null is a key like any other."""
+        """The current rows of a table, or those of some keys."""
         parts = self._tables[name].parts
         if only is None:
             return self._current_rows(name, parts)
         if only.folder == parts[-1].folder:
             # The keys came from ``accumulate``, whose part holds exactly their current rows.
             return self._load(only.folder, self.schema(name))
-        rows = self._current_rows(name, parts)
-        return join_null_safe(rows, only.rows, only.rows.columns, "left_semi")
+        return only.filter(self._current_rows(name, parts))
 
     def combined_with(self, name: str, rows: DataFrame, only: KeySet) -> DataFrame:
         """``rows`` plus, in the same columns, what a table holds for some keys, if it exists."""
@@ -124,7 +127,7 @@ class TableSet:
         return self._add(name, part, rows.schema, replacing.rows.columns)
 
     def accumulate(
-        self, name: str, rows: DataFrame, key: Sequence[str], **aggregates: Column
+        self, name: str, rows: DataFrame, key: Sequence[str], /, **aggregates: Column
     ) -> KeySet:
         """Fold rows into a table with one row per key, and return the keys that were touched.
 

@@ -44,10 +44,12 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return output or fresh_folder(spark, job)
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Write a new table into a folder and return what was stored. Never overwrites."""
     location = table_location(folder, name)
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

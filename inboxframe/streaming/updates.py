@@ -11,21 +11,16 @@ from inboxframe.distributed.ranking import checked_limit
 from inboxframe.functions.messages import is_unread
 from inboxframe.operators.events import received_events
 from inboxframe.operators.inbox import DEFAULT_FEED_LIMIT, inbox
-from inboxframe.operators.read_state import (
-    earliest_requests,
-    mark_read_on_time,
-    read_targets,
-    restamped_conversations,
-)
+from inboxframe.operators.read_state import earliest_requests, read_targets, restamped_conversations
 from inboxframe.plans.log_changes import (
     APPLIED_READ_REQUESTS,
     accept_read_requests,
+    apply_targets_on_time,
     ingest_received,
     record_sends,
 )
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.message_log import MessageLog
-from inboxframe.sources.table_set import KeySet
 from inboxframe.streaming.inbox_tables import (
     HORIZONS,
     INBOX,
@@ -97,7 +92,8 @@ def stream_live_inbox(
         targets = accept_read_requests(stored, part_of(batch, "request"))
         numbers = [rows.select("phone_number") for rows in (incoming, outgoing, targets)]
         changed = tables.key_set(reduce(DataFrame.union, numbers))
-        _mark_covered_rows(stored, changed)
+        requests_so_far = tables.read(APPLIED_READ_REQUESTS, only=changed)
+        apply_targets_on_time(stored, checkpoint(stored.open_rows(changed)), requests_so_far)
         if tables.notes.get("inbox_version") == tables.version:
             advance_horizons(tables, outgoing)
             refresh_inbox(tables, changed, stored.open_rows(changed), contacts)
@@ -115,11 +111,3 @@ def stream_live_inbox(
     )
     maintain(tables, "live_inbox", changes, apply, pace)
     return tables.read(INBOX)
-
-
-def _mark_covered_rows(log: MessageLog, conversations: KeySet) -> None:
-    """Stamp the unread rows of some conversations that any request so far covers."""
-    requests = log.tables.read(APPLIED_READ_REQUESTS, only=conversations)
-    requested = log.tables.key_set(requests.select("phone_number"))
-    rows = checkpoint(mark_read_on_time(checkpoint(log.open_rows(requested)), requests))
-    log.settle(requested, rows.where(~is_unread()), still_open=rows.where(is_unread()))
