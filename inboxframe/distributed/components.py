@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     while not passes or not edges.isEmpty():
         moves = materialize(_moves(edges, seed=len(passes)), "moves")
-        edges = materialize(_simplified(_moved(_moved(edges, "a", moves), "b", moves)), "edges")
+        contracted = _moved(_moved(edges, "a", moves), "b", moves, like=edges)
+        edges = materialize(_simplified(contracted), "edges")
         passes.append(moves)
     labels = passes.pop()
     while passes:
@@ -48,11 +49,13 @@ def _moves(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+def _moved(
+    rows: DataFrame, column: str, moves: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Replace the nodes in ``column`` by their targets, where they have one."""
     targets = moves.select(F.col("node").alias(column), F.col("target").alias("_moved"))
     return (
-        lookup(rows, targets, [column])
+        lookup(rows, targets, [column], like=like)
         .withColumn(column, F.coalesce("_moved", column))
         .drop("_moved")
     )

@@ -1,4 +1,4 @@
-"""Equi-joins in shapes that adaptive execution can split when one key is very frequent."""
+"""Equi-joins that stay balanced when one key is very frequent, and cheap when few rows match."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,8 +6,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inboxframe.distributed.slicing import frequent_groups
+
 ROWS_PER_BLOCK = 128
 BLOCKS_PER_STRIDE = 8192
+# A bitmap of keys has at most this many 64-bit words, however many keys there are.
+BITMAP_WORDS = 1 << 22
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within its threshold for broadcasting."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= threshold
 
 
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,16 +33,53 @@ def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join per-key facts to rows whose keys may be skewed. Null keys match nothing.
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, like: DataFrame | None = None
+) -> DataFrame:
+    """``join_null_safe`` for rows whose keys may be skewed.
+
+    A table that is small enough is broadcast by Spark. Otherwise a sample finds the frequent keys.
+    Their rows are dealt to many tasks by input partition, which a retried task repeats exactly,
+    and only their entries in the table are copied to each. The sample is taken from ``like`` if
+    that is given, for which any rows with a similar mix of keys that are cheaper to scan will do.
+    """
+    if fits_broadcast(table):
+        return join_null_safe(rows, table, keys, how)
+    is_frequent, shares = frequent_groups(rows if like is None else like, keys)
+    if shares == 1:
+        return join_null_safe(rows, table, keys, how)
+    salts = F.when(is_frequent, shares).otherwise(1)
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """``join_salted`` with the usual meaning of null: a null key matches nothing."""
+    return join_salted(rows, with_keys(table, keys), keys, how, like)
+
+
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The few rows of a large table whose key is a row of ``wanted``. Null equals null.
 
-    Spark broadcasts ``table`` if it measures it as small. Otherwise adaptive execution splits the
-    frequent keys over many tasks, but only if both sides are shuffled for this very join and
-    nothing downstream reuses its partitioning. A plain join to ``groupBy(keys)`` fails that test
-    and sends the whole key to one task. A null-safe join hashes different expressions, which
-    gives it the shuffles of its own.
+    If the keys are too many to broadcast, a bitmap of their hashes is broadcast instead. It drops
+    most other rows at the scan, so the exact join that follows shuffles little of the table.
     """
-    return join_null_safe(rows, with_keys(table, keys), keys, how)
+    keys = wanted.columns
+    if not fits_broadcast(wanted):
+        word = F.pmod(F.xxhash64(*keys), BITMAP_WORDS)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*keys), 64))
+        bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+        candidates = rows.join(F.broadcast(bitmap), is_set, "left_semi")
+        return join_salted(candidates, wanted.distinct(), keys, "left_semi", like=rows)
+    return join_null_safe(rows, wanted, keys, "left_semi")
 
 
 def join_range(

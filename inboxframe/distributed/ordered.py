@@ -167,7 +167,8 @@ class OrderedGroups:
             needed = needed.where(after < limit).select(sizes.columns).withColumn("_after", after)
             rows = self._with_carried(needed).where(~self.cut.is_cut | F.isnotnull("_after"))
         else:
-            rows = self.sliced.withColumns(dict.fromkeys(["_before", "_after"], F.lit(0).cast("long")))
+            none = F.lit(0).cast("long")
+            rows = self.sliced.withColumns({"_before": none, "_after": none})
         own_slice = Window.partitionBy(self._slice_keys).orderBy(descending(self.order))
         whole_slice = own_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         recency = after + F.row_number().over(own_slice)
@@ -222,7 +223,9 @@ def sorted_table(rows: DataFrame, order: Sequence[Column]) -> OrderedGroups:
     result gives files that are sorted by name.
     """
     serial = {SLICE: F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-    ordered = checkpoint(rows.orderBy(*order).withColumns(serial))
+    # The input partition breaks ties, so that a flood of equal rows can be divided too.
+    in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+    ordered = checkpoint(in_order.drop("_origin").withColumns(serial))
     partitions = sorted(ordered.groupBy(SLICE).agg(F.count("*"), F.min("position")).collect())
     starts = accumulate((size for _, size, _ in partitions), initial=1)
     shift_of = {index: start - first for (index, _, first), start in zip(partitions, starts)}

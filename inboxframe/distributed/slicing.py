@@ -1,6 +1,7 @@
 """Cutting the largest groups of a table into ordered slices of about one task's work."""
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -73,6 +74,12 @@ def with_slices(
     return _with_cuts_passed(placed, cuts).drop("_serial", "_place"), cut_groups
 
 
+def frequent_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
+    """A predicate for the groups larger than a slice, and how many slices the largest would fill."""
+    cuts = Counter(cut.group for cut in _sample_cuts(rows, keys, []))
+    return _group_hash(keys).isin(sorted(cuts)), max(cuts.values(), default=0) + 1
+
+
 def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
@@ -95,8 +102,8 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     sample = (
         rows.select(*dict.fromkeys([*keys, *columns]))
         .sample(rate, seed=0)
-        .select(_place(keys, columns).alias("place"), (F.rand(seed=1 << 32) * buckets).alias("draw"))
-        .groupBy(F.floor("draw"))
+        .select(_place(keys, columns).alias("place"), F.rand(seed=1 << 32).alias("draw"))
+        .groupBy(F.floor(F.col("draw") * buckets))
         .agg(F.min_by("place", "draw").alias("place"), F.count("*").alias("size"))
         .orderBy("place")
         .limit(buckets)

@@ -83,9 +83,8 @@ def last_rows_in_force(
     members = checkpoint(_blocks_of(spans, widths, steps).select(*block, *order))
     heads = checkpoint(ordered_groups(members, block, order).last(F.col("_depth"), only=depths))
     sizes = heads.where(F.col("recency") == 1).select(*block, F.col("position").alias("_size"))
-    candidates = join_range(
-        lookup(asking, sizes, block, "inner"), heads, block, "recency", F.lit(1), F.least("limit", "_size")
-    )
+    reading = lookup(asking, sizes, block, "inner")
+    candidates = join_range(reading, heads, block, "recency", F.lit(1), F.least("limit", "_size"))
     merged = ordered_groups(checkpoint(candidates.select("step", *order)), ["step"], order)
     latest = merged.last(F.col("limit"), only=queries.select("step", "limit"))
     return latest.select("step", "recency", *order)

@@ -18,25 +18,34 @@ from inboxframe.functions.messages import (
 from inboxframe.functions.phones import canonical_number
 
 
-def with_every_contact(rows: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Add ``contact_name``, repeating a row for each contact row of its ``phone_number``."""
-    names = contacts.select("phone_number", F.col("name").alias("contact_name"))
-    return _named(rows, names, "phone_number")
+def with_every_contact(conversations: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Add ``contact_name`` to one row per ``phone_number``, repeating it for each contact row."""
+    return _named(conversations.join(_all_names(contacts), "phone_number", "left"))
 
 
-def with_contact_name(
-    rows: DataFrame, contacts: DataFrame, phone: str = "phone_number"
+def with_contact_name(conversations: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Add ``contact_name`` to one row per ``phone_number``: its smallest name, or the number."""
+    return _named(conversations.join(_chosen_names(contacts), "phone_number", "left"))
+
+
+def with_sender(messages: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Add ``sender`` to messages, repeating each for every contact row of its number."""
+    named = _named(lookup(messages, _all_names(contacts), ["phone_number"]))
+    return named.withColumnRenamed("contact_name", "sender")
+
+
+def with_requested_name(
+    requests: DataFrame, contacts: DataFrame, like: DataFrame | None = None
 ) -> DataFrame:
-    """Add one ``contact_name`` for the column ``phone``: its smallest name, or else the number."""
-    names = contacts.groupBy(F.col("phone_number").alias(phone)).agg(
-        F.min("name").alias("contact_name")
-    )
-    return _named(rows, names, phone)
+    """Add one ``contact_name`` for the ``phone`` as typed. ``like`` is as for ``lookup``."""
+    names = _chosen_names(contacts).withColumnRenamed("phone_number", "phone")
+    return _named(lookup(requests, names, ["phone"], like=like), "phone")
 
 
 def contact_names(messages: DataFrame, contacts: DataFrame) -> DataFrame:
     """The display name of every number in the log."""
-    return with_contact_name(messages.where(has_phone()).select("phone_number").distinct(), contacts)
+    numbers = messages.where(has_phone()).select("phone_number").distinct()
+    return with_contact_name(numbers, contacts)
 
 
 def contact_conflicts(contacts: DataFrame, messages: DataFrame) -> DataFrame:
@@ -68,7 +77,7 @@ def unknown_senders(messages: DataFrame, contacts: DataFrame) -> DataFrame:
         .join(named.select("phone_number").distinct(), "phone_number", "left_anti")
         .select("*", canonical)
     )
-    return lookup(senders, suggestions, ["canonical_number"]).drop("canonical_number")
+    return senders.join(suggestions, "canonical_number", "left").drop("canonical_number")
 
 
 def split_conversations(messages: DataFrame) -> DataFrame:
@@ -117,9 +126,16 @@ def contact_groups(contacts: DataFrame, messages: DataFrame) -> DataFrame:
     return lookup(members, groups, ["component"]).drop("component", "unread_count")
 
 
-def _named(rows: DataFrame, names: DataFrame, phone: str) -> DataFrame:
-    name = display_name(F.col("contact_name"), F.col(phone))
-    return lookup(rows, names, [phone]).withColumn("contact_name", name)
+def _all_names(contacts: DataFrame) -> DataFrame:
+    return contacts.select("phone_number", F.col("name").alias("contact_name"))
+
+
+def _chosen_names(contacts: DataFrame) -> DataFrame:
+    return contacts.groupBy("phone_number").agg(F.min("name").alias("contact_name"))
+
+
+def _named(rows: DataFrame, phone: str = "phone_number") -> DataFrame:
+    return rows.withColumn("contact_name", display_name(F.col("contact_name"), F.col(phone)))
 
 
 def _with_unread_count(numbers: DataFrame, messages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.joins import lookup
+from inboxframe.distributed.joins import matching
 from inboxframe.functions.messages import INCOMING, has_real_id, is_outgoing, new_log_row
 from inboxframe.functions.sends import is_accepted
 from inboxframe.functions.strict_json import as_string, with_json
@@ -49,19 +49,13 @@ def unusable_events(received: DataFrame) -> DataFrame:
 
 def unlogged_messages(received: DataFrame, messages: DataFrame) -> DataFrame:
     """Log rows for the ``received_events`` that the log lacks. The first event of each counts."""
+    usable = received.where("is_usable")
     announced = (
-        received.where("is_usable")
-        .groupBy(MESSAGE_KEY)
+        usable.groupBy(MESSAGE_KEY)
         .agg(F.min_by(F.struct("message", "occurred_at"), "event_id").alias("first"))
         .select(*MESSAGE_KEY, "first.*")
     )
-    # Narrowed to the batch first, so that a batch small enough to broadcast never shuffles the log.
-    logged = lookup(
-        messages.select(MESSAGE_KEY),
-        received.where("is_usable").select(MESSAGE_KEY),
-        MESSAGE_KEY,
-        "left_semi",
-    )
+    logged = matching(messages.select(MESSAGE_KEY), usable.select(MESSAGE_KEY))
     return announced.join(logged.distinct(), MESSAGE_KEY, "left_anti").select(
         new_log_row(INCOMING, phone="phone_number", time="occurred_at")
     )

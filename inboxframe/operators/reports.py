@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from inboxframe.functions import wording
 from inboxframe.functions.display import long_time, short_time
+from inboxframe.functions.sends import is_complete
 from inboxframe.functions.wording import fill, joined_lines, paragraphs
-from inboxframe.operators.contacts import with_contact_name
+from inboxframe.operators.contacts import with_contact_name, with_requested_name
+from inboxframe.operators.sends import send_outcomes
 from inboxframe.operators.threads import numbered_history, requested_limits, threads
 
 
@@ -33,7 +35,8 @@ def render_unread(feed: DataFrame) -> DataFrame:
     previous_sender = F.lag("sender").over(Window.orderBy("position"))
     pieces = feed.select("position", wording.feed_piece(previous_sender).alias("piece"))
     report = paragraphs(F.lit(wording.FEED_TITLE), joined_lines("position", F.col("piece")))
-    return pieces.agg(F.when(F.count("*") > 0, report).otherwise(wording.FEED_EMPTY).alias("report"))
+    report = F.when(F.count("*") > 0, report).otherwise(wording.FEED_EMPTY)
+    return pieces.agg(report.alias("report"))
 
 
 def thread_texts(thread_rows: DataFrame) -> DataFrame:
@@ -63,19 +66,21 @@ def render_threads(
 
 def transcript_lines(messages: DataFrame) -> DataFrame:
     """The full history of every conversation as ``line_no`` and ``line``, by ``volume``."""
-    line = wording.thread_line(long_time(F.col("received_at")))
-    return numbered_history(messages).select("phone_number", "line_no", line.alias("line"), "volume")
+    line = wording.thread_line(long_time(F.col("received_at"))).alias("line")
+    return numbered_history(messages).select("phone_number", "line_no", line, "volume")
 
 
 def render_mark_read(read_requests: DataFrame, contacts: DataFrame) -> DataFrame:
     """The confirmation of every request. The name is looked up by the number as typed."""
     requests = read_requests.select("phone", "requested_at").dropna(subset="phone")
-    return with_contact_name(requests, contacts, "phone").select(
+    return with_requested_name(requests, contacts).select(
         "phone", "requested_at", fill(wording.MARKED_READ, "contact_name").alias("reply")
     )
 
 
-def render_send_outcomes(outcomes: DataFrame, contacts: DataFrame) -> DataFrame:
+def render_send_outcomes(
+    send_requests: DataFrame, receipts: DataFrame, contacts: DataFrame
+) -> DataFrame:
     """The ``reply`` to every valid send request, or null while it is pending."""
     outcome = F.col("outcome")
     reply = (
@@ -83,5 +88,6 @@ def render_send_outcomes(outcomes: DataFrame, contacts: DataFrame) -> DataFrame:
         .when(outcome == "failed", fill(wording.ERROR, "error"))
         .when(outcome == "sent", wording.sent_confirmation())
     )
-    named = with_contact_name(outcomes.where(outcome != "invalid"), contacts, "phone")
+    outcomes = send_outcomes(send_requests.where(is_complete()), receipts)
+    named = with_requested_name(outcomes, contacts, like=send_requests)
     return named.select("request_id", reply.alias("reply"))

@@ -30,8 +30,8 @@ def send_outcomes(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def render_send_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the reply text for every send request: confirmation, refusal or error."""
-    requests, receipts, contacts = read_inputs(spark, data_dir, "send_requests", "receipts", "contacts")
-    return reports.render_send_outcomes(sends.send_outcomes(requests, receipts), contacts)
+    inputs = read_inputs(spark, data_dir, "send_requests", "receipts", "contacts")
+    return reports.render_send_outcomes(*inputs)
 
 
 def sent_content_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from inboxframe.functions.messages import INCOMING, THREAD_ORDER, is_new, is_unr
 from inboxframe.functions.sends import is_accepted, is_approved
 from inboxframe.functions.times import timestamp
 from inboxframe.operators import inbox, read_state, reports, sends, threads
-from inboxframe.operators.contacts import with_every_contact
+from inboxframe.operators.contacts import with_sender
 from inboxframe.plans import defaults
 from inboxframe.plans.log_changes import record_sends
 from inboxframe.sources.inputs import read_inputs
@@ -99,7 +99,7 @@ def join_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with its display name, once per contact row."""
-    return with_every_contact(*read_inputs(spark, data_dir, "messages", "contacts"))
+    return with_sender(*read_inputs(spark, data_dir, "messages", "contacts"))
 
 
 def last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,8 @@ def join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox in order of activity, without storing it."""
-    return inbox.by_latest_activity(inbox.inbox(*read_inputs(spark, data_dir, "messages", "contacts")))
+    entries = inbox.inbox(*read_inputs(spark, data_dir, "messages", "contacts"))
+    return inbox.by_latest_activity(entries)
 
 
 def latest_messages(

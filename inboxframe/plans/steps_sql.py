@@ -21,7 +21,7 @@ PROJECT_COLUMNS = "SELECT phone_number, direction, message, received_at, read_at
 
 JOIN_HORIZON = f"SELECT * FROM messages LEFT JOIN ({inbox_sql.READ_HORIZONS}) USING (phone_number)"
 JOIN_CONTACTS = """
-SELECT messages.*, coalesce(name, phone_number) AS contact_name
+SELECT messages.*, coalesce(name, phone_number) AS sender
 FROM messages LEFT JOIN contacts USING (phone_number)"""
 
 LAST_ACTIVITY = f"SELECT phone_number, last_activity FROM {counts('messages')}"

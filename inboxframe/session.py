@@ -4,10 +4,9 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Joins on a phone number rely on adaptive execution to split a busy number over many tasks.
+    # The jobs salt busy numbers themselves. Adaptive execution evens out whatever skew is left.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide that skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams remember every request id they have seen, which outgrows executor memory.

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from inboxframe.distributed.joins import join_null_safe
+from inboxframe.distributed.checkpoints import materialize
+from inboxframe.distributed.joins import join_null_safe, join_salted, matching
 from inboxframe.sources.folders import Folder
 
 MAX_PARTS = 8
@@ -33,7 +34,7 @@ class KeySet:
 
     def filter(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Null is a key like any other."""
-        return join_null_safe(rows, self.rows, self.rows.columns, "left_semi")
+        return matching(rows, self.rows)
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ class TableSet:
         if only.folder == parts[-1].folder:
             # The keys came from ``accumulate``, whose part holds exactly their current rows.
             return self._load(only.folder, self.schema(name))
-        return only.filter(self._current_rows(name, parts))
+        return self._current_rows(name, parts, only.rows)
 
     def combined_with(self, name: str, rows: DataFrame, only: KeySet) -> DataFrame:
         """``rows`` plus, in the same columns, what a table holds for some keys, if it exists."""
@@ -97,10 +98,12 @@ class TableSet:
         return rows.unionByName(self.read(name, only).select(rows.columns))
 
     def missing_from(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key a table does not hold yet."""
+        """Of rows with distinct keys, those whose key a table does not hold yet."""
         if name not in self:
             return rows
-        return join_null_safe(rows, self.read(name).select(*key), key, "left_anti")
+        rows = materialize(rows, "offered")
+        held = self._current_rows(name, self._tables[name].parts, rows.select(*key))
+        return join_null_safe(rows, held.select(*key), key, "left_anti")
 
     def key_set(self, keys: DataFrame) -> KeySet:
         """Store the distinct rows of ``keys`` for use in ``read`` and ``upsert``."""
@@ -134,8 +137,8 @@ class TableSet:
         Each aggregate, such as a sum or a maximum, reads the column that it is named after.
         """
         if name in self:
-            touched = rows.select(*key).distinct()
-            rows = rows.unionByName(join_null_safe(self.read(name), touched, key, "left_semi"))
+            held = self._current_rows(name, self._tables[name].parts, rows.select(*key))
+            rows = rows.unionByName(held)
         folded = rows.groupBy(*key).agg(*(item.alias(col) for col, item in aggregates.items()))
         folder = self._write(folded)
         stored = self._add(name, _Part(folder, replaces=folder), folded.schema, key)
@@ -148,7 +151,7 @@ class TableSet:
         return self._add(name, part, rows.schema)
 
     def commit(self) -> None:
-        """Publish all changes and ``notes``. Raises ``FileExistsError`` if another run got ahead."""
+        """Publish the changes and ``notes``, or raise ``FileExistsError`` if a rival was first."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         manifest = json.dumps({"tables": tables, "notes": self.notes})
         self._manifests.publish_text(_manifest_name(self.version + 1), manifest)
@@ -198,47 +201,44 @@ class TableSet:
             self._merge_newest_parts(name)
         return self._load(part.folder, schema)
 
-    def _current_rows(self, name: str, parts: list[_Part]) -> DataFrame:
-        """The rows of ``parts`` that no later one of them replaces."""
+    def _current_rows(
+        self, name: str, parts: list[_Part], wanted: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of ``parts`` that no later one of them replaces, for all or the wanted keys."""
+
+        def narrowed(table: DataFrame) -> DataFrame:
+            return table if wanted is None else matching(table, wanted)
+
         schema, key = self.schema(name), self._tables[name].key
-        loaded = [self._load_part(part, schema) for part in parts]
-        last_replacing = max((age for age, part in enumerate(parts) if part.replaces), default=0)
-        if last_replacing == 0:
-            return _union(loaded)
-        older = _union(
-            [rows.withColumn("_part", F.lit(age)) for age, rows in enumerate(loaded[:last_replacing])]
-        )
-        replaced = self._replaced_keys(name, parts).where(F.col("_replaced_by") > 0)
-        is_replaced = [older[column].eqNullSafe(F.col(f"_key_{column}")) for column in key]
-        surviving = older.join(
-            replaced.withColumnsRenamed({column: f"_key_{column}" for column in key}),
-            [*is_replaced, F.col("_part") < F.col("_replaced_by")],
-            "left_anti",
-        )
-        return _union([surviving.drop("_part"), *loaded[last_replacing:]])
-
-    def _replaced_keys(self, name: str, parts: list[_Part]) -> DataFrame:
+        stored = _stacked({index: self._load_part(part, schema) for index, part in enumerate(parts)})
+        rows, replaced = narrowed(stored), self._replaced_keys(name, parts, first=1)
+        if replaced is not None:
+            latest = narrowed(replaced).groupBy(key).agg(F.max("_part").alias("_replaced_at"))
+            rows = join_salted(rows, latest, key, "left", like=stored)
+            rows = rows.where(F.col("_part") >= F.zeroifnull("_replaced_at"))
+        return rows.drop("_part", "_replaced_at")
+
+    def _replaced_keys(self, name: str, parts: list[_Part], first: int) -> DataFrame | None:
+        """The keys that the parts from ``first`` on replace, if they replace any."""
         schema = self.schema(name)
         key_schema = StructType([schema[column] for column in self._tables[name].key])
-        return _union(
-            [
-                self._load(part.replaces, key_schema).withColumn("_replaced_by", F.lit(age))
-                for age, part in enumerate(parts)
-                if part.replaces
-            ]
-        )
+        keys = {
+            index: self._load(part.replaces, key_schema)
+            for index, part in enumerate(parts)
+            if index >= first and part.replaces
+        }
+        return _stacked(keys) if keys else None
 
     def _merge_newest_parts(self, name: str) -> None:
         """Keep reads short. A part is rewritten only once the newer ones together outweigh it."""
         table = self._tables[name]
         sizes = [self._size(part) for part in table.parts]
-        outweighed = (age for age, size in enumerate(sizes) if size <= sum(sizes[age + 1 :]))
+        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
         start = next(outweighed, len(sizes) - 2)
-        newest = table.parts[start:]
-        replaces = None
-        if start > 0 and any(part.replaces for part in newest):
-            replaces = self.key_set(self._replaced_keys(name, newest).select(table.key)).folder
-        table.parts[start:] = [_Part(self._write(self._current_rows(name, newest)), replaces)]
+        replaced = self._replaced_keys(name, table.parts, start) if start > 0 else None
+        replaces = None if replaced is None else self.key_set(replaced.drop("_part")).folder
+        merged = self._write(self._current_rows(name, table.parts[start:]))
+        table.parts[start:] = [_Part(merged, replaces)]
 
     def _size(self, part: _Part) -> int:
         location = f"{self.location}/{part.folder}" if part.files is None else part.folder
@@ -249,5 +249,7 @@ def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _stacked(by_index: dict[int, DataFrame]) -> DataFrame:
+    """Stack tables, with the place of each in the order of changes as ``_part``."""
+    indexed = (rows.withColumn("_part", F.lit(index)) for index, rows in by_index.items())
+    return reduce(DataFrame.unionByName, indexed)

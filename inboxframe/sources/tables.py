@@ -27,12 +27,12 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the declared columns of an input table as a stream of the files that appear in it."""
+    location = table_location(data_dir, name)
+    if spark.read.schema(SCHEMAS[name]).parquet(location).inputFiles():
+        checked_schema(name, spark.read.parquet(location).schema)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    location = table_location(data_dir, name)
-    if not Folder(spark, data_dir).has(f"{name}.parquet"):
-        raise FileNotFoundError(location)
     if Folder(spark, location).exists():
         return reader.parquet(location)
     # The file source takes a single file only in the form of a pattern.

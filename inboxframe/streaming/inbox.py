@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.joins import lookup
+from inboxframe.distributed.joins import join_null_safe, lookup
 from inboxframe.distributed.ranking import checked_limit
 from inboxframe.functions.messages import (
     THREAD_ORDER,
     has_phone,
     is_incoming,
-    is_new,
     is_outgoing,
     is_unread,
     is_unread_incoming,
 )
+from inboxframe.operators.contacts import with_sender
 from inboxframe.operators.inbox import (
     COUNT_COLUMNS,
     DEFAULT_FEED_LIMIT,
     FEED_COLUMNS,
     conversation_counts,
-    with_horizon,
 )
 from inboxframe.operators.read_state import read_targets
 from inboxframe.operators.threads import (
@@ -27,15 +26,18 @@ from inboxframe.operators.threads import (
     THREAD_COLUMNS,
     latest_per_conversation,
 )
-from inboxframe.sources.table_set import TableSet
+from inboxframe.sources.table_set import KeySet, TableSet
 from inboxframe.sources.tables import output_folder, read_table
 from inboxframe.streaming.inbox_tables import (
+    CONVERSATIONS,
     FEED,
-    HORIZONS,
     INBOX,
+    NEW_MESSAGES,
     advance_horizons,
     refresh_feed,
     refresh_inbox,
+    track_new_messages,
+    with_sent_time,
 )
 from inboxframe.streaming.runner import Pace, interleave, maintain, part_of
 
@@ -50,10 +52,12 @@ def stream_inbox(
     tables = TableSet(spark, output_folder(spark, output, "stream_inbox"))
 
     def apply(batch: DataFrame) -> None:
-        changed = tables.key_set(batch.select("phone_number"))
-        advance_horizons(tables, batch)
-        tables.append("unread", batch.where(is_unread()))
-        refresh_inbox(tables, changed, tables.read("unread", only=changed), contacts)
+        changed = _add_to_totals(tables, batch)
+        new = track_new_messages(tables, batch, changed).groupBy("phone_number")
+        new_counts = new.agg(F.count("*").alias("truly_new_count"))
+        totals = tables.read(CONVERSATIONS, only=changed)
+        counts = join_null_safe(totals, new_counts, ["phone_number"], "left").fillna(0)
+        refresh_inbox(tables, changed, counts, contacts)
 
     messages = pace.read(spark, data_dir, "messages").where(is_unread() | is_outgoing())
     maintain(tables, "inbox", messages.select(*_COUNTED), apply, pace)
@@ -87,17 +91,18 @@ def stream_unread(
     pace: Pace = Pace(),
     limit: int = DEFAULT_FEED_LIMIT,
 ) -> DataFrame:
-    """Keep the feed current. All new messages are kept, to move up when a reply withdraws others."""
+    """Keep the feed current. Older new messages move up when a reply withdraws others."""
     limit = checked_limit(limit)
     contacts = read_table(spark, data_dir, "contacts")
     tables = TableSet(spark, output_folder(spark, output, "stream_unread"))
 
+    def whole_feed() -> DataFrame:
+        return with_sender(tables.read(NEW_MESSAGES), contacts)
+
     def apply(batch: DataFrame) -> None:
-        answered = advance_horizons(tables, batch)
-        doubtful = tables.combined_with("new", batch.where(is_unread_incoming()), only=answered)
-        still_new = with_horizon(doubtful, tables.read(HORIZONS)).where(is_new())
-        tables.upsert("new", still_new.select(batch.columns), replacing=answered)
-        refresh_feed(tables, tables.read("new"), contacts, limit)
+        changed = advance_horizons(tables, batch)
+        new = track_new_messages(tables, batch, changed)
+        refresh_feed(tables, changed, with_sender(new, changed.filter(contacts)), whole_feed, limit)
 
     messages = pace.read(spark, data_dir, "messages").where(is_unread_incoming() | is_outgoing())
     shown = (F.when(is_incoming(), F.col(name)).alias(name) for name in ("message_id", "message"))
@@ -126,16 +131,34 @@ def stream_threads(
     return tables.read("threads").select("phone_number", "position", *THREAD_COLUMNS)
 
 
+def _add_to_totals(tables: TableSet, messages: DataFrame) -> KeySet:
+    """Update the figures of each conversation that do not depend on the order of arrival."""
+    increments = with_sent_time(messages).select(
+        "phone_number",
+        "last_sent_at",
+        F.when(is_unread(), F.col("received_at")).alias("last_activity"),
+        is_unread_incoming().cast("long").alias("unread_count"),
+    )
+    return tables.accumulate(
+        CONVERSATIONS,
+        increments,
+        ["phone_number"],
+        last_sent_at=F.max("last_sent_at"),
+        last_activity=F.max("last_activity"),
+        unread_count=F.sum("unread_count"),
+    )
+
+
 def _count_with_reads(tables: TableSet, messages: DataFrame, requests: DataFrame) -> None:
     """Advance each conversation's marks, drop the rows that are now covered and count the rest."""
-    facts = messages.select(
-        "phone_number",
-        is_incoming().alias("has_incoming"),
-        F.when(is_outgoing(), F.col("received_at")).alias("last_sent_at"),
-    ).unionByName(requests.withColumnRenamed("requested_at", "read_until"), allowMissingColumns=True)
+    heard_and_sent = with_sent_time(messages).select(
+        "phone_number", "last_sent_at", is_incoming().alias("has_incoming")
+    )
+    read_until = requests.withColumnRenamed("requested_at", "read_until")
+    facts = heard_and_sent.unionByName(read_until, allowMissingColumns=True)
     latest = {name: F.max(name) for name in ("has_incoming", "last_sent_at", "read_until")}
-    changed = tables.accumulate("marks", facts, ["phone_number"], **latest)
-    marks = tables.read("marks", only=changed)
+    changed = tables.accumulate(CONVERSATIONS, facts, ["phone_number"], **latest)
+    marks = tables.read(CONVERSATIONS, only=changed)
     doubtful = tables.combined_with("unread", messages.where(is_unread()), only=changed)
     is_uncovered = F.col("read_until").isNull() | (F.col("received_at") > F.col("read_until"))
     uncovered = lookup(doubtful, marks, ["phone_number"]).where(is_uncovered)

@@ -1,34 +1,91 @@
-"""Incremental upkeep of horizons, inbox and feed, shared by the streaming jobs.
+"""Incremental upkeep of horizons, new messages, inbox and feed, shared by the streaming jobs."""
 
-A late reply can turn any number of new messages into seen ones, so counts cannot simply be added
-up. The conversations that a batch touches are counted anew from their unread rows instead.
-"""
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inboxframe.operators.inbox import inbox, latest_of_feed, new_messages, read_horizons
+from inboxframe.distributed.joins import join_null_safe, matching
+from inboxframe.distributed.slicing import sort_key
+from inboxframe.functions.messages import FEED_ORDER, is_new, is_outgoing, is_unread_incoming
+from inboxframe.operators.contacts import with_every_contact
+from inboxframe.operators.inbox import (
+    INBOX_COLUMNS,
+    active_conversations,
+    latest_of_feed,
+    with_horizon,
+)
 from inboxframe.sources.table_set import KeySet, TableSet
 
-HORIZONS = "horizons"
+CONVERSATIONS = "conversations"
+NEW_MESSAGES = "new_messages"
 INBOX = "inbox"
 FEED = "feed"
 
 
+def with_sent_time(messages: DataFrame) -> DataFrame:
+    """Add ``last_sent_at``, the horizon that a message sets if it is a reply."""
+    return messages.withColumn("last_sent_at", F.when(is_outgoing(), F.col("received_at")))
+
+
 def advance_horizons(tables: TableSet, messages: DataFrame) -> KeySet:
-    """Take the replies among ``messages`` into account and return their conversations."""
-    return tables.accumulate(
-        HORIZONS, read_horizons(messages), ["phone_number"], last_sent_at=F.max("last_sent_at")
-    )
+    """Take the replies among ``messages`` into account and return the conversations of all."""
+    horizon = F.max("last_sent_at")
+    sent_times = with_sent_time(messages).select("phone_number", "last_sent_at")
+    return tables.accumulate(CONVERSATIONS, sent_times, ["phone_number"], last_sent_at=horizon)
+
+
+def track_new_messages(tables: TableSet, batch: DataFrame, changed: KeySet) -> DataFrame:
+    """Keep a table of exactly the new messages, and return those of the changed conversations.
+
+    A late reply can answer any number of them, so counts alone would not do. A horizon never moves
+    back, so a message that is dropped is never needed again, and only answered conversations have
+    their rows rewritten.
+    """
+    answered = tables.key_set(batch.where(is_outgoing()).select("phone_number"))
+    doubtful = tables.combined_with(NEW_MESSAGES, batch.where(is_unread_incoming()), only=answered)
+    horizons = tables.read(CONVERSATIONS, only=changed).select("phone_number", "last_sent_at")
+    still_new = with_horizon(doubtful, horizons).where(is_new())
+    tables.upsert(NEW_MESSAGES, still_new.select(batch.columns), replacing=answered)
+    return tables.read(NEW_MESSAGES, only=changed)
+
+
+def refresh_inbox(
+    tables: TableSet, changed: KeySet, counts: DataFrame, contacts: DataFrame
+) -> None:
+    """Replace the inbox entries of the changed conversations, given their counts."""
+    entries = with_every_contact(active_conversations(counts), changed.filter(contacts))
+    tables.upsert(INBOX, entries.select(*INBOX_COLUMNS), replacing=changed)
+
 
+def refresh_feed(
+    tables: TableSet,
+    changed: KeySet,
+    changed_feed: DataFrame,
+    whole_feed: Callable[[], DataFrame],
+    limit: int,
+) -> None:
+    """Replace the feed, given all feed rows of the changed conversations.
 
-def refresh_inbox(tables: TableSet, changed: KeySet, unread: DataFrame, contacts: DataFrame) -> None:
-    """Replace the inbox entries of the changed conversations, given their unread rows."""
-    entries = inbox(unread, contacts, tables.read(HORIZONS, only=changed))
-    tables.upsert(INBOX, entries, replacing=changed)
+    Other conversations' rows that were not shown rank below the old feed's last row. They matter
+    only if the new feed no longer reaches up to that row, and only then is ``whole_feed`` read.
+    """
+    if FEED in tables and tables.notes.get("feed_limit") == limit:
+        shown = tables.read(FEED).drop("position")
+        outdated = matching(changed.rows, shown.select("phone_number"))
+        standing = join_null_safe(shown, outdated, ["phone_number"], "left_anti")
+        contenders = standing.unionByName(changed_feed.select(*FEED_ORDER))
+        feed = tables.overwrite(FEED, latest_of_feed(contenders, limit))
+        before, after = (
+            tuple(rows.agg(F.count("*"), F.min(sort_key(FEED_ORDER))).first())
+            for rows in (shown, feed)
+        )
+        if before[0] < limit or after >= before:
+            return
+    rebuild_feed(tables, whole_feed(), limit)
 
 
-def refresh_feed(tables: TableSet, unread: DataFrame, contacts: DataFrame, limit: int) -> None:
-    """Replace the feed, given rows that include all new messages."""
-    feed = new_messages(unread, contacts, tables.read(HORIZONS))
-    tables.overwrite(FEED, latest_of_feed(feed, limit))
+def rebuild_feed(tables: TableSet, whole_feed: DataFrame, limit: int) -> None:
+    """Replace the feed, given the feed rows of all conversations."""
+    tables.overwrite(FEED, latest_of_feed(whole_feed, limit))
+    tables.notes["feed_limit"] = limit

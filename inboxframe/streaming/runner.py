@@ -6,9 +6,11 @@ neither skips nor repeats it. Unlike Python's ``foreachBatch``, this opens no ca
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +66,7 @@ def maintain(
     journal = f"{tables.location}/journals/{job}"
     # In a stream this is the time of the micro-batch, which a retry of the batch keeps.
     stamped = changes.withColumn(_STAMP, F.unix_millis(F.current_timestamp()))
-    catch_up = partial(_apply_landed, tables, job, journal, stamped.schema, apply)
+    catch_up = partial(_apply_landed, tables, job, journal, changes.schema, apply)
     if Folder(tables.spark, journal).exists():
         catch_up()
     writer = stamped.writeStream.format("parquet").partitionBy(_STAMP)
@@ -101,12 +103,13 @@ def _apply_landed(
     apply: Callable[[DataFrame], object],
 ) -> None:
     """Apply the batches that the sink has committed and the tables have not."""
-    landed = tables.spark.read.schema(schema).parquet(journal)
-    stamps = {int(_STAMP_IN_PATH.search(path).group(1)) for path in landed.inputFiles()}
+    landed = defaultdict(list)
+    for uri in tables.spark.read.schema(schema).parquet(journal).inputFiles():
+        landed[int(_STAMP_IN_PATH.search(uri).group(1))].append(unquote(uri))
     progress = tables.notes.setdefault(_APPLIED, {})
-    applied = stamps & set(progress.get(job, ()))
-    for stamp in sorted(stamps - applied):
-        apply(landed.where(F.col(_STAMP) == stamp).drop(_STAMP))
+    applied = landed.keys() & progress.get(job, ())
+    for stamp in sorted(landed.keys() - applied):
+        apply(tables.spark.read.schema(schema).parquet(*landed[stamp]))
         applied.add(stamp)
         progress[job] = sorted(applied)
         tables.commit()

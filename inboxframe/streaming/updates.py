@@ -1,17 +1,20 @@
 """Streams that change the stored log. Each must be the log's only writer while it runs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.distributed.joins import lookup
+from inboxframe.distributed.joins import matching
 from inboxframe.distributed.ranking import checked_limit
-from inboxframe.functions.messages import is_unread
 from inboxframe.operators.events import received_events
-from inboxframe.operators.inbox import DEFAULT_FEED_LIMIT, inbox
-from inboxframe.operators.read_state import earliest_requests, read_targets, restamped_conversations
+from inboxframe.operators.inbox import (
+    DEFAULT_FEED_LIMIT,
+    conversation_counts,
+    inbox,
+    new_messages,
+    read_horizons,
+)
+from inboxframe.operators.read_state import read_targets, restamped_conversations
 from inboxframe.plans.log_changes import (
     APPLIED_READ_REQUESTS,
     accept_read_requests,
@@ -21,10 +24,12 @@ from inboxframe.plans.log_changes import (
 )
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.message_log import MessageLog
+from inboxframe.sources.table_set import KeySet
 from inboxframe.streaming.inbox_tables import (
-    HORIZONS,
+    CONVERSATIONS,
     INBOX,
     advance_horizons,
+    rebuild_feed,
     refresh_feed,
     refresh_inbox,
 )
@@ -42,11 +47,12 @@ def stream_mark_read(
     stored = MessageLog.open(spark, data_dir, log)
 
     def apply(targets: DataFrame) -> None:
-        requested = lookup(stored.open_rows(), earliest_requests(targets), ["phone_number"], "inner")
-        moved = requested.where(is_unread() | (F.col("requested_at") < F.col("read_at")))
+        rows = stored.open_rows(stored.tables.key_set(targets.select("phone_number")))
+        restamped = restamped_conversations(rows.withColumn("_before", F.col("read_at")), targets)
+        restamped = checkpoint(restamped)
+        moved = restamped.where(~F.col("read_at").eqNullSafe(F.col("_before")))
         changed = stored.tables.key_set(moved.select("phone_number"))
-        effective = lookup(targets, changed.rows, ["phone_number"], "left_semi")
-        stored.revise(changed, restamped_conversations(stored.open_rows(), effective))
+        stored.revise(changed, changed.filter(restamped).drop("_before"))
 
     targets = read_targets(pace.read(spark, data_dir, "read_requests"))
     maintain(stored.tables, "mark_read", targets, apply, pace)
@@ -87,22 +93,13 @@ def stream_live_inbox(
     def apply(batch: DataFrame) -> None:
         # Read for every batch, since the request behind a receipt may be only seconds old.
         contacts, send_requests = read_inputs(spark, data_dir, "contacts", "send_requests")
-        incoming = ingest_received(stored, part_of(batch, "event"))
-        outgoing = record_sends(stored, send_requests, part_of(batch, "receipt"))
-        targets = accept_read_requests(stored, part_of(batch, "request"))
-        numbers = [rows.select("phone_number") for rows in (incoming, outgoing, targets)]
-        changed = tables.key_set(reduce(DataFrame.union, numbers))
-        requests_so_far = tables.read(APPLIED_READ_REQUESTS, only=changed)
-        apply_targets_on_time(stored, checkpoint(stored.open_rows(changed)), requests_so_far)
-        if tables.notes.get("inbox_version") == tables.version:
-            advance_horizons(tables, outgoing)
-            refresh_inbox(tables, changed, stored.open_rows(changed), contacts)
+        touched = _update_log(stored, batch, send_requests)
+        if tables.notes.get("views_version") == tables.version:
+            _refresh_views(stored, advance_horizons(tables, touched), contacts, limit)
         else:
-            # The log is new, or another job has changed it since the inbox was last published.
-            advance_horizons(tables, stored.read())
-            tables.overwrite(INBOX, inbox(stored.open_rows(), contacts, tables.read(HORIZONS)))
-        refresh_feed(tables, stored.open_rows(), contacts, limit)
-        tables.notes["inbox_version"] = tables.version + 1
+            # The log is new, or another job has changed it since the views were last published.
+            _rebuild_views(stored, contacts, limit)
+        tables.notes["views_version"] = tables.version + 1
 
     changes = interleave(
         event=received_events(pace.read(spark, data_dir, "gateway_events")),
@@ -111,3 +108,34 @@ def stream_live_inbox(
     )
     maintain(tables, "live_inbox", changes, apply, pace)
     return tables.read(INBOX)
+
+
+def _update_log(log: MessageLog, batch: DataFrame, send_requests: DataFrame) -> DataFrame:
+    """Apply one batch. Returns the added rows, and a row for every conversation requested."""
+    receipts = part_of(batch, "receipt")
+    incoming = ingest_received(log, part_of(batch, "event"))
+    outgoing = record_sends(log, matching(send_requests, receipts.select("request_id")), receipts)
+    targets = accept_read_requests(log, part_of(batch, "request"))
+    touched = incoming.unionByName(outgoing).unionByName(targets, allowMissingColumns=True)
+    changed = log.tables.key_set(touched.select("phone_number"))
+    requests_so_far = log.tables.read(APPLIED_READ_REQUESTS, only=changed)
+    apply_targets_on_time(log, checkpoint(log.open_rows(changed)), checkpoint(requests_so_far))
+    return touched
+
+
+def _refresh_views(log: MessageLog, changed: KeySet, contacts: DataFrame, limit: int) -> None:
+    tables = log.tables
+
+    def whole_feed() -> DataFrame:
+        return new_messages(log.open_rows(), contacts, tables.read(CONVERSATIONS))
+
+    rows, horizons = checkpoint(log.open_rows(changed)), tables.read(CONVERSATIONS, only=changed)
+    refresh_inbox(tables, changed, conversation_counts(rows, horizons), contacts)
+    changed_feed = new_messages(rows, changed.filter(contacts), horizons)
+    refresh_feed(tables, changed, changed_feed, whole_feed, limit)
+
+
+def _rebuild_views(log: MessageLog, contacts: DataFrame, limit: int) -> None:
+    horizons = log.tables.overwrite(CONVERSATIONS, read_horizons(log.read()))
+    log.tables.overwrite(INBOX, inbox(log.open_rows(), contacts, horizons))
+    rebuild_feed(log.tables, new_messages(log.open_rows(), contacts, horizons), limit)

@@ -15,6 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from inboxframe.schemas import SCHEMAS
 
+# Makes small tables take the paths of large ones: no table fits a broadcast or a single task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(clock, day="2024-01-01"):
     """A time such as ``at("09:30")``."""

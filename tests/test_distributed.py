@@ -14,10 +14,9 @@ from inboxframe.distributed.components import connected_components
 from inboxframe.distributed.ranking import exact_quantiles
 from inboxframe.distributed.slicing import SLICE
 from inboxframe.distributed.timelines import last_rows_in_force, with_next_event
-from tests.support import bag, column, settings
+from tests.support import AS_IF_LARGE, bag, column, settings
 
 ROWS = 6000
-UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # In each shape a third of the rows have one key.
 SHAPES = {
     "distinct times": ("'busy'", "id", "id"),
@@ -64,6 +63,25 @@ def test_measures_equal_plain_windows_and_no_slice_is_large(spark, shape):
     assert bag(sliced.rows) == bag(plain)
 
 
+@pytest.mark.parametrize("shape", ["null key", "exact copies"])
+def test_a_lookup_equals_a_plain_join_and_spreads_the_busy_key(spark, shape):
+    rows = skewed(spark, shape)
+    table = rows.where("key IS NULL OR key <> '1'").groupBy("key").count()
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+        busy_tasks = set(column(joined.where("key IS NULL OR key = 'busy'"), "task"))
+        assert bag(joined.drop("task")) == bag(rows.join(table, "key", "left"))
+    assert len(busy_tasks) > 2
+
+
+def test_matching_stays_exact_when_its_bitmap_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
+    rows, is_wanted = skewed(spark, "null key"), "key IS NULL OR key < '4'"
+    with settings(spark, AS_IF_LARGE):
+        found = joins.matching(rows, rows.where(is_wanted).select("key"))
+        assert bag(found) == bag(rows.where(is_wanted))
+
+
 def test_thousands_of_cuts_keep_slices_in_order(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "1500"}):
         groups = ordered.ordered_groups(spark.range(100_000, numPartitions=1), [], ["id"])
@@ -81,7 +99,7 @@ def test_each_group_keeps_its_own_number_of_last_rows(spark):
 
 
 def test_a_sorted_table_is_numbered_across_partitions(spark):
-    with settings(spark, UNCOALESCED):
+    with settings(spark, AS_IF_LARGE):
         table = ordered.sorted_table(spark.range(500), [F.desc("id")])
     assert table.sliced.select(SLICE).distinct().count() > 1
     assert table.rows.collect() == [(500 - position, position) for position in range(1, 501)]
