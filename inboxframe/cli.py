@@ -19,6 +19,14 @@ from inboxframe.streaming.runner import Pace
 ROWS_SHOWN = 50
 
 _DESTINATIONS = ("output", "log")
+_REQUIRED = (*_DESTINATIONS, *EXAMPLE_PARAMETERS)
+_PARSERS = {
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[datetime]: datetime.fromisoformat,
+}
 _HELP = {
     "data_dir": "folder of the input tables, each named <table>.parquet",
     "output": "folder to write to",
@@ -57,7 +65,7 @@ def build_parser() -> ArgumentParser:
         for parameter in parameters:
             _add_options(command, parameter)
         if not any(parameter.name in _DESTINATIONS for parameter in parameters):
-            command.add_argument("--save-to", help="new Parquet folder; else the first rows are shown")
+            command.add_argument("--save-to", help="new Parquet folder; else rows are shown")
     return parser
 
 
@@ -74,19 +82,12 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         command.add_argument("--url", required=True, help="JDBC URL")
         command.add_argument("--properties", type=Path, help="JSON file with user, password etc.")
     else:
-        parsers = {
-            int: whole_number,
-            float: float,
-            date: date.fromisoformat,
-            datetime: datetime.fromisoformat,
-            Sequence[datetime]: datetime.fromisoformat,
-        }
         name = parameter.name
         command.add_argument(
             "--" + name.replace("_", "-"),
-            type=parsers.get(parameter.annotation, str),
+            type=whole_number if name == "limit" else _PARSERS.get(parameter.annotation, str),
             nargs="+" if parameter.annotation == Sequence[datetime] else None,
-            required=parameter.default is parameter.empty or name in (*_DESTINATIONS, *EXAMPLE_PARAMETERS),
+            required=parameter.default is parameter.empty or name in _REQUIRED,
             default=utc_now() if name == "now" else parameter.default,
             help=_HELP.get(name),
         )

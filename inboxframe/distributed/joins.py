@@ -21,6 +21,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= threshold
 
 
+def check_key_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``TypeError`` unless the keys have the same types, without which they hash apart."""
+    differing = [key for key in keys if rows.schema[key].dataType != table.schema[key].dataType]
+    if differing:
+        raise TypeError(f"Join keys differ in type: {', '.join(differing)}")
+
+
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in which no key is null. Unlike ``dropna``, the filter reaches the scan."""
     return reduce(DataFrame.where, map(F.isnotnull, keys), rows)
@@ -43,6 +50,7 @@ def join_salted(
     and only their entries in the table are copied to each. The sample is taken from ``like`` if
     that is given, for which any rows with a similar mix of keys that are cheaper to scan will do.
     """
+    check_key_types(rows, table, keys)
     if fits_broadcast(table):
         return join_null_safe(rows, table, keys, how)
     is_frequent, shares = frequent_groups(rows if like is None else like, keys)
@@ -68,18 +76,18 @@ def lookup(
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The few rows of a large table whose key is a row of ``wanted``. Null equals null.
 
-    If the keys are too many to broadcast, a bitmap of their hashes is broadcast instead. It drops
-    most other rows at the scan, so the exact join that follows shuffles little of the table.
+    If the keys are too many to broadcast, a bitmap of their hashes, whose size is bounded, is
+    broadcast instead. It drops most other rows at the scan, so the exact join shuffles little.
     """
     keys = wanted.columns
-    if not fits_broadcast(wanted):
-        word = F.pmod(F.xxhash64(*keys), BITMAP_WORDS)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*keys), 64))
-        bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-        candidates = rows.join(F.broadcast(bitmap), is_set, "left_semi")
-        return join_salted(candidates, wanted.distinct(), keys, "left_semi", like=rows)
-    return join_null_safe(rows, wanted, keys, "left_semi")
+    if fits_broadcast(wanted):
+        return join_null_safe(rows, wanted, keys, "left_semi")
+    word = F.pmod(F.xxhash64(*keys), BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*keys), 64))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    candidates = rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return join_salted(candidates, wanted.distinct(), keys, "left_semi", like=rows)
 
 
 def join_range(

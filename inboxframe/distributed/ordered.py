@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.distributed.joins import join_null_safe
+from inboxframe.distributed.joins import check_key_types, join_null_safe
 from inboxframe.distributed.slicing import SLICE, CutGroups, long_array, sort_key, with_slices
 
 
@@ -202,6 +202,7 @@ class OrderedGroups:
     def _limited(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
         if only is None:
             return rows
+        check_key_types(rows, only, self.keys)
         if not self.cut:
             return rows.join(only, list(self.keys))
         return rows.join(only.withColumn(SLICE, F.explode(self.cut.slices)), self._slice_keys)

@@ -75,7 +75,7 @@ def with_slices(
 
 
 def frequent_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
-    """A predicate for the groups larger than a slice, and how many slices the largest would fill."""
+    """A predicate for the groups larger than a slice, and how many slices the largest fills."""
     cuts = Counter(cut.group for cut in _sample_cuts(rows, keys, []))
     return _group_hash(keys).isin(sorted(cuts)), max(cuts.values(), default=0) + 1
 

@@ -92,7 +92,7 @@ def last_rows_in_force(
 
 def _blocks_of(spans: DataFrame, widths: list[int], steps: int) -> DataFrame:
     """One row per span and largest aligned block inside it."""
-    # Nothing is asked after the last step, so a span that reaches it may run on to a round end.
+    # Nothing is asked after the last step, so a span that reaches it may run on to the very end.
     end = F.when(F.col("last_step") < steps, F.col("last_step")).otherwise(widths[-1])
     low = F.ceil((F.col("first_step") - 1) / F.col("_width"))
     high = F.floor(end / F.col("_width"))

@@ -29,11 +29,7 @@ FEED_LINE = "  [{}] {}"
 FEED_EMPTY = "No unread messages."
 MARKED_READ = "Marked conversation with {} as read."
 SENT = 'Sent to {}: "{}"\nMessage ID: {}'
-BLOCKED = (
-    "BLOCKED: user_approved must be true. Show the user the exact message and recipient, "
-    "get explicit approval ('send it', 'yes', 'approved'), then call again with "
-    "user_approved=true."
-)
+BLOCKED = "BLOCKED: user_approved must be true. Show the user the exact message and recipient, get explicit approval ('send it', 'yes', 'approved'), then call again with user_approved=true."
 ERROR = "Error: {}"
 
 

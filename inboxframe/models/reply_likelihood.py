@@ -85,4 +85,5 @@ def _with_features(cases: DataFrame) -> DataFrame:
     hasher = HashingTF(numFeatures=TERM_BUCKETS, binary=True, inputCol="terms", outputCol="text")
     assembler = VectorAssembler(inputCols=[*signals, "text"], outputCol="features")
     described = cases.withColumns(signals | {"terms": terms(F.col("message"))})
-    return assembler.transform(hasher.transform(described)).select(*CASE_COLUMNS, "replied", "features")
+    assembled = assembler.transform(hasher.transform(described))
+    return assembled.select(*CASE_COLUMNS, "replied", "features")

@@ -41,7 +41,7 @@ def conversation_segments(messages: DataFrame, segments: int = DEFAULT_SEGMENTS)
 
 
 def _standardized(conversations: DataFrame) -> tuple[Column, float]:
-    """The feature vector with unit variance per axis, and the total squared distance to its mean."""
+    """The feature vector with unit variance per axis, and its squared lengths in total."""
     axes = [F.log("message_count"), F.col("outgoing_share"), F.col("unread_share")]
     moments = (F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)
     count, *scales = conversations.agg(F.count("*"), *moments).first()
@@ -59,7 +59,8 @@ def _best_model(points: DataFrame, segments: int, variance: float) -> KMeansMode
     learner = KMeans(k=segments, weightCol="weight", predictionCol="segment", maxIter=100, tol=1e-3)
     models = []
     for seed in range(MAX_STARTS):
-        models.append(learner.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points))
+        learner.setParams(seed=seed, initMode="random" if seed else "k-means||")
+        models.append(learner.fit(points))
         if shortfall(models[-1]) <= (0, GOOD_UNEXPLAINED_SHARE):
             break
     return min(models, key=shortfall)

@@ -25,22 +25,23 @@ def sender_kinds(messages: DataFrame, sender_labels: DataFrame) -> DataFrame:
     A logistic regression learns from what the labelled senders write and how they are treated.
     Labelled numbers with certain endings are ``held_out`` of the learning, to measure it by.
     """
-    labels = (
-        sender_labels.groupBy("phone_number")
-        .agg(F.when(F.min("kind") == F.max("kind"), F.min("kind")).alias("label"))
-    )
+    agreed_kind = F.when(F.min("kind") == F.max("kind"), F.min("kind"))
+    labels = sender_labels.groupBy("phone_number").agg(agreed_kind.alias("label"))
     is_labelled = F.col("label").isNotNull()
     held_out = is_labelled & F.substring("phone_number", -1, 1).isin(*HELD_OUT_ENDINGS)
     profiles = _profiles(messages).join(labels, "phone_number", "left")
     senders = _with_features(checkpoint(profiles.withColumn("held_out", held_out)))
     training = senders.where(is_labelled & ~F.col("held_out"))
-    kinds = [row.label for row in training.select("label").distinct().sort("label").take(MAX_KINDS + 1)]
+    learned = training.select("label").distinct().orderBy("label")
+    kinds = [row.label for row in learned.take(MAX_KINDS + 1)]
     if len(kinds) > MAX_KINDS:
         raise ValueError(f"Senders can be sorted into at most {MAX_KINDS} kinds")
     known_kinds = F.lit(kinds).cast("array<string>")
     if len(kinds) > 1:
         kind_index = F.array_position(known_kinds, F.col("label")) - 1
-        learner = LogisticRegression(labelCol="kind", regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
+        learner = LogisticRegression(
+            labelCol="kind", regParam=0.002, standardization=False, maxIter=30, tol=1e-4
+        )
         senders = learner.fit(training.withColumn("kind", kind_index)).transform(senders)
     else:
         senders = senders.withColumn("prediction", F.lit(0))

@@ -23,11 +23,15 @@ from inboxframe.functions.messages import (
     is_past_horizon,
     is_unread_incoming,
 )
+from inboxframe.functions.phones import canonical_number
 from inboxframe.functions.times import epoch_seconds, seconds_between, timestamp
 from inboxframe.operators.contacts import with_contact_name
 
 SESSION_GAP = timedelta(minutes=30)
 PATIENCE = timedelta(hours=24)
+OPT_OUT_GRACE = timedelta(hours=24)
+# A whole text that is one of the keywords with which a recipient ends a subscription.
+OPT_OUT_PATTERN = r"(?i)\A *(stop|stopall|unsubscribe|cancel|end|quit) *\z"
 WAIT_QUANTILES = {
     "median_seconds": Fraction(1, 2),
     "p90_seconds": Fraction(9, 10),
@@ -147,6 +151,28 @@ def waiting_conversations(
     return _with_name_second(waiting, contacts)
 
 
+def ignored_opt_outs(messages: DataFrame, grace: timedelta = OPT_OUT_GRACE) -> DataFrame:
+    """Senders that kept writing for longer than ``grace`` after we first told them to stop.
+
+    Numbers are compared in canonical form, since replies to a short code often carry a prefix.
+    """
+    received_at = F.col("received_at")
+    exchanged = exchanged_messages(messages).withColumn(
+        "canonical_number", canonical_number(F.col("phone_number"))
+    )
+    opt_outs = (
+        exchanged.where(is_outgoing() & F.col("message").rlike(OPT_OUT_PATTERN))
+        .groupBy("canonical_number")
+        .agg(F.min(received_at).alias("opted_out_at"))
+    )
+    return (
+        lookup(exchanged.where(is_incoming()), opt_outs, ["canonical_number"], "inner")
+        .where(received_at > F.col("opted_out_at") + F.lit(grace))
+        .groupBy("canonical_number", "opted_out_at")
+        .agg(F.count("*").alias("messages_since"), F.max(received_at).alias("last_incoming_at"))
+    )
+
+
 def _with_name_second(conversations: DataFrame, contacts: DataFrame) -> DataFrame:
     number, *others = conversations.columns
     return with_contact_name(conversations, contacts).select(number, "contact_name", *others)

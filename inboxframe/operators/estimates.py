@@ -1,6 +1,6 @@
 """Estimates from fixed-size sketches, for which no message is ever shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxframe.functions.messages import has_phone, is_dated, is_incoming
@@ -34,14 +34,15 @@ def active_conversations(messages: DataFrame) -> DataFrame:
         .groupBy(day_of(F.col("received_at")).alias("day"))
         .agg(sketch.alias("sketch"))
     )
-    merged = {span: F.hll_union_agg(F.when(F.col("age") < span, F.col("sketch"))) for span in ACTIVE_SPANS}
+
+    def active_in(span: int) -> Column:
+        merged = F.hll_union_agg(F.when(F.col("age") < span, F.col("sketch")))
+        return F.hll_sketch_estimate(merged).alias(f"active_{span}d")
+
     return (
-        daily.withColumn("age", F.explode(F.lit(list(range(max(ACTIVE_SPANS))))))
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVE_SPANS) - 1))))
         .groupBy(F.date_add("day", F.col("age")).alias("day"))
-        .agg(
-            F.min("age").alias("youngest"),
-            *(F.hll_sketch_estimate(item).alias(f"active_{span}d") for span, item in merged.items()),
-        )
+        .agg(F.min("age").alias("youngest"), *map(active_in, ACTIVE_SPANS))
         .where(F.col("youngest") == 0)
         .drop("youngest")
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.joins import matching
+from inboxframe.distributed.joins import lookup, matching
 from inboxframe.functions.messages import INCOMING, has_real_id, is_outgoing, new_log_row
 from inboxframe.functions.sends import is_accepted
 from inboxframe.functions.strict_json import as_string, with_json
+from inboxframe.functions.times import seconds_between
 
 # Event types, and the payload members behind each column.
 RECEIVED_EVENT = "sms:received"
@@ -135,6 +136,25 @@ def delivery_status(combined: DataFrame) -> DataFrame:
     )
 
 
+def send_deliveries(sent: DataFrame, events: DataFrame) -> DataFrame:
+    """What became of each row of ``sent_messages``, by the gateway's latest notification.
+
+    An accepted send can still fail on the air. Its ``state`` is ``sent``, ``delivered`` or
+    ``failed``, or else ``unreported``, or ``untraceable`` if its receipt named no id.
+    """
+    aggregates = (item.alias(name) for name, item in delivery_aggregates().items())
+    reports = delivery_reports(events).where(has_real_id()).groupBy("message_id").agg(*aggregates)
+    without_report = F.when(has_real_id(), "unreported").otherwise("untraceable")
+    return lookup(sent, delivery_status(reports), ["message_id"]).select(
+        "request_id",
+        "phone_number",
+        "message_id",
+        F.coalesce("state", without_report).alias("state"),
+        "reason",
+        seconds_between(F.col("received_at"), F.col("delivered_at")).alias("delivery_seconds"),
+    )
+
+
 def _decoded(events: DataFrame, types: list[str], columns: list[str]) -> DataFrame:
     """Events of some types with columns from their payload, null unless the member is a string."""
     members = {column: PAYLOAD_MEMBERS[column] for column in columns}

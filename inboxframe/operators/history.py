@@ -112,7 +112,8 @@ def _unread_spans(messages: DataFrame, first_day: date, days: int) -> DataFrame:
         }
     )
     key = ["phone_number", "day"]
-    replies = dated.where(is_outgoing()).groupBy(key).agg(F.max("received_at").alias("last_sent_at"))
+    last_sent_at = F.max("received_at").alias("last_sent_at")
+    replies = dated.where(is_outgoing()).groupBy(key).agg(last_sent_at)
     spans = (
         lookup(dated.where(is_incoming() & (F.col("day") < F.col("read_day"))), replies, key)
         .groupBy(*key, "read_day")

@@ -100,9 +100,10 @@ def message_states(messages: DataFrame) -> DataFrame:
         .when(is_new(), "new")
         .when(is_incoming(), "seen")
         .otherwise("unreviewed")
+        .alias("state")
     )
     return with_horizon(messages, read_horizons(messages)).select(
-        "message_id", "direction", "phone_number", "received_at", "last_sent_at", state.alias("state")
+        "message_id", "direction", "phone_number", "received_at", "last_sent_at", state
     )
 
 

@@ -53,6 +53,18 @@ def marked_conversations(messages: DataFrame, targets: DataFrame) -> DataFrame:
     return _stamped_by_request(_with_earliest_request(messages, targets, "inner"))
 
 
+def conversations_to_restamp(messages: DataFrame, targets: DataFrame) -> DataFrame:
+    """The targeted numbers with a row that is unread or was read after their earliest request."""
+    stamps = messages.groupBy("phone_number").agg(
+        F.bool_or(is_unread()).alias("has_unread"), F.max("read_at").alias("last_read_at")
+    )
+    return (
+        stamps.join(earliest_requests(targets), "phone_number")
+        .where(F.col("has_unread") | (F.col("requested_at") < F.col("last_read_at")))
+        .select("phone_number")
+    )
+
+
 def restamped_conversations(messages: DataFrame, targets: DataFrame) -> DataFrame:
     """Like ``marked_conversations``, but a stamp later than the request is moved back to it."""
     requested = _with_earliest_request(messages, targets, "inner")
@@ -62,7 +74,8 @@ def restamped_conversations(messages: DataFrame, targets: DataFrame) -> DataFram
 
 def mark_read_many(messages: DataFrame, read_requests: DataFrame) -> DataFrame:
     """All messages, with every requested conversation read. Only unread rows enter the join."""
-    unread = _with_earliest_request(messages.where(is_unread()), read_targets(read_requests), "left")
+    targets = read_targets(read_requests)
+    unread = _with_earliest_request(messages.where(is_unread()), targets, "left")
     return messages.where(~is_unread()).unionByName(_stamped_by_request(unread))
 
 

@@ -15,11 +15,12 @@ FOLLOW_UP_WINDOW = timedelta(hours=1)
 DOUBLE_SEND_WINDOW = timedelta(minutes=5)
 
 _SAME_TEXT = ["phone", "message"]
+_REQUEST = ["request_id", *_SAME_TEXT, "user_approved", "requested_at"]
 
 
 def with_receipt(send_requests: DataFrame, receipts: DataFrame, how: str) -> DataFrame:
     """Join requests to the ``http_status`` and ``completed_at`` of their receipts, less copies."""
-    requests = send_requests.select("request_id", "phone", "message", "user_approved", "requested_at")
+    requests = send_requests.select(_REQUEST)
     responses = receipts.select("request_id", "http_status", "completed_at")
     key = ["request_id"]
     return requests.dropDuplicates(key).join(responses.dropDuplicates(key), key, how)
@@ -44,10 +45,7 @@ def blocked_send_followups(
     send_requests: DataFrame, within: timedelta = FOLLOW_UP_WINDOW
 ) -> DataFrame:
     """Every blocked request, with the first approval of the same text that came soon enough."""
-    requests = (
-        send_requests.where(is_complete())
-        .select("request_id", *_SAME_TEXT, "user_approved", "requested_at")
-    )
+    requests = send_requests.where(is_complete()).select(_REQUEST)
     followed = with_next_event(
         requests.where(~is_approved()).distinct(),
         requests.where(is_approved()),
@@ -70,7 +68,7 @@ def double_sends(
     send_requests: DataFrame, receipts: DataFrame, within: timedelta = DOUBLE_SEND_WINDOW
 ) -> DataFrame:
     """Texts that the gateway accepted shortly after the same text to the same recipient."""
-    accepted = with_receipt(send_requests.where(is_complete()), receipts.where(is_accepted()), "inner")
+    accepted = with_receipt(send_requests, receipts, "inner").where(is_complete() & is_accepted())
     went_out = checkpoint(accepted.select("request_id", *_SAME_TEXT, "completed_at"))
     return (
         ordered_groups(went_out, _SAME_TEXT, ["completed_at", "request_id"])

@@ -16,7 +16,7 @@ INVALID_RESPONSE = "Invalid gateway response"
 
 
 def outbox_entries(send_requests: DataFrame) -> DataFrame:
-    """``request_id`` and gateway ``payload`` of every request that may be sent. Takes a stream too."""
+    """``request_id`` and gateway ``payload`` of every sendable request. Takes a stream too."""
     payload = gateway_payload(F.col("phone"), F.col("message")).alias("payload")
     sendable = send_requests.where(is_sendable()).dropDuplicates(["request_id"])
     return sendable.select("request_id", payload)

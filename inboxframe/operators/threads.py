@@ -93,7 +93,8 @@ def threads_at_call_time(calls: DataFrame, messages: DataFrame) -> DataFrame:
     )
     last = F.col("seen")
     first = last - F.least("seen", "max_messages") + 1
-    fetched = join_range(asked.drop("received_at"), history, ["phone_number"], "number", first, last)
+    wanted = asked.drop("received_at")
+    fetched = join_range(wanted, history, ["phone_number"], "number", first, last)
     position = (F.col("number") - first + 1).alias("position")
     return fetched.select("call_id", position, "direction", "message", "received_at")
 

@@ -15,42 +15,12 @@ _COUNTS = ("message_count", "incoming_count", "outgoing_count", "unread_count",
 
 
 def traffic_rollup(messages: DataFrame) -> DataFrame:
-    """Volumes and exact distinct conversations by day, by month and in total.
-
-    Volumes simply add up. For conversations, the days on which a number was active in a month are
-    kept as the bits of one integer, so the shuffle has a row per number and month, not per day.
-    """
-    day, month = F.col("day"), F.col("month")
+    """Volumes and exact distinct conversations by day, by month and in total."""
     dated = messages.withColumn("day", day_of(F.col("received_at")))
-    volumes = (
-        dated.groupBy(day)
-        .agg(
-            F.count("*").alias("message_count"),
-            *direction_counts(),
-            F.count_if(is_unread_incoming()).alias("unread_count"),
-        )
-        .select("*", F.inline(F.array(_day_period(day), _month_period(day), _total_period())))
-    )
-    day_bit = F.expr("shiftleft(1, coalesce(dayofmonth(day), 1) - 1)")
-    is_first_month = F.row_number().over(Window.partitionBy("phone_number").orderBy(month)) == 1
-    monthly = (
-        dated.where(has_phone())
-        .groupBy("phone_number", F.trunc(day, "month").alias("month"))
-        .agg(F.bit_or(day_bit).alias("active_days"))
-        .withColumn("is_first_month", is_first_month)
-    )
-    patterns = monthly.groupBy(month, "active_days", "is_first_month").agg(
-        F.count("*").alias("conversations")
-    )
-    offsets = F.filter(F.sequence(F.lit(0), F.lit(30)), lambda bit: F.bit_get("active_days", bit) == 1)
-    periods = F.concat(
-        F.transform(offsets, lambda offset: _day_period(F.date_add(month, offset))),
-        F.array_compact(F.array(_month_period(month), F.when(F.col("is_first_month"), _total_period()))),
-    )
-    conversations = patterns.select("conversations", F.inline(periods))
     total_of_nothing = messages.sparkSession.range(1).select(F.inline(F.array(_total_period())))
     return (
-        volumes.unionByName(conversations, allowMissingColumns=True)
+        _volumes(dated)
+        .unionByName(_conversations(dated), allowMissingColumns=True)
         .unionByName(total_of_nothing, allowMissingColumns=True)
         .groupBy("grain", "period")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
@@ -62,8 +32,8 @@ def top_contacts_by_month(
 ) -> DataFrame:
     """Each month's busiest conversations, with their share and their count a month earlier."""
     month = F.trunc(day_of(F.col("received_at")), "month").alias("month_start")
-    counted = messages.where(has_phone() & is_dated()).select(month, "phone_number")
-    monthly = counted.groupBy("month_start", "phone_number").agg(F.count("*").alias("message_count"))
+    counted = messages.where(has_phone() & is_dated())
+    monthly = counted.groupBy(month, "phone_number").agg(F.count("*").alias("message_count"))
     totals = monthly.groupBy("month_start").agg(F.sum("message_count").alias("month_total"))
     own_months = Window.partitionBy("phone_number").orderBy("month_start")
     follows = F.lag("month_start").over(own_months) == F.add_months("month_start", -1)
@@ -87,6 +57,43 @@ def top_contacts_by_month(
     )
 
 
+def _volumes(dated: DataFrame) -> DataFrame:
+    """Each day's message counts, once for every period that the day belongs to."""
+    day = F.col("day")
+    daily = dated.groupBy(day).agg(
+        F.count("*").alias("message_count"),
+        *direction_counts(),
+        F.count_if(is_unread_incoming()).alias("unread_count"),
+    )
+    periods = F.array(_day_period(day), _month_period(day), _total_period())
+    return daily.select("*", F.inline(periods))
+
+
+def _conversations(dated: DataFrame) -> DataFrame:
+    """Counts that add up to the distinct conversations of each period.
+
+    The days on which a number was active in a month are kept as the bits of one integer, so the
+    shuffle has a row per number and month, not per day. A number counts towards the total in its
+    first month only.
+    """
+    month = F.col("month")
+    day_bit = F.expr("shiftleft(1, coalesce(dayofmonth(day), 1) - 1)")
+    own_months = Window.partitionBy("phone_number").orderBy(month)
+    patterns = (
+        dated.where(has_phone())
+        .groupBy("phone_number", F.trunc("day", "month").alias("month"))
+        .agg(F.bit_or(day_bit).alias("active_days"))
+        .withColumn("is_first_month", F.row_number().over(own_months) == 1)
+        .groupBy(month, "active_days", "is_first_month")
+        .agg(F.count("*").alias("conversations"))
+    )
+    bits = F.sequence(F.lit(0), F.lit(30))
+    offsets = F.filter(bits, lambda bit: F.bit_get("active_days", bit) == 1)
+    days = F.transform(offsets, lambda offset: _day_period(F.date_add(month, offset)))
+    longer = F.array(_month_period(month), F.when(F.col("is_first_month"), _total_period()))
+    return patterns.select("conversations", F.inline(F.concat(days, F.array_compact(longer))))
+
+
 def _period(grain: str, label: Column) -> Column:
     return F.struct(F.lit(grain).alias("grain"), F.coalesce(label, F.lit(NO_TIME)).alias("period"))
 

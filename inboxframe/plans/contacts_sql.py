@@ -8,7 +8,8 @@ FROM messages WHERE phone_number IS NOT NULL"""
 
 _UNREAD_COUNT = """(
     SELECT count(*) FROM messages
-    WHERE messages.phone_number = numbers.phone_number AND direction = 'incoming' AND read_at IS NULL
+    WHERE messages.phone_number = numbers.phone_number
+      AND direction = 'incoming' AND read_at IS NULL
 )"""
 
 CONTACT_CONFLICTS = f"""
@@ -21,14 +22,16 @@ FROM (
 
 UNKNOWN_SENDERS = f"""
 WITH names AS (
-    SELECT {canonical("phone_number")} AS number, min(name) AS suggested_name FROM contacts GROUP BY ALL
+    SELECT {canonical("phone_number")} AS number, min(name) AS suggested_name
+    FROM contacts GROUP BY ALL
 ), senders AS (
     SELECT phone_number, {DIRECTION_COUNTS},
            max(received_at) FILTER (direction = 'incoming') AS last_incoming_at
     FROM messages ANTI JOIN (FROM contacts WHERE name IS NOT NULL) USING (phone_number)
     WHERE phone_number IS NOT NULL GROUP BY ALL HAVING incoming_count > 0
 )
-SELECT senders.*, suggested_name FROM senders LEFT JOIN names ON number = {canonical("phone_number")}"""
+SELECT senders.*, suggested_name
+FROM senders LEFT JOIN names ON number = {canonical("phone_number")}"""
 
 SPLIT_CONVERSATIONS = f"""
 SELECT phone_number, canonical_number, count(*) OVER (PARTITION BY canonical_number) AS spellings,

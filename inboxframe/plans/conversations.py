@@ -36,3 +36,8 @@ def waiting_conversations(
     """List conversations in which either side has waited more than a day for an answer."""
     messages, contacts = read_inputs(spark, data_dir, "messages", "contacts")
     return operators.waiting_conversations(messages, contacts, now)
+
+
+def ignored_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List senders that still write more than a day after they were told to stop."""
+    return operators.ignored_opt_outs(read_messages(spark, data_dir))

@@ -1,7 +1,7 @@
 """What the conversation jobs return, in DuckDB SQL."""
 
 from inboxframe.plans import defaults
-from inboxframe.plans.shared_sql import BODY, DIRECTION_COUNTS, name_of, preview, seconds
+from inboxframe.plans.shared_sql import BODY, DIRECTION_COUNTS, canonical, name_of, preview, seconds
 
 _EXCHANGED = """(
     FROM messages WHERE phone_number IS NOT NULL AND received_at IS NOT NULL
@@ -64,3 +64,16 @@ SELECT phone_number, {name_of("unanswered.phone_number")} AS contact_name, owed_
        min(received_at) AS waiting_since, count(*) AS unanswered_count
 FROM unanswered GROUP BY phone_number, owed_by
 HAVING waiting_since + INTERVAL 24 HOUR < TIMESTAMP '{defaults.NOW}'"""
+
+IGNORED_OPT_OUTS = f"""
+WITH marked AS (
+    SELECT *, {canonical("phone_number")} AS canonical_number, min(received_at) FILTER (
+        direction = 'outgoing' AND lower(trim(message, ' '))
+            IN ('stop', 'stopall', 'unsubscribe', 'cancel', 'end', 'quit')
+    ) OVER (PARTITION BY canonical_number) AS opted_out_at
+    FROM {_EXCHANGED}
+)
+SELECT canonical_number, opted_out_at, count(*) AS messages_since,
+       max(received_at) AS last_incoming_at
+FROM marked WHERE direction = 'incoming' AND received_at > opted_out_at + INTERVAL 24 HOUR
+GROUP BY ALL"""

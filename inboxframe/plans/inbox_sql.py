@@ -5,7 +5,8 @@ from inboxframe.plans.shared_sql import BODY, SHORT_TIME, canonical, counts, fla
 
 INBOX = f"""
 SELECT row_number() OVER (
-           ORDER BY last_activity DESC NULLS FIRST, phone_number NULLS FIRST, contact_name NULLS FIRST
+           ORDER BY last_activity DESC NULLS FIRST, phone_number NULLS FIRST,
+                    contact_name NULLS FIRST
        ) AS position, *
 FROM ({inbox_entries("messages")})"""
 
@@ -35,14 +36,16 @@ UNREAD = f"SELECT * FROM ({WHOLE_FEED}) WHERE position <= 30"
 RENDER_UNREAD = f"""
 SELECT coalesce('# Unread Messages' || chr(10) || string_agg(
            CASE WHEN sender IS NOT DISTINCT FROM above THEN ''
-                ELSE if(above <> '', chr(10), '') || chr(10) || '**' || coalesce(sender, 'null') || '**'
+                ELSE if(above <> '', chr(10), '') || chr(10)
+                    || '**' || coalesce(sender, 'null') || '**'
            END || chr(10) || '  [' || {SHORT_TIME} || '] ' || {BODY}, '' ORDER BY position
        ), 'No unread messages.') AS report
 FROM (SELECT *, lag(sender) OVER (ORDER BY position) AS above FROM ({UNREAD}))"""
 
 SENDER_RUNS = f"""
 SELECT position,
-       count(*) FILTER (position = 1 OR sender IS DISTINCT FROM above) OVER (ORDER BY position) AS run_id,
+       count(*) FILTER (position = 1 OR sender IS DISTINCT FROM above)
+           OVER (ORDER BY position) AS run_id,
        sender, phone_number, message, received_at
 FROM (SELECT *, lag(sender) OVER (ORDER BY position) AS above FROM ({WHOLE_FEED}))"""
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inboxframe.distributed.checkpoints import checkpoint
 from inboxframe.operators import events, gateway, reports, send_audits, sends
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.outbox import enqueue, read_outbox
@@ -40,6 +41,14 @@ def sent_content_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.sent_content_match(*read_inputs(spark, data_dir, *tables))
 
 
+def send_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every successful send on to its delivery or failure on the network."""
+    tables = "send_requests", "receipts", "gateway_events"
+    requests, receipts, gateway_events = read_inputs(spark, data_dir, *tables)
+    sent = checkpoint(sends.sent_messages(requests, receipts).drop("message"))
+    return events.send_deliveries(sent, gateway_events)
+
+
 def approval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find receipts that no valid, approved, earlier request accounts for."""
     return send_audits.approval_audit(*_requests_and_receipts(spark, data_dir))

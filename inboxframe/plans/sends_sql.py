@@ -24,7 +24,8 @@ FROM (
     SELECT *, CASE
         WHEN http_status NOT BETWEEN 200 AND 299
             THEN concat('Gateway error: ', http_status, ' ', status_text)
-        WHEN coalesce(json_type({document("body")}), 'NULL') = 'NULL' THEN 'Invalid gateway response'
+        WHEN coalesce(json_type({document("body")}), 'NULL') = 'NULL'
+            THEN 'Invalid gateway response'
     END AS error
     FROM {DISTINCT_RECEIPTS}
 )"""
@@ -65,6 +66,22 @@ WITH notified AS (
 SELECT message_id, sent_at, message, coalesce(origin, 'missing') AS origin
 FROM notified LEFT JOIN best USING (message_id) WHERE message_id IS NOT NULL"""
 
+SEND_DELIVERIES = f"""
+WITH reports AS (
+    SELECT {string_member("payload", "messageId")} AS message_id, substr(event_type, 5) AS latest,
+           if(event_type = 'sms:failed', {string_member("payload", "reason")}, NULL) AS reason,
+           min(occurred_at) FILTER (event_type = 'sms:delivered') OVER message AS delivered_at
+    FROM gateway_events
+    WHERE event_type IN ('sms:sent', 'sms:delivered', 'sms:failed')
+      AND message_id NOT IN ('unknown', '')
+    WINDOW message AS (PARTITION BY message_id)
+    QUALIFY row_number() OVER (message ORDER BY occurred_at DESC NULLS LAST, event_id DESC) = 1
+)
+SELECT request_id, phone AS phone_number, message_id,
+       coalesce(latest, if(message_id IN ('unknown', ''), 'untraceable', 'unreported')) AS state,
+       reason, {seconds("completed_at", "delivered_at")} AS delivery_seconds
+FROM ({SEND_OUTCOMES}) LEFT JOIN reports USING (message_id) WHERE outcome = 'sent'"""
+
 APPROVAL_AUDIT = """
 SELECT DISTINCT request_id,
        CASE WHEN request.request_id IS NULL THEN 'no_request'
@@ -81,8 +98,10 @@ SELECT blocked.request_id, blocked.phone, blocked.requested_at,
 FROM (FROM {COMPLETE_REQUESTS} WHERE user_approved IS NOT TRUE) blocked
 LEFT JOIN (FROM {COMPLETE_REQUESTS} WHERE user_approved) approved
     ON approved.phone = blocked.phone AND approved.message = blocked.message
-    AND approved.requested_at BETWEEN blocked.requested_at AND blocked.requested_at + INTERVAL 1 HOUR
-QUALIFY row_number() OVER (PARTITION BY blocked.request_id ORDER BY approved_at, approved_request_id) = 1"""
+    AND approved.requested_at
+        BETWEEN blocked.requested_at AND blocked.requested_at + INTERVAL 1 HOUR
+QUALIFY row_number()
+    OVER (PARTITION BY blocked.request_id ORDER BY approved_at, approved_request_id) = 1"""
 
 DOUBLE_SENDS = f"""
 SELECT request_id, phone, message, completed_at,
@@ -125,14 +144,17 @@ FROM (
 
 GATEWAY_OUTAGES = f"""
 WITH ordered AS (
-    SELECT *, row_number() OVER (ORDER BY completed_at, request_id) AS place FROM {DISTINCT_RECEIPTS}
+    SELECT *, row_number() OVER (ORDER BY completed_at, request_id) AS place
+    FROM {DISTINCT_RECEIPTS}
 ), runs AS (
     SELECT arg_min(request_id, place) AS first_request_id, min(completed_at) AS started_at,
            max(completed_at) AS ended_at, count(*) AS failures, max(place) AS last_place
-    FROM (SELECT *, place - row_number() OVER (ORDER BY place) AS run FROM ordered WHERE http_status >= 500)
+    FROM (SELECT *, place - row_number() OVER (ORDER BY place) AS run
+          FROM ordered WHERE http_status >= 500)
     GROUP BY run HAVING failures >= 3
 )
 SELECT * EXCLUDE (last_place), (
-    SELECT min(completed_at) FROM ordered WHERE place > last_place AND http_status BETWEEN 200 AND 299
+    SELECT min(completed_at) FROM ordered
+    WHERE place > last_place AND http_status BETWEEN 200 AND 299
 ) AS recovered_at
 FROM runs"""

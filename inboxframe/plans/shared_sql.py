@@ -81,6 +81,7 @@ def counts(log: str) -> str:
 def inbox_entries(log: str) -> str:
     """The inbox of a log, in no order."""
     return f"""
-        SELECT phone_number, coalesce(name, phone_number) AS contact_name, counted.* EXCLUDE (phone_number)
+        SELECT phone_number, coalesce(name, phone_number) AS contact_name,
+               counted.* EXCLUDE (phone_number)
         FROM {counts(log)} counted LEFT JOIN contacts USING (phone_number)
         WHERE unread_count > 0"""

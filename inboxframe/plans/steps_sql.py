@@ -13,7 +13,8 @@ FILTER_DIRECTION = "SELECT * FROM messages WHERE direction = 'incoming'"
 FILTER_UNREAD = "SELECT * FROM messages WHERE read_at IS NULL"
 FILTER_NEW = f"""
 SELECT * EXCLUDE (is_new)
-FROM {flagged("messages")} LEFT JOIN ({inbox_sql.READ_HORIZONS}) USING (phone_number) WHERE is_new"""
+FROM {flagged("messages")} LEFT JOIN ({inbox_sql.READ_HORIZONS}) USING (phone_number)
+WHERE is_new"""
 FILTER_ACTIVE = f"SELECT * FROM {counts('messages')} WHERE unread_count > 0"
 FILTER_APPROVED = "SELECT * FROM send_requests WHERE user_approved"
 FILTER_ACCEPTED = "SELECT * FROM receipts WHERE http_status BETWEEN 200 AND 299"

@@ -16,7 +16,8 @@ from inboxframe.plans.shared_sql import (
 THREAD = f"""
 SELECT row_number() OVER (ORDER BY {OLDEST_FIRST}) AS position,
        direction, message, received_at, read_at
-FROM (FROM messages WHERE phone_number = '{defaults.THREAD_PHONE}' ORDER BY {NEWEST_FIRST} LIMIT 50)"""
+FROM (FROM messages WHERE phone_number = '{defaults.THREAD_PHONE}'
+      ORDER BY {NEWEST_FIRST} LIMIT 50)"""
 
 _LIMITS = """(
     SELECT phone, max(coalesce(max_messages, 50)) AS size FROM thread_requests
@@ -29,7 +30,8 @@ _BY_RECENCY = f"""(
 )"""
 
 THREADS = f"""
-SELECT phone_number, row_number() OVER (PARTITION BY phone_number ORDER BY recency DESC) AS position,
+SELECT phone_number,
+       row_number() OVER (PARTITION BY phone_number ORDER BY recency DESC) AS position,
        direction, message, received_at, read_at
 FROM {_BY_RECENCY} JOIN {_LIMITS} ON phone = phone_number AND recency <= size"""
 
@@ -50,7 +52,8 @@ SELECT phone_number, recency, message_id, direction, message, received_at, read_
 FROM {_BY_RECENCY} WHERE recency <= 50"""
 
 EXPORT_TRANSCRIPTS = f"""
-SELECT phone_number, row_number() OVER (PARTITION BY phone_number ORDER BY {OLDEST_FIRST}) AS line_no,
+SELECT phone_number,
+       row_number() OVER (PARTITION BY phone_number ORDER BY {OLDEST_FIRST}) AS line_no,
        {ARROW} || ' [' || {LONG_TIME} || ']' || {STAR} || ' ' || {BODY} AS line
 FROM messages WHERE phone_number IS NOT NULL"""
 
@@ -61,7 +64,8 @@ WITH seen AS (
     JOIN messages ON phone_number = phone AND received_at <= called_at
     WHERE tool = 'get_thread'
 ), kept AS (
-    FROM seen QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY {NEWEST_FIRST}) <= max_messages
+    FROM seen
+    QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY {NEWEST_FIRST}) <= max_messages
 )
 SELECT call_id, row_number() OVER (PARTITION BY call_id ORDER BY {OLDEST_FIRST}) AS position,
        direction, message, received_at

@@ -21,11 +21,13 @@ WITH monthly AS (
     FROM messages WHERE phone_number IS NOT NULL AND received_at IS NOT NULL GROUP BY ALL
 )
 SELECT month_start,
-       row_number() OVER (PARTITION BY month_start ORDER BY message_count DESC, phone_number) AS position,
+       row_number() OVER (PARTITION BY month_start ORDER BY message_count DESC, phone_number)
+           AS position,
        phone_number, {name_of("own.phone_number")} AS contact_name, message_count,
        message_count / sum(message_count) OVER (PARTITION BY month_start) AS share,
        coalesce((
            SELECT message_count FROM monthly
-           WHERE phone_number = own.phone_number AND month_start = own.month_start - INTERVAL 1 MONTH
+           WHERE phone_number = own.phone_number
+             AND month_start = own.month_start - INTERVAL 1 MONTH
        ), 0) AS previous_count
 FROM monthly own QUALIFY position <= 10"""

@@ -15,7 +15,8 @@ def stamped_log(stamp: str) -> str:
 
 
 MARK_READ = stamped_log(f"""
-    if(phone_number = {short_code(repr(defaults.MARK_READ_PHONE))}, TIMESTAMP '{defaults.NOW}', NULL)""")
+    if(phone_number = {short_code(repr(defaults.MARK_READ_PHONE))},
+       TIMESTAMP '{defaults.NOW}', NULL)""")
 
 MARK_READ_MANY = stamped_log(f"""(
     SELECT min(requested_at) FROM read_requests WHERE {short_code("phone")} = phone_number
@@ -23,11 +24,13 @@ MARK_READ_MANY = stamped_log(f"""(
 
 REPLAY_READ_REQUESTS = stamped_log(f"""(
     SELECT min(requested_at) FROM read_requests
-    WHERE {short_code("phone")} = phone_number AND requested_at >= coalesce(received_at, '-infinity')
+    WHERE {short_code("phone")} = phone_number
+      AND requested_at >= coalesce(received_at, '-infinity')
 )""")
 
 RENDER_MARK_READ = f"""
-SELECT phone, requested_at, 'Marked conversation with ' || {name_of("phone")} || ' as read.' AS reply
+SELECT phone, requested_at,
+       'Marked conversation with ' || {name_of("phone")} || ' as read.' AS reply
 FROM read_requests WHERE phone IS NOT NULL"""
 
 SENT_MESSAGES = f"""

@@ -53,8 +53,9 @@ class MessageLog:
     def with_log_columns(self, rows: DataFrame) -> DataFrame:
         """Give rows exactly the log's columns. Extra columns of the log are filled with null."""
         schema = self.tables.schema(_OPEN)
-        lacking = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in rows.columns}
-        return rows.withColumns(lacking).select(schema.names)
+        lacking = [field for field in schema if field.name not in rows.columns]
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
+        return rows.withColumns(nulls).select(schema.names)
 
     def append(self, unread: DataFrame) -> DataFrame:
         """Add new, unread rows and return them as stored."""

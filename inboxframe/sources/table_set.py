@@ -210,7 +210,7 @@ class TableSet:
             return table if wanted is None else matching(table, wanted)
 
         schema, key = self.schema(name), self._tables[name].key
-        stored = _stacked({index: self._load_part(part, schema) for index, part in enumerate(parts)})
+        stored = _stacked(dict(enumerate(self._load_part(part, schema) for part in parts)))
         rows, replaced = narrowed(stored), self._replaced_keys(name, parts, first=1)
         if replaced is not None:
             latest = narrowed(replaced).groupBy(key).agg(F.max("_part").alias("_replaced_at"))

@@ -159,10 +159,12 @@ def _count_with_reads(tables: TableSet, messages: DataFrame, requests: DataFrame
     latest = {name: F.max(name) for name in ("has_incoming", "last_sent_at", "read_until")}
     changed = tables.accumulate(CONVERSATIONS, facts, ["phone_number"], **latest)
     marks = tables.read(CONVERSATIONS, only=changed)
-    doubtful = tables.combined_with("unread", messages.where(is_unread()), only=changed)
+    requested = tables.key_set(requests.select("phone_number"))
+    doubtful = tables.combined_with("unread", messages.where(is_unread()), only=requested)
     is_uncovered = F.col("read_until").isNull() | (F.col("received_at") > F.col("read_until"))
     uncovered = lookup(doubtful, marks, ["phone_number"]).where(is_uncovered)
-    unread = tables.upsert("unread", uncovered.select(*_COUNTED), replacing=changed)
+    tables.upsert("unread", uncovered.select(*_COUNTED), replacing=requested)
+    unread = tables.read("unread", only=changed)
     counts = (
         marks.where("has_incoming")
         .join(conversation_counts(unread, marks), "phone_number", "left")

@@ -18,6 +18,7 @@ WHERE phone_number IS NOT NULL"""
 STREAM_UNREAD = UNREAD
 
 STREAM_THREADS = f"""
-SELECT phone_number, row_number() OVER (PARTITION BY phone_number ORDER BY recency DESC) AS position,
+SELECT phone_number,
+       row_number() OVER (PARTITION BY phone_number ORDER BY recency DESC) AS position,
        direction, message, received_at, read_at
 FROM ({LATEST_PER_CONVERSATION})"""

@@ -44,7 +44,8 @@ def stream_hourly_traffic(
 
     messages = pace.read(spark, data_dir, "messages").where(is_dated())
     hour = hour_start(F.col("received_at")).alias("hour_start")
-    maintain(tables, "hourly_traffic", messages.select(hour, "phone_number", "direction"), apply, pace)
+    changes = messages.select(hour, "phone_number", "direction")
+    maintain(tables, "hourly_traffic", changes, apply, pace)
     return tables.read("hours")
 
 

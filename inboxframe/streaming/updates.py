@@ -1,7 +1,6 @@
 """Streams that change the stored log. Each must be the log's only writer while it runs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
 from inboxframe.distributed.joins import matching
@@ -14,7 +13,11 @@ from inboxframe.operators.inbox import (
     new_messages,
     read_horizons,
 )
-from inboxframe.operators.read_state import read_targets, restamped_conversations
+from inboxframe.operators.read_state import (
+    conversations_to_restamp,
+    read_targets,
+    restamped_conversations,
+)
 from inboxframe.plans.log_changes import (
     APPLIED_READ_REQUESTS,
     accept_read_requests,
@@ -48,11 +51,8 @@ def stream_mark_read(
 
     def apply(targets: DataFrame) -> None:
         rows = stored.open_rows(stored.tables.key_set(targets.select("phone_number")))
-        restamped = restamped_conversations(rows.withColumn("_before", F.col("read_at")), targets)
-        restamped = checkpoint(restamped)
-        moved = restamped.where(~F.col("read_at").eqNullSafe(F.col("_before")))
-        changed = stored.tables.key_set(moved.select("phone_number"))
-        stored.revise(changed, changed.filter(restamped).drop("_before"))
+        changed = stored.tables.key_set(conversations_to_restamp(rows, targets))
+        stored.revise(changed, restamped_conversations(stored.open_rows(changed), targets))
 
     targets = read_targets(pace.read(spark, data_dir, "read_requests"))
     maintain(stored.tables, "mark_read", targets, apply, pace)

@@ -11,7 +11,8 @@ STREAM_LIVE_INBOX = f"""
 WITH covered AS (
     SELECT * REPLACE (coalesce(read_at, (
         SELECT min(requested_at) FROM read_requests
-        WHERE {short_code("phone")} = phone_number AND requested_at >= coalesce(received_at, '-infinity')
+        WHERE {short_code("phone")} = phone_number
+          AND requested_at >= coalesce(received_at, '-infinity')
     )) AS read_at)
     FROM ({RECORD_OUTGOING} UNION ALL ({INGEST_INCOMING}))
 )

@@ -11,14 +11,15 @@ BUSY_PHONE = "+15550000004"
 PHONES = [
     *[BUSY_PHONE] * 9,
     *["10010", "+110010", "5550000004", "(555) 000-0004", "1 555-000-0005", "+15550000005"],
-    *["+15550000006", "+15550000007 ", "+15550000007", "ab", "+1ab", "+1", "", None, "ÅSA", "10010\n"],
+    *["+15550000006", "+15550000007 ", "+15550000007", "10010\n"],
+    *["ab", "+1ab", "+1", "", None, "ÅSA"],
 ]
 QUIET_PHONES = [f"+1555000010{digit}" for digit in range(10)]
-NAMES = ["Ada", "ada ", " ADA", "Bo", "Cy", "", " ", None, "Éva", "éva", "￿", "😀"]
+NAMES = ["Ada", "ada ", " ADA", "Bo", "Cy", "", " ", None, "Éva", "éva", "\uffff", "😀"]
 TEXTS = [
     *["ok"] * 3,
     *[None, "", " ", "the INVOICE is due", "ınvoice", "invoices\r\n", "x" * 50, "😀" * 51],
-    *['say "hi", \\u001F \\', "\x00\x0b\x1f\x7f", "NULL", "\\N", "100%s {}"],
+    *['say "hi", \\u001F \\', "\x00\x0b\x1f\x7f", "NULL", "\\N", "100%s {}", " Stop", "stop\n"],
 ]
 MESSAGE_IDS = [None, "", "unknown", "unknown", *(f"m{number}" for number in range(12))]
 # The second of March 10 lies in the hour that New York skips, and November 5 repeats its hour.
@@ -33,7 +34,10 @@ BASE_TIMES = [
 OFFSETS = [timedelta(seconds=seconds) for seconds in (0, 0, 30, 300, 1800, 3600, 86400)]
 TICK = timedelta(microseconds=1)
 BROKEN_JSON = [None, "", "null", "[]", '"ok"', "{", "{'id':'m1'}", '{"id":"m1"} x', "<html>"]
-BODIES = ['{"id":null}', '{"id":""}', '{"id":7}', '{"ID":"m1"}', '{"a":{"id":"m1"}}', ' {"id":"m2"}\n']
+BODIES = [
+    *['{"id":null}', '{"id":""}', '{"id":7}'],
+    *['{"ID":"m1"}', '{"a":{"id":"m1"}}', ' {"id":"m2"}\n'],
+]
 EVENT_TYPES = [*["sms:received", "sms:sent", "sms:delivered", "sms:failed"] * 3, "SMS:SENT", None]
 TOOLS = [*["send_sms", "get_conversations", "get_thread", "mark_read", "get_unread"] * 4, "x", None]
 LIMITS = [0, 1, 2, 3, 3, 10.0, 10_000_000_000, 2.5, -1, "2", None, True]

@@ -85,7 +85,8 @@ def assert_matches_sql(result, data_dir, sql):
     actual, expected = result.toArrow(), query(data_dir, sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    actual, expected = (bag([row.values() for row in table.to_pylist()]) for table in (actual, expected))
+    actual = bag([row.values() for row in actual.to_pylist()])
+    expected = bag([row.values() for row in expected.to_pylist()])
     assert actual == expected, f"surplus: {actual - expected}\nmissing: {expected - actual}"
 
 

@@ -122,7 +122,8 @@ def test_the_next_event_may_be_simultaneous_and_null_keys_have_none(spark):
     rows = spark.createDataFrame([(None, 1), *(("a", time) for time in range(40))], schema)
     events = spark.createDataFrame([(None, 2), ("a", 3), ("a", 30), ("b", 35)], schema)
     joined = with_next_event(rows, events, ["key"], ["time"], next_time=F.col("time"))
-    expected = [("a", time, min((e for e in (3, 30) if e >= time), default=None)) for time in range(40)]
+    next_times = [3] * 4 + [30] * 27 + [None] * 9
+    expected = [("a", time, next_time) for time, next_time in enumerate(next_times)]
     assert bag(joined) == bag([(None, 1, None), *expected])
 
 
@@ -131,7 +132,8 @@ def test_ranges_cross_blocks_and_strides(spark, monkeypatch):
     ranges = [(1, 0), (5, 5), (127, 128), (100, 900)]
     requests = spark.createDataFrame(ranges, "low long, high long")
     joined = joins.join_range(requests, spark.range(1000), [], "id", F.col("low"), F.col("high"))
-    assert bag(joined) == bag([(low, high, n) for low, high in ranges for n in range(low, high + 1)])
+    expected = [(low, high, number) for low, high in ranges for number in range(low, high + 1)]
+    assert bag(joined) == bag(expected)
 
 
 @pytest.mark.parametrize("steps", [32, 45])
@@ -142,7 +144,8 @@ def test_last_rows_in_force_equal_brute_force(spark, steps):
     expected = [
         (step, index + 1, rank)
         for step, limit in queries
-        for index, rank in enumerate([r for r, first, last in spans[::-1] if first <= step <= last][:limit])
+        for index, rank in enumerate(r for r, first, last in spans[::-1] if first <= step <= last)
+        if index < limit
     ]
     found = last_rows_in_force(
         spark.createDataFrame(spans, "rank int, first_step long, last_step long"),
@@ -159,7 +162,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (2000, 2000)]
     labels = connected_components(spark.createDataFrame(chain + star + ring, "a int, b int"))
     members = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert bag(members.drop("component")) == bag([(0, 300, 301), (1000, 1199, 200), (2000, 2002, 3)])
+    expected = [(0, 300, 301), (1000, 1199, 200), (2000, 2002, 3)]
+    assert bag(members.drop("component")) == bag(expected)
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):

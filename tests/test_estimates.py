@@ -12,7 +12,8 @@ from tests.support import query, write_data_folder
 @pytest.fixture(params=["generated", "awkward", "empty"])
 def data_dir(request, data_root, awkward_dir, tmp_path):
     empty = write_data_folder(tmp_path, messages=[])
-    return {"generated": f"{data_root}/sf0.1", "awkward": awkward_dir, "empty": empty}[request.param]
+    folders = {"generated": f"{data_root}/sf0.1", "awkward": awkward_dir, "empty": empty}
+    return folders[request.param]
 
 
 def test_active_conversations(spark, data_dir):
@@ -24,14 +25,17 @@ def test_active_conversations(spark, data_dir):
     assert sorted(row.day for row in estimates) == sorted(phones)
     for row in estimates:
         for span in (1, 7, 30):
-            exact = len(set().union(*(phones[day] for day in phones if 0 <= (row.day - day).days < span)))
+            days = [day for day in phones if 0 <= (row.day - day).days < span]
+            exact = len({phone for day in days for phone in phones[day]})
             assert row[f"active_{span}d"] == pytest.approx(exact, rel=0.02)
 
 
 def test_read_delay_quantiles(spark, data_dir):
-    read = "SELECT received_at, read_at FROM messages WHERE direction = 'incoming' AND read_at >= received_at"
+    read = """
+        SELECT received_at, read_at FROM messages
+        WHERE direction = 'incoming' AND read_at >= received_at ORDER BY read_at - received_at"""
     delays = defaultdict(list)
-    for received_at, read_at in query(data_dir, f"{read} ORDER BY read_at - received_at").fetchall():
+    for received_at, read_at in query(data_dir, read).fetchall():
         for period in ("all", f"{received_at:%Y-%m}"):
             delays[period].append((read_at - received_at).total_seconds())
     estimates = traffic.approx_read_delay_quantiles(spark, data_dir).collect()
@@ -45,11 +49,14 @@ def test_read_delay_quantiles(spark, data_dir):
 
 @pytest.mark.parametrize("share", [0.005, 0.05])
 def test_heavy_senders(spark, data_dir, share):
-    incoming = "SELECT phone_number FROM messages WHERE direction = 'incoming' AND phone_number IS NOT NULL"
+    incoming = """
+        SELECT phone_number FROM messages
+        WHERE direction = 'incoming' AND phone_number IS NOT NULL"""
     exact = Counter(phone for (phone,) in query(data_dir, incoming).fetchall())
     total = exact.total()
     reported = traffic.approx_heavy_senders(spark, data_dir, share).collect()
-    assert {phone for phone in exact if exact[phone] >= share * total} <= {row[0] for row in reported}
+    heavy = {phone for phone in exact if exact[phone] >= share * total}
+    assert heavy <= {row.phone_number for row in reported}
     for phone, estimated_count, total_incoming in reported:
         assert exact[phone] >= 0.8 * share * total
         assert abs(estimated_count - exact[phone]) <= 0.1 * share * total

@@ -32,7 +32,8 @@ def test_short_code_key(spark):
 
 def test_canonical_number(spark):
     spellings = ("(202) 555-0101", "1 202 555 0101", "+1 202-555-0101", "+12025550101 ")
-    unchanged = {phone: phone for phone in ("22025550101", "2025550101\n", "٢٠٢٥٥٥٠١٠١", "Bank", None)}
+    not_numbers = ("22025550101", "2025550101\n", "٢٠٢٥٥٥٠١٠١", "Bank", None)
+    unchanged = {phone: phone for phone in not_numbers}
     others = {"1025550101": "+11025550101", "+1 555-01": "55501", "()": ""}
     expected = dict.fromkeys(spellings, "+12025550101") | unchanged | others
     assert_maps(spark, phones.canonical_number, expected)
@@ -63,8 +64,9 @@ def test_times_in_a_daylight_saving_gap_stay_as_stored(spark):
 def test_json_is_judged_strictly(spark):
     # Made-up texts, each broken on purpose in a way that a lenient parser lets through.
     broken = [None, "", " ", "{", "{} x", "{}{}", "{}]", "1,2", '{},"x"', "{'a':1}", '{"a":NaN}']
-    broken += ['{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":"\\q"}', "﻿{}", "/**/{}", "nul"]
-    valid = {" {}\n": "object", '{"a":1,"a":2}': "object", "\tnull": "null", "[]": "other", "0": "other"}
+    broken += ['{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":"\\q"}', "\ufeff{}", "/**/{}", "nul"]
+    valid = {" {}\n": "object", '{"a":1,"a":2}': "object", "\tnull": "null"}
+    valid |= {"[]": "other", "0": "other"}
     assert_maps(spark, json_kind, dict.fromkeys(broken, "invalid") | valid)
 
 
@@ -86,7 +88,8 @@ def test_receipt_ids(spark):
         '{"id":false}': "false",
         '{"id": {"b": 1, "a": [2, "x"]}}': '{"b":1,"a":[2,"x"]}',
     }
-    expected |= dict.fromkeys(["{}", '{"id":null}', '{"ID":"a"}', '[{"id":"a"}]', '"ok"'], "unknown")
+    without_id = ["{}", '{"id":null}', '{"ID":"a"}', '[{"id":"a"}]', '"ok"']
+    expected |= dict.fromkeys(without_id, "unknown")
     expected |= dict.fromkeys(["not json", "null", None])
     receipts = [(number, 202, "", body, at("09:00")) for number, body in enumerate(expected)]
     decoded = decode_receipts(frame(spark, "receipts", receipts))
@@ -96,7 +99,9 @@ def test_receipt_ids(spark):
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text(), min_size=40, max_size=40))
 def test_payloads_are_encoded_exactly_like_standard_json(spark, texts):
-    texts += ["".join(map(chr, range(160))), "\\u001F", "\\\x1f", "\\\\u001A\x1a", " 😀/"]
+    texts += ["".join(map(chr, range(160))), "\\u001F", "\\\x1f", "\\\\u001A\x1a", "\u2028😀/"]
     compact = {"ensure_ascii": False, "separators": (",", ":")}
-    expected = {text: json.dumps({"message": text, "phoneNumbers": [text]}, **compact) for text in texts}
+    expected = {
+        text: json.dumps({"message": text, "phoneNumbers": [text]}, **compact) for text in texts
+    }
     assert_maps(spark, lambda text: gateway_payload(text, text), expected)

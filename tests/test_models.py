@@ -27,7 +27,8 @@ WHERE direction = 'incoming' AND phone_number IS NOT NULL
 
 def area_under_roc(outcomes, scores):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def test_replies_are_predicted_well_for_a_later_month(spark, data_root):
@@ -58,7 +59,8 @@ def test_held_out_senders_are_sorted_well_without_their_tags(spark, data_root):
     held_out = sorted_senders.where("held_out").toPandas()
     assert len(held_out) >= 80
     assert (held_out.label == held_out.predicted_kind).mean() >= 0.8
-    falsified = F.when(F.col("phone_number").rlike(r"[012]\z"), "falsified").otherwise(F.col("kind"))
+    is_held_out = F.col("phone_number").rlike(r"[012]\z")
+    falsified = F.when(is_held_out, "falsified").otherwise(F.col("kind"))
     misled = sender_kinds(messages, labels.withColumn("kind", falsified))
     prediction = ["phone_number", "predicted_kind"]
     assert bag(misled.select(prediction)) == bag(sorted_senders.select(prediction))
@@ -86,16 +88,19 @@ def test_sender_kinds_with_little_to_learn_from(spark, tags, expected):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_the_forecast_beats_last_week_and_its_mean_without_seeing_the_future(spark, data_root, scale):
+def test_the_forecast_beats_naive_ones_without_seeing_the_future(spark, data_root, scale):
     messages, cut = read_table(spark, f"{data_root}/{scale}", "messages"), defaults.FORECAST_CUT
-    by_hour = "SELECT date_trunc('hour', received_at), count(*) FROM messages WHERE direction = 'incoming'"
-    counts = dict(query(f"{data_root}/{scale}", f"{by_hour} GROUP BY ALL").fetchall())
+    by_hour = """
+        SELECT date_trunc('hour', received_at), count(*) FROM messages
+        WHERE direction = 'incoming' GROUP BY ALL"""
+    counts = dict(query(f"{data_root}/{scale}", by_hour).fetchall())
     hours = [cut + timedelta(hours=hour) for hour in range(-168, 168)]
     last_week, actual = np.array([counts.get(hour, 0) for hour in hours]).reshape(2, 168)
     week = traffic_forecast(messages, cut).orderBy("hour_start").toPandas()
     assert list(week.hour_start) == hours[168:]
     assert list(week.actual_count) == list(actual)
-    own, *naive = (np.square(actual - guess).sum() for guess in (week.forecast, last_week, last_week.mean()))
+    guesses = (week.forecast, last_week, last_week.mean())
+    own, *naive = (np.square(actual - guess).sum() for guess in guesses)
     assert own < min(naive)
     blind = traffic_forecast(messages.where(f"received_at < '{cut}'"), cut)
     assert column(blind, "forecast", order_by="hour_start") == list(week.forecast)
@@ -103,7 +108,8 @@ def test_the_forecast_beats_last_week_and_its_mean_without_seeing_the_future(spa
 
 @pytest.mark.parametrize("times", [[], [None], [at("09:00")], [at("09:00", "2024-03-24")]])
 def test_a_forecast_from_almost_nothing_is_finite(spark, times):
-    messages = frame(spark, "messages", [message("m", "incoming", None, "", time) for time in times])
+    rows = [message("m", "incoming", None, "", time) for time in times]
+    messages = frame(spark, "messages", rows)
     forecast = np.array(column(traffic_forecast(messages, defaults.FORECAST_CUT), "forecast"))
     assert len(forecast) == 168
     assert np.all(np.isfinite(forecast) & (forecast >= 0))
@@ -118,7 +124,8 @@ def test_segments_are_tight_and_settled(spark, data_root, scale):
         FROM messages WHERE phone_number IS NOT NULL GROUP BY ALL"""
     assert bag(segmented.drop("segment")) == bag(query(f"{data_root}/{scale}", measures).fetchall())
     table = segmented.toPandas()
-    points = np.column_stack([np.log(table.message_count), table.outgoing_share, table.unread_share])
+    axes = [np.log(table.message_count), table.outgoing_share, table.unread_share]
+    points = np.column_stack(axes)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(table.segment) == {0, 1, 2, 3}
     means = np.array([points[table.segment == segment].mean(axis=0) for segment in range(4)])
@@ -129,6 +136,7 @@ def test_segments_are_tight_and_settled(spark, data_root, scale):
 
 @pytest.mark.parametrize("sizes", [[], [2, 2], [1, 1, 2], [1] * 20 + [40, 41, 42]])
 def test_few_distinct_points_each_get_a_segment(spark, sizes):
-    rows = [message("m", None, str(phone), "", None) for phone, size in enumerate(sizes) for _ in range(size)]
-    pairs = set(conversation_segments(frame(spark, "messages", rows)).select("message_count", "segment").collect())
+    phones = [str(phone) for phone, size in enumerate(sizes) for _ in range(size)]
+    messages = frame(spark, "messages", [message("m", None, phone, "", None) for phone in phones])
+    pairs = set(conversation_segments(messages).select("message_count", "segment").collect())
     assert len(pairs) == len({segment for _, segment in pairs}) == len(set(sizes))

@@ -3,7 +3,6 @@
 import json
 import uuid
 from itertools import groupby
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,16 +30,18 @@ def database(spark, awkward_dir):
 def test_missing_and_mistyped_columns_are_refused_before_writing(spark, tmp_path):
     broken = frame(spark, "messages", []).drop("status").withColumn("read_at", F.lit("yesterday"))
     broken.write.parquet(f"{tmp_path}/messages.parquet")
-    with pytest.raises(SchemaError, match="read_at is string, not timestamp_ntz; status is missing"):
+    complaint = "read_at is string, not timestamp_ntz; status is missing"
+    with pytest.raises(SchemaError, match=complaint):
         inbox.inbox(spark, write_data_folder(tmp_path, contacts=[]), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 
 @pytest.mark.parametrize("partitions", [1, 4, 100])
-def test_a_database_copy_is_exact_however_it_is_divided(spark, database, awkward_dir, tmp_path, partitions):
+def test_a_database_copy_is_exact(spark, database, awkward_dir, tmp_path, partitions):
     copied = loading.scan_database(spark, database, str(tmp_path), partitions=partitions)
     assert bag(copied) == bag(read_table(spark, awkward_dir, "messages"))
-    assert bag(read_table(spark, str(tmp_path), "contacts")) == bag(database.read(spark, "contacts"))
+    contacts = read_table(spark, str(tmp_path), "contacts")
+    assert bag(contacts) == bag(database.read(spark, "contacts"))
     assert len(copied.inputFiles()) >= min(partitions, 4)
 
 
@@ -67,8 +68,10 @@ def test_the_outbox_takes_each_approved_request_once(spark, tmp_path):
     first = [(1, "1", "hi", True, at("09:00")), (2, "1", "no", None, at("09:00"))]
     second = [*first, (3, "1", "hi", True, at("10:00")), (4, None, "hi", True, at("10:00"))]
     for requests in (first, second):
-        sends.write_outbox(spark, write_data_folder(tmp_path, send_requests=requests), f"{tmp_path}/out")
-    lines = [line for file in tmp_path.glob("out/outbox/*.json") for line in file.read_text().splitlines()]
+        data_dir = write_data_folder(tmp_path, send_requests=requests)
+        sends.write_outbox(spark, data_dir, f"{tmp_path}/out")
+    files = tmp_path.glob("out/outbox/*.json")
+    lines = [line for file in files for line in file.read_text().splitlines()]
     assert sorted(json.loads(line)["request_id"] for line in lines) == [1, 3]
     refused = TableSet(spark, f"{tmp_path}/out").read(sends.REFUSED_REQUESTS)
     assert bag(refused.select("request_id", "reason")) == bag([(2, "blocked"), (4, "invalid")])
@@ -78,14 +81,15 @@ def test_every_call_is_routed_to_exactly_one_table(spark, awkward_dir, tmp_path)
     routed = calls.route_tool_calls(spark, awkward_dir, str(tmp_path)).collect()
     expected = [(row.call_id, row.tool if row.verdict == "ok" else "quarantined") for row in routed]
     tables = {path.stem.removesuffix("_calls"): pq.read_table(path) for path in tmp_path.iterdir()}
-    stored = [(call, name) for name, table in tables.items() for call in table["call_id"].to_pylist()]
+    stored = [(call, name) for name in tables for call in tables[name]["call_id"].to_pylist()]
     assert bag(stored) == bag(expected)
     assert tables["get_thread"].column_names == ["call_id", "called_at", "phone", "max_messages"]
     assert {"verdict", "arguments"} < set(tables["quarantined"].column_names)
 
 
 def test_rejected_thread_requests_are_set_aside_with_a_reason(spark, tmp_path):
-    data_dir = write_data_folder(tmp_path, messages=[], thread_requests=[(None, -1), ("1", -1), ("1", 0)])
+    requests = [(None, -1), ("1", -1), ("1", 0)]
+    data_dir = write_data_folder(tmp_path, messages=[], thread_requests=requests)
     threads.threads(spark, data_dir, f"{tmp_path}/out")
     rejected = spark.read.parquet(f"{tmp_path}/out/rejected_thread_requests.parquet")
     assert bag(rejected) == bag([(None, -1, "no_phone"), ("1", -1, "negative_limit")])
@@ -93,7 +97,8 @@ def test_rejected_thread_requests_are_set_aside_with_a_reason(spark, tmp_path):
 
 def test_transcripts_are_stored_in_order(spark, awkward_dir, tmp_path):
     threads.export_transcripts(spark, awkward_dir, str(tmp_path))
-    files = sorted(Path(tmp_path).rglob("part-*.parquet"), key=lambda file: int(file.parent.name.split("=")[1]))
+    files = list(tmp_path.rglob("part-*.parquet"))
+    files.sort(key=lambda file: int(file.parent.name.removeprefix("volume=")))
     lines = [line for file in files for line in pq.ParquetFile(file).read().to_pylist()]
     assert len(files) > 1
     lines.sort(key=lambda line: line["phone_number"])

@@ -1,10 +1,9 @@
-"""Jobs that change the stored log can be stopped and run again, and write no more than they must."""
+"""Jobs that change the stored log can be stopped and run again, and write only what changed."""
 
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from inboxframe.plans import log_changes, updates
 from inboxframe.plans.inbox import unread
@@ -28,13 +27,14 @@ MESSAGES = [
 ]
 
 
-def local(uri):
-    return Path.from_uri(uri)
-
-
 @pytest.mark.parametrize(
     "job",
-    [updates.mark_read, updates.mark_read_many, updates.replay_read_requests, updates.record_outgoing],
+    [
+        updates.mark_read,
+        updates.mark_read_many,
+        updates.replay_read_requests,
+        updates.record_outgoing,
+    ],
 )
 def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
@@ -62,9 +62,11 @@ def test_the_periodic_batch_publishes_all_or_nothing_and_only_once(spark, tmp_pa
     assert bag(read_messages(spark, data_dir)) == bag(MESSAGES)
     assert "inbox" not in TableSet(spark, log)
 
-    marked, sent = message(*MESSAGES[0][:5], at("10:00")), message("unknown", "outgoing", "1", "reply", at("11:00"))
+    marked = message(*MESSAGES[0][:5], at("10:00"))
+    sent = message("unknown", "outgoing", "1", "reply", at("11:00"))
     for _ in range(2):
-        assert column(updates.apply_requests_refresh_inbox(spark, data_dir, log), "phone_number") == ["2"]
+        published = updates.apply_requests_refresh_inbox(spark, data_dir, log)
+        assert column(published, "phone_number") == ["2"]
         assert bag(read_messages(spark, data_dir)) == bag([marked, *MESSAGES[1:], sent])
 
 
@@ -77,7 +79,7 @@ def test_marking_writes_only_the_changed_rows_and_other_jobs_see_them(spark, tmp
 
 
 def test_extra_and_partition_columns_are_kept(spark, tmp_path):
-    tagged = frame(spark, "messages", MESSAGES).withColumns({"sim": F.lit(2), "shard": F.lit("east")})
+    tagged = frame(spark, "messages", MESSAGES).selectExpr("*", "2 AS sim", "'east' AS shard")
     tagged.write.partitionBy("shard").parquet(f"{tmp_path}/messages.parquet")
     data_dir = write_data_folder(
         tmp_path,
@@ -89,7 +91,12 @@ def test_extra_and_partition_columns_are_kept(spark, tmp_path):
     updates.mark_read_many(spark, data_dir, log)
     stored = updates.record_outgoing(spark, data_dir, log)
     assert bag(stored.select("message_id", "status", "sim", "shard")) == bag(
-        [("a", "read", 2, "east"), ("b", "read", 2, "east"), ("c", None, 2, "east"), ("d", None, None, None)]
+        [
+            ("a", "read", 2, "east"),
+            ("b", "read", 2, "east"),
+            ("c", None, 2, "east"),
+            ("d", None, None, None),
+        ]
     )
     assert TableSet(spark, log).read(log_changes.REJECTED_READ_REQUESTS).count() == 1
 
@@ -97,18 +104,20 @@ def test_extra_and_partition_columns_are_kept(spark, tmp_path):
 def test_ingesting_twice_adds_and_quarantines_once(spark, tmp_path):
     # Made-up payloads, the second of them cut off on purpose.
     payloads = ['{"messageId": "z", "phoneNumber": "3"}', '{"messageId": "y", "phoneNu']
-    events = [(n, "sms:received", at("09:00"), at("09:01"), text) for n, text in enumerate(payloads)]
+    times = at("09:00"), at("09:01")
+    events = [(number, "sms:received", *times, text) for number, text in enumerate(payloads)]
     data_dir = write_data_folder(tmp_path, messages=MESSAGES, gateway_events=events * 2)
     log = f"{data_dir}/{LOG_FOLDER}"
     assert column(updates.ingest_incoming(spark, data_dir, log), "message_id") == ["z"]
     assert updates.ingest_incoming(spark, data_dir, log).isEmpty()
     assert read_messages(spark, data_dir).count() == len(MESSAGES) + 1
-    assert column(TableSet(spark, log).read(log_changes.QUARANTINED_EVENTS), "payload") == payloads[1:]
+    quarantined = TableSet(spark, log).read(log_changes.QUARANTINED_EVENTS)
+    assert column(quarantined, "payload") == payloads[1:]
 
 
 def test_compaction_bounds_files_and_lets_a_lookup_skip_most(spark, data_root, tmp_path):
     compacted = updates.compact_log(spark, f"{data_root}/sf0.01", str(tmp_path), rows_per_file=500)
-    files = [pq.read_table(local(uri))["phone_number"] for uri in compacted.inputFiles()]
+    files = [pq.read_table(Path.from_uri(uri))["phone_number"] for uri in compacted.inputFiles()]
     assert max(map(len, files)) <= 500
     numbers = [file.drop_null().to_pylist() for file in files]
     in_range = [phones for phones in numbers if phones and min(phones) <= "10010" <= max(phones)]

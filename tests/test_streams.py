@@ -135,13 +135,17 @@ def test_a_late_reply_lowers_the_new_count(deliver):
 def test_older_messages_move_up_when_a_reply_empties_the_feed(deliver):
     older = message("a", "incoming", "1", "older", at("08:00"))
     flood = [message("b", "incoming", "2", "flood", at("09:00"))] * 30
-    assert column(deliver(stream_unread, messages=[older, *flood], contacts=[]), "message") == ["flood"] * 30
+    feed = deliver(stream_unread, messages=[older, *flood], contacts=[])
+    assert column(feed, "message") == ["flood"] * 30
     reply = message("c", "outgoing", "2", "stop", at("09:00"))
     assert column(deliver(stream_unread, messages=[reply]), "message") == ["older"]
 
 
 def test_the_earliest_read_request_wins_even_if_it_arrives_last(deliver):
-    log = [message("a", "incoming", "1", "", at("08:00")), message("b", "incoming", "1", "", None, at("12:00"))]
+    log = [
+        message("a", "incoming", "1", "unread", at("08:00")),
+        message("b", "incoming", "1", "read from the start", None, at("12:00")),
+    ]
     deliver(stream_mark_read, messages=log, read_requests=[("1", at("12:00"))])
     marked = deliver(stream_mark_read, read_requests=[("1", at("09:00"))])
     assert column(marked, "read_at", order_by="message_id") == [at("09:00"), at("12:00")]
@@ -153,12 +157,14 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_reply(deliver):
     assert deliver(stream_overdue_messages, messages=rows).isEmpty()
     later = message("c", "outgoing", "2", "", due + timedelta(microseconds=1))
     assert bag(deliver(stream_overdue_messages, messages=[later])) == bag([("1", asked, due, 1)])
-    assert deliver(stream_overdue_messages, messages=[message("d", "outgoing", "1", "", due)]).isEmpty()
+    just_in_time = message("d", "outgoing", "1", "", due)
+    assert deliver(stream_overdue_messages, messages=[just_in_time]).isEmpty()
 
 
 def test_a_timely_receipt_that_arrives_late_withdraws_the_timeout(deliver):
     request = (1, "1", "hi", True, at("09:00"))
-    assert column(deliver(stream_send_timeouts, send_requests=[request], receipts=[]), "request_id") == [1]
+    alerts = deliver(stream_send_timeouts, send_requests=[request], receipts=[])
+    assert column(alerts, "request_id") == [1]
     assert deliver(stream_send_timeouts, receipts=[(1, 500, "", "", at("09:00:30"))]).isEmpty()
 
 

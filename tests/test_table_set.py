@@ -27,9 +27,10 @@ def test_appends_and_upserts_equal_a_list_while_parts_are_merged(spark, tables,
     tables.append("names", frame(spark, "contacts", expected).coalesce(1))
     for change in range(8):
         added = [(draw.choice(phones), f"change {change}") for _ in range(change % 3)]
-        rows, replaced = frame(spark, "contacts", added).coalesce(1), draw.sample(phones, change % 2)
+        rows = frame(spark, "contacts", added).coalesce(1)
+        replaced = draw.sample(phones, change % 2)
         if replaced:
-            keys = frame(spark, "contacts", [(phone, None) for phone in replaced]).select("phone_number")
+            keys = frame(spark, "contacts", [(phone, None) for phone in replaced]).drop("name")
             tables.upsert("names", rows, replacing=tables.key_set(keys))
         else:
             tables.append("names", rows)

@@ -96,7 +96,8 @@ def test_written_report(spark, tmp_path, job, rows, report):
 
 
 def test_thread_reports(spark, messages, contacts):
-    requests = frame(spark, "thread_requests", [(ADA, 1), (ADA, 3), (DEE, 0), ("7", None), ("8", -1)])
+    limits = [(ADA, 1), (ADA, 3), (DEE, 0), ("7", None), ("8", -1)]
+    requests = frame(spark, "thread_requests", limits)
     assert dict(reports.render_threads(messages, contacts, requests).collect()) == {
         ADA: THREAD_REPORT,
         DEE: "No messages with Dee",
@@ -117,7 +118,8 @@ def test_two_numbers_with_one_name_share_a_run(messages, contacts):
 
 def test_null_and_empty_senders_in_the_feed(spark):
     phones = [None, "1", None, "2"]
-    rows = [message("m", "incoming", phone, "x", at(f"0{9 - age}:00")) for age, phone in enumerate(phones)]
+    times = [at(clock) for clock in ("09:00", "08:00", "07:00", "06:00")]
+    rows = [message("m", "incoming", phone, "x", time) for phone, time in zip(phones, times)]
     feed = inbox.unread(frame(spark, "messages", rows), frame(spark, "contacts", [("1", "")]))
     assert reports.render_unread(feed).first().report.splitlines()[2:] == [
         "  [01-01 09:00] x",
@@ -156,6 +158,7 @@ def test_marking_read_stamps_only_unread_rows_and_only_once(messages, phone, cha
 
 
 def test_search_takes_its_term_literally(spark):
-    rows = [message("m", "incoming", "1", text, None) for text in ("A.B (é)\\E", "axb (é)\\E", "a.b (É)\\E")]
+    texts = ("A.B (é)\\E", "axb (é)\\E", "a.b (É)\\E")
+    rows = [message("m", "incoming", "1", text, None) for text in texts]
     hits = threads.search_messages(frame(spark, "messages", rows), "a.b (é)\\e")
     assert column(hits, "message") == ["A.B (é)\\E"]
