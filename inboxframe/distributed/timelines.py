@@ -63,31 +63,31 @@ def number_with_probes(
 
 
 def last_rows_in_force(
-    spans: DataFrame, queries: DataFrame, order: Sequence[str], steps: int
+    spans: DataFrame, queries: DataFrame, keys: Sequence[str], order: Sequence[str], steps: int
 ) -> DataFrame:
-    """For each query's ``step``, the last ``limit`` rows by ``order`` among those in force then.
+    """For each query, the last ``limit`` rows of its key among those in force at its ``step``.
 
-    Steps count from 1 to ``steps``, and a span is in force from ``first_step`` to ``last_step``.
-    The result has ``step``, ``recency`` and the ``order`` columns.
+    Steps count from 1 to ``steps``, with at most one query each, and a span is in force from
+    ``first_step`` to ``last_step``. The result has the spans' other columns, the ``step``, and
+    ``recency`` and ``position`` as for ``OrderedGroups.last``.
 
     The steps are covered by aligned blocks of every width that is a power of two. A span is a
     union of at most two blocks per width and a step lies in one block per width. So it is enough
     to rank each block once, and to merge the heads of a few blocks per query.
     """
-    block = ["_width", "_index"]
+    block = [*keys, "_width", "_index"]
+    content = spans.drop("first_step", "last_step").columns
     widths = [1 << level for level in range(steps.bit_length() + 1)]
-    asking = queries.select("step", "limit", F.explode(F.lit(widths)).alias("_width")).withColumn(
-        "_index", F.floor((F.col("step") - 1) / F.col("_width"))
-    )
+    asking = queries.select(*keys, "step", "limit", F.explode(F.lit(widths)).alias("_width"))
+    asking = asking.withColumn("_index", F.floor((F.col("step") - 1) / F.col("_width")))
     depths = asking.groupBy(block).agg(F.max("limit").alias("_depth"))
-    members = checkpoint(_blocks_of(spans, widths, steps).select(*block, *order))
+    members = _blocks_of(spans, widths, steps).drop("first_step", "last_step")
     heads = checkpoint(ordered_groups(members, block, order).last(F.col("_depth"), only=depths))
     sizes = heads.where(F.col("recency") == 1).select(*block, F.col("position").alias("_size"))
     reading = lookup(asking, sizes, block, "inner")
     candidates = join_range(reading, heads, block, "recency", F.lit(1), F.least("limit", "_size"))
-    merged = ordered_groups(checkpoint(candidates.select("step", *order)), ["step"], order)
-    latest = merged.last(F.col("limit"), only=queries.select("step", "limit"))
-    return latest.select("step", "recency", *order)
+    merged = ordered_groups(checkpoint(candidates.select("step", *content)), ["step"], order)
+    return merged.last(F.col("limit"), only=queries.select("step", "limit")).drop("limit")
 
 
 def _blocks_of(spans: DataFrame, widths: list[int], steps: int) -> DataFrame:

@@ -7,13 +7,15 @@ An unread incoming message is *new* only if it is later than its conversation's
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.joins import lookup
+from inboxframe.distributed.checkpoints import materialize
+from inboxframe.distributed.joins import fits_broadcast, lookup
 from inboxframe.distributed.ordered import descending, previous_value, running_count, sorted_table
-from inboxframe.distributed.ranking import last_rows
+from inboxframe.distributed.ranking import checked_limit, last_rows
 from inboxframe.functions.display import display_name
 from inboxframe.functions.messages import (
     FEED_ORDER,
     has_phone,
+    is_dated,
     is_incoming,
     is_new,
     is_outgoing,
@@ -22,6 +24,7 @@ from inboxframe.functions.messages import (
     is_unread_incoming,
 )
 from inboxframe.functions.phones import canonical_number
+from inboxframe.functions.times import timestamp
 from inboxframe.operators.contacts import with_contact_name, with_every_contact
 
 DEFAULT_FEED_LIMIT = 30
@@ -134,7 +137,12 @@ def latest_of_feed(feed: DataFrame, limit: int) -> DataFrame:
 
 def unread(messages: DataFrame, contacts: DataFrame, limit: int = DEFAULT_FEED_LIMIT) -> DataFrame:
     """The latest new messages across all conversations. Undated ones count as the latest."""
-    return latest_of_feed(new_messages(messages, contacts), limit).select("position", *FEED_COLUMNS)
+    limit = checked_limit(limit)
+    horizons = read_horizons(messages)
+    if not fits_broadcast(horizons):
+        messages, horizons = _recent_enough(messages, limit)
+    feed = new_messages(messages, contacts, horizons)
+    return latest_of_feed(feed, limit).select("position", *FEED_COLUMNS)
 
 
 def sender_runs(messages: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -146,3 +154,23 @@ def sender_runs(messages: DataFrame, contacts: DataFrame) -> DataFrame:
         .add(run_id=running_count(starts_run))
         .rows.select("position", "run_id", *FEED_COLUMNS)
     )
+
+
+def _recent_enough(messages: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The messages that can reach a limited feed, and the horizons, without shuffling any text.
+
+    One aggregation shows the latest new message of every conversation. Once ``limit`` of those
+    are at or after some time, no dated message before that time can be in the feed.
+    """
+    received_at = F.col("received_at")
+    conversations = messages.where(is_outgoing() | is_unread_incoming()).groupBy("phone_number")
+    latest = conversations.agg(
+        F.max(F.when(is_outgoing(), received_at)).alias("last_sent_at"),
+        F.max(F.when(is_incoming(), received_at)).alias("received_at"),
+    )
+    latest = materialize(latest, "latest-per-conversation")
+    leaders = last_rows(latest.where(is_dated() & is_past_horizon()), [], ["received_at"], limit)
+    bound = leaders.where(F.col("recency") == limit).first()
+    if bound is not None:
+        messages = messages.where(~is_dated() | (received_at >= timestamp(bound.received_at)))
+    return messages, latest.drop("received_at").dropna()

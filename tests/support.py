@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from importlib import import_module
@@ -80,9 +81,9 @@ def specification(job):
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
-def assert_matches_sql(result, data_dir, sql):
-    """The DataFrame has exactly the columns, types and rows of the SQL."""
-    actual, expected = result.toArrow(), query(data_dir, sql).to_arrow_table()
+def assert_matches_sql(actual, data_dir, sql):
+    """An Arrow table has exactly the columns, types and rows of the SQL."""
+    expected = query(data_dir, sql).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     actual = bag([row.values() for row in actual.to_pylist()])
@@ -90,6 +91,18 @@ def assert_matches_sql(result, data_dir, sql):
     assert actual == expected, f"surplus: {actual - expected}\nmissing: {expected - actual}"
 
 
+def side_by_side(request, test, run):
+    """Call ``run`` on the parameter of each selected case of ``test``, several at a time.
+
+    Tiny Spark jobs mostly wait, so this is much faster than one after another. Returns a future
+    per parameter, whose ``result()`` raises in the case that it belongs to.
+    """
+    cases = [item for item in request.session.items if item.function is test]
+    parameters = [value for case in cases for value in case.callspec.params.values()]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {parameter: pool.submit(run, parameter) for parameter in parameters}
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the duration of a block."""

@@ -150,10 +150,11 @@ def test_last_rows_in_force_equal_brute_force(spark, steps):
     found = last_rows_in_force(
         spark.createDataFrame(spans, "rank int, first_step long, last_step long"),
         spark.createDataFrame(queries, "step long, limit long"),
-        ["rank"],
-        steps,
+        keys=[],
+        order=["rank"],
+        steps=steps,
     )
-    assert bag(found) == bag(expected)
+    assert bag(found.select("step", "recency", "rank")) == bag(expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

@@ -16,6 +16,7 @@ from tests.support import (
     column,
     frame,
     message,
+    side_by_side,
     specification,
     write_data_folder,
 )
@@ -27,6 +28,17 @@ MESSAGES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def run_twice(request, spark, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("twice")
+
+    def run(job):
+        job(spark, awkward_dir, f"{root}/{job.__name__}")
+        return job(spark, awkward_dir, f"{root}/{job.__name__}").toArrow()
+
+    return side_by_side(request, test_a_second_run_changes_nothing, run)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -36,9 +48,8 @@ MESSAGES = [
         updates.record_outgoing,
     ],
 )
-def test_a_second_run_changes_nothing(spark, awkward_dir, tmp_path, job):
-    job(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), awkward_dir, specification(job))
+def test_a_second_run_changes_nothing(run_twice, awkward_dir, job):
+    assert_matches_sql(run_twice[job].result(), awkward_dir, specification(job))
 
 
 def test_the_periodic_batch_publishes_all_or_nothing_and_only_once(spark, tmp_path, monkeypatch):

@@ -23,6 +23,7 @@ from tests.support import (
     column,
     message,
     query,
+    side_by_side,
     specification,
     write_data_folder,
 )
@@ -59,12 +60,22 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.fixture(scope="module")
+def restarted(request, spark, tmp_path_factory):
+    """Each stream's final table, after three runs that each got a third of the awkward rows."""
+    root = tmp_path_factory.mktemp("restarts")
+
+    def run(name):
+        for data_dir in deliveries(root / name, awkward_tables(), STREAMED_TABLES[name], 3):
+            result = jobs()[name](spark, data_dir, f"{data_dir}/out")
+        return result.toArrow()
+
+    return side_by_side(request, test_restarts_over_shuffled_input_end_at_the_specification, run)
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_restarts_over_shuffled_input_end_at_the_specification(spark, tmp_path, name):
-    job = jobs()[name]
-    for data_dir in deliveries(tmp_path / "in", awkward_tables(), STREAMED_TABLES[name], 3):
-        result = job(spark, data_dir, str(tmp_path / "out"))
-    assert_matches_sql(result, data_dir, specification(job))
+def test_restarts_over_shuffled_input_end_at_the_specification(restarted, awkward_dir, name):
+    assert_matches_sql(restarted[name].result(), awkward_dir, specification(jobs()[name]))
 
 
 def test_each_announced_message_is_ingested_once(spark, tmp_path):
@@ -104,7 +115,7 @@ def test_a_batch_that_fails_before_its_commit_is_applied_once(spark, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
         patch.setattr(TableSet, "commit", fail_second_commit)
         stream_hourly_traffic(*arguments)
-    resumed = stream_hourly_traffic(*arguments)
+    resumed = stream_hourly_traffic(*arguments).toArrow()
     assert_matches_sql(resumed, data_dir, specification(stream_hourly_traffic))
     assert TableSet(spark, str(tmp_path / "out")).version == 3
 

@@ -6,7 +6,7 @@ import pytest
 
 from inboxframe.operators import inbox, read_state, reports, threads
 from inboxframe.plans.inbox import render_inbox, render_unread
-from tests.support import at, bag, column, frame, message, write_data_folder
+from tests.support import AS_IF_LARGE, at, bag, column, frame, message, settings, write_data_folder
 
 ADA, STRANGER, ANSWERED, DEE, ADA_AT_WORK = (f"+1202555010{digit}" for digit in range(1, 6))
 MESSAGES = [
@@ -116,6 +116,14 @@ def test_two_numbers_with_one_name_share_a_run(messages, contacts):
     assert column(inbox.sender_runs(messages, contacts), "run_id", "position") == [1, 2, 3, 4, 5, 5]
 
 
+@pytest.mark.parametrize("limit", [0, 2, 4, 5, 2000])
+def test_the_feed_of_a_large_log_loses_nothing_to_pruning(spark, messages, contacts, limit):
+    whole = ["no time", "", "code", None, "other phone", "new one"]
+    with settings(spark, AS_IF_LARGE):
+        feed = inbox.unread(messages, contacts, limit)
+        assert column(feed, "message", order_by="position") == whole[:limit]
+
+
 def test_null_and_empty_senders_in_the_feed(spark):
     phones = [None, "1", None, "2"]
     times = [at(clock) for clock in ("09:00", "08:00", "07:00", "06:00")]
