@@ -115,8 +115,9 @@ def join_range(
         .withColumn("_stride", F.explode(strides))
         .withColumn("_block", F.explode(F.sequence("_stride", stride_end)))
     )
+    blocks = numbered.withColumn("_block", block(F.col(number)))
     return (
-        wanted.join(numbered.withColumn("_block", block(F.col(number))), [*keys, "_block"])
+        lookup(wanted, blocks, [*keys, "_block"], "inner")
         .where(F.col(number).between(first, last))
         .drop("_stride", "_block")
     )

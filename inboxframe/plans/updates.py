@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from inboxframe.distributed.checkpoints import checkpoint
 from inboxframe.operators import read_state, reports
 from inboxframe.operators.events import received_events
-from inboxframe.operators.inbox import inbox
+from inboxframe.operators.inbox import inbox, read_horizons
 from inboxframe.plans import defaults
 from inboxframe.plans.log_changes import (
     apply_read_requests,
@@ -88,9 +88,11 @@ def apply_requests_refresh_inbox(
         spark, data_dir, "contacts", "read_requests", "send_requests", "receipts"
     )
     stored = MessageLog.open(spark, data_dir, log)
+    # Read marks move no horizon, so horizons come from the log as it was, which is cheaper to read.
+    before = stored.read()
     apply_read_requests(stored, read_requests)
-    record_sends(stored, send_requests, receipts)
-    published = stored.tables.overwrite("inbox", inbox(stored.read(), contacts))
+    horizons = read_horizons(before.unionByName(record_sends(stored, send_requests, receipts)))
+    published = stored.tables.overwrite("inbox", inbox(stored.open_rows(), contacts, horizons))
     stored.commit()
     return published
 

@@ -22,6 +22,11 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._system.exists(self._entry(name))
 
+    def last_name(self, pattern: str) -> str | None:
+        """Of the entries that match a glob pattern, the name that sorts last."""
+        matches = self._system.globStatus(self._entry(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -1,6 +1,8 @@
 """The outbox: JSON files of gateway payloads, which a separate sender delivers.
 
-Spark never calls the gateway itself, because a retried task would text someone twice.
+Spark never calls the gateway itself, because a retried task would text someone twice. The sender
+should remember the ``request_id`` of what it has delivered, since a streaming task that dies can
+leave a stray file that only Spark's readers know to ignore.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,18 @@ def read_outbox(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(OUTBOX_SCHEMA).json(location, mode="FAILFAST")
 
 
+def check_writer(spark: SparkSession, location: str, streaming: bool) -> None:
+    """Refuse to mix batch and streaming writers, which would each queue the other's requests."""
+    trace_of_other = "_SUCCESS" if streaming else "_spark_metadata"
+    if Folder(spark, location).has(trace_of_other):
+        owner = "batch" if streaming else "streaming"
+        raise ValueError(f"The outbox {location} belongs to the {owner} job")
+
+
 def enqueue(entries: DataFrame, location: str) -> None:
     """Append the entries whose ``request_id`` the outbox does not hold yet."""
     spark = entries.sparkSession
+    check_writer(spark, location, streaming=False)
     if Folder(spark, location).exists():
         queued = read_outbox(spark, location).select("request_id")
         entries = entries.join(queued, "request_id", "left_anti")

@@ -8,7 +8,6 @@ not at all. Nothing is ever deleted. There must be only one writer at a time.
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -66,9 +65,10 @@ class TableSet:
         self.notes: dict = {}
         self._tables: dict[str, _Table] = {}
         self._manifests = Folder(spark, f"{location}/manifests")
-        self.version = self._latest_version()
-        if self.version:
-            manifest = json.loads(self._manifests.read_text(_manifest_name(self.version)))
+        self.version = 0
+        if latest := self._manifests.last_name("[0-9]*.json"):
+            manifest = json.loads(self._manifests.read_text(latest))
+            self.version = int(latest.removesuffix(".json"))
             self.notes = manifest["notes"]
             for name, table in manifest["tables"].items():
                 parts = [_Part(**part) for part in table["parts"]]
@@ -154,7 +154,7 @@ class TableSet:
         """Publish the changes and ``notes``, or raise ``FileExistsError`` if a rival was first."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
         manifest = json.dumps({"tables": tables, "notes": self.notes})
-        self._manifests.publish_text(_manifest_name(self.version + 1), manifest)
+        self._manifests.publish_text(f"{self.version + 1:08d}.json", manifest)
         self.version += 1
 
     def folders_in_use(self) -> set[str]:
@@ -164,17 +164,6 @@ class TableSet:
         keys = [part.replaces for part in parts if part.replaces]
         return {f"{self.location}/{folder}" for folder in own + keys}
 
-    def _latest_version(self) -> int:
-        """Manifests are numbered without gaps, so the last is found without listing them all."""
-
-        def is_absent(version: int) -> bool:
-            return not self._manifests.has(_manifest_name(version))
-
-        bound = 1
-        while not is_absent(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, key=is_absent)
-
     def _write(self, rows: DataFrame, **options: object) -> str:
         folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
         rows.write.options(**options).parquet(f"{self.location}/{folder}")
@@ -245,10 +234,6 @@ class TableSet:
         return Folder(self.spark, location).size()
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:08d}.json"
-
-
 def _stacked(by_index: dict[int, DataFrame]) -> DataFrame:
     """Stack tables, with the place of each in the order of changes as ``_part``."""
     indexed = (rows.withColumn("_part", F.lit(index)) for index, rows in by_index.items())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from inboxframe.functions.sends import is_sendable
 from inboxframe.operators.events import delivery_aggregates, delivery_reports, delivery_status
 from inboxframe.operators.sends import outbox_entries, sent_messages
-from inboxframe.sources.outbox import read_outbox
+from inboxframe.sources.outbox import check_writer, read_outbox
 from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import output_folder, read_table
 from inboxframe.streaming.runner import Pace, append_files, maintain
@@ -21,6 +21,7 @@ def stream_outbox(
 ) -> DataFrame:
     """Queue approved requests in ``<output>/outbox`` as they arrive, each exactly once."""
     outbox = f"{output_folder(spark, output, 'stream_outbox')}/outbox"
+    check_writer(spark, outbox, streaming=True)
     append_files(outbox_entries(pace.read(spark, data_dir, "send_requests")), outbox, "json", pace)
     return read_outbox(spark, outbox)
 
@@ -28,11 +29,18 @@ def stream_outbox(
 def stream_record_outgoing(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Record successful sends in ``<output>/sent_messages`` as their receipts arrive."""
-    requests = read_table(spark, data_dir, "send_requests")
-    sent = sent_messages(requests, pace.read(spark, data_dir, "receipts"))
+    """Record successful sends in ``<output>/sent_messages`` as their receipts arrive.
+
+    The requests are those present at the start. ``stream_live_inbox`` also sees later ones.
+    """
     location = f"{output_folder(spark, output, 'stream_record_outgoing')}/sent_messages"
-    append_files(sent, location, "parquet", pace)
+    # Kept partitioned by id for the whole run, so that each batch shuffles only its receipts.
+    requests = read_table(spark, data_dir, "send_requests").dropDuplicates(["request_id"]).persist()
+    try:
+        sent = sent_messages(requests, pace.read(spark, data_dir, "receipts"))
+        append_files(sent, location, "parquet", pace)
+    finally:
+        requests.unpersist()
     return spark.read.schema(sent.schema).parquet(location)
 
 

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from itertools import groupby
+from itertools import groupby, permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +14,7 @@ from inboxframe.sources.csv_export import write_export
 from inboxframe.sources.database import Connection, read_database_table
 from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import read_table
+from inboxframe.streaming.sends import stream_outbox
 from tests.support import at, bag, column, frame, message, write_data_folder
 
 
@@ -77,6 +78,14 @@ def test_the_outbox_takes_each_approved_request_once(spark, tmp_path):
     assert bag(refused.select("request_id", "reason")) == bag([(2, "blocked"), (4, "invalid")])
 
 
+def test_batch_and_stream_cannot_share_an_outbox(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, send_requests=[(1, "1", "hi", True, at("09:00"))])
+    for first, second in permutations([sends.write_outbox, stream_outbox]):
+        first(spark, data_dir, f"{tmp_path}/{first.__name__}")
+        with pytest.raises(ValueError, match="belongs to"):
+            second(spark, data_dir, f"{tmp_path}/{first.__name__}")
+
+
 def test_every_call_is_routed_to_exactly_one_table(spark, awkward_dir, tmp_path):
     routed = calls.route_tool_calls(spark, awkward_dir, str(tmp_path)).collect()
     expected = [(row.call_id, row.tool if row.verdict == "ok" else "quarantined") for row in routed]

@@ -69,8 +69,10 @@ def test_the_slower_of_two_writers_is_refused(tables):
         rival.commit()
 
 
-def test_the_latest_version_is_found_at_every_length(tables):
-    for version in range(1, 19):
+def test_the_latest_version_is_found_even_after_old_manifests_expire(tables):
+    for version in range(1, 13):
         tables.notes["last"] = version
         tables.commit()
         assert reopened(tables).notes == {"last": version}
+    min(Path(tables.location, "manifests").glob("*.json")).unlink()
+    assert reopened(tables).version == 12
