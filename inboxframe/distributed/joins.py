@@ -6,8 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inboxframe.distributed.checkpoints import materialize
 from inboxframe.distributed.slicing import frequent_groups
 
+# Salts are hashed to tasks and collide, which matters less the smaller each one's share is.
+SALTS_PER_SLICE = 8
 ROWS_PER_BLOCK = 128
 BLOCKS_PER_STRIDE = 8192
 # A bitmap of keys has at most this many 64-bit words, however many keys there are.
@@ -21,6 +24,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= threshold
 
 
+def measured(aggregate: DataFrame) -> DataFrame:
+    """Store an aggregate that Spark takes to be large, so that its true size decides a join.
+
+    Spark guesses an aggregate's size from its input, and would shuffle the other side of a join
+    before finding out that a broadcast would have done.
+    """
+    return aggregate if fits_broadcast(aggregate) else materialize(aggregate, "aggregate")
+
+
 def check_key_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``TypeError`` unless the keys have the same types, without which they hash apart."""
     differing = [key for key in keys if rows.schema[key].dataType != table.schema[key].dataType]
@@ -53,10 +65,10 @@ def join_salted(
     check_key_types(rows, table, keys)
     if fits_broadcast(table):
         return join_null_safe(rows, table, keys, how)
-    is_frequent, shares = frequent_groups(rows if like is None else like, keys)
-    if shares == 1:
+    is_frequent, slices = frequent_groups(rows if like is None else like, keys)
+    if slices == 1:
         return join_null_safe(rows, table, keys, how)
-    salts = F.when(is_frequent, shares).otherwise(1)
+    salts = F.when(is_frequent, slices * SALTS_PER_SLICE).otherwise(1)
     dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(dealt, copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,7 +1,7 @@
 """Strict JSON decoding and encoding.
 
 Spark's readers are forgiving: they ignore text after the first value and coerce members to the
-type asked for. Tool arguments and gateway responses have to be judged as written instead.
+type asked for. Tool arguments and gateway responses have to be taken as written instead.
 """
 
 from collections.abc import Sequence
@@ -16,37 +16,40 @@ _WHITE_SPACE = " \t\r\n"
 _LETTER_ESCAPES = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 
 
-def json_kind(text: Column) -> Column:
-    """``object``, ``null`` or ``other`` if the text is exactly one JSON value, else ``invalid``.
+def with_json(rows: DataFrame, text: Column, members: Sequence[str]) -> DataFrame:
+    """Add ``json_kind`` and ``json``, a struct of the named top-level members as variants.
+
+    The kind is ``object``, ``null`` or ``other`` if the text is exactly one JSON value, and else
+    ``invalid``. Only an object has members. Their names are case-sensitive, and the last of
+    a repeated name wins. An absent member is null, while a JSON null is a variant null.
 
     The text is parsed as the first element of an array whose second element is the text's hash.
     The hash comes out in second place only if one complete value, and no more, precedes it.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    is_valid = F.get(F.from_json(sealed, "array<string>", _STRICT), 1).eqNullSafe(seal)
+    is_parsed = F.try_variant_get("_parsed", "$[1]", "string") == seal
+    picked = F.struct(
+        *(F.try_variant_get("_parsed", f"$[0].{name}", "variant").alias(name) for name in members)
+    )
+    # The variant parser is the faster one, but it refuses repeated names, which JSON allows.
+    is_valid_anyway = F.get(F.from_json(sealed, "array<string>", _STRICT), 1) == seal
+    schema = StructType([StructField(name, VariantType()) for name in members])
+    decoded = F.when(is_parsed, picked).when(is_valid_anyway, F.from_json(text, schema, _STRICT))
     opening = F.substring(F.btrim(text, F.lit(_WHITE_SPACE)), 1, 1)
-    return (
-        F.when(~is_valid, "invalid")
+    kind = (
+        F.when(F.isnull("json"), "invalid")
         .when(opening == "{", "object")
         .when(opening == "n", "null")
         .otherwise("other")
     )
-
-
-def with_json(rows: DataFrame, text: Column, members: Sequence[str]) -> DataFrame:
-    """Add ``json_kind`` and ``json``, a struct of the named top-level members as variants.
-
-    ``json`` is null unless the text is a valid object. Names are case-sensitive, and the last of
-    a repeated name wins. An absent member is null, while a JSON null is a variant null.
-    """
-    schema = StructType([StructField(name, VariantType()) for name in members])
-    decoded = F.struct(
-        json_kind(text).alias("json_kind"), F.from_json(text, schema, _STRICT).alias("json")
-    )
     # Filters cannot be pushed through a generator, so they do not parse the text over again.
-    parsed = rows.select("*", F.inline(F.array(decoded)))
-    return parsed.withColumn("json", F.when(F.col("json_kind") == "object", F.col("json")))
+    return (
+        rows.withColumn("_parsed", F.try_parse_json(sealed))
+        .withColumn("json", F.explode(F.array(decoded)))
+        .withColumn("json_kind", kind)
+        .drop("_parsed")
+    )
 
 
 def as_string(member: Column) -> Column:

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.distributed.ordered import ordered_groups, running_count, running_max
+from inboxframe.distributed.ordered import ordered_groups, remaining_min, running_count, running_max
 from inboxframe.functions.messages import is_incoming, is_outgoing
 from inboxframe.functions.phones import LONGEST_PREFIXED_SHORT_CODE
 from inboxframe.functions.times import seconds_between, timestamp
 from inboxframe.models.text import TERM_BUCKETS, terms
 from inboxframe.operators.conversations import exchanged_messages
-from inboxframe.operators.overdue import daily_replies, with_replied
 
 CASE_COLUMNS = ("phone_number", "received_at", "message")
+REPLY_WINDOW = timedelta(hours=24)
 
 
 def reply_likelihood(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -29,7 +29,7 @@ def reply_likelihood(messages: DataFrame, start: datetime, end: datetime) -> Dat
     """
     received_at = F.col("received_at")
     cases = checkpoint(_with_features(_cases(messages, end)))
-    training = cases.where(received_at < timestamp(start - timedelta(days=1)))
+    training = cases.where(received_at < timestamp(start - REPLY_WINDOW))
     scored = cases.where(received_at >= timestamp(start))
     known, answered = training.agg(F.count("*"), F.count_if("replied")).first()
     if 0 < answered < known:
@@ -47,23 +47,29 @@ def _cases(messages: DataFrame, end: datetime) -> DataFrame:
     An incoming row enters the timeline twice: as a case, which sorts before everything of its own
     time, and as history for later cases.
     """
-    exchanged = exchanged_messages(messages)
+    received_at, is_history = F.col("received_at"), F.col("is_history")
     roles = F.when(is_incoming(), F.lit([False, True])).otherwise(F.lit([True]))
-    is_history = F.col("is_history")
     timeline = (
-        exchanged.where(F.col("received_at") < timestamp(end))
+        exchanged_messages(messages)
+        .where(received_at <= timestamp(end + REPLY_WINDOW))
         .select(*CASE_COLUMNS, "direction", F.explode(roles).alias("is_history"))
         .withColumn("message", F.when(~is_history, F.col("message")))
     )
     heard, sent = is_history & is_incoming(), is_outgoing()
-    with_history = ordered_groups(timeline, ["phone_number"], ["received_at", "is_history"]).add(
+    measured = ordered_groups(timeline, ["phone_number"], ["received_at", "is_history"]).add(
         heard=running_count(heard),
         sent=running_count(sent),
-        last_heard_at=running_max(F.when(heard, F.col("received_at"))),
-        last_sent_at=running_max(F.when(sent, F.col("received_at"))),
+        last_heard_at=running_max(F.when(heard, received_at)),
+        last_sent_at=running_max(F.when(sent, received_at)),
+        replied_at=remaining_min(F.when(sent, received_at)),
+    )
+    replied = (F.col("replied_at") <= received_at + F.lit(REPLY_WINDOW)).eqNullSafe(True)
+    return (
+        measured.rows.where(~is_history & (received_at < timestamp(end)))
+        .withColumn("replied", replied)
+        .drop("direction", "is_history", "replied_at")
+        .distinct()
     )
-    cases = with_history.rows.where(~is_history).drop("direction", "is_history").distinct()
-    return with_replied(cases, daily_replies(exchanged))
 
 
 def _with_features(cases: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.distributed.joins import lookup
+from inboxframe.distributed.joins import lookup, measured
 from inboxframe.distributed.ordered import ordered_groups, remaining_min
 from inboxframe.distributed.ranking import exact_quantiles
 from inboxframe.distributed.slicing import sort_key
@@ -142,7 +142,7 @@ def waiting_conversations(
     )
     nothing_heard_since = F.col("last_heard_at").isNull() | (received_at >= F.col("last_heard_at"))
     waiting = (
-        lookup(exchanged, last_words, ["phone_number"], "inner")
+        lookup(exchanged, measured(last_words), ["phone_number"], "inner")
         .where(F.when(is_incoming(), is_past_horizon()).otherwise(nothing_heard_since))
         .groupBy("phone_number", F.when(is_incoming(), "us").otherwise("them").alias("owed_by"))
         .agg(F.min(received_at).alias("waiting_since"), F.count("*").alias("unanswered_count"))
@@ -166,7 +166,7 @@ def ignored_opt_outs(messages: DataFrame, grace: timedelta = OPT_OUT_GRACE) -> D
         .agg(F.min(received_at).alias("opted_out_at"))
     )
     return (
-        lookup(exchanged.where(is_incoming()), opt_outs, ["canonical_number"], "inner")
+        lookup(exchanged.where(is_incoming()), measured(opt_outs), ["canonical_number"], "inner")
         .where(received_at > F.col("opted_out_at") + F.lit(grace))
         .groupBy("canonical_number", "opted_out_at")
         .agg(F.count("*").alias("messages_since"), F.max(received_at).alias("last_incoming_at"))

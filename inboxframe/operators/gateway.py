@@ -1,4 +1,4 @@
-"""How well the gateway works, judged by its receipts."""
+"""How well the gateway works, according to its receipts."""
 
 from fractions import Fraction
 

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.joins import lookup
+from inboxframe.distributed.joins import lookup, measured
 from inboxframe.functions.messages import (
     has_phone,
     is_incoming,
@@ -39,7 +39,7 @@ def inbox_as_of(messages: DataFrame, moments: Sequence[datetime]) -> DataFrame:
         return F.struct(as_of.alias("as_of"), last_sent_at.alias("last_sent_at"))
 
     replies = messages.where(is_outgoing()).groupBy("phone_number")
-    horizons = replies.agg(F.array(*map(horizon, instants)).alias("_horizons"))
+    horizons = measured(replies.agg(F.array(*map(horizon, instants)).alias("_horizons")))
     no_reply = F.lit(None).cast("timestamp_ntz").alias("last_sent_at")
     no_horizons = F.array(*(F.struct(as_of.alias("as_of"), no_reply) for as_of in instants))
     counts = (

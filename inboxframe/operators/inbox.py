@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import materialize
-from inboxframe.distributed.joins import fits_broadcast, lookup
+from inboxframe.distributed.joins import fits_broadcast, lookup, measured
 from inboxframe.distributed.ordered import descending, previous_value, running_count, sorted_table
 from inboxframe.distributed.ranking import checked_limit, last_rows
 from inboxframe.functions.display import display_name
@@ -58,7 +58,7 @@ def conversation_counts(messages: DataFrame, horizons: DataFrame | None = None)
 
     Pass ``horizons`` if ``messages`` is only part of the log, since read replies set them too.
     """
-    horizons = read_horizons(messages) if horizons is None else horizons
+    horizons = measured(read_horizons(messages)) if horizons is None else horizons
     unread = with_horizon(messages.where(is_unread()), horizons)
     return unread.groupBy("phone_number").agg(*inbox_aggregates())
 
@@ -105,7 +105,7 @@ def message_states(messages: DataFrame) -> DataFrame:
         .otherwise("unreviewed")
         .alias("state")
     )
-    return with_horizon(messages, read_horizons(messages)).select(
+    return with_horizon(messages, measured(read_horizons(messages))).select(
         "message_id", "direction", "phone_number", "received_at", "last_sent_at", state
     )
 
@@ -122,7 +122,7 @@ def new_messages(
         "full",
     )
     return (
-        lookup(messages.where(is_unread_incoming()), known, ["phone_number"])
+        lookup(messages.where(is_unread_incoming()), measured(known), ["phone_number"])
         .where(is_new())
         .withColumn("sender", display_name(F.col("_name"), F.col("phone_number")))
         .select(*FEED_ORDER)

@@ -50,12 +50,6 @@ def reply_aggregates() -> dict[str, Column]:
     }
 
 
-def daily_replies(messages: DataFrame) -> DataFrame:
-    """The combined ``reply_evidence`` of a whole log."""
-    aggregates = (item.alias(name) for name, item in reply_aggregates().items())
-    return reply_evidence(messages).groupBy(DAY_KEY).agg(*aggregates)
-
-
 def with_replied(messages: DataFrame, replies: DataFrame) -> DataFrame:
     """Add ``replied``: a reply is dated from the message to its due time, both included."""
     same_day = F.col("last_reply_that_day") >= F.col("received_at")

@@ -16,7 +16,7 @@ WITH parsed AS (
                      AND try_cast(doc ->> '$.limit' AS DOUBLE) % 1 = 0
                 THEN try_cast(doc ->> '$.limit' AS BIGINT) END AS size
     FROM parsed
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN tool IS NULL OR tool NOT IN (
             'send_sms', 'get_conversations', 'get_thread', 'mark_read', 'get_unread'
@@ -36,4 +36,4 @@ SELECT call_id, tool, verdict,
        if(verdict = 'ok' AND tool = 'send_sms', message, NULL) AS message,
        if(verdict = 'ok' AND tool = 'send_sms', approved, NULL) AS user_approved,
        if(verdict = 'ok' AND tool IN ('get_thread', 'get_unread'), size, NULL) AS max_messages
-FROM judged"""
+FROM checked"""

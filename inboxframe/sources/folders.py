@@ -14,6 +14,10 @@ class Folder:
         self._path = self._hadoop.Path(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The location in a form that means the same from any working directory."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether the location is an existing folder, as opposed to a file or nothing."""
         return self._system.isDirectory(self._path)

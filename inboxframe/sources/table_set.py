@@ -113,7 +113,7 @@ class TableSet:
     def adopt(self, name: str, source: DataFrame, location: str, condition: str) -> None:
         """Start a table from the present files of a Parquet source, without copying them."""
         files = sorted(unquote(uri) for uri in source.inputFiles())
-        part = _Part(location, files=files, condition=condition)
+        part = _Part(Folder(self.spark, location).qualified(), files=files, condition=condition)
         self._tables[name] = _Table(source.schema.jsonValue(), [], [part])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:

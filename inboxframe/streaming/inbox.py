@@ -27,7 +27,7 @@ from inboxframe.operators.threads import (
     latest_per_conversation,
 )
 from inboxframe.sources.table_set import KeySet, TableSet
-from inboxframe.sources.tables import output_folder, read_table
+from inboxframe.sources.tables import read_table
 from inboxframe.streaming.inbox_tables import (
     CONVERSATIONS,
     FEED,
@@ -39,7 +39,7 @@ from inboxframe.streaming.inbox_tables import (
     track_new_messages,
     with_sent_time,
 )
-from inboxframe.streaming.runner import Pace, interleave, maintain, part_of
+from inboxframe.streaming.runner import Pace, interleave, maintain, own_tables, part_of
 
 _COUNTED = ("phone_number", "direction", "received_at", "read_at")
 
@@ -49,7 +49,7 @@ def stream_inbox(
 ) -> DataFrame:
     """Keep an inbox table current. An entry takes its name when its conversation changes."""
     contacts = read_table(spark, data_dir, "contacts")
-    tables = TableSet(spark, output_folder(spark, output, "stream_inbox"))
+    tables = own_tables(spark, output, "stream_inbox")
 
     def apply(batch: DataFrame) -> None:
         changed = _add_to_totals(tables, batch)
@@ -71,7 +71,7 @@ def stream_inbox_with_reads(
 
     A request covers the messages dated up to it, also those that arrive after it.
     """
-    tables = TableSet(spark, output_folder(spark, output, "stream_inbox_with_reads"))
+    tables = own_tables(spark, output, "stream_inbox_with_reads")
 
     def apply(batch: DataFrame) -> None:
         _count_with_reads(tables, part_of(batch, "message"), part_of(batch, "request"))
@@ -94,7 +94,7 @@ def stream_unread(
     """Keep the feed current. Older new messages move up when a reply withdraws others."""
     limit = checked_limit(limit)
     contacts = read_table(spark, data_dir, "contacts")
-    tables = TableSet(spark, output_folder(spark, output, "stream_unread"))
+    tables = own_tables(spark, output, "stream_unread")
 
     def whole_feed() -> DataFrame:
         return with_sender(tables.read(NEW_MESSAGES), contacts)
@@ -119,7 +119,7 @@ def stream_threads(
 ) -> DataFrame:
     """Keep a serving table of every conversation's latest messages current."""
     limit = checked_limit(limit)
-    tables = TableSet(spark, output_folder(spark, output, "stream_threads"))
+    tables = own_tables(spark, output, "stream_threads", limit=limit)
 
     def apply(batch: DataFrame) -> None:
         changed = tables.key_set(batch.select("phone_number"))

@@ -17,8 +17,7 @@ from inboxframe.operators.overdue import (
     with_replied,
 )
 from inboxframe.sources.table_set import TableSet
-from inboxframe.sources.tables import output_folder
-from inboxframe.streaming.runner import Pace, maintain
+from inboxframe.streaming.runner import Pace, maintain, own_tables
 
 _HOURLY_COUNTS = ("message_count", "incoming_count", "outgoing_count", "conversations")
 
@@ -27,7 +26,7 @@ def stream_hourly_traffic(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep message counts and exact conversation counts per hour current."""
-    tables = TableSet(spark, output_folder(spark, output, "stream_hourly_traffic"))
+    tables = own_tables(spark, output, "stream_hourly_traffic")
 
     def apply(batch: DataFrame) -> None:
         present = batch.where(has_phone()).select("hour_start", "phone_number").distinct()
@@ -56,7 +55,7 @@ def stream_overdue_messages(
 
     The clock is the latest message seen. A timely reply that arrives late withdraws the alert.
     """
-    tables = TableSet(spark, output_folder(spark, output, "stream_overdue_messages"))
+    tables = own_tables(spark, output, "stream_overdue_messages")
     messages = pace.read(spark, data_dir, "messages").where(has_phone() & is_dated())
     changes = messages.select("phone_number", "direction", "received_at", "read_at")
     maintain(tables, "overdue_messages", changes, lambda batch: _update_alerts(tables, batch), pace)
@@ -64,7 +63,7 @@ def stream_overdue_messages(
 
 
 def _update_alerts(tables: TableSet, batch: DataFrame) -> None:
-    """Judge anew each conversation's days that got a message, got a reply, or have fallen due."""
+    """Re-examine each conversation's days that got a message, got a reply, or have fallen due."""
     waiting = with_day(batch.where(is_unread_when_due())).select(
         *DAY_KEY, "received_at", F.lit(1).cast("long").alias("overdue_count")
     )

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from inboxframe.sources.folders import Folder
 from inboxframe.sources.table_set import TableSet
-from inboxframe.sources.tables import stream_table
+from inboxframe.sources.tables import output_folder, stream_table
 
 # How long the journal lists a batch, and so how far applying may fall behind within one run.
 JOURNAL_RETENTION = "30d"
@@ -56,6 +56,16 @@ def append_files(rows: DataFrame, location: str, file_format: str, pace: Pace) -
         query.stop()
 
 
+def own_tables(spark: SparkSession, output: str | None, job: str, **fixed: object) -> TableSet:
+    """Open a job's tables. Refuses those of another job, or of other ``fixed`` parameters."""
+    tables = TableSet(spark, output_folder(spark, output, job))
+    owner = {"job": job, **fixed}
+    if tables.version and tables.notes.get("owner") != owner:
+        raise ValueError(f"{tables.location} was not written by {owner}; use another folder")
+    tables.notes["owner"] = owner
+    return tables
+
+
 def maintain(
     tables: TableSet, job: str, changes: DataFrame, apply: Callable[[DataFrame], object], pace: Pace
 ) -> None:

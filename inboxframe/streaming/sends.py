@@ -9,9 +9,8 @@ from inboxframe.functions.sends import is_sendable
 from inboxframe.operators.events import delivery_aggregates, delivery_reports, delivery_status
 from inboxframe.operators.sends import outbox_entries, sent_messages
 from inboxframe.sources.outbox import check_writer, read_outbox
-from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import output_folder, read_table
-from inboxframe.streaming.runner import Pace, append_files, maintain
+from inboxframe.streaming.runner import Pace, append_files, maintain, own_tables
 
 GATEWAY_TIMEOUT = timedelta(seconds=30)
 
@@ -48,7 +47,7 @@ def stream_delivery_status(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep every sent message's delivery state current from events in any order."""
-    tables = TableSet(spark, output_folder(spark, output, "stream_delivery_status"))
+    tables = own_tables(spark, output, "stream_delivery_status")
 
     def apply(batch: DataFrame) -> None:
         tables.accumulate("deliveries", batch, ["message_id"], **delivery_aggregates())
@@ -62,7 +61,7 @@ def stream_send_timeouts(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Flag approved sends without a timely receipt, and withdraw the flag if one turns up."""
-    tables = TableSet(spark, output_folder(spark, output, "stream_send_timeouts"))
+    tables = own_tables(spark, output, "stream_send_timeouts")
     requested_at, completed_at = F.col("requested_at"), F.col("completed_at")
     is_late = completed_at.isNull() | (completed_at > requested_at + F.lit(GATEWAY_TIMEOUT))
 

@@ -3,6 +3,7 @@
 import math
 import random
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -172,3 +173,15 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(named)
     assert folder != fresh_folder(spark, "trial")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
+        fresh_folder(session, "trial")
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="id"):
+        joins.lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])

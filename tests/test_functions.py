@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inboxframe.functions import display, phones, times
 from inboxframe.functions.sends import gateway_payload
-from inboxframe.functions.strict_json import as_count, json_kind, with_json
+from inboxframe.functions.strict_json import as_count, with_json
 from inboxframe.operators.sends import decode_receipts
 from tests.support import at, column, frame
 
@@ -61,13 +61,15 @@ def test_times_in_a_daylight_saving_gap_stay_as_stored(spark):
     assert computed.first() == ("2024-03-10 02:30", "03-10 02:30", two_o_clock, 9059.5, two_o_clock)
 
 
-def test_json_is_judged_strictly(spark):
+def test_json_is_parsed_strictly(spark):
     # Made-up texts, each broken on purpose in a way that a lenient parser lets through.
     broken = [None, "", " ", "{", "{} x", "{}{}", "{}]", "1,2", '{},"x"', "{'a':1}", '{"a":NaN}']
     broken += ['{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":"\\q"}', "\ufeff{}", "/**/{}", "nul"]
     valid = {" {}\n": "object", '{"a":1,"a":2}': "object", "\tnull": "null"}
-    valid |= {"[]": "other", "0": "other"}
-    assert_maps(spark, json_kind, dict.fromkeys(broken, "invalid") | valid)
+    valid |= {"[]": "other", "0": "other", '[{"a":1,"a":2}]': "other"}
+    expected = dict.fromkeys(broken, "invalid") | valid
+    parsed = with_json(values(spark, expected), F.col("value"), ["a"])
+    assert dict(parsed.select("value", "json_kind").collect()) == expected
 
 
 def test_a_count_is_a_whole_non_negative_number_that_fits(spark):
@@ -88,7 +90,7 @@ def test_receipt_ids(spark):
         '{"id":false}': "false",
         '{"id": {"b": 1, "a": [2, "x"]}}': '{"b":1,"a":[2,"x"]}',
     }
-    without_id = ["{}", '{"id":null}', '{"ID":"a"}', '[{"id":"a"}]', '"ok"']
+    without_id = ["{}", '{"id":null}', '{"ID":"a"}', '[{"id":"a"}]', '[{"id":1,"id":2}]', '"ok"']
     expected |= dict.fromkeys(without_id, "unknown")
     expected |= dict.fromkeys(["not json", "null", None])
     receipts = [(number, 202, "", body, at("09:00")) for number, body in enumerate(expected)]

@@ -1,16 +1,18 @@
 """Streams end with the same tables however their input is ordered, batched and interrupted."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
 from inboxframe.catalog import jobs
 from inboxframe.operators import inbox
 from inboxframe.plans import updates
+from inboxframe.schemas import SchemaError
 from inboxframe.sources.message_log import MessageLog
 from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import read_table
-from inboxframe.streaming.inbox import stream_inbox, stream_unread
+from inboxframe.streaming.inbox import stream_inbox, stream_threads, stream_unread
 from inboxframe.streaming.monitoring import stream_hourly_traffic, stream_overdue_messages
 from inboxframe.streaming.runner import Pace, maintain
 from inboxframe.streaming.sends import stream_send_timeouts
@@ -21,6 +23,7 @@ from tests.support import (
     at,
     bag,
     column,
+    frame,
     message,
     query,
     side_by_side,
@@ -181,3 +184,16 @@ def test_a_timely_receipt_that_arrives_late_withdraws_the_timeout(deliver):
 
 def test_a_stream_without_rows_publishes_an_empty_table(deliver):
     assert deliver(stream_inbox, messages=[], contacts=[]).isEmpty()
+
+
+def test_a_folder_cannot_be_resumed_by_another_job_or_with_another_limit(deliver):
+    deliver(stream_threads, messages=[], contacts=[])
+    for intruder in (stream_inbox, partial(stream_threads, limit=60)):
+        with pytest.raises(ValueError, match="another folder"):
+            deliver(intruder)
+
+
+def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path):
+    frame(spark, "messages", []).drop("read_at").write.parquet(f"{tmp_path}/messages.parquet")
+    with pytest.raises(SchemaError, match="read_at is missing"):
+        stream_hourly_traffic(spark, str(tmp_path))
