@@ -30,7 +30,9 @@ def route_tool_calls(spark: SparkSession, data_dir: str, output: str | None = No
 def replay_tool_calls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay all calls in time order and write every reply and the final log.
 
-    Returns the three tables of ``operators.replay.Replay`` stacked, with their name as ``part``.
+    Returns three tables stacked, told apart by ``part``. ``replies`` has every call's text in
+    numbered pieces and ``final_log`` the log afterwards. ``inbox_lines`` has the body of every
+    inbox listing: each line once, with the range of steps whose reply contains it.
     """
     replay = replay_calls(*read_inputs(spark, data_dir, "tool_calls", "messages", "contacts"))
     parts = vars(replay)

@@ -76,11 +76,9 @@ def refresh_feed(
         standing = join_null_safe(shown, outdated, ["phone_number"], "left_anti")
         contenders = standing.unionByName(changed_feed.select(*FEED_ORDER))
         feed = tables.overwrite(FEED, latest_of_feed(contenders, limit))
-        before, after = (
-            tuple(rows.agg(F.count("*"), F.min(sort_key(FEED_ORDER))).first())
-            for rows in (shown, feed)
-        )
-        if before[0] < limit or after >= before:
+        (size_before, last_before), (size, last) = _extent(shown), _extent(feed)
+        showed_everything = size_before < limit
+        if showed_everything or (size == limit and last >= last_before):
             return
     rebuild_feed(tables, whole_feed(), limit)
 
@@ -89,3 +87,9 @@ def rebuild_feed(tables: TableSet, whole_feed: DataFrame, limit: int) -> None:
     """Replace the feed, given the feed rows of all conversations."""
     tables.overwrite(FEED, latest_of_feed(whole_feed, limit))
     tables.notes["feed_limit"] = limit
+
+
+def _extent(feed: DataFrame) -> tuple[int, tuple]:
+    """The number of rows in a feed and the sort key of its last, lowest-ranking one."""
+    size, last = feed.agg(F.count("*"), F.min(sort_key(FEED_ORDER))).first()
+    return size, last or ()

@@ -46,6 +46,13 @@ def test_a_database_copy_is_exact(spark, database, awkward_dir, tmp_path, partit
     assert len(copied.inputFiles()) >= min(partitions, 4)
 
 
+def test_a_single_busy_day_is_read_by_several_tasks(spark, database):
+    rows = [message("m", "incoming", "1", "", at(f"09:{minute:02}")) for minute in range(60)]
+    frame(spark, "messages", rows).write.jdbc(database.url, "one_day")
+    read = read_database_table(spark, database, "messages", "one_day", partitions=4)
+    assert column(read.groupBy(F.spark_partition_id()).count(), "count") == [15] * 4
+
+
 def test_a_database_table_with_other_columns_is_refused(spark, database):
     with pytest.raises(SchemaError, match="message_id is missing"):
         read_database_table(spark, database, "messages", "contacts", partitions=2)

@@ -155,6 +155,16 @@ def test_older_messages_move_up_when_a_reply_empties_the_feed(deliver):
     assert column(deliver(stream_unread, messages=[reply]), "message") == ["older"]
 
 
+def test_a_late_old_message_does_not_take_a_place_that_a_reply_frees(deliver):
+    top_one = partial(stream_unread, limit=1)
+    deliver(top_one, messages=[message("a", "incoming", "1", "middle", at("08:00"))], contacts=[])
+    newest = message("b", "incoming", "2", "newest", at("09:00"))
+    assert column(deliver(top_one, messages=[newest]), "message") == ["newest"]
+    reply = message("c", "outgoing", "2", "", at("09:00"))
+    oldest = message("d", "incoming", "3", "oldest", at("07:00"))
+    assert column(deliver(top_one, messages=[reply, oldest]), "message") == ["middle"]
+
+
 def test_the_earliest_read_request_wins_even_if_it_arrives_last(deliver):
     log = [
         message("a", "incoming", "1", "unread", at("08:00")),
