@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.checkpoints import materialize
+from inboxframe.distributed.checkpoints import checkpoint, materialize
 from inboxframe.distributed.slicing import frequent_groups
 
 # Salts are hashed to tasks and collide, which matters less the smaller each one's share is.
@@ -85,6 +85,20 @@ def lookup(
     return join_salted(rows, with_keys(table, keys), keys, how, like)
 
 
+def join_fanning_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join one row per key to a table in which a key may have very many rows.
+
+    The right side of a left join cannot be salted. If it has frequent keys, the matches come from
+    a ``lookup`` in the other direction, and the rows without a match are added afterwards.
+    """
+    table = with_keys(table, keys)
+    if fits_broadcast(table) or frequent_groups(table, keys)[1] == 1:
+        return rows.join(table, list(keys), "left")
+    rows = checkpoint(rows)
+    unmatched = rows.join(table.select(*keys).distinct(), list(keys), "left_anti")
+    return unmatched.unionByName(lookup(table, rows, keys, "inner"), allowMissingColumns=True)
+
+
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The few rows of a large table whose key is a row of ``wanted``. Null equals null.
 

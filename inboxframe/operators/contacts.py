@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
 from inboxframe.distributed.components import connected_components
-from inboxframe.distributed.joins import lookup
+from inboxframe.distributed.joins import join_fanning_out, lookup
 from inboxframe.functions.display import display_name
 from inboxframe.functions.messages import (
     direction_counts,
@@ -20,7 +20,7 @@ from inboxframe.functions.phones import canonical_number
 
 def with_every_contact(conversations: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add ``contact_name`` to one row per ``phone_number``, repeating it for each contact row."""
-    return _named(conversations.join(_all_names(contacts), "phone_number", "left"))
+    return _named(join_fanning_out(conversations, _all_names(contacts), ["phone_number"]))
 
 
 def with_contact_name(conversations: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -75,6 +75,15 @@ def test_a_lookup_equals_a_plain_join_and_spreads_the_busy_key(spark, shape):
     assert len(busy_tasks) > 2
 
 
+def test_fanning_out_equals_a_left_join_and_spreads_the_busy_key(spark):
+    rows = spark.createDataFrame([("busy", 1), ("1", 2), ("absent", 3), (None, 4)], ["key", "n"])
+    with settings(spark, AS_IF_LARGE):
+        joined = joins.join_fanning_out(rows, skewed(spark), ["key"])
+        assert bag(joined) == bag(rows.join(skewed(spark), "key", "left"))
+        placed = joined.withColumn("task", F.spark_partition_id())
+        assert len(set(column(placed.where("key = 'busy'"), "task"))) > 1
+
+
 def test_matching_stays_exact_when_its_bitmap_is_crowded(spark, monkeypatch):
     monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
     rows, is_wanted = skewed(spark, "null key"), "key IS NULL OR key < '4'"
