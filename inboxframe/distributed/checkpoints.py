@@ -1,19 +1,31 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+Below ``inboxframe/`` in that folder, ``scratch/`` holds what a session needs only while it runs
+and removes when it ends. ``results/`` holds the output of jobs that were given no folder.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inboxframe.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="inboxframe-")
     if context.getCheckpointDir() is None:
@@ -21,9 +33,34 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/inboxframe/{label}-{uuid.uuid4().hex}"
+def result_folder(spark: SparkSession, label: str) -> str:
+    """An unused path for a result that is to outlive the session."""
+    return f"{shared_folder(spark)}/inboxframe/results/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def session_scratch(spark: SparkSession) -> str:
+    """A folder of this session's own, which is removed when its process ends."""
+    location = f"{shared_folder(spark)}/inboxframe/scratch/{uuid.uuid4().hex}"
+    Folder(spark, location).create_until_exit()
+    return location
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts as long as the current ``scratch_scope``, or else the session."""
+    return f"{_SCOPE.get() or session_scratch(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends."""
+    location = scratch_folder(spark, "scope")
+    token = _SCOPE.set(location)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        Folder(spark, location).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -35,6 +72,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, which has true size statistics and prunes columns."""
     spark = rows.sparkSession
-    folder = fresh_folder(spark, label)
+    folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

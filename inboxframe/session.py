@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +29,16 @@ def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and parallelism come from ``spark-submit``."""
     settings = SETTINGS | (overrides or {})
     return SparkSession.builder.appName("inboxframe").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

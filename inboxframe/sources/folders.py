@@ -44,15 +44,30 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Like ``publish``, for UTF-8 text."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self._entry(f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._entry(name)):
             raise FileExistsError(f"Another run has written {self._entry(name)}")
 
+    def create_until_exit(self) -> None:
+        """Create a new folder that is removed, with all in it, when this process ends."""
+        if self._system.exists(self._path):
+            raise FileExistsError(f"{self._path} exists already")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with all in it. Only for one that the caller made in this run."""
+        self._system.delete(self._path, True)
+
     def _entry(self, name: str):
         return self._hadoop.Path(self._path, name)

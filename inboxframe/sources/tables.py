@@ -5,7 +5,7 @@ A data folder holds each table as ``<name>.parquet``, which is one file or a fol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxframe.distributed.checkpoints import fresh_folder
+from inboxframe.distributed.checkpoints import result_folder
 from inboxframe.distributed.concurrency import concurrently
 from inboxframe.schemas import SCHEMAS, checked_schema
 from inboxframe.sources.folders import Folder
@@ -41,7 +41,7 @@ def stream_table(
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """The folder the caller chose for a job's output, or else a new one in the shared folder."""
-    return output or fresh_folder(spark, job)
+    return output or result_folder(spark, job)
 
 
 def write_table(

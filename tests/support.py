@@ -3,7 +3,6 @@
 import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime
 from importlib import import_module
 from importlib.util import find_spec
@@ -101,16 +100,3 @@ def side_by_side(request, test, run):
     parameters = [value for case in cases for value in case.callspec.params.values()]
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {parameter: pool.submit(run, parameter) for parameter in parameters}
-
-
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the duration of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

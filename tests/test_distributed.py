@@ -10,12 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from inboxframe.distributed import joins, ordered
-from inboxframe.distributed.checkpoints import CHECKPOINT_SETTING, fresh_folder
+from inboxframe.distributed.checkpoints import CHECKPOINT_SETTING, result_folder
 from inboxframe.distributed.components import connected_components
 from inboxframe.distributed.ranking import exact_quantiles
 from inboxframe.distributed.slicing import SLICE
 from inboxframe.distributed.timelines import last_rows_in_force, with_next_event
-from tests.support import AS_IF_LARGE, bag, column, settings
+from inboxframe.session import settings
+from tests.support import AS_IF_LARGE, bag, column
 
 ROWS = 6000
 # In each shape a third of the rows have one key.
@@ -178,17 +179,17 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
-    folder = fresh_folder(spark, "trial")
+    folder = result_folder(spark, "trial")
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(named)
-    assert folder != fresh_folder(spark, "trial")
+    assert folder != result_folder(spark, "trial")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
-        fresh_folder(session, "trial")
+        result_folder(session, "trial")
 
 
 def test_keys_of_different_types_are_refused(spark):

@@ -6,7 +6,8 @@ import pytest
 
 from inboxframe.operators import inbox, read_state, reports, threads
 from inboxframe.plans.inbox import render_inbox, render_unread
-from tests.support import AS_IF_LARGE, at, bag, column, frame, message, settings, write_data_folder
+from inboxframe.session import settings
+from tests.support import AS_IF_LARGE, at, bag, column, frame, message, write_data_folder
 
 ADA, STRANGER, ANSWERED, DEE, ADA_AT_WORK = (f"+1202555010{digit}" for digit in range(1, 6))
 MESSAGES = [
