@@ -23,6 +23,7 @@ from inboxframe.llm.quality_views import VIEWS, with_views
 ROWS_PER_TRAINING_TASK = 8_000
 # Log-odds are cut off here, and rounded to tenths for calibration, which bounds its input.
 MAX_LOG_ODDS = 30.0
+CALIBRATION_PULL = 0.1
 
 
 @dataclass(frozen=True)
@@ -78,9 +79,10 @@ def score_quality(
     draw = uniform_draw(plan.seed, "doc_id", "text").alias("draw")
     # At most ``max_labelled`` rows.
     known = F.broadcast(_sampled_labels(labels, label, plan))
-    rows = materialize(described.select("doc_id", draw, *VIEWS).join(known, "doc_id", "left"), "views")
+    described = described.select("doc_id", draw, *VIEWS)
+    rows = materialize(described.join(known, "doc_id", "left"), "views")
     labelled = materialize(rows.where(F.isnotnull("label")), "labelled")
-    counts = {(row.label, row.held_out): row[2] for row in _class_sizes(labelled)}
+    counts = {row[:2]: row[2] for row in labelled.groupBy("label", "held_out").count().collect()}
     good, bad = (counts.get((value, False), 0) + counts.get((value, True), 0) for value in (1, 0))
     prior = math.log((good + 1) / (bad + 1))
     if (0, False) in counts and (1, False) in counts:
@@ -115,10 +117,6 @@ def _sample(rows: DataFrame, size: int, bound: int) -> DataFrame:
     return rows.where(F.col("draw") < bound / max(size, 1)).orderBy("draw").limit(bound)
 
 
-def _class_sizes(labelled: DataFrame) -> list:
-    return labelled.groupBy("label", "held_out").count().collect()
-
-
 def _co_trained(labelled: DataFrame, unlabelled: DataFrame, plan: CoTraining) -> list[_Classifier]:
     spark = labelled.sparkSession
     own, held_out = labelled.where(~F.col("held_out")), labelled.where("held_out")
@@ -174,14 +172,14 @@ def _calibrated(classifier: _Classifier, held_out: DataFrame) -> _Classifier:
 
     def loss(line: np.ndarray) -> float:
         misfit = np.logaddexp(0, design @ line) - labels * (design @ line)
-        return counts @ misfit + np.sum((line - unchanged) ** 2) / 2
+        return counts @ misfit + CALIBRATION_PULL * np.sum((line - unchanged) ** 2) / 2
 
     line = unchanged
     for _ in range(50):
         predicted = (1 + np.tanh(design @ line / 2)) / 2
-        gradient = design.T @ (counts * (predicted - labels)) + line - unchanged
-        curvature = design.T * (counts * predicted * (1 - predicted)) @ design + np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
+        gradient = design.T @ (counts * (predicted - labels)) + CALIBRATION_PULL * (line - unchanged)
+        curvature = design.T * (counts * predicted * (1 - predicted)) @ design
+        step = np.linalg.solve(curvature + CALIBRATION_PULL * np.eye(2), gradient)
         line = min((line - step / 2**halvings for halvings in range(12)), key=loss)
     return _Classifier(classifier.view, classifier.model, *line.tolist())
 
