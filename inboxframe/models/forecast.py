@@ -6,30 +6,33 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inboxframe.distributed.checkpoints import materialize
 from inboxframe.functions.messages import is_incoming
 from inboxframe.functions.times import seconds_between, timestamp
 
 HOURS_PER_WEEK = 7 * 24
-HISTORY_WEEKS = 26
-MIN_WEEKS_FOR_TREND = 6
+HALF_LIFE_WEEKS = 26.0
+MIN_WEEKS_FOR_TREND = 5
 
 
-def traffic_forecast(messages: DataFrame, cut: datetime) -> DataFrame:
+def traffic_forecast(
+    messages: DataFrame, cut: datetime, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """The ``forecast`` for each hour of the week from ``cut``, beside its ``actual_count``.
 
-    Spark reduces the log to hourly counts. The fit sees a fixed number of them, all before the cut.
+    Spark reduces all rows before the cut to a total per week and one per hour of the week. A week
+    counts half as much for every ``half_life_weeks`` of its age, so that old habits fade and rows
+    from a clock that was reset by years cannot bend the trend.
     """
     if cut != cut.replace(minute=0, second=0, microsecond=0):
         raise ValueError(f"A forecast starts on the hour, not at {cut}")
-    history = np.zeros(HISTORY_WEEKS * HOURS_PER_WEEK)
-    for hour, count in _hourly_counts(messages, cut, -history.size, 0).collect():
-        history[hour] = count
-    forecast = F.lit(_next_week(history.reshape(HISTORY_WEEKS, 7, 24)).ravel().tolist())
+    counts = materialize(_hourly_counts(messages, cut), "hourly-counts")
+    forecast = F.lit(_next_week(counts.where("hour < 0"), half_life_weeks).ravel().tolist())
     hour = F.col("hour").cast("int")
     return (
         messages.sparkSession.range(HOURS_PER_WEEK)
         .toDF("hour")
-        .join(_hourly_counts(messages, cut, 0, HOURS_PER_WEEK), "hour", "left")
+        .join(counts, "hour", "left")
         .select(
             (timestamp(cut) + F.make_dt_interval(hours=hour)).alias("hour_start"),
             F.zeroifnull("count").alias("actual_count"),
@@ -38,26 +41,41 @@ def traffic_forecast(messages: DataFrame, cut: datetime) -> DataFrame:
     )
 
 
-def _hourly_counts(messages: DataFrame, cut: datetime, first: int, end: int) -> DataFrame:
-    """Incoming messages per ``hour``, counted from the cut, for ``first <= hour < end``."""
+def _hourly_counts(messages: DataFrame, cut: datetime) -> DataFrame:
+    """Incoming messages per ``hour``, counted from the cut, up to the end of the week after it."""
     received_at = F.col("received_at")
-    since, until = (timestamp(cut + timedelta(hours=hours)) for hours in (first, end))
     hour = F.floor(seconds_between(timestamp(cut), received_at) / 3600)
-    in_range = messages.where(is_incoming() & (received_at >= since) & (received_at < until))
+    in_range = messages.where(is_incoming() & (received_at < timestamp(cut + timedelta(weeks=1))))
     return in_range.groupBy(hour.alias("hour")).count()
 
 
-def _next_week(weeks: np.ndarray) -> np.ndarray:
-    """Expected counts by day and hour, from counts by week, day and hour."""
-    with_traffic = np.flatnonzero(weeks.any(axis=(1, 2)))
-    if with_traffic.size == 0:
-        return weeks[0]
-    # The log may begin in the middle of its first week, which would fake a rise.
-    weeks = weeks[min(with_traffic[0] + 1, with_traffic[-1]) :]
-    totals = weeks.sum(axis=(1, 2))
-    degree = 1 if totals.size >= MIN_WEEKS_FOR_TREND else 0
-    volume = np.polyfit(np.arange(-totals.size, 0), totals, degree)[-1]
-    return max(volume, 0.0) * _weekly_profile(weeks.sum(axis=0))
+def _next_week(history: DataFrame, half_life_weeks: float) -> np.ndarray:
+    """Expected counts by day and hour."""
+    week, observed = F.floor(F.col("hour") / HOURS_PER_WEEK), np.zeros(HOURS_PER_WEEK)
+    totals = dict(history.groupBy(week).sum("count").collect())
+    if not totals:
+        return observed
+    # Decimals add up to the same in any order, so a rerun gives the very same forecast.
+    weight = F.pow(0.5, (max(totals) - week) / half_life_weeks).cast("decimal(13,12)")
+    by_hour = history.groupBy(F.pmod("hour", HOURS_PER_WEEK)).agg(F.sum(weight * F.col("count")))
+    for hour, count in by_hour.collect():
+        observed[hour] = count
+    return _next_volume(totals, half_life_weeks) * _weekly_profile(observed.reshape(7, 24))
+
+
+def _next_volume(totals: dict[int, int], half_life_weeks: float) -> float:
+    """Extend a weighted line through the totals of weeks -1, -2 and so on to week 0.
+
+    Silent weeks count as zero only since the last traffic. Before it they are gaps in the log. A
+    week after a gap may be partial, which would fake a rise, so it counts as full as it looks.
+    """
+    weeks = np.array([*sorted(totals), *range(max(totals) + 1, 0)])
+    volumes = np.array([totals.get(week, 0) for week in weeks])
+    fullness = np.minimum(volumes / np.maximum(np.append(volumes[1:], 0), 1), 1)
+    follows_gap = np.append(True, np.diff(weeks) > 1)
+    weights = 0.5 ** ((-1 - weeks) / half_life_weeks) * np.where(follows_gap, fullness**2, 1)
+    degree = 1 if weights.sum() >= MIN_WEEKS_FOR_TREND else 0
+    return max(np.polyfit(weeks, volumes, degree, w=np.sqrt(weights))[-1], 0.0)
 
 
 def _weekly_profile(observed: np.ndarray) -> np.ndarray:

@@ -16,7 +16,6 @@ from inboxframe.functions.phones import LONGEST_PREFIXED_SHORT_CODE
 from inboxframe.models.text import TERM_BUCKETS, terms
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
-MAX_KINDS = 100
 
 
 def sender_kinds(messages: DataFrame, sender_labels: DataFrame) -> DataFrame:
@@ -33,9 +32,8 @@ def sender_kinds(messages: DataFrame, sender_labels: DataFrame) -> DataFrame:
     senders = _with_features(checkpoint(profiles.withColumn("held_out", held_out)))
     training = senders.where(is_labelled & ~F.col("held_out"))
     learned = training.select("label").distinct().orderBy("label")
-    kinds = [row.label for row in learned.take(MAX_KINDS + 1)]
-    if len(kinds) > MAX_KINDS:
-        raise ValueError(f"Senders can be sorted into at most {MAX_KINDS} kinds")
+    # The kinds are part of the model, which has a row of weights for each.
+    kinds = [row.label for row in learned.collect()]
     known_kinds = F.lit(kinds).cast("array<string>")
     if len(kinds) > 1:
         kind_index = F.array_position(known_kinds, F.col("label")) - 1
