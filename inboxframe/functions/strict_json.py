@@ -8,12 +8,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WHITE_SPACE = " \t\r\n"
 # Control characters whose six-character escape contains a hexadecimal letter.
 _LETTER_ESCAPES = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
+# Strings and punctuation from the end of the last match on, and then a number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+_NUMBER_PARTS = r"(-?[0-9]+)\.?([0-9]*)[eE]?(.*)"
 
 
 def with_json(rows: DataFrame, text: Column, members: Sequence[str]) -> DataFrame:
@@ -62,16 +65,28 @@ def as_boolean(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "BOOLEAN", member.try_cast("boolean"))
 
 
-def as_count(member: Column) -> Column:
-    """The member if it is a whole, non-negative JSON number that fits a bigint, else null."""
+def as_written(text: Column, name: str) -> Column:
+    """A member of a valid JSON object, other than a string, as compact JSON in the order written.
+
+    Spark's parsers round long numbers, so each is passed through as a string between two marks.
+    """
+    seal = F.hex(F.xxhash64(text))
+    marked = F.regexp_replace(text, F.lit(_UP_TO_NUMBER), F.printf(F.lit('$1"<%s$2%<s>"'), seal))
+    member = F.from_json(marked, StructType([StructField(name, StringType())]), _STRICT)[name]
+    return F.regexp_replace(member, F.printf(F.lit('"?<%s|%<s>"?'), seal), F.lit(""))
+
+
+def as_count(member: Column, written: Column) -> Column:
+    """The member if it is a whole, non-negative JSON number that fits a bigint, else null.
+
+    A number that the parser had to round is decided from its digits ``as_written``.
+    """
     kind = F.schema_of_variant(member)
-    is_whole = (
-        (kind == "BIGINT")
-        | kind.like("DECIMAL(%,0)")
-        | ((kind == "DOUBLE") & (member.try_cast("double") % 1 == 0))
+    is_exact = (kind == "BIGINT") | kind.like("DECIMAL(%,0)")
+    value = F.when(is_exact, member.try_cast("decimal(20,0)").try_cast("long")).when(
+        kind == "DOUBLE", F.transform(F.array(written), _whole_value)[0]
     )
-    value = member.try_cast("decimal(20,0)").try_cast("long")
-    return F.when(is_whole & (value >= 0), value)
+    return F.when(value >= 0, value)
 
 
 def to_compact_json(value: Column) -> Column:
@@ -84,3 +99,12 @@ def to_compact_json(value: Column) -> Column:
         lowered = F.replace(lowered, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
     lowered = F.replace(lowered, F.lit("\0"), F.lit("\\\\"))
     return F.when(text.contains("\\u00"), lowered).otherwise(text)
+
+
+def _whole_value(number: Column) -> Column:
+    """The bigint that the text of a JSON number means exactly, or null."""
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, at) for at in (1, 2, 3))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    zeros = F.zeroifnull(exponent.try_cast("double")) + F.length(whole) - F.length(digits)
+    spelled_out = F.concat(digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
+    return F.when(digits.isin("", "-"), 0).when(zeros.between(0, 18), spelled_out.try_cast("long"))

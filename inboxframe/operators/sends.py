@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from inboxframe.functions.messages import OUTGOING, UNKNOWN_ID, new_log_row
 from inboxframe.functions.sends import gateway_payload, is_accepted, is_sendable, refusal
-from inboxframe.functions.strict_json import as_string, with_json
+from inboxframe.functions.strict_json import as_string, as_written, with_json
 
 # Error texts of failed sends.
 GATEWAY_ERROR = "Gateway error: %s %s"
@@ -69,7 +69,7 @@ def send_outcomes(send_requests: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def sent_messages(send_requests: DataFrame, receipts: DataFrame) -> DataFrame:
-    """``request_id`` and the log row of every successful send. ``receipts`` may be a stream."""
+    """``request_id`` and the log row of every successful send. Takes streams too."""
     requests = send_requests.where(is_sendable()).select("request_id", "phone", "message")
     return (
         decode_receipts(receipts)
@@ -83,6 +83,6 @@ def _receipt_id() -> Column:
     """The body's ``id``: a string as it is, any other value as JSON in the order written."""
     member = F.col("json.id")
     other_value = F.when(
-        member.isNotNull() & ~F.is_variant_null(member), F.get_json_object("body", "$.id")
+        member.isNotNull() & ~F.is_variant_null(member), as_written(F.col("body"), "id")
     )
     return F.coalesce(as_string(member), other_value, F.lit(UNKNOWN_ID))

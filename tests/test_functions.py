@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from inboxframe.functions import display, phones, times
 from inboxframe.functions.sends import gateway_payload
-from inboxframe.functions.strict_json import as_count, with_json
+from inboxframe.functions.strict_json import as_count, as_written, with_json
 from inboxframe.operators.sends import decode_receipts
 from tests.support import at, column, frame
 
@@ -75,9 +75,13 @@ def test_json_is_parsed_strictly(spark):
 def test_a_count_is_a_whole_non_negative_number_that_fits(spark):
     accepted = {"0": 0, "-0.0": 0, "10.0": 10, "1e2": 100, "25e-0": 25, str(2**63 - 1): 2**63 - 1}
     refused = ["-1", "2.5", "1e-1", "10.000000000000000000001", str(2**63), "1e19", "1e400"]
+    accepted |= {"9007199254740993e0": 2**53 + 1, "0.0120E+4": 120, "1500e-2": 15, "-0e-400": 0}
+    refused += ["1e-400", "1.0000000000000000001e0", "-1e2", "9223372036854775808e0"]
     expected = accepted | dict.fromkeys([*refused, '"20"', "true", "null", "[1]"])
-    parsed = with_json(values(spark, expected), F.format_string('{"n":%s}', "value"), ["n"])
-    assert dict(parsed.select("value", as_count(F.col("json.n"))).collect()) == expected
+    text = F.format_string('{"n":%s}', "value")
+    parsed = with_json(values(spark, expected), text, ["n"])
+    count = as_count(F.col("json.n"), as_written(text, "n"))
+    assert dict(parsed.select("value", count).collect()) == expected
 
 
 def test_receipt_ids(spark):
@@ -87,6 +91,10 @@ def test_receipt_ids(spark):
         '{"id":"null"}': "null",
         '{"id":"a","id":"b"}': "b",
         '{"id":12345678901234567890}': "12345678901234567890",
+        '{"id":1e400}': "1e400",
+        '{"id":12345678901234567890.5}': "12345678901234567890.5",
+        '{"id":"a","id":7}': "7",
+        '{"a\\"1":"2\\\\", "id": [-0.10, "3 -4"]}': '[-0.10,"3 -4"]',
         '{"id":false}': "false",
         '{"id": {"b": 1, "a": [2, "x"]}}': '{"b":1,"a":[2,"x"]}',
     }
