@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.checkpoints import checkpoint
+from inboxframe.distributed.checkpoints import checkpoint, materialize
 from inboxframe.distributed.joins import lookup, measured
 from inboxframe.distributed.ordered import ordered_groups, remaining_min
 from inboxframe.distributed.ranking import exact_quantiles
@@ -32,6 +32,8 @@ PATIENCE = timedelta(hours=24)
 OPT_OUT_GRACE = timedelta(hours=24)
 # A whole text that is one of the keywords with which a recipient ends a subscription.
 OPT_OUT_PATTERN = r"(?i)\A *(stop|stopall|unsubscribe|cancel|end|quit) *\z"
+# The same for taking it up again.
+OPT_IN_PATTERN = r"(?i)\A *(start|unstop) *\z"
 WAIT_QUANTILES = {
     "median_seconds": Fraction(1, 2),
     "p90_seconds": Fraction(9, 10),
@@ -152,16 +154,23 @@ def waiting_conversations(
 
 
 def ignored_opt_outs(messages: DataFrame, grace: timedelta = OPT_OUT_GRACE) -> DataFrame:
-    """Senders that kept writing for longer than ``grace`` after we first told them to stop.
+    """Senders that kept writing for longer than ``grace`` after we told them to stop.
 
-    Numbers are compared in canonical form, since replies to a short code often carry a prefix.
+    The first opt-out that no later opt-in has withdrawn counts. Numbers are compared in canonical
+    form, since replies to a short code often carry a prefix.
     """
     received_at = F.col("received_at")
+    opts_out, opts_in = (F.col("message").rlike(one) for one in (OPT_OUT_PATTERN, OPT_IN_PATTERN))
     exchanged = exchanged_messages(messages).withColumn(
         "canonical_number", canonical_number(F.col("phone_number"))
     )
+    keywords = exchanged.where(is_outgoing() & (opts_out | opts_in))
+    keywords = materialize(keywords.select("canonical_number", "message", received_at), "keywords")
+    latest = F.max(received_at).alias("opted_in_at")
+    opt_ins = keywords.where(opts_in).groupBy("canonical_number").agg(latest)
     opt_outs = (
-        exchanged.where(is_outgoing() & F.col("message").rlike(OPT_OUT_PATTERN))
+        lookup(keywords.where(opts_out), opt_ins, ["canonical_number"])
+        .where(F.isnull("opted_in_at") | (received_at > F.col("opted_in_at")))
         .groupBy("canonical_number")
         .agg(F.min(received_at).alias("opted_out_at"))
     )
