@@ -85,25 +85,42 @@ def lookup(
     return join_salted(rows, with_keys(table, keys), keys, how, like)
 
 
-def join_fanning_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join one row per key to a table in which a key may have very many rows.
+def join_fanning_out(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """A left ``lookup`` in a table in which a key may have very many rows.
 
-    The right side of a left join cannot be salted. If it has frequent keys, the matches come from
-    a ``lookup`` in the other direction, and the rows without a match are added afterwards.
+    For such a key the roles are swapped: the table's rows are dealt to many tasks, and the rows
+    that look it up are copied to each. The key is known to occur, so an inner join loses nothing.
     """
     table = with_keys(table, keys)
-    if fits_broadcast(table) or frequent_groups(table, keys)[1] == 1:
-        return rows.join(table, list(keys), "left")
-    rows = checkpoint(rows)
-    unmatched = rows.join(table.select(*keys).distinct(), list(keys), "left_anti")
-    return unmatched.unionByName(lookup(table, rows, keys, "inner"), allowMissingColumns=True)
+    if fits_broadcast(table):
+        return lookup(rows, table, keys)
+    is_frequent, slices = frequent_groups(table, keys)
+    if slices == 1:
+        return lookup(rows, table, keys, like=like)
+    rows, salts = checkpoint(rows), slices * SALTS_PER_SLICE
+    salt = F.pmod(F.hash(F.spark_partition_id(), *table.columns), salts)
+    dealt = table.where(is_frequent).withColumn("_salt", salt)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    crowded = rows.where(is_frequent).withColumn("_salt", every_salt).join(dealt, [*keys, "_salt"])
+    others = lookup(rows.where(~is_frequent), table.where(~is_frequent), keys, like=like)
+    return others.unionByName(crowded.drop("_salt"))
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The few rows of a large table whose key is a row of ``wanted``. Null equals null.
+    """The few rows of a large table whose key is a row of ``wanted``. Null equals null."""
+    candidates = without_most_others(rows, wanted)
+    if fits_broadcast(wanted):
+        return candidates
+    return join_salted(candidates, wanted.distinct(), wanted.columns, "left_semi", like=rows)
+
+
+def without_most_others(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose key is a row of ``wanted`` and perhaps a few more, without a shuffle.
 
     If the keys are too many to broadcast, a bitmap of their hashes, whose size is bounded, is
-    broadcast instead. It drops most other rows at the scan, so the exact join shuffles little.
+    broadcast instead.
     """
     keys = wanted.columns
     if fits_broadcast(wanted):
@@ -112,8 +129,7 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*keys), 64))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    candidates = rows.join(F.broadcast(bitmap), is_set, "left_semi")
-    return join_salted(candidates, wanted.distinct(), keys, "left_semi", like=rows)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def join_range(

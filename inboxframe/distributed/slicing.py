@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ MAX_SLICES = 16384
 SAMPLES_PER_SLICE = 16
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_SAMPLED: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], Counter]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -75,8 +77,14 @@ def with_slices(
 
 
 def frequent_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[Column, int]:
-    """A predicate for the groups larger than a slice, and how many slices the largest fills."""
-    cuts = Counter(cut.group for cut in _sample_cuts(rows, keys, []))
+    """A predicate for the groups larger than a slice, and how many slices the largest fills.
+
+    A DataFrame is sampled only once for the same keys, however many joins ask about it.
+    """
+    sampled = _SAMPLED.setdefault(rows, {})
+    if tuple(keys) not in sampled:
+        sampled[tuple(keys)] = Counter(cut.group for cut in _sample_cuts(rows, keys, []))
+    cuts = sampled[tuple(keys)]
     return _group_hash(keys).isin(sorted(cuts)), max(cuts.values(), default=0) + 1
 
 

@@ -20,7 +20,9 @@ from inboxframe.functions.phones import canonical_number
 
 def with_every_contact(conversations: DataFrame, contacts: DataFrame) -> DataFrame:
     """Add ``contact_name`` to one row per ``phone_number``, repeating it for each contact row."""
-    return _named(join_fanning_out(conversations, _all_names(contacts), ["phone_number"]))
+    # No number is frequent among the conversations, so there is nothing to sample.
+    names, nothing = _all_names(contacts), conversations.limit(0)
+    return _named(join_fanning_out(conversations, names, ["phone_number"], like=nothing))
 
 
 def with_contact_name(conversations: DataFrame, contacts: DataFrame) -> DataFrame:
@@ -28,9 +30,11 @@ def with_contact_name(conversations: DataFrame, contacts: DataFrame) -> DataFram
     return _named(conversations.join(_chosen_names(contacts), "phone_number", "left"))
 
 
-def with_sender(messages: DataFrame, contacts: DataFrame) -> DataFrame:
+def with_sender(
+    messages: DataFrame, contacts: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Add ``sender`` to messages, repeating each for every contact row of its number."""
-    named = _named(lookup(messages, _all_names(contacts), ["phone_number"]))
+    named = _named(join_fanning_out(messages, _all_names(contacts), ["phone_number"], like))
     return named.withColumnRenamed("contact_name", "sender")
 
 

@@ -11,7 +11,6 @@ from inboxframe.distributed.checkpoints import materialize
 from inboxframe.distributed.joins import fits_broadcast, lookup, measured
 from inboxframe.distributed.ordered import descending, previous_value, running_count, sorted_table
 from inboxframe.distributed.ranking import checked_limit, last_rows
-from inboxframe.functions.display import display_name
 from inboxframe.functions.messages import (
     FEED_ORDER,
     has_phone,
@@ -25,7 +24,7 @@ from inboxframe.functions.messages import (
 )
 from inboxframe.functions.phones import canonical_number
 from inboxframe.functions.times import timestamp
-from inboxframe.operators.contacts import with_contact_name, with_every_contact
+from inboxframe.operators.contacts import with_contact_name, with_every_contact, with_sender
 
 DEFAULT_FEED_LIMIT = 30
 COUNT_COLUMNS = ("last_activity", "unread_count", "truly_new_count")
@@ -114,19 +113,10 @@ def new_messages(
     messages: DataFrame, contacts: DataFrame, horizons: DataFrame | None = None
 ) -> DataFrame:
     """All new messages with their ``sender``, once per contact row of the number, in no order."""
-    horizons = read_horizons(messages) if horizons is None else horizons
-    # Names and horizons are put together first, so that the messages are joined only once.
-    known = horizons.join(
-        contacts.where(has_phone()).select("phone_number", F.col("name").alias("_name")),
-        "phone_number",
-        "full",
-    )
-    return (
-        lookup(messages.where(is_unread_incoming()), measured(known), ["phone_number"])
-        .where(is_new())
-        .withColumn("sender", display_name(F.col("_name"), F.col("phone_number")))
-        .select(*FEED_ORDER)
-    )
+    horizons = measured(read_horizons(messages)) if horizons is None else horizons
+    waiting = messages.where(is_unread_incoming())
+    new = with_horizon(waiting, horizons).where(is_new())
+    return with_sender(new, contacts, like=waiting).select(*FEED_ORDER)
 
 
 def latest_of_feed(feed: DataFrame, limit: int) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inboxframe.distributed.checkpoints import materialize
+from inboxframe.distributed.joins import without_most_others
 from inboxframe.distributed.slicing import sort_key
 from inboxframe.functions.messages import (
     INCOMING,
@@ -31,14 +33,27 @@ def row_rules() -> dict[str, Column]:
 
 
 def log_quality(messages: DataFrame) -> DataFrame:
-    """Per rule, how many rows break it, from one scan. Later copies of a row break one, too."""
-    copies = F.col("copies")
-    distinct_rows = messages.groupBy(*MESSAGE_COLUMNS).agg(F.count("*").alias("copies"))
-    breaking = {rule: F.when(broken, copies) for rule, broken in row_rules().items()}
-    breaking["repeated_row"] = copies - 1
-    sums = breaking | {"total_rows": copies}
+    """Per rule, how many rows break it. Later copies of a row break one, too.
+
+    The first scan shuffles only a hash and the verdicts of each row. Whole rows are compared
+    only where a hash occurs more than once.
+    """
+    rules, rows = row_rules(), F.col("count")
+    hashed = messages.select(*MESSAGE_COLUMNS, F.xxhash64(*MESSAGE_COLUMNS).alias("hash"))
+    tallies = (
+        hashed.groupBy("hash", *(broken.alias(rule) for rule, broken in rules.items()))
+        .count()
+        .groupBy(F.when(rows > 1, F.col("hash")).alias("hash"), *rules)
+        .agg(F.sum(rows).alias("count"))
+    )
+    tallies = materialize(tallies, "tallies")
+    suspects = without_most_others(hashed, tallies.select("hash"))
+    repeats = suspects.groupBy(*MESSAGE_COLUMNS).agg((F.count("*") - 1).alias("surplus"))
+    breaking = {rule: F.when(F.col(rule), rows) for rule in rules} | {"repeated_row": "surplus"}
+    sums = breaking | {"total_rows": rows}
     return (
-        distinct_rows.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in sums.items()))
+        tallies.unionByName(repeats.select("surplus"), allowMissingColumns=True)
+        .agg(*(F.zeroifnull(F.sum(amount)).alias(name) for name, amount in sums.items()))
         .unpivot("total_rows", list(breaking), "rule", "bad_rows")
         .select("rule", "bad_rows", "total_rows")
     )

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.joins import join_range
+from inboxframe.distributed.checkpoints import materialize
+from inboxframe.distributed.joins import fits_broadcast, join_range, measured, without_most_others
 from inboxframe.distributed.ordered import (
     next_value,
     ordered_groups,
@@ -56,11 +57,18 @@ def requested_limits(thread_requests: DataFrame) -> DataFrame:
 
 
 def threads(messages: DataFrame, thread_requests: DataFrame) -> DataFrame:
-    """The thread of every requested conversation, each with its own limit."""
-    return (
-        ordered_groups(_thread_rows(messages), ["phone_number"], THREAD_ORDER)
-        .last(F.col("max_messages"), only=requested_limits(thread_requests))
-        .select("phone_number", "position", *THREAD_COLUMNS)
+    """The thread of every requested conversation, each with its own limit.
+
+    Few requests are broadcast, which drops the other conversations at the scan. Of many, those
+    with an ordinary limit are trimmed within every task, and only the long ones are sliced.
+    """
+    rows, limits = _thread_rows(messages), measured(requested_limits(thread_requests))
+    if fits_broadcast(limits):
+        return _sliced_threads(rows, limits)
+    is_long = F.col("max_messages") > DEFAULT_THREAD_LIMIT
+    long_rows = materialize(_narrowed(rows, limits.where(is_long)), "long-threads")
+    return _trimmed_threads(rows, limits.where(~is_long)).unionByName(
+        _sliced_threads(long_rows, limits.where(is_long))
     )
 
 
@@ -102,17 +110,40 @@ def threads_at_call_time(calls: DataFrame, messages: DataFrame) -> DataFrame:
 def search_messages(messages: DataFrame, term: str) -> DataFrame:
     """Messages that contain ``term``, ignoring ASCII case, with their neighbours in the thread."""
     is_hit = F.col("message").rlike("(?i)" + re.escape(term))
-    rows = _thread_rows(messages, _CONTENT_ORDER)
-    with_hits = rows.where(is_hit).select("phone_number").distinct()
+    columns = ["message_id", "direction", "phone_number", "message", "received_at"]
+    hits = materialize(messages.where(is_hit).select(*columns), "hits")
+    rows = materialize(_narrowed(_thread_rows(messages, _CONTENT_ORDER), hits), "threads-with-hits")
     neighbours = {
         "previous_message": previous_value(F.col("message")),
         "next_message": next_value(F.col("message")),
     }
-    groups = ordered_groups(rows, ["phone_number"], _CONTENT_ORDER).add(with_hits, **neighbours)
-    columns = ["message_id", "direction", "phone_number", "message", "received_at"]
+    groups = ordered_groups(rows, ["phone_number"], _CONTENT_ORDER).add(**neighbours)
     in_threads = groups.rows.where(is_hit).select(*columns, *neighbours)
-    loose = messages.where(~has_phone() & is_hit).select(*columns)
-    return in_threads.unionByName(loose, allowMissingColumns=True)
+    return in_threads.unionByName(hits.where(~has_phone()), allowMissingColumns=True)
+
+
+def _sliced_threads(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    return (
+        ordered_groups(rows, ["phone_number"], THREAD_ORDER)
+        .last(F.col("max_messages"), only=limits)
+        .select("phone_number", "position", *THREAD_COLUMNS)
+    )
+
+
+def _trimmed_threads(rows: DataFrame, limits: DataFrame) -> DataFrame:
+    """For limits up to the default. That bound is a literal, so Spark applies it in every task."""
+    recency, limit = F.col("recency"), F.col("max_messages")
+    position = F.least("position", limit - recency + 1).alias("position")
+    return (
+        latest_per_conversation(_narrowed(rows, limits))
+        .join(limits, "phone_number")
+        .where(recency <= limit)
+        .select("phone_number", position, *THREAD_COLUMNS)
+    )
+
+
+def _narrowed(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    return without_most_others(rows, conversations.select("phone_number").distinct())
 
 
 def _thread_rows(messages: DataFrame, order: Sequence[str] = THREAD_ORDER) -> DataFrame:
