@@ -1,0 +1,31 @@
+"""Letting a Parquet scan skip what a lookup of few keys cannot need."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_LISTED_VALUES = 500
+# Parquet skips pages by each value of a list up to this long, and by only the ends of a longer one.
+VALUES_PER_LIST = 10
+# Small pages in small row groups, so that little is read around a key in a sorted file.
+LOOKUP_LAYOUT = {"parquet.page.row.count.limit": 500, "parquet.block.size": 16 * 1024 * 1024}
+
+
+def scan_filter(keys: DataFrame) -> Column:
+    """A condition on the first column of ``keys`` that all of them meet, and that reaches a scan.
+
+    Few values are listed. Of more only the range is given, which still helps for ids and times.
+    """
+    column, data_type = F.col(keys.columns[0]), keys.schema[0].dataType
+    listed = keys.select(column.cast("string")).distinct().limit(MAX_LISTED_VALUES + 1).collect()
+    if len(listed) > MAX_LISTED_VALUES:
+        ends = keys.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        return column.between(*(F.lit(end).cast(data_type) for end in ends)) | column.isNull()
+    values = [F.lit(value).cast(data_type) for (value,) in listed if value is not None]
+    lists = (values[at : at + VALUES_PER_LIST] for at in range(0, len(values), VALUES_PER_LIST))
+    has_null = len(values) < len(listed)
+    return _any_of([column.isNull() if has_null else F.lit(False), *map(column.isin, lists)])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]

@@ -10,6 +10,8 @@ READ_STATUS = "read"
 PHONE_SOURCE = "phone"
 UNKNOWN_ID = "unknown"
 
+# What the gateway identifies a message by.
+MESSAGE_KEY = ["message_id", "phone_number"]
 # Time first, then enough columns that only indistinguishable rows tie.
 THREAD_ORDER = ("received_at", "message_id", "direction", "message", "read_at")
 FEED_ORDER = ("received_at", "message_id", "sender", "phone_number", "message")

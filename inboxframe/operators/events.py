@@ -3,8 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.joins import lookup, matching
-from inboxframe.functions.messages import INCOMING, has_real_id, is_outgoing, new_log_row
+from inboxframe.distributed.joins import lookup, with_keys
+from inboxframe.functions.messages import (
+    INCOMING,
+    MESSAGE_KEY,
+    OUTGOING,
+    has_real_id,
+    is_outgoing,
+    new_log_row,
+)
 from inboxframe.functions.sends import is_accepted
 from inboxframe.functions.strict_json import as_string, with_json
 from inboxframe.functions.times import seconds_between
@@ -21,8 +28,6 @@ PAYLOAD_MEMBERS = {
     "reason": "reason",
 }
 
-MESSAGE_KEY = ["message_id", "phone_number"]
-
 
 def received_events(events: DataFrame) -> DataFrame:
     """Notifications of incoming messages, decoded. Only unusable ones keep their ``payload``.
@@ -48,20 +53,34 @@ def unusable_events(received: DataFrame) -> DataFrame:
     return unusable.select("event_id", "occurred_at", "arrived_at", "payload").distinct()
 
 
-def unlogged_messages(received: DataFrame, messages: DataFrame) -> DataFrame:
-    """Log rows for the ``received_events`` that the log lacks. The first event of each counts."""
-    usable = received.where("is_usable")
+def unlogged_messages(received: DataFrame, logged: DataFrame) -> DataFrame:
+    """Log rows for the ``received_events`` whose key is not ``logged``. The first event counts."""
     announced = (
-        usable.groupBy(MESSAGE_KEY)
+        received.where("is_usable")
+        .groupBy(MESSAGE_KEY)
         .agg(F.min_by(F.struct("message", "occurred_at"), "event_id").alias("first"))
         .select(*MESSAGE_KEY, "first.*")
     )
-    logged = matching(messages.select(MESSAGE_KEY), usable.select(MESSAGE_KEY))
     return announced.join(logged.distinct(), MESSAGE_KEY, "left_anti").select(
         new_log_row(INCOMING, phone="phone_number", time="occurred_at")
     )
 
 
+def unlogged_replies(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """Log rows, without text, for what the phone reports as sent and the log has no reply for."""
+    reported = (
+        with_keys(_decoded(events, [SENT_EVENT], MESSAGE_KEY), MESSAGE_KEY)
+        .groupBy(MESSAGE_KEY)
+        .agg(F.min("occurred_at").alias("occurred_at"))
+    )
+    logged = messages.where(is_outgoing()).select(MESSAGE_KEY).distinct()
+    return (
+        reported.join(logged, MESSAGE_KEY, "left_anti")
+        .withColumn("message", F.lit(None).cast("string"))
+        .select(new_log_row(OUTGOING, phone="phone_number", time="occurred_at"))
+    )
+
+
 def sent_content_match(
     events: DataFrame, messages: DataFrame, send_requests: DataFrame, receipts: DataFrame
 ) -> DataFrame:

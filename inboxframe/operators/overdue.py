@@ -14,7 +14,7 @@ from inboxframe.distributed.joins import lookup
 from inboxframe.functions.messages import is_incoming, is_outgoing, is_unread
 from inboxframe.functions.times import day_of
 
-DAY_KEY = ["phone_number", "day"]
+DAY_KEY = ["day", "phone_number"]
 
 
 def due_at() -> Column:

@@ -22,7 +22,7 @@ QUARANTINED_EVENTS = "quarantined_events"
 def accept_read_requests(log: MessageLog, read_requests: DataFrame) -> DataFrame:
     """Enter requests in the ledger, or set them aside, and return the targets that are new."""
     nameless = read_requests.where("phone IS NULL").select("phone", "requested_at")
-    log.tables.append_missing(REJECTED_READ_REQUESTS, nameless.distinct(), nameless.columns)
+    log.tables.append_missing(REJECTED_READ_REQUESTS, nameless.distinct(), ["requested_at"])
     targets = read_targets(read_requests)
     return log.tables.append_missing(APPLIED_READ_REQUESTS, targets.distinct(), targets.columns)
 
@@ -43,11 +43,11 @@ def record_sends(log: MessageLog, send_requests: DataFrame, receipts: DataFrame)
     """Append the successful sends that no earlier run has recorded, and return their rows."""
     sent = sent_messages(send_requests, receipts)
     unrecorded = checkpoint(log.tables.missing_from(RECORDED_SENDS, sent, ["request_id"]))
-    log.tables.append(RECORDED_SENDS, unrecorded.select("request_id"))
+    log.tables.append(RECORDED_SENDS, unrecorded.select("request_id"), ["request_id"])
     return log.append(unrecorded.drop("request_id"))
 
 
 def ingest_received(log: MessageLog, received: DataFrame) -> DataFrame:
     """Append the announced messages that the log lacks and return them. Quarantine bad events."""
     log.tables.append_missing(QUARANTINED_EVENTS, unusable_events(received), ["event_id"])
-    return log.append(unlogged_messages(received, log.read()))
+    return log.append(unlogged_messages(received, log.keys_among(received.where("is_usable"))))

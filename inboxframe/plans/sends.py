@@ -17,9 +17,8 @@ def write_outbox(spark: SparkSession, data_dir: str, output: str | None = None)
     requests = read_table(spark, data_dir, "send_requests")
     tables = TableSet(spark, output_folder(spark, output, "write_outbox"))
     tables.append_missing(REFUSED_REQUESTS, sends.refused_requests(requests), ["request_id"])
-    tables.commit()
     outbox = f"{tables.location}/outbox"
-    enqueue(sends.outbox_entries(requests), outbox)
+    enqueue(sends.outbox_entries(requests), outbox, tables)
     return read_outbox(spark, outbox)
 
 

@@ -1,17 +1,23 @@
 """The stored message log, which takes appends and read marks without being rewritten."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inboxframe.functions.messages import MESSAGE_KEY
+from inboxframe.sources.folders import Folder
+from inboxframe.sources.pinned_files import PinnedFiles
 from inboxframe.sources.table_set import KeySet, TableSet
 from inboxframe.sources.tables import output_folder, read_table, table_location
 
 LOG_FOLDER = "message_log"
 ROWS_PER_FILE = 2_000_000
-ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 _SETTLED = "settled_messages"
 _OPEN = "open_messages"
+_KEYS = "message_keys"
+_SOURCE = "source_files"
 _INITIAL_ROWS = {_SETTLED: "read_at IS NOT NULL", _OPEN: "read_at IS NULL"}
 
 
@@ -30,21 +36,54 @@ class MessageLog:
         """Open the log at ``location``, or start one there from the data folder's messages.
 
         A new log refers to the files of ``messages.parquet`` in place until it is compacted.
+        Files that are added there later are taken in whenever the log is opened.
         """
-        tables = TableSet(spark, output_folder(spark, location, LOG_FOLDER))
-        if _OPEN not in tables:
-            earlier = _log_in(spark, data_dir)
-            messages = earlier.read() if earlier else read_table(spark, data_dir, "messages")
+        log = cls(TableSet(spark, output_folder(spark, location, LOG_FOLDER)))
+        if _OPEN in log.tables:
+            log.take_in_late_files()
+        elif has_stored_log(spark, data_dir):
+            messages = read_messages(spark, data_dir)
+            for name, condition in _INITIAL_ROWS.items():
+                log.tables.append(name, messages.where(condition), ["phone_number"])
+        else:
+            schema = read_table(spark, data_dir, "messages").schema
+            source = Folder(spark, table_location(data_dir, "messages")).qualified()
+            files = PinnedFiles(source).advanced(spark)
+            log.tables.notes[_SOURCE] = asdict(files)
+            for name, condition in _INITIAL_ROWS.items():
+                log.tables.adopt(name, files, schema, condition)
+        return log
+
+    def take_in_late_files(self) -> None:
+        """Copy and publish the rows of files that were added to the log's source table."""
+        files, rows = self.late_files()
+        if rows is not None:
             for name, condition in _INITIAL_ROWS.items():
-                if earlier:
-                    tables.overwrite(name, messages.where(condition))
-                else:
-                    tables.adopt(name, messages, table_location(data_dir, "messages"), condition)
-        return cls(tables)
+                self._append(name, rows.where(condition))
+            self.tables.notes[_SOURCE] = asdict(files)
+            self.commit()
+
+    def late_files(self) -> tuple[PinnedFiles | None, DataFrame | None]:
+        """The present files of the source table, and their rows that the log lacks, if any."""
+        if _SOURCE not in self.tables.notes:
+            return None, None
+        spark, known = self.tables.spark, PinnedFiles(**self.tables.notes[_SOURCE])
+        present = known.advanced(spark, not any(map(self.tables.is_adopted, _INITIAL_ROWS)))
+        if present.until_ms == known.until_ms:
+            return present, None
+        return present, present.read(spark, self.tables.schema(_OPEN), beyond=known)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.tables.read(_SETTLED).unionByName(self.open_rows())
+        return self.settled_rows().unionByName(self.open_rows())
+
+    def settled_rows(self) -> DataFrame:
+        """The rows that are read for good."""
+        return self.tables.read(_SETTLED)
+
+    def keep_settled(self, rows: DataFrame) -> None:
+        """Let go of all settled rows but these."""
+        self.tables.overwrite(_SETTLED, rows)
 
     def open_rows(self, conversations: KeySet | None = None) -> DataFrame:
         """The rows whose read state can still change, of all or of some conversations."""
@@ -59,7 +98,22 @@ class MessageLog:
 
     def append(self, unread: DataFrame) -> DataFrame:
         """Add new, unread rows and return them as stored."""
-        return self.tables.append(_OPEN, self.with_log_columns(unread))
+        return self._append(_OPEN, self.with_log_columns(unread))
+
+    def keys_among(self, wanted: DataFrame) -> DataFrame:
+        """Those ``MESSAGE_KEY`` values of some rows that the log has, perhaps more than once."""
+        known = self.tables.read(_KEYS) if _KEYS in self.tables else self.read()
+        return KeySet(wanted.select(MESSAGE_KEY)).filter(known.select(MESSAGE_KEY))
+
+    def index_keys(self) -> None:
+        """Keep a sorted table of keys from now on, so that ``keys_among`` need not scan the log."""
+        if _KEYS not in self.tables:
+            self.tables.overwrite(_KEYS, self.read().select(MESSAGE_KEY), MESSAGE_KEY)
+
+    def sort_open_rows(self) -> None:
+        """Copy the open rows out of the source files, so that ``open_rows`` can skip most."""
+        if self.tables.is_adopted(_OPEN):
+            self.tables.overwrite(_OPEN, self.open_rows(), ["phone_number"])
 
     def revise(self, conversations: KeySet, rows: DataFrame) -> None:
         """Replace the open rows of some conversations by rows that stay open."""
@@ -78,27 +132,34 @@ class MessageLog:
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Rewrite the log sorted by number and time, so that a lookup skips most row groups.
 
-        Ranges over both columns spread a busy number over many tasks and files. The input
-        partition breaks ties, so even rows that share their number and time are spread.
+        Ranges over both columns spread a busy number over many tasks and files.
         """
         order = ["phone_number", "received_at"]
-        layout = {"maxRecordsPerFile": rows_per_file, "parquet.block.size": ROW_GROUP_BYTES}
         for name in (_SETTLED, _OPEN):
-            rows = self.tables.read(name).withColumn("_origin", F.spark_partition_id())
-            arranged = rows.repartitionByRange(*order, "_origin").sortWithinPartitions(*order)
-            self.tables.overwrite(name, arranged.drop("_origin"), **layout)
+            rows = self.tables.read(name)
+            self.tables.overwrite(name, rows, order, maxRecordsPerFile=rows_per_file)
 
     def commit(self) -> None:
         """Publish all changes."""
         self.tables.commit()
 
+    def _append(self, name: str, rows: DataFrame) -> DataFrame:
+        stored = self.tables.append(name, rows, ["phone_number"])
+        if _KEYS in self.tables:
+            self.tables.append(_KEYS, stored.select(MESSAGE_KEY), MESSAGE_KEY)
+        return stored
+
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's messages: its stored log if it has one, or else ``messages.parquet``."""
-    log = _log_in(spark, data_dir)
-    return log.read() if log else read_table(spark, data_dir, "messages")
+    """A data folder's messages: ``messages.parquet`` with the changes of its stored log, if any."""
+    tables = TableSet(spark, f"{data_dir}/{LOG_FOLDER}")
+    if not tables.version:
+        return read_table(spark, data_dir, "messages")
+    log = MessageLog(tables)
+    _, late = log.late_files()
+    return log.read() if late is None else log.read().unionByName(late)
 
 
-def _log_in(spark: SparkSession, data_dir: str) -> MessageLog | None:
-    tables = TableSet(spark, f"{data_dir}/{LOG_FOLDER}")
-    return MessageLog(tables) if tables.version else None
+def has_stored_log(spark: SparkSession, data_dir: str) -> bool:
+    """Whether ``messages.parquet`` alone no longer tells the state of a data folder."""
+    return TableSet(spark, f"{data_dir}/{LOG_FOLDER}").version > 0

@@ -8,12 +8,16 @@ leave a stray file that only Spark's readers know to ignore.
 from pyspark.sql import DataFrame, SparkSession
 
 from inboxframe.sources.folders import Folder
+from inboxframe.sources.table_set import TableSet
 
 OUTBOX_SCHEMA = "request_id bigint, payload string"
 
+_QUEUED = "queued_requests"
+_IS_COMPLETE = "ledger_is_complete"
+
 
 def read_outbox(spark: SparkSession, location: str) -> DataFrame:
-    """Everything that was ever queued."""
+    """What was queued and has not been taken away by the sender."""
     return spark.read.schema(OUTBOX_SCHEMA).json(location, mode="FAILFAST")
 
 
@@ -25,11 +29,20 @@ def check_writer(spark: SparkSession, location: str, streaming: bool) -> None:
         raise ValueError(f"The outbox {location} belongs to the {owner} job")
 
 
-def enqueue(entries: DataFrame, location: str) -> None:
-    """Append the entries whose ``request_id`` the outbox does not hold yet."""
-    spark = entries.sparkSession
+def enqueue(entries: DataFrame, location: str, ledger: TableSet) -> None:
+    """Append the entries whose ``request_id`` was never queued, and commit the ledger of those.
+
+    So the sender may remove what it has delivered. The outbox itself is read only to complete a
+    ledger that may lag behind it, after a run that stopped halfway.
+    """
+    spark, key = entries.sparkSession, ["request_id"]
     check_writer(spark, location, streaming=False)
-    if Folder(spark, location).exists():
-        queued = read_outbox(spark, location).select("request_id")
-        entries = entries.join(queued, "request_id", "left_anti")
-    entries.write.mode("append").json(location)
+    if not ledger.notes.get(_IS_COMPLETE) and Folder(spark, location).exists():
+        ledger.append_missing(_QUEUED, read_outbox(spark, location).select(key).distinct(), key)
+    ledger.notes[_IS_COMPLETE] = False
+    ledger.commit()
+    new = ledger.missing_from(_QUEUED, entries, key)
+    new.write.mode("append").json(location)
+    ledger.append(_QUEUED, new.select(key), key)
+    ledger.notes[_IS_COMPLETE] = True
+    ledger.commit()

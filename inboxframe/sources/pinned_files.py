@@ -1,0 +1,61 @@
+"""Referring to the files that a Parquet table had at some moment, without listing them."""
+
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from inboxframe.sources.folders import Folder
+
+
+class ChangedFilesError(RuntimeError):
+    """Files that a stored log was built from are no longer as they were."""
+
+
+@dataclass(frozen=True)
+class PinnedFiles:
+    """The files at ``location`` last modified by ``until_ms``, and a checksum of their listing."""
+
+    location: str
+    until_ms: int = -1
+    checksum: int = 0
+
+    def advanced(self, spark: SparkSession, may_be_gone: bool = False) -> "PinnedFiles":
+        """The pin of all present files. Raises ``ChangedFilesError`` if the pinned ones differ.
+
+        With ``may_be_gone`` it is no error if none of them is left.
+        """
+        summary = self._summary(spark)
+        _, checksum = summary.get(False, (None, 0))
+        if checksum != self.checksum and not (may_be_gone and checksum == 0):
+            raise ChangedFilesError(
+                f"A file in {self.location} was changed, removed or added under an old date since "
+                "the log took in that table. Restore the files, or start a new log."
+            )
+        until_ms, addition = summary.get(True, (self.until_ms, 0))
+        return PinnedFiles(self.location, until_ms, checksum ^ addition)
+
+    def read(
+        self, spark: SparkSession, schema: StructType, beyond: "PinnedFiles | None" = None
+    ) -> DataFrame:
+        """The rows of the pinned files, or of just those that an earlier pin lacks."""
+        since = {"modifiedAfter": beyond._boundary()} if beyond else {}
+        reader = spark.read.schema(schema).options(timeZone="UTC", **since)
+        return reader.parquet(self.location, modifiedBefore=self._boundary())
+
+    def _boundary(self) -> str:
+        return (datetime(1970, 1, 1) + timedelta(milliseconds=self.until_ms + 0.5)).isoformat()
+
+    def _summary(self, spark: SparkSession) -> dict[bool, tuple[int, int]]:
+        """The latest time and the checksum of the files that are later than the pin, or not."""
+        parent, _, name = self.location.rpartition("/")
+        if not Folder(spark, parent).has(name):
+            return {}
+        modified = F.unix_millis("modificationTime")
+        files = spark.read.format("binaryFile").load(self.location, recursiveFileLookup=True)
+        groups = files.groupBy(modified > self.until_ms).agg(
+            F.max(modified), F.bit_xor(F.xxhash64("path", "length", modified))
+        )
+        return {is_later: (latest, checksum) for is_later, latest, checksum in groups.collect()}

@@ -4,14 +4,16 @@ Parquet files cannot be updated, and overwriting a folder loses it if the run st
 change writes only the changed rows to a new folder, and a small numbered manifest lists the
 folders that make up each table. Readers follow the latest manifest and see a run completely or
 not at all. Nothing is ever deleted. There must be only one writer at a time.
+
+Files are sorted by their table's key, and the keys that a read asks for are pushed into the scan.
+So looking up a few keys reads a few pages, however large the table is.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
-from urllib.parse import unquote
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,9 @@ from pyspark.sql.types import StructType
 
 from inboxframe.distributed.checkpoints import materialize
 from inboxframe.distributed.joins import join_null_safe, join_salted, matching
+from inboxframe.distributed.pruning import LOOKUP_LAYOUT, scan_filter
 from inboxframe.sources.folders import Folder
+from inboxframe.sources.pinned_files import PinnedFiles
 
 MAX_PARTS = 8
 
@@ -29,23 +33,28 @@ class KeySet:
     """Stored keys that a change is about. Spark knows their size and broadcasts them if small."""
 
     rows: DataFrame
-    folder: str
+    folder: str | None = None
 
     def filter(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. Null is a key like any other."""
-        return matching(rows, self.rows)
+        return matching(rows.where(self.is_near), self.rows)
+
+    @cached_property
+    def is_near(self) -> Column:
+        """A condition for the scan that holds for these keys and for as few others as it can."""
+        return scan_filter(self.rows)
 
 
 @dataclass(frozen=True)
 class _Part:
     """The rows of one change. They supersede older rows whose key is in the folder ``replaces``.
 
-    An adopted part lies outside the set and is pinned to its ``files`` and a ``condition``.
+    An adopted part has no folder. It is the rows of ``pinned`` files that meet a ``condition``.
     """
 
-    folder: str
+    folder: str | None
     replaces: str | None = None
-    files: list[str] | None = None
+    pinned: dict | None = None
     condition: str | None = None
 
 
@@ -64,6 +73,7 @@ class TableSet:
         self.location = location
         self.notes: dict = {}
         self._tables: dict[str, _Table] = {}
+        self._adopted: dict[tuple[PinnedFiles, str], DataFrame] = {}
         self._manifests = Folder(spark, f"{location}/manifests")
         self.version = 0
         if latest := self._manifests.last_name("[0-9]*.json"):
@@ -89,7 +99,7 @@ class TableSet:
         if only.folder == parts[-1].folder:
             # The keys came from ``accumulate``, whose part holds exactly their current rows.
             return self._load(only.folder, self.schema(name))
-        return self._current_rows(name, parts, only.rows)
+        return self._current_rows(name, parts, only)
 
     def combined_with(self, name: str, rows: DataFrame, only: KeySet) -> DataFrame:
         """``rows`` plus, in the same columns, what a table holds for some keys, if it exists."""
@@ -102,32 +112,35 @@ class TableSet:
         if name not in self:
             return rows
         rows = materialize(rows, "offered")
-        held = self._current_rows(name, self._tables[name].parts, rows.select(*key))
+        held = self._current_rows(name, self._tables[name].parts, KeySet(rows.select(*key)))
         return join_null_safe(rows, held.select(*key), key, "left_anti")
 
     def key_set(self, keys: DataFrame) -> KeySet:
         """Store the distinct rows of ``keys`` for use in ``read`` and ``upsert``."""
-        folder = self._write(keys.distinct())
+        folder = self._write(keys.distinct(), keys.columns)
         return KeySet(self._load(folder, keys.schema), folder)
 
-    def adopt(self, name: str, source: DataFrame, location: str, condition: str) -> None:
-        """Start a table from the present files of a Parquet source, without copying them."""
-        files = sorted(unquote(uri) for uri in source.inputFiles())
-        part = _Part(Folder(self.spark, location).qualified(), files=files, condition=condition)
-        self._tables[name] = _Table(source.schema.jsonValue(), [], [part])
+    def adopt(self, name: str, files: PinnedFiles, schema: StructType, condition: str) -> None:
+        """Start a table from the rows of some files that meet a condition, without copying them."""
+        part = _Part(None, pinned=asdict(files), condition=condition)
+        self._tables[name] = _Table(schema.jsonValue(), [], [part])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as stored."""
-        return self._add(name, _Part(self._write(rows)), rows.schema)
+    def is_adopted(self, name: str) -> bool:
+        """Whether a table still reads files from outside the set, which are in no known order."""
+        return self._tables[name].parts[0].pinned is not None
+
+    def append(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table that is looked up by ``key``, and return them as stored."""
+        return self._add(name, _Part(self._write(rows, key)), rows.schema, key)
 
     def append_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the rows whose key the table does not hold yet and return them as stored."""
-        return self.append(name, self.missing_from(name, rows, key))
+        return self.append(name, self.missing_from(name, rows, key), key)
 
     def upsert(self, name: str, rows: DataFrame, replacing: KeySet) -> DataFrame:
         """Drop all rows of some keys, add ``rows`` and return them as stored."""
-        part = _Part(self._write(rows), replaces=replacing.folder)
-        return self._add(name, part, rows.schema, replacing.rows.columns)
+        key = replacing.rows.columns
+        return self._add(name, _Part(self._write(rows, key), replacing.folder), rows.schema, key)
 
     def accumulate(
         self, name: str, rows: DataFrame, key: Sequence[str], /, **aggregates: Column
@@ -137,16 +150,18 @@ class TableSet:
         Each aggregate, such as a sum or a maximum, reads the column that it is named after.
         """
         if name in self:
-            held = self._current_rows(name, self._tables[name].parts, rows.select(*key))
+            held = self._current_rows(name, self._tables[name].parts, KeySet(rows.select(*key)))
             rows = rows.unionByName(held)
         folded = rows.groupBy(*key).agg(*(item.alias(col) for col, item in aggregates.items()))
-        folder = self._write(folded)
+        folder = self._write(folded, key)
         stored = self._add(name, _Part(folder, replaces=folder), folded.schema, key)
         return KeySet(stored.select(*key), folder)
 
-    def overwrite(self, name: str, rows: DataFrame, **write_options: object) -> DataFrame:
-        """Replace all rows of a table and return them as stored."""
-        part = _Part(self._write(rows, **write_options))
+    def overwrite(
+        self, name: str, rows: DataFrame, order: Sequence[str] = (), **write_options: object
+    ) -> DataFrame:
+        """Replace all rows of a table, in one ``order`` across all files, and return them."""
+        part = _Part(self._write(_in_ranges(rows, order), order, **write_options))
         self._tables.pop(name, None)
         return self._add(name, part, rows.schema)
 
@@ -160,25 +175,27 @@ class TableSet:
     def folders_in_use(self) -> set[str]:
         """The data folders that this version reads. A retention policy may expire the others."""
         parts = [part for table in self._tables.values() for part in table.parts]
-        own = [part.folder for part in parts if part.files is None]
+        own = [part.folder for part in parts if part.folder]
         keys = [part.replaces for part in parts if part.replaces]
         return {f"{self.location}/{folder}" for folder in own + keys}
 
-    def _write(self, rows: DataFrame, **options: object) -> str:
+    def _write(self, rows: DataFrame, order: Sequence[str], **options: object) -> str:
         folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        rows.write.options(**options).parquet(f"{self.location}/{folder}")
+        ordered = rows.sortWithinPartitions(*order) if order else rows
+        ordered.write.options(**LOOKUP_LAYOUT, **options).parquet(f"{self.location}/{folder}")
         return folder
 
     def _load(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.location}/{folder}")
 
     def _load_part(self, part: _Part, schema: StructType) -> DataFrame:
-        if part.files is None:
+        if part.folder:
             return self._load(part.folder, schema)
-        reader = self.spark.read.schema(schema)
-        if Folder(self.spark, part.folder).exists():
-            reader = reader.option("basePath", part.folder)
-        return reader.parquet(*part.files).where(part.condition)
+        # One DataFrame for all readers, so that the files are listed and sampled only once.
+        source = PinnedFiles(**part.pinned), part.condition
+        if source not in self._adopted:
+            self._adopted[source] = source[0].read(self.spark, schema).where(part.condition)
+        return self._adopted[source]
 
     def _add(
         self, name: str, part: _Part, schema: StructType, key: Sequence[str] = ()
@@ -190,22 +207,25 @@ class TableSet:
             self._merge_newest_parts(name)
         return self._load(part.folder, schema)
 
-    def _current_rows(
-        self, name: str, parts: list[_Part], wanted: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows of ``parts`` that no later one of them replaces, for all or the wanted keys."""
+    def _current_rows(self, name: str, parts: list[_Part], only: KeySet | None = None) -> DataFrame:
+        """The rows of ``parts`` that no later one of them replaces, for all or only some keys."""
 
         def narrowed(table: DataFrame) -> DataFrame:
-            return table if wanted is None else matching(table, wanted)
-
-        schema, key = self.schema(name), self._tables[name].key
-        stored = _stacked(dict(enumerate(self._load_part(part, schema) for part in parts)))
-        rows, replaced = narrowed(stored), self._replaced_keys(name, parts, first=1)
-        if replaced is not None:
-            latest = narrowed(replaced).groupBy(key).agg(F.max("_part").alias("_replaced_at"))
-            rows = join_salted(rows, latest, key, "left", like=stored)
-            rows = rows.where(F.col("_part") >= F.zeroifnull("_replaced_at"))
-        return rows.drop("_part", "_replaced_at")
+            return only.filter(table) if only else table
+
+        loaded = [self._load_part(part, self.schema(name)) for part in parts]
+        replaced, key = self._replaced_keys(name, parts, first=1), self._tables[name].key
+        if replaced is None:
+            return narrowed(reduce(DataFrame.unionByName, loaded))
+        stored = _stacked(dict(enumerate(loaded)))
+        latest = narrowed(replaced).groupBy(key).agg(F.max("_part").alias("_replaced_at"))
+        bulk = loaded[0] if parts[0].pinned else stored
+        like = stored.where(only.is_near) if only else bulk
+        return (
+            join_salted(narrowed(stored), latest, key, "left", like)
+            .where(F.col("_part") >= F.zeroifnull("_replaced_at"))
+            .drop("_part", "_replaced_at")
+        )
 
     def _replaced_keys(self, name: str, parts: list[_Part], first: int) -> DataFrame | None:
         """The keys that the parts from ``first`` on replace, if they replace any."""
@@ -226,14 +246,23 @@ class TableSet:
         start = next(outweighed, len(sizes) - 2)
         replaced = self._replaced_keys(name, table.parts, start) if start > 0 else None
         replaces = None if replaced is None else self.key_set(replaced.drop("_part")).folder
-        merged = self._write(self._current_rows(name, table.parts[start:]))
+        rows = self._current_rows(name, table.parts[start:])
+        merged = self._write(_in_ranges(rows, table.key), table.key)
         table.parts[start:] = [_Part(merged, replaces)]
 
     def _size(self, part: _Part) -> int:
-        location = f"{self.location}/{part.folder}" if part.files is None else part.folder
+        location = f"{self.location}/{part.folder}" if part.folder else part.pinned["location"]
         return Folder(self.spark, location).size()
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each task a range of ``order``. The input partition divides a flood of equal rows."""
+    if not order:
+        return rows
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+
+
 def _stacked(by_index: dict[int, DataFrame]) -> DataFrame:
     """Stack tables, with the place of each in the order of changes as ``_part``."""
     indexed = (rows.withColumn("_part", F.lit(index)) for index, rows in by_index.items())

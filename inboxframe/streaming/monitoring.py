@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxframe.functions.messages import direction_counts, has_phone, is_dated
-from inboxframe.functions.times import hour_start, timestamp
+from inboxframe.functions.times import day_of, hour_start, timestamp
 from inboxframe.operators.overdue import (
     DAY_KEY,
     due_at,
@@ -17,7 +17,7 @@ from inboxframe.operators.overdue import (
     with_replied,
 )
 from inboxframe.sources.table_set import TableSet
-from inboxframe.streaming.runner import Pace, maintain, own_tables
+from inboxframe.streaming.runner import Pace, interleave, maintain, own_tables, part_of
 
 _HOURLY_COUNTS = ("message_count", "incoming_count", "outgoing_count", "conversations")
 
@@ -29,21 +29,24 @@ def stream_hourly_traffic(
     tables = own_tables(spark, output, "stream_hourly_traffic")
 
     def apply(batch: DataFrame) -> None:
-        present = batch.where(has_phone()).select("hour_start", "phone_number").distinct()
-        newcomers = tables.append_missing("active_conversations", present, present.columns)
-        volumes = batch.groupBy("hour_start").agg(
-            F.count("*").alias("message_count"), *direction_counts()
-        )
-        increments = volumes.unionByName(
-            newcomers.select("hour_start", F.lit(1).cast("long").alias("conversations")),
-            allowMissingColumns=True,
+        volumes = (
+            part_of(batch, "message")
+            .groupBy("hour_start")
+            .agg(F.count("*").alias("message_count"), *direction_counts())
         )
+        newcomers = part_of(batch, "newcomer").withColumn("conversations", F.lit(1).cast("long"))
+        increments = volumes.unionByName(newcomers, allowMissingColumns=True)
         totals = {name: F.zeroifnull(F.sum(name)) for name in _HOURLY_COUNTS}
         tables.accumulate("hours", increments, ["hour_start"], **totals)
 
-    messages = pace.read(spark, data_dir, "messages").where(is_dated())
-    hour = hour_start(F.col("received_at")).alias("hour_start")
-    changes = messages.select(hour, "phone_number", "direction")
+    dated = pace.read(spark, data_dir, "messages").where(is_dated())
+    messages = dated.withColumn("hour_start", hour_start(F.col("received_at")))
+    # Spark's state store remembers which conversations an hour has seen.
+    first_in_hour = messages.where(has_phone()).select("hour_start", "phone_number").distinct()
+    changes = interleave(
+        message=messages.select("hour_start", "direction"),
+        newcomer=first_in_hour.select("hour_start"),
+    )
     maintain(tables, "hourly_traffic", changes, apply, pace)
     return tables.read("hours")
 
@@ -72,7 +75,9 @@ def _update_alerts(tables: TableSet, batch: DataFrame) -> None:
     if "clock" in tables.notes:
         before = datetime.fromisoformat(tables.notes["clock"])
         clock = max(clock, before)
-        fallen_due = due_at().between(timestamp(before), timestamp(clock))
+        span = timestamp(before), timestamp(clock)
+        days_before = (F.date_sub(day_of(moment), 1) for moment in span)
+        fallen_due = F.col("day").between(*days_before) & due_at().between(*span)
         days = days.unionByName(tables.read("unanswered").where(fallen_due).select(DAY_KEY))
     tables.notes["clock"] = clock.isoformat()
     evidence = reply_evidence(batch).unionByName(days, allowMissingColumns=True)

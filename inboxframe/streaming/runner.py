@@ -1,12 +1,11 @@
 """Running a stream, either into an append-only folder or into tables that take upserts.
 
-For upserts, Spark's file sink first lands each micro-batch in a journal, exactly once. The batch
-is then applied with ordinary DataFrame code and committed together with its stamp, so a restart
-neither skips nor repeats it. Unlike Python's ``foreachBatch``, this opens no callback port.
+For upserts, Spark's file sink first lands each micro-batch in a journal, exactly once. Whatever
+has landed is then applied with ordinary DataFrame code and committed together with the stamp of
+its last batch, so a restart neither skips nor repeats any. Unlike Python's ``foreachBatch``, this
+opens no callback port.
 """
 
-import re
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,19 +14,17 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
+from inboxframe.distributed.checkpoints import scratch_scope
 from inboxframe.sources.folders import Folder
+from inboxframe.sources.message_log import has_stored_log
 from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import output_folder, stream_table
 
-# How long the journal lists a batch, and so how far applying may fall behind within one run.
-JOURNAL_RETENTION = "30d"
 POLL_SECONDS = 2
 
 _STAMP = "batch_stamp"
-_STAMP_IN_PATH = re.compile(rf"/{_STAMP}=(\d+)/[^/]+$")
-_APPLIED = "applied_batches"
+_APPLIED = "applied_until"
 
 
 @dataclass(frozen=True)
@@ -38,7 +35,12 @@ class Pace:
     every: str | None = None
 
     def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-        """Read an input table as a stream."""
+        """Read an input table as a stream, unless a stored log has superseded its files."""
+        if name == "messages" and has_stored_log(spark, data_dir):
+            raise ValueError(
+                f"A stream of the message files would miss the changes in the stored log of "
+                f"{data_dir}. Use stream_live_inbox or a batch job, which read that log."
+            )
         return stream_table(spark, data_dir, name, self.files_per_batch)
 
     def start(self, writer: DataStreamWriter, location: str) -> StreamingQuery:
@@ -69,29 +71,44 @@ def own_tables(spark: SparkSession, output: str | None, job: str, **fixed: objec
 def maintain(
     tables: TableSet, job: str, changes: DataFrame, apply: Callable[[DataFrame], object], pace: Pace
 ) -> None:
-    """Call ``apply`` on every batch of ``changes`` and commit ``tables`` after each.
+    """Call ``apply`` on the ``changes`` as they land, and commit ``tables`` after each call.
 
-    ``apply`` changes the tables without committing. Jobs that share tables differ in ``job``.
+    ``apply`` changes the tables without committing. Batches that landed while it was busy reach
+    it as one. Jobs that share tables differ in ``job``.
     """
-    journal = f"{tables.location}/journals/{job}"
-    # In a stream this is the time of the micro-batch, which a retry of the batch keeps.
-    stamped = changes.withColumn(_STAMP, F.unix_millis(F.current_timestamp()))
-    catch_up = partial(_apply_landed, tables, job, journal, changes.schema, apply)
-    if Folder(tables.spark, journal).exists():
+    spark, journal = tables.spark, f"{tables.location}/journals/{job}"
+    applied = tables.notes.setdefault(_APPLIED, {})
+
+    def catch_up() -> None:
+        landed = spark.read.schema(f"{changes.schema.toDDL()}, {_STAMP} long").parquet(journal)
+        pending = landed.where(F.col(_STAMP) > applied.get(job, 0))
+        files = pending.select("_metadata.file_path", _STAMP).distinct().collect()
+        # Even without rows, the first call creates the tables, so that they can be read.
+        if files or job not in applied:
+            # Read by name, the batch has its own size and not the journal's when joins are planned.
+            paths = (unquote(path) for path, _ in files)
+            with scratch_scope(spark):
+                apply(spark.read.schema(changes.schema).parquet(*paths))
+            applied[job] = max((stamp for _, stamp in files), default=0)
+            tables.commit()
+
+    if Folder(spark, journal).exists():
         catch_up()
-    writer = stamped.writeStream.format("parquet").partitionBy(_STAMP)
-    query = pace.start(writer.option("retention", JOURNAL_RETENTION), journal)
+    # In a stream this is the time of the micro-batch, which a retry of the batch keeps.
+    now = F.unix_millis(F.current_timestamp())
+    went_back = F.raise_error("The clock is behind the last batch that was applied")
+    stamp = F.when(now > applied.get(job, 0), now).otherwise(went_back)
+    writer = changes.withColumn(_STAMP, stamp).writeStream.format("parquet").partitionBy(_STAMP)
+    query = pace.start(writer, journal)
     try:
+        seen = None
         while not query.awaitTermination(POLL_SECONDS):
-            catch_up()
+            if (progress := query.lastProgress) and progress.timestamp != seen:
+                seen = progress.timestamp
+                catch_up()
     finally:
         query.stop()
     catch_up()
-    if job not in tables.notes[_APPLIED]:
-        # No row has arrived yet. An empty batch creates the tables, so that they can be read.
-        apply(tables.spark.createDataFrame([], changes.schema))
-        tables.notes[_APPLIED][job] = []
-        tables.commit()
 
 
 def interleave(**streams: DataFrame) -> DataFrame:
@@ -103,23 +120,3 @@ def interleave(**streams: DataFrame) -> DataFrame:
 def part_of(batch: DataFrame, name: str) -> DataFrame:
     """The rows of one stream within a batch of ``interleave``."""
     return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-
-
-def _apply_landed(
-    tables: TableSet,
-    job: str,
-    journal: str,
-    schema: StructType,
-    apply: Callable[[DataFrame], object],
-) -> None:
-    """Apply the batches that the sink has committed and the tables have not."""
-    landed = defaultdict(list)
-    for uri in tables.spark.read.schema(schema).parquet(journal).inputFiles():
-        landed[int(_STAMP_IN_PATH.search(uri).group(1))].append(unquote(uri))
-    progress = tables.notes.setdefault(_APPLIED, {})
-    applied = landed.keys() & progress.get(job, ())
-    for stamp in sorted(landed.keys() - applied):
-        apply(tables.spark.read.schema(schema).parquet(*landed[stamp]))
-        applied.add(stamp)
-        progress[job] = sorted(applied)
-        tables.commit()

@@ -9,7 +9,7 @@ from inboxframe.functions.sends import is_sendable
 from inboxframe.operators.events import delivery_aggregates, delivery_reports, delivery_status
 from inboxframe.operators.sends import outbox_entries, sent_messages
 from inboxframe.sources.outbox import check_writer, read_outbox
-from inboxframe.sources.tables import output_folder, read_table
+from inboxframe.sources.tables import output_folder
 from inboxframe.streaming.runner import Pace, append_files, maintain, own_tables
 
 GATEWAY_TIMEOUT = timedelta(seconds=30)
@@ -30,16 +30,13 @@ def stream_record_outgoing(
 ) -> DataFrame:
     """Record successful sends in ``<output>/sent_messages`` as their receipts arrive.
 
-    The requests are those present at the start. ``stream_live_inbox`` also sees later ones.
+    Requests and successful receipts wait for each other in Spark's state store, so either may come
+    first, and a batch looks up only its own ids.
     """
     location = f"{output_folder(spark, output, 'stream_record_outgoing')}/sent_messages"
-    # Kept partitioned by id for the whole run, so that each batch shuffles only its receipts.
-    requests = read_table(spark, data_dir, "send_requests").dropDuplicates(["request_id"]).persist()
-    try:
-        sent = sent_messages(requests, pace.read(spark, data_dir, "receipts"))
-        append_files(sent, location, "parquet", pace)
-    finally:
-        requests.unpersist()
+    requests = pace.read(spark, data_dir, "send_requests")
+    sent = sent_messages(requests, pace.read(spark, data_dir, "receipts"))
+    append_files(sent, location, "parquet", pace)
     return spark.read.schema(sent.schema).parquet(location)
 
 

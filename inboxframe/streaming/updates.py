@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.distributed.joins import matching
+from inboxframe.distributed.checkpoints import checkpoint, materialize
 from inboxframe.distributed.ranking import checked_limit
+from inboxframe.functions.sends import is_sendable
 from inboxframe.operators.events import received_events
 from inboxframe.operators.inbox import (
     DEFAULT_FEED_LIMIT,
@@ -13,11 +13,7 @@ from inboxframe.operators.inbox import (
     new_messages,
     read_horizons,
 )
-from inboxframe.operators.read_state import (
-    conversations_to_restamp,
-    read_targets,
-    restamped_conversations,
-)
+from inboxframe.operators.read_state import conversations_to_restamp, restamped_conversations
 from inboxframe.plans.log_changes import (
     APPLIED_READ_REQUESTS,
     accept_read_requests,
@@ -25,9 +21,9 @@ from inboxframe.plans.log_changes import (
     ingest_received,
     record_sends,
 )
-from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.message_log import MessageLog
 from inboxframe.sources.table_set import KeySet
+from inboxframe.sources.tables import read_table
 from inboxframe.streaming.inbox_tables import (
     CONVERSATIONS,
     INBOX,
@@ -38,6 +34,9 @@ from inboxframe.streaming.inbox_tables import (
 )
 from inboxframe.streaming.runner import Pace, interleave, maintain, part_of
 
+WAITING_REQUESTS = "requests_without_receipt"
+WAITING_RECEIPTS = "receipts_without_request"
+
 
 def stream_mark_read(
     spark: SparkSession, data_dir: str, log: str | None = None, pace: Pace = Pace()
@@ -45,17 +44,18 @@ def stream_mark_read(
     """Apply mark-read requests to the log as they arrive, and return the log.
 
     A conversation's earliest request wins even if it arrives last, so stamped rows stay open.
-    They are written again only if their stamp actually moves.
+    They are written again only if their stamp actually moves. A repeated request changes nothing.
     """
     stored = MessageLog.open(spark, data_dir, log)
+    stored.sort_open_rows()
 
-    def apply(targets: DataFrame) -> None:
+    def apply(requests: DataFrame) -> None:
+        targets = accept_read_requests(stored, requests)
         rows = stored.open_rows(stored.tables.key_set(targets.select("phone_number")))
         changed = stored.tables.key_set(conversations_to_restamp(rows, targets))
         stored.revise(changed, restamped_conversations(stored.open_rows(changed), targets))
 
-    targets = read_targets(pace.read(spark, data_dir, "read_requests"))
-    maintain(stored.tables, "mark_read", targets, apply, pace)
+    maintain(stored.tables, "mark_read", pace.read(spark, data_dir, "read_requests"), apply, pace)
     return stored.read()
 
 
@@ -64,6 +64,7 @@ def stream_ingest_incoming(
 ) -> DataFrame:
     """Append incoming messages to the log from the gateway's events, and return all appended."""
     stored = MessageLog.open(spark, data_dir, log)
+    stored.index_keys()
 
     def apply(received: DataFrame) -> None:
         stored.tables.append("ingested_messages", ingest_received(stored, received))
@@ -83,17 +84,20 @@ def stream_live_inbox(
     """Run the whole service: events, receipts and mark-reads update one log, its inbox and feed.
 
     Each batch publishes the three in one commit, so they agree at every moment. A request covers
-    the messages dated up to it, whenever they arrive, so the order of arrival does not change the
-    inbox or the feed. Returns the inbox. The feed is the table ``feed`` beside the log.
+    the messages dated up to it whenever they arrive, and a send and its receipt wait for each
+    other, so the order of arrival does not change the inbox or the feed. Returns the inbox. The
+    feed is the table ``feed`` beside the log.
     """
     limit = checked_limit(limit)
     stored = MessageLog.open(spark, data_dir, log)
+    stored.sort_open_rows()
+    stored.index_keys()
     tables = stored.tables
 
     def apply(batch: DataFrame) -> None:
-        # Read for every batch, since the request behind a receipt may be only seconds old.
-        contacts, send_requests = read_inputs(spark, data_dir, "contacts", "send_requests")
-        touched = _update_log(stored, batch, send_requests)
+        stored.take_in_late_files()
+        contacts = read_table(spark, data_dir, "contacts")
+        touched = _update_log(stored, batch)
         if tables.notes.get("views_version") == tables.version:
             _refresh_views(stored, advance_horizons(tables, touched), contacts, limit)
         else:
@@ -103,18 +107,21 @@ def stream_live_inbox(
 
     changes = interleave(
         event=received_events(pace.read(spark, data_dir, "gateway_events")),
+        send=pace.read(spark, data_dir, "send_requests").where(is_sendable()),
         receipt=pace.read(spark, data_dir, "receipts"),
         request=pace.read(spark, data_dir, "read_requests"),
     )
+    if tables.version and tables.notes.get("views_version") != tables.version:
+        apply(spark.createDataFrame([], changes.schema))
+        tables.commit()
     maintain(tables, "live_inbox", changes, apply, pace)
     return tables.read(INBOX)
 
 
-def _update_log(log: MessageLog, batch: DataFrame, send_requests: DataFrame) -> DataFrame:
+def _update_log(log: MessageLog, batch: DataFrame) -> DataFrame:
     """Apply one batch. Returns the added rows, and a row for every conversation requested."""
-    receipts = part_of(batch, "receipt")
     incoming = ingest_received(log, part_of(batch, "event"))
-    outgoing = record_sends(log, matching(send_requests, receipts.select("request_id")), receipts)
+    outgoing = _record_when_both_came(log, part_of(batch, "send"), part_of(batch, "receipt"))
     targets = accept_read_requests(log, part_of(batch, "request"))
     touched = incoming.unionByName(outgoing).unionByName(targets, allowMissingColumns=True)
     changed = log.tables.key_set(touched.select("phone_number"))
@@ -123,6 +130,19 @@ def _update_log(log: MessageLog, batch: DataFrame, send_requests: DataFrame) ->
     return touched
 
 
+def _record_when_both_came(log: MessageLog, requests: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Record the sends that now have both request and receipt. The other halves keep waiting."""
+    tables, key = log.tables, ["request_id"]
+    ids = tables.key_set(requests.select(key).union(receipts.select(key)))
+    requests = materialize(tables.combined_with(WAITING_REQUESTS, requests, only=ids), "requests")
+    receipts = materialize(tables.combined_with(WAITING_RECEIPTS, receipts, only=ids), "receipts")
+    halves = (WAITING_REQUESTS, requests, receipts), (WAITING_RECEIPTS, receipts, requests)
+    for name, own, other in halves:
+        waiting = own.dropDuplicates(key).join(other.select(key).distinct(), key, "left_anti")
+        tables.upsert(name, waiting, replacing=ids)
+    return record_sends(log, requests, receipts)
+
+
 def _refresh_views(log: MessageLog, changed: KeySet, contacts: DataFrame, limit: int) -> None:
     tables = log.tables
 
@@ -136,6 +156,6 @@ def _refresh_views(log: MessageLog, changed: KeySet, contacts: DataFrame, limit:
 
 
 def _rebuild_views(log: MessageLog, contacts: DataFrame, limit: int) -> None:
-    horizons = log.tables.overwrite(CONVERSATIONS, read_horizons(log.read()))
-    log.tables.overwrite(INBOX, inbox(log.open_rows(), contacts, horizons))
+    horizons = log.tables.overwrite(CONVERSATIONS, read_horizons(log.read()), ["phone_number"])
+    log.tables.overwrite(INBOX, inbox(log.open_rows(), contacts, horizons), ["phone_number"])
     rebuild_feed(log.tables, new_messages(log.open_rows(), contacts, horizons), limit)

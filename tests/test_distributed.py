@@ -3,6 +3,7 @@
 import math
 import random
 from fractions import Fraction
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -10,12 +11,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from inboxframe.distributed import joins, ordered
-from inboxframe.distributed.checkpoints import CHECKPOINT_SETTING, result_folder
+from inboxframe.distributed.checkpoints import (
+    CHECKPOINT_SETTING,
+    materialize,
+    result_folder,
+    scratch_scope,
+)
 from inboxframe.distributed.components import connected_components
+from inboxframe.distributed.concurrency import concurrently
 from inboxframe.distributed.ranking import exact_quantiles
 from inboxframe.distributed.slicing import SLICE
 from inboxframe.distributed.timelines import last_rows_in_force, with_next_event
 from inboxframe.session import settings
+from inboxframe.sources.tables import write_table
 from tests.support import AS_IF_LARGE, bag, column
 
 ROWS = 6000
@@ -185,6 +193,15 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     assert folder != result_folder(spark, "trial")
 
 
+def test_a_scope_removes_its_own_scratch_and_no_result(spark):
+    lasting = materialize(spark.range(1), "trial")
+    with scratch_scope(spark):
+        (passing,) = concurrently(spark, lambda name: materialize(spark.range(1), name), ["trial"])
+        result = write_table(passing, result_folder(spark, "trial"), "copy")
+        files = [Path.from_uri(rows.inputFiles()[0]) for rows in (lasting, passing, result)]
+    assert [file.exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})

@@ -85,6 +85,24 @@ def test_the_outbox_takes_each_approved_request_once(spark, tmp_path):
     assert bag(refused.select("request_id", "reason")) == bag([(2, "blocked"), (4, "invalid")])
 
 
+def test_nothing_is_queued_twice_after_a_stop_or_a_drain(spark, tmp_path, monkeypatch):
+    data_dir = write_data_folder(tmp_path, send_requests=[(1, "1", "hi", True, at("09:00"))])
+    commit = TableSet.commit
+
+    def fail_after_queueing(tables):
+        if (tmp_path / "out/outbox").exists():
+            raise OSError("made-up outage")
+        commit(tables)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
+        patch.setattr(TableSet, "commit", fail_after_queueing)
+        sends.write_outbox(spark, data_dir, f"{tmp_path}/out")
+    assert sends.write_outbox(spark, data_dir, f"{tmp_path}/out").count() == 1
+    for delivered in tmp_path.glob("out/outbox/*.json"):
+        delivered.unlink()
+    assert sends.write_outbox(spark, data_dir, f"{tmp_path}/out").isEmpty()
+
+
 def test_batch_and_stream_cannot_share_an_outbox(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, send_requests=[(1, "1", "hi", True, at("09:00"))])
     for first, second in permutations([sends.write_outbox, stream_outbox]):

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from inboxframe.session import settings
 from inboxframe.sources import table_set
 from inboxframe.sources.table_set import TableSet
 from tests.support import bag, frame
@@ -49,6 +50,27 @@ def test_accumulating_touches_only_the_keys_of_the_new_rows(spark, tables):
     assert bag(tables.read("names")) == bag([("1", "b"), ("2", "b"), (None, "c")])
 
 
+def rows_scanned(rows):
+    """Run a DataFrame and count the rows that its file scans decoded."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("key", "wanted", "count"), [("md5(string(id))", "n % 9973 = 5", 21), ("id", "n < 900", 900)]
+)
+def test_a_lookup_skips_nearly_all_stored_rows(spark, tables, key, wanted, count):
+    rows = spark.range(200_000, numPartitions=1).selectExpr(f"{key} AS key", "id AS n")
+    for share in (rows, rows.where("n < 10")):
+        tables.accumulate("totals", share.coalesce(1), ["key"], n=F.max("n"))
+    found = tables.read("totals", only=tables.key_set(rows.where(wanted).select("key")))
+    assert rows_scanned(found) < 12_000
+    assert found.count() == count
+
+
 def test_changes_show_to_others_only_after_the_commit_and_together(spark, tables):
     tables.append("a", spark.range(1))
     tables.commit()
