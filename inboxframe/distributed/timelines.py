@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.distributed.joins import join_range, lookup, with_keys
+from inboxframe.distributed.joins import (
+    join_fanning_out,
+    join_range,
+    join_salted,
+    lookup,
+    with_keys,
+)
 from inboxframe.distributed.ordered import ordered_groups, remaining_min, running_count
 
+_BLOCK = ["_width", "_index"]
+
 
 def with_next_event(
     rows: DataFrame,
@@ -75,13 +83,11 @@ def last_rows_in_force(
     union of at most two blocks per width and a step lies in one block per width. So it is enough
     to rank each block once, and to merge the heads of a few blocks per query.
     """
-    block = [*keys, "_width", "_index"]
+    block = [*keys, *_BLOCK]
     content = spans.drop("first_step", "last_step").columns
-    widths = [1 << level for level in range(steps.bit_length() + 1)]
-    asking = queries.select(*keys, "step", "limit", F.explode(F.lit(widths)).alias("_width"))
-    asking = asking.withColumn("_index", F.floor((F.col("step") - 1) / F.col("_width")))
+    asking = _blocks_around(queries.select(*keys, "step", "limit"), steps)
     depths = asking.groupBy(block).agg(F.max("limit").alias("_depth"))
-    members = _blocks_of(spans, widths, steps).drop("first_step", "last_step")
+    members = _blocks_of(spans, steps)
     heads = checkpoint(ordered_groups(members, block, order).last(F.col("_depth"), only=depths))
     sizes = heads.where(F.col("recency") == 1).select(*block, F.col("position").alias("_size"))
     reading = lookup(asking, sizes, block, "inner")
@@ -90,8 +96,39 @@ def last_rows_in_force(
     return merged.last(F.col("limit"), only=queries.select("step", "limit")).drop("limit")
 
 
-def _blocks_of(spans: DataFrame, widths: list[int], steps: int) -> DataFrame:
+def greatest_in_force(
+    spans: DataFrame, queries: DataFrame, keys: Sequence[str], value: str, steps: int
+) -> DataFrame:
+    """Give distinct queries the greatest ``value`` of their key's spans in force at their ``step``.
+
+    Each block, as in ``last_rows_in_force``, is reduced to its maximum. Null is a key too.
+    """
+    block = [*keys, *_BLOCK]
+    members = _blocks_of(spans.select(*keys, value, "first_step", "last_step"), steps)
+    maxima = members.groupBy(block).agg(F.max(value).alias(value))
+    found = join_salted(_blocks_around(queries, steps), maxima, block, "left")
+    return found.groupBy(queries.columns).agg(F.max(value).alias(value))
+
+
+def all_in_force(spans: DataFrame, queries: DataFrame, steps: int) -> DataFrame:
+    """Pair each query with every span in force at its ``step``, and form no other pair."""
+    pairs = join_fanning_out(_blocks_of(spans, steps), _blocks_around(queries, steps), _BLOCK)
+    return pairs.where(F.isnotnull("step")).drop(*_BLOCK)
+
+
+def _widths(steps: int) -> list[int]:
+    return [1 << level for level in range(steps.bit_length() + 1)]
+
+
+def _blocks_around(queries: DataFrame, steps: int) -> DataFrame:
+    """One row per query and aligned block that holds its step."""
+    asking = queries.withColumn("_width", F.explode(F.lit(_widths(steps))))
+    return asking.withColumn("_index", F.floor((F.col("step") - 1) / F.col("_width")))
+
+
+def _blocks_of(spans: DataFrame, steps: int) -> DataFrame:
     """One row per span and largest aligned block inside it."""
+    widths = _widths(steps)
     # Nothing is asked after the last step, so a span that reaches it may run on to the very end.
     end = F.when(F.col("last_step") < steps, F.col("last_step")).otherwise(widths[-1])
     low = F.ceil((F.col("first_step") - 1) / F.col("_width"))
@@ -101,4 +138,5 @@ def _blocks_of(spans: DataFrame, widths: list[int], steps: int) -> DataFrame:
         spans.withColumn("_width", F.explode(F.lit(widths)))
         .where(low < high)
         .withColumn("_index", F.explode(unpaired))
+        .drop("first_step", "last_step")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
+from inboxframe.operators import call_timeline
 from inboxframe.operators.calls import (
     ARGUMENT_COLUMNS,
     TOOLS,
@@ -13,7 +14,7 @@ from inboxframe.operators.calls import (
 )
 from inboxframe.operators.replay import replay_calls
 from inboxframe.sources.inputs import read_inputs
-from inboxframe.sources.tables import output_folder, read_table, write_tables
+from inboxframe.sources.tables import output_folder, read_table, write_table, write_tables
 
 
 def route_tool_calls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,3 +44,10 @@ def replay_tool_calls(spark: SparkSession, data_dir: str, output: str | None = N
     return replies.unionByName(inbox_lines, allowMissingColumns=True).unionByName(
         final_log, allowMissingColumns=True
     )
+
+
+def inbox_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the inbox as a change feed: at every inbox call, what differs from the one before."""
+    inputs = read_inputs(spark, data_dir, "tool_calls", "call_receipts", "messages")
+    folder = output_folder(spark, output, "inbox_changes")
+    return write_table(call_timeline.inbox_changes(*inputs), folder, "inbox_changes")

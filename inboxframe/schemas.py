@@ -52,6 +52,13 @@ SCHEMAS = {
     "read_requests": _schema(phone=_TEXT, requested_at=_TIME),
     "thread_requests": _schema(phone=_TEXT, max_messages=IntegerType()),
     "tool_calls": _schema(call_id=LongType(), called_at=_TIME, tool=_TEXT, arguments=_TEXT),
+    "call_receipts": _schema(
+        call_id=LongType(),
+        http_status=IntegerType(),
+        status_text=_TEXT,
+        body=_TEXT,
+        completed_at=_TIME,
+    ),
     "gateway_events": _schema(
         event_id=LongType(),
         event_type=_TEXT,

@@ -47,7 +47,7 @@ def awkward_tables(seed=1):
     """Rows for every input table, by name."""
     draw = _Draw(seed)
     requests = [draw.send_request(request_id) for request_id in range(150)]
-    return {
+    tables = {
         "messages": draw.with_copies([draw.message() for _ in range(300)]),
         "contacts": draw.with_copies([(draw.phone(), draw.choice(NAMES)) for _ in range(16)]),
         "send_requests": draw.with_copies(requests[5:]),
@@ -58,6 +58,8 @@ def awkward_tables(seed=1):
         "gateway_events": draw.with_copies([draw.event(event_id) for event_id in range(150)]),
         "sender_labels": [(draw.phone() or "", draw.choice(["person", "spam"])) for _ in range(20)],
     }
+    answers = [draw.receipt(call[:2]) for call in tables["tool_calls"][10:]]
+    return tables | {"call_receipts": draw.with_copies(answers)}
 
 
 class _Draw(random.Random):
