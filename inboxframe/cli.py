@@ -9,22 +9,22 @@ from pathlib import Path
 
 from inboxframe.catalog import jobs
 from inboxframe.distributed.ranking import checked_limit
-from inboxframe.functions.times import utc_now
-from inboxframe.plans.defaults import EXAMPLE_PARAMETERS
 from inboxframe.schemas import SchemaError
 from inboxframe.session import build_session
 from inboxframe.sources.database import Connection
+from inboxframe.sources.pinned_files import ChangedFilesError
 from inboxframe.streaming.runner import Pace
 
 ROWS_SHOWN = 50
 
+_MOST_ROWS_SPARK_SHOWS = 2**31 - 2
 _DESTINATIONS = ("output", "log")
-_REQUIRED = (*_DESTINATIONS, *EXAMPLE_PARAMETERS)
 _PARSERS = {
     int: int,
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     Sequence[datetime]: datetime.fromisoformat,
 }
 _HELP = {
@@ -43,14 +43,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = {parameter.name: _argument(parameter, options) for parameter in parameters}
     try:
         result = options.job(build_session(), **arguments)
-    except SchemaError as refusal:
+    except (SchemaError, ChangedFilesError) as refusal:
         parser.exit(1, f"{refusal}\n")
     if "save_to" not in options:
         return
     if options.save_to:
         result.write.parquet(options.save_to)
     else:
-        result.show(ROWS_SHOWN, truncate=False)
+        asked_for = min(arguments.get("limit", 0), _MOST_ROWS_SPARK_SHOWS)
+        result.show(max(ROWS_SHOWN, asked_for), truncate=False)
 
 
 def build_parser() -> ArgumentParser:
@@ -87,8 +88,8 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
             "--" + name.replace("_", "-"),
             type=whole_number if name == "limit" else _PARSERS.get(parameter.annotation, str),
             nargs="+" if parameter.annotation == Sequence[datetime] else None,
-            required=parameter.default is parameter.empty or name in _REQUIRED,
-            default=utc_now() if name == "now" else parameter.default,
+            required=parameter.default is parameter.empty or name in _DESTINATIONS,
+            default=parameter.default,
             help=_HELP.get(name),
         )
 

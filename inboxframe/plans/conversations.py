@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inboxframe.functions.times import utc_now
 from inboxframe.operators import conversations as operators
-from inboxframe.plans import defaults
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.message_log import read_messages
 
@@ -31,11 +31,11 @@ def conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def waiting_conversations(
-    spark: SparkSession, data_dir: str, now: datetime = defaults.NOW
+    spark: SparkSession, data_dir: str, now: datetime | None = None
 ) -> DataFrame:
     """List conversations in which either side has waited more than a day for an answer."""
     messages, contacts = read_inputs(spark, data_dir, "messages", "contacts")
-    return operators.waiting_conversations(messages, contacts, now)
+    return operators.waiting_conversations(messages, contacts, now or utc_now())
 
 
 def ignored_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the conversation jobs return, in DuckDB SQL."""
 
-from inboxframe.plans import defaults
+from inboxframe.plans import examples
 from inboxframe.plans.shared_sql import BODY, DIRECTION_COUNTS, canonical, name_of, preview, seconds
 
 _EXCHANGED = """(
@@ -50,7 +50,7 @@ SELECT phone_number, started_at, max(received_at) AS ended_at, {DIRECTION_COUNTS
 FROM sessions GROUP BY phone_number, started_at"""
 
 WAITING_CONVERSATIONS = f"""
-WITH past AS (FROM {_EXCHANGED} WHERE received_at <= TIMESTAMP '{defaults.NOW}'),
+WITH past AS (FROM {_EXCHANGED} WHERE received_at <= TIMESTAMP '{examples.NOW}'),
 unanswered AS (
     SELECT *, 'us' AS owed_by FROM past own WHERE direction = 'incoming' AND NOT EXISTS (
         FROM past WHERE phone_number = own.phone_number AND direction = 'outgoing'
@@ -63,15 +63,23 @@ unanswered AS (
 SELECT phone_number, {name_of("unanswered.phone_number")} AS contact_name, owed_by,
        min(received_at) AS waiting_since, count(*) AS unanswered_count
 FROM unanswered GROUP BY phone_number, owed_by
-HAVING waiting_since + INTERVAL 24 HOUR < TIMESTAMP '{defaults.NOW}'"""
+HAVING waiting_since + INTERVAL 24 HOUR < TIMESTAMP '{examples.NOW}'"""
 
 IGNORED_OPT_OUTS = f"""
-WITH marked AS (
-    SELECT *, {canonical("phone_number")} AS canonical_number, min(received_at) FILTER (
-        direction = 'outgoing' AND lower(trim(message, ' '))
-            IN ('stop', 'stopall', 'unsubscribe', 'cancel', 'end', 'quit')
-    ) OVER (PARTITION BY canonical_number) AS opted_out_at
+WITH keyed AS (
+    SELECT *, {canonical("phone_number")} AS canonical_number,
+           if(direction = 'outgoing', lower(trim(message, ' ')), NULL) AS keyword
     FROM {_EXCHANGED}
+), resumed AS (
+    SELECT *, max(received_at) FILTER (keyword IN ('start', 'unstop'))
+              OVER (PARTITION BY canonical_number) AS opted_in_at
+    FROM keyed
+), marked AS (
+    SELECT *, min(received_at) FILTER (
+        keyword IN ('stop', 'stopall', 'unsubscribe', 'cancel', 'end', 'quit')
+        AND (opted_in_at IS NULL OR received_at > opted_in_at)
+    ) OVER (PARTITION BY canonical_number) AS opted_out_at
+    FROM resumed
 )
 SELECT canonical_number, opted_out_at, count(*) AS messages_since,
        max(received_at) AS last_incoming_at

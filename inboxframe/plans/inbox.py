@@ -9,7 +9,6 @@ from inboxframe.distributed.checkpoints import checkpoint
 from inboxframe.operators import history, reports
 from inboxframe.operators import inbox as operators
 from inboxframe.operators.inbox import DEFAULT_FEED_LIMIT
-from inboxframe.plans import defaults
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.message_log import read_messages
 from inboxframe.sources.tables import output_folder, write_table
@@ -62,19 +61,12 @@ def message_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.message_states(read_messages(spark, data_dir))
 
 
-def inbox_as_of(
-    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = defaults.MONTH_STARTS
-) -> DataFrame:
+def inbox_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime]) -> DataFrame:
     """Rebuild the inbox as it stood at several past moments."""
     return history.inbox_as_of(read_messages(spark, data_dir), moments)
 
 
-def daily_backlog(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = defaults.FIRST_DAY,
-    last_day: date = defaults.LAST_DAY,
-) -> DataFrame:
+def daily_backlog(spark: SparkSession, data_dir: str, first_day: date, last_day: date) -> DataFrame:
     """Count what was unread and what was new at the end of each day."""
     return history.daily_backlog(read_messages(spark, data_dir), first_day, last_day)
 

@@ -1,6 +1,6 @@
 """What the inbox jobs return, in DuckDB SQL."""
 
-from inboxframe.plans import defaults
+from inboxframe.plans import examples
 from inboxframe.plans.shared_sql import BODY, SHORT_TIME, canonical, counts, flagged, inbox_entries
 
 INBOX = f"""
@@ -73,7 +73,7 @@ SELECT message_id, direction, phone_number, received_at, last_sent_at,
             WHEN is_new THEN 'new' ELSE 'seen' END AS state
 FROM {flagged("messages")} LEFT JOIN ({READ_HORIZONS}) USING (phone_number)"""
 
-_MOMENTS = ", ".join(f"(TIMESTAMP '{moment}')" for moment in defaults.MONTH_STARTS)
+_MOMENTS = ", ".join(f"(TIMESTAMP '{moment}')" for moment in examples.MONTH_STARTS)
 
 INBOX_AS_OF = f"""
 WITH existing AS (
@@ -92,7 +92,7 @@ DAILY_BACKLOG = f"""
 WITH days AS (
     SELECT start::DATE AS day, start + INTERVAL 1 DAY AS cut
     FROM generate_series(
-        TIMESTAMP '{defaults.FIRST_DAY}', TIMESTAMP '{defaults.LAST_DAY}', INTERVAL 1 DAY
+        TIMESTAMP '{examples.FIRST_DAY}', TIMESTAMP '{examples.LAST_DAY}', INTERVAL 1 DAY
     ) starts(start)
 ), dated AS (
     SELECT * FROM messages WHERE phone_number IS NOT NULL AND received_at IS NOT NULL

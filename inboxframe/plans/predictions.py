@@ -7,16 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from inboxframe.models import forecast, segments
 from inboxframe.models import reply_likelihood as reply_model
 from inboxframe.models import sender_kinds as kinds_model
-from inboxframe.plans import defaults
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.message_log import read_messages
 
 
 def reply_likelihood(
-    spark: SparkSession,
-    data_dir: str,
-    start: datetime = defaults.SCORING_START,
-    end: datetime = defaults.SCORING_END,
+    spark: SparkSession, data_dir: str, start: datetime, end: datetime
 ) -> DataFrame:
     """Score the incoming messages of a period by how likely they are to get a reply."""
     return reply_model.reply_likelihood(read_messages(spark, data_dir), start, end)
@@ -27,9 +23,7 @@ def sender_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return kinds_model.sender_kinds(*read_inputs(spark, data_dir, "messages", "sender_labels"))
 
 
-def traffic_forecast(
-    spark: SparkSession, data_dir: str, cut: datetime = defaults.FORECAST_CUT
-) -> DataFrame:
+def traffic_forecast(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:
     """Forecast incoming messages per hour for a week, and compare with what came."""
     return forecast.traffic_forecast(read_messages(spark, data_dir), cut)
 

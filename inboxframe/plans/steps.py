@@ -13,10 +13,9 @@ from inboxframe.distributed.ranking import last_rows
 from inboxframe.functions import display, phones
 from inboxframe.functions.messages import INCOMING, THREAD_ORDER, is_new, is_unread
 from inboxframe.functions.sends import is_accepted, is_approved
-from inboxframe.functions.times import timestamp
+from inboxframe.functions.times import timestamp, utc_now
 from inboxframe.operators import inbox, read_state, reports, sends, threads
 from inboxframe.operators.contacts import with_sender
-from inboxframe.plans import defaults
 from inboxframe.plans.log_changes import record_sends
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.message_log import MessageLog, read_messages
@@ -49,9 +48,7 @@ def write_read_state(spark: SparkSession, data_dir: str, output: str | None = No
     return write_table(marked, output_folder(spark, output, "write_read_state"), "messages")
 
 
-def filter_phone(
-    spark: SparkSession, data_dir: str, phone: str = defaults.THREAD_PHONE
-) -> DataFrame:
+def filter_phone(spark: SparkSession, data_dir: str, phone: str) -> DataFrame:
     """All messages of one conversation."""
     return threads.conversation(read_messages(spark, data_dir), phone)
 
@@ -194,9 +191,9 @@ def receipt_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return sends.decode_receipts(read_table(spark, data_dir, "receipts"))
 
 
-def stamp_now(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:
-    """The log as it would be if everything were marked read at one moment."""
-    return read_state.stamp_read(read_messages(spark, data_dir), timestamp(now))
+def stamp_now(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
+    """The log as it would be if everything were marked read at one moment, by default this one."""
+    return read_state.stamp_read(read_messages(spark, data_dir), timestamp(now or utc_now()))
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:

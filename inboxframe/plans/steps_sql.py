@@ -1,6 +1,6 @@
 """What the single steps return, in DuckDB SQL."""
 
-from inboxframe.plans import defaults, inbox_sql, sends_sql, shared_sql, threads_sql, updates_sql
+from inboxframe.plans import examples, inbox_sql, sends_sql, shared_sql, threads_sql, updates_sql
 from inboxframe.plans.shared_sql import ARROW, BODY, NEWEST_FIRST, STAR, counts, flagged
 
 SCAN_MESSAGES = "SELECT * FROM messages"
@@ -8,7 +8,7 @@ SCAN_CONTACTS = "SELECT * FROM contacts"
 APPEND_MESSAGES = f"SELECT * EXCLUDE (request_id) FROM ({updates_sql.SENT_MESSAGES})"
 WRITE_READ_STATE = updates_sql.MARK_READ_MANY
 
-FILTER_PHONE = f"SELECT * FROM messages WHERE phone_number = '{defaults.THREAD_PHONE}'"
+FILTER_PHONE = f"SELECT * FROM messages WHERE phone_number = '{examples.THREAD_PHONE}'"
 FILTER_DIRECTION = "SELECT * FROM messages WHERE direction = 'incoming'"
 FILTER_UNREAD = "SELECT * FROM messages WHERE read_at IS NULL"
 FILTER_NEW = f"""
@@ -55,4 +55,4 @@ DIRECTION_ARROW = _SHOWN.format(ARROW, "arrow")
 UNREAD_MARKER = _SHOWN.format(STAR, "marker")
 OUTBOX_PAYLOAD = sends_sql.WRITE_OUTBOX
 RECEIPT_ID = sends_sql.DECODED_RECEIPTS
-STAMP_NOW = updates_sql.stamped_log(f"TIMESTAMP '{defaults.NOW}'")
+STAMP_NOW = updates_sql.stamped_log(f"TIMESTAMP '{examples.NOW}'")

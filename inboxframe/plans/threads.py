@@ -7,17 +7,13 @@ from inboxframe.operators import reports
 from inboxframe.operators import threads as operators
 from inboxframe.operators.calls import calls_to, validate_calls
 from inboxframe.operators.threads import DEFAULT_THREAD_LIMIT, THREAD_COLUMNS
-from inboxframe.plans import defaults
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.message_log import read_messages
 from inboxframe.sources.tables import output_folder, write_table, write_tables
 
 
 def thread(
-    spark: SparkSession,
-    data_dir: str,
-    phone: str = defaults.THREAD_PHONE,
-    limit: int = DEFAULT_THREAD_LIMIT,
+    spark: SparkSession, data_dir: str, phone: str, limit: int = DEFAULT_THREAD_LIMIT
 ) -> DataFrame:
     """List the latest messages of one conversation, oldest first."""
     return operators.thread(read_messages(spark, data_dir), phone, limit)
@@ -67,8 +63,6 @@ def threads_at_call_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.threads_at_call_time(calls, messages)
 
 
-def search_messages(
-    spark: SparkSession, data_dir: str, term: str = defaults.SEARCH_TERM
-) -> DataFrame:
+def search_messages(spark: SparkSession, data_dir: str, term: str) -> DataFrame:
     """Find the messages that contain a term, each with the messages before and after it."""
     return operators.search_messages(read_messages(spark, data_dir), term)

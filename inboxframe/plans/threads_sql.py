@@ -1,6 +1,6 @@
 """What the thread jobs return, in DuckDB SQL."""
 
-from inboxframe.plans import defaults
+from inboxframe.plans import examples
 from inboxframe.plans.calls_sql import ROUTE_TOOL_CALLS
 from inboxframe.plans.shared_sql import (
     ARROW,
@@ -16,7 +16,7 @@ from inboxframe.plans.shared_sql import (
 THREAD = f"""
 SELECT row_number() OVER (ORDER BY {OLDEST_FIRST}) AS position,
        direction, message, received_at, read_at
-FROM (FROM messages WHERE phone_number = '{defaults.THREAD_PHONE}'
+FROM (FROM messages WHERE phone_number = '{examples.THREAD_PHONE}'
       ORDER BY {NEWEST_FIRST} LIMIT 50)"""
 
 _LIMITS = """(
@@ -79,5 +79,5 @@ FROM messages
 WINDOW thread AS (PARTITION BY phone_number ORDER BY {OLDEST_FIRST})
 QUALIFY contains(
     translate(message, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '{defaults.SEARCH_TERM}'
+    '{examples.SEARCH_TERM}'
 )"""

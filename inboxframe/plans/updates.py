@@ -7,12 +7,14 @@ messages. A job publishes all its changes in one step at its end, and can be run
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.operators import read_state, reports
-from inboxframe.operators.events import received_events
+from inboxframe.distributed.checkpoints import checkpoint, materialize
+from inboxframe.functions.times import utc_now
+from inboxframe.operators import read_state, reports, upkeep
+from inboxframe.operators.events import received_events, unlogged_replies
 from inboxframe.operators.inbox import inbox, read_horizons
-from inboxframe.plans import defaults
+from inboxframe.operators.threads import DEFAULT_THREAD_LIMIT
 from inboxframe.plans.log_changes import (
     apply_read_requests,
     apply_targets_on_time,
@@ -21,20 +23,24 @@ from inboxframe.plans.log_changes import (
 )
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.message_log import ROWS_PER_FILE, MessageLog
+from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import read_table
 
+ARCHIVED = "archived_messages"
+
 
 def mark_read(
     spark: SparkSession,
     data_dir: str,
     log: str | None = None,
-    phone: str = defaults.MARK_READ_PHONE,
-    now: datetime = defaults.NOW,
+    *,
+    phone: str,
+    now: datetime | None = None,
 ) -> DataFrame:
-    """Mark one conversation as read and return the updated log."""
+    """Mark one conversation as read, by default at the current time, and return the updated log."""
     stored = MessageLog.open(spark, data_dir, log)
     rows = stored.open_rows().where(read_state.is_target_of(phone))
-    stored.settle(read_state.mark_read(rows, phone, now))
+    stored.settle(read_state.mark_read(rows, phone, now or utc_now()))
     stored.commit()
     return stored.read()
 
@@ -105,3 +111,54 @@ def compact_log(
     stored.compact(rows_per_file)
     stored.commit()
     return stored.read()
+
+
+def repair_read_horizons(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """Add the replies that left the phone but never reached the log, and show what they change."""
+    events = read_table(spark, data_dir, "gateway_events")
+    stored = MessageLog.open(spark, data_dir, log)
+    before = stored.read()
+    added = stored.append(unlogged_replies(events, before.unionByName(_archived(stored))))
+    stored.commit()
+    return upkeep.horizon_shifts(before, added)
+
+
+def archive_log(
+    spark: SparkSession,
+    data_dir: str,
+    log: str | None = None,
+    *,
+    cut: datetime,
+    archive: str | None = None,
+    thread_length: int = DEFAULT_THREAD_LIMIT,
+) -> DataFrame:
+    """Move old, read messages to an archive, without changing any inbox, feed or default thread.
+
+    Returns all rows with their ``tier``. The archive lies inside the log's folder unless the first
+    run names another. It is written first, and a run's rows count only once the log has let go of
+    them, so a run that stops in between is simply done again. The log remembers their keys.
+    """
+    stored = MessageLog.open(spark, data_dir, log)
+    notes, default = stored.tables.notes, f"{stored.tables.location}/archive"
+    if notes.setdefault("archive", archive or default) != archive and archive:
+        raise ValueError(f"This log is archived in {notes['archive']}")
+    notes["archive_runs"] = notes.get("archive_runs", 0) + 1
+    judged = upkeep.with_archival(stored.settled_rows(), stored.read(), cut, thread_length)
+    judged, run = materialize(judged, "judged"), F.lit(notes["archive_runs"]).alias("archive_run")
+    cold = TableSet(spark, notes["archive"])
+    moved = judged.where("is_archivable").drop("is_archivable").select("*", run)
+    cold.upsert(ARCHIVED, moved, replacing=cold.key_set(spark.range(1).select(run)))
+    cold.commit()
+    stored.index_keys()
+    stored.keep_settled(judged.where(~F.col("is_archivable")).drop("is_archivable"))
+    stored.commit()
+    live = stored.read().withColumn("tier", F.lit("live"))
+    return live.unionByName(_archived(stored).withColumn("tier", F.lit("archive")))
+
+
+def _archived(log: MessageLog) -> DataFrame:
+    notes = log.tables.notes
+    if "archive" not in notes:
+        return log.settled_rows().limit(0)
+    rows = TableSet(log.tables.spark, notes["archive"]).read(ARCHIVED)
+    return rows.where(F.col("archive_run") <= notes["archive_runs"]).drop("archive_run")

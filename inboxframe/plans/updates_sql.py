@@ -1,8 +1,8 @@
 """What the jobs that change the log return, in DuckDB SQL."""
 
-from inboxframe.plans import defaults
+from inboxframe.plans import examples
 from inboxframe.plans.sends_sql import SEND_OUTCOMES
-from inboxframe.plans.shared_sql import inbox_entries, name_of, short_code, string_member
+from inboxframe.plans.shared_sql import counts, inbox_entries, name_of, short_code, string_member
 
 
 def stamped_log(stamp: str) -> str:
@@ -15,8 +15,8 @@ def stamped_log(stamp: str) -> str:
 
 
 MARK_READ = stamped_log(f"""
-    if(phone_number = {short_code(repr(defaults.MARK_READ_PHONE))},
-       TIMESTAMP '{defaults.NOW}', NULL)""")
+    if(phone_number = {short_code(repr(examples.MARK_READ_PHONE))},
+       TIMESTAMP '{examples.NOW}', NULL)""")
 
 MARK_READ_MANY = stamped_log(f"""(
     SELECT min(requested_at) FROM read_requests WHERE {short_code("phone")} = phone_number
@@ -58,3 +58,35 @@ WITH updated AS ({MARK_READ_MANY} UNION ALL SELECT * EXCLUDE (request_id) FROM (
 {inbox_entries("updated")}"""
 
 COMPACT_LOG = "SELECT * FROM messages"
+
+ARCHIVE_LOG = f"""
+SELECT *, if(read_at IS NOT NULL AND received_at < TIMESTAMP '{examples.ARCHIVE_CUT}' AND (
+    SELECT count(*) >= 50
+       AND (own.direction IS DISTINCT FROM 'outgoing' OR bool_or(later.direction = 'outgoing'))
+    FROM messages later
+    WHERE later.phone_number = own.phone_number AND later.received_at > own.received_at
+), 'archive', 'live') AS tier
+FROM messages own"""
+
+REPAIR_READ_HORIZONS = f"""
+WITH reported AS (
+    SELECT {string_member("payload", "messageId")} AS message_id, 'outgoing' AS direction,
+           {string_member("payload", "phoneNumber")} AS phone_number,
+           min(occurred_at) AS received_at, true AS is_added
+    FROM gateway_events WHERE event_type = 'sms:sent' GROUP BY ALL
+), repaired AS (
+    FROM messages UNION ALL BY NAME
+    FROM reported ANTI JOIN messages USING (message_id, direction, phone_number)
+    WHERE message_id IS NOT NULL AND phone_number IS NOT NULL
+), horizons AS (
+    SELECT phone_number, count(is_added) AS added_count,
+           max(received_at) FILTER (is_added IS NULL) AS horizon_before,
+           max(received_at) AS horizon_after
+    FROM repaired WHERE direction = 'outgoing' GROUP BY ALL
+)
+SELECT horizons.*, coalesce(old.truly_new_count, 0) AS new_before,
+       coalesce(mended.truly_new_count, 0) AS new_after
+FROM horizons
+LEFT JOIN {counts("messages")} old USING (phone_number)
+LEFT JOIN {counts("repaired")} mended USING (phone_number)
+WHERE added_count > 0"""

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from inboxframe.plans import examples
 from inboxframe.schemas import SCHEMAS
 
 # Makes small tables take the paths of large ones: no table fits a broadcast or a single task.
@@ -80,6 +81,11 @@ def specification(job):
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
+def as_specified(job):
+    """A job with the parameters that its SQL assumes."""
+    return vars(examples)[job.__name__] if callable(vars(examples).get(job.__name__)) else job
+
+
 def assert_matches_sql(actual, data_dir, sql):
     """An Arrow table has exactly the columns, types and rows of the SQL."""
     expected = query(data_dir, sql).to_arrow_table()

@@ -10,12 +10,12 @@ from inboxframe.models.forecast import traffic_forecast
 from inboxframe.models.reply_likelihood import reply_likelihood
 from inboxframe.models.segments import conversation_segments
 from inboxframe.models.sender_kinds import sender_kinds
-from inboxframe.plans import defaults, predictions
+from inboxframe.plans import examples, predictions
 from inboxframe.sources.inputs import read_inputs
 from inboxframe.sources.tables import read_table
 from tests.support import at, bag, column, frame, message, query
 
-SCORED_PERIOD = defaults.SCORING_START, defaults.SCORING_END
+SCORED_PERIOD = examples.SCORING_START, examples.SCORING_END
 SCORED_CASES = """
 SELECT DISTINCT phone_number, received_at, message, EXISTS (
     FROM messages WHERE phone_number = own.phone_number AND direction = 'outgoing'
@@ -32,7 +32,7 @@ def area_under_roc(outcomes, scores):
 
 
 def test_replies_are_predicted_well_for_a_later_month(spark, data_root):
-    scored = predictions.reply_likelihood(spark, f"{data_root}/sf0.01").toPandas()
+    scored = examples.reply_likelihood(spark, f"{data_root}/sf0.01").toPandas()
     assert len(scored) >= 1000
     assert area_under_roc(scored.replied, scored.probability) >= 0.75
 
@@ -87,9 +87,28 @@ def test_sender_kinds_with_little_to_learn_from(spark, tags, expected):
     assert bag(sender_kinds(messages, frame(spark, "sender_labels", tags))) == bag(expected)
 
 
+def test_sender_kinds_has_no_limit_on_the_kinds(spark):
+    tags = [(f"{number}5", f"kind {number}") for number in range(101)]
+    messages = frame(spark, "messages", [message("m", "incoming", *tag, None) for tag in tags])
+    kinds = column(sender_kinds(messages, frame(spark, "sender_labels", tags)), "predicted_kind")
+    assert len(kinds) == 101 and None not in kinds
+
+
+def test_old_history_reaches_the_forecast_but_a_reset_clock_does_not_bend_it(spark):
+    def total(*weeks_and_sizes):
+        ages = [week for weeks, size in weeks_and_sizes for week in weeks for _ in range(size)]
+        times = (examples.FORECAST_CUT - timedelta(weeks=age) for age in ages)
+        rows = frame(spark, "messages", [message("m", "incoming", "1", "", at) for at in times])
+        return sum(column(traffic_forecast(rows, examples.FORECAST_CUT), "forecast"))
+
+    recent = range(1, 27), 10
+    assert total(recent, ([1264], 5000)) == pytest.approx(10)
+    assert total(recent, (range(27, 53), 2)) > 11
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_naive_ones_without_seeing_the_future(spark, data_root, scale):
-    messages, cut = read_table(spark, f"{data_root}/{scale}", "messages"), defaults.FORECAST_CUT
+    messages, cut = read_table(spark, f"{data_root}/{scale}", "messages"), examples.FORECAST_CUT
     by_hour = """
         SELECT date_trunc('hour', received_at), count(*) FROM messages
         WHERE direction = 'incoming' GROUP BY ALL"""
@@ -110,7 +129,7 @@ def test_the_forecast_beats_naive_ones_without_seeing_the_future(spark, data_roo
 def test_a_forecast_from_almost_nothing_is_finite(spark, times):
     rows = [message("m", "incoming", None, "", time) for time in times]
     messages = frame(spark, "messages", rows)
-    forecast = np.array(column(traffic_forecast(messages, defaults.FORECAST_CUT), "forecast"))
+    forecast = np.array(column(traffic_forecast(messages, examples.FORECAST_CUT), "forecast"))
     assert len(forecast) == 168
     assert np.all(np.isfinite(forecast) & (forecast >= 0))
 

@@ -6,9 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from inboxframe.plans import log_changes, updates
-from inboxframe.plans.inbox import unread
+from inboxframe.plans.examples import MARK_READ_PHONE, NOW
+from inboxframe.plans.inbox import inbox, unread
 from inboxframe.sources.message_log import LOG_FOLDER, read_messages
+from inboxframe.sources.pinned_files import ChangedFilesError
 from inboxframe.sources.table_set import TableSet
+from inboxframe.streaming.inbox import stream_inbox
 from tests.support import (
     assert_matches_sql,
     at,
@@ -33,8 +36,9 @@ def run_twice(request, spark, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("twice")
 
     def run(job):
-        job(spark, awkward_dir, f"{root}/{job.__name__}")
-        return job(spark, awkward_dir, f"{root}/{job.__name__}").toArrow()
+        given = {"phone": MARK_READ_PHONE, "now": NOW} if job is updates.mark_read else {}
+        job(spark, awkward_dir, f"{root}/{job.__name__}", **given)
+        return job(spark, awkward_dir, f"{root}/{job.__name__}", **given).toArrow()
 
     return side_by_side(request, test_a_second_run_changes_nothing, run)
 
@@ -83,7 +87,7 @@ def test_the_periodic_batch_publishes_all_or_nothing_and_only_once(spark, tmp_pa
 
 def test_marking_writes_only_the_changed_rows_and_other_jobs_see_them(spark, tmp_path):
     data_dir = write_data_folder(tmp_path / "with space", messages=MESSAGES, contacts=[])
-    updates.mark_read(spark, data_dir, f"{data_dir}/{LOG_FOLDER}", "1", at("10:00"))
+    updates.mark_read(spark, data_dir, f"{data_dir}/{LOG_FOLDER}", phone="1")
     written = [pq.read_table(file) for file in Path(data_dir, LOG_FOLDER).rglob("*.parquet")]
     assert sum(table.num_rows for table in written if "message" in table.column_names) == 1
     assert column(unread(spark, data_dir), "message") == ["other"]
@@ -133,3 +137,28 @@ def test_compaction_bounds_files_and_lets_a_lookup_skip_most(spark, data_root, t
     numbers = [file.drop_null().to_pylist() for file in files]
     in_range = [phones for phones in numbers if phones and min(phones) <= "10010" <= max(phones)]
     assert 0 < len(in_range) < len(files) / 8
+
+
+def test_late_files_reach_every_reader_once_and_raw_streams_are_refused(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, messages=MESSAGES[:2], contacts=[])
+    log = f"{data_dir}/{LOG_FOLDER}"
+    updates.mark_read(spark, data_dir, log, phone="1")
+    write_data_folder(tmp_path, messages=MESSAGES[2:])
+    assert column(inbox(spark, data_dir), "phone_number") == ["2"]
+    with pytest.raises(ValueError, match="stream_live_inbox"):
+        stream_inbox(spark, data_dir)
+    updates.mark_read(spark, data_dir, log, phone="2")
+    assert column(read_messages(spark, data_dir), "status") == ["read"] * 3
+
+
+def test_source_files_must_stay_as_they_are_until_the_log_is_compacted(spark, tmp_path):
+    for name, job in (("adopted", updates.mark_read_many), ("compacted", updates.compact_log)):
+        data_dir = write_data_folder(tmp_path / name, messages=MESSAGES, read_requests=[])
+        job(spark, data_dir, f"{data_dir}/{LOG_FOLDER}")
+    (replaced,) = tmp_path.glob("adopted/messages.parquet/*")
+    pq.write_table(pq.read_table(replaced)[1:], replaced)
+    with pytest.raises(ChangedFilesError):
+        read_messages(spark, f"{tmp_path}/adopted")
+    (expired,) = tmp_path.glob("compacted/messages.parquet/*")
+    expired.unlink()
+    assert bag(read_messages(spark, f"{tmp_path}/compacted")) == bag(MESSAGES)

@@ -9,6 +9,7 @@ from inboxframe.catalog import jobs
 from inboxframe.operators import inbox
 from inboxframe.plans import updates
 from inboxframe.schemas import SchemaError
+from inboxframe.session import settings
 from inboxframe.sources.message_log import MessageLog
 from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import read_table
@@ -19,6 +20,7 @@ from inboxframe.streaming.sends import stream_send_timeouts
 from inboxframe.streaming.updates import stream_ingest_incoming, stream_live_inbox, stream_mark_read
 from tests.awkward_tables import awkward_tables
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     at,
     bag,
@@ -37,13 +39,14 @@ STREAMED_TABLES = {
     "stream_unread": ["messages"],
     "stream_threads": ["messages"],
     "stream_outbox": ["send_requests"],
-    "stream_record_outgoing": ["receipts"],
+    "stream_record_outgoing": ["send_requests", "receipts"],
     "stream_delivery_status": ["gateway_events"],
     "stream_send_timeouts": ["send_requests", "receipts"],
     "stream_hourly_traffic": ["messages"],
     "stream_overdue_messages": ["messages"],
     "stream_mark_read": ["read_requests"],
 }
+LIVE_INPUTS = ["gateway_events", "send_requests", "receipts", "read_requests"]
 
 
 def deliveries(folder, tables, streamed, count):
@@ -73,11 +76,12 @@ def restarted(request, spark, tmp_path_factory):
             result = jobs()[name](spark, data_dir, f"{data_dir}/out")
         return result.toArrow()
 
-    return side_by_side(request, test_restarts_over_shuffled_input_end_at_the_specification, run)
+    with settings(spark, AS_IF_LARGE):
+        return side_by_side(request, test_restarts_as_if_large_end_at_the_specification, run)
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_restarts_over_shuffled_input_end_at_the_specification(restarted, awkward_dir, name):
+def test_restarts_as_if_large_end_at_the_specification(restarted, awkward_dir, name):
     assert_matches_sql(restarted[name].result(), awkward_dir, specification(jobs()[name]))
 
 
@@ -93,10 +97,10 @@ def test_each_announced_message_is_ingested_once(spark, tmp_path):
 
 
 def test_live_inbox_and_feed_agree_with_the_log_after_every_run(spark, tmp_path):
-    log, streamed = str(tmp_path / "log"), ["gateway_events", "receipts", "read_requests"]
+    log, streamed = str(tmp_path / "log"), LIVE_INPUTS
     for run, data_dir in enumerate(deliveries(tmp_path / "in", awkward_tables(), streamed, 3)):
         if run == 2:
-            updates.mark_read(spark, data_dir, log, "+15550000005", at("12:00"))
+            updates.mark_read(spark, data_dir, log, phone="+15550000005", now=at("12:00"))
         published = stream_live_inbox(spark, data_dir, log)
         stored = MessageLog.open(spark, data_dir, log)
         messages, contacts = stored.read().checkpoint(), read_table(spark, data_dir, "contacts")
@@ -106,21 +110,17 @@ def test_live_inbox_and_feed_agree_with_the_log_after_every_run(spark, tmp_path)
 
 
 def test_a_batch_that_fails_before_its_commit_is_applied_once(spark, tmp_path, monkeypatch):
-    *_, data_dir = deliveries(tmp_path / "in", awkward_tables(), ["messages"], 3)
-    arguments = spark, data_dir, str(tmp_path / "out"), Pace(files_per_batch=1)
-    commit = TableSet.commit
-
-    def fail_second_commit(tables):
-        if tables.version == 1:
-            raise OSError("made-up outage")
-        commit(tables)
+    def fail(tables):
+        raise OSError("made-up outage")
 
+    shares = deliveries(tmp_path / "in", awkward_tables(), ["messages"], 4)
+    resume = partial(stream_hourly_traffic, spark, output=str(tmp_path / "out"), pace=Pace(1))
+    resume(next(shares))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
-        patch.setattr(TableSet, "commit", fail_second_commit)
-        stream_hourly_traffic(*arguments)
-    resumed = stream_hourly_traffic(*arguments).toArrow()
-    assert_matches_sql(resumed, data_dir, specification(stream_hourly_traffic))
-    assert TableSet(spark, str(tmp_path / "out")).version == 3
+        patch.setattr(TableSet, "commit", fail)
+        resume(next(shares))
+    *_, data_dir = shares
+    assert_matches_sql(resume(data_dir).toArrow(), data_dir, specification(stream_hourly_traffic))
 
 
 def test_a_running_stream_applies_files_as_they_appear(spark, tmp_path):
@@ -175,6 +175,29 @@ def test_the_earliest_read_request_wins_even_if_it_arrives_last(deliver):
     assert column(marked, "read_at", order_by="message_id") == [at("09:00"), at("12:00")]
 
 
+def test_a_repeated_read_request_leaves_a_later_message_unread(deliver):
+    request = ("1", at("10:00"))
+    deliver(stream_mark_read, messages=[], read_requests=[request])
+    later = message("a", "incoming", "1", "later", at("11:00"))
+    assert bag(deliver(stream_mark_read, messages=[later], read_requests=[request])) == bag([later])
+
+
+@pytest.mark.parametrize("first", ["receipts", "send_requests"])
+def test_a_send_is_recorded_whichever_half_comes_first(spark, deliver, tmp_path, first):
+    question = message("a", "incoming", "1", "?", at("09:00"))
+    halves = {
+        "send_requests": [(1, "1", "!", True, at("10:00"))],
+        "receipts": [(1, 202, "", '{"id": "b"}', at("10:00"))],
+    }
+    start = dict.fromkeys([*LIVE_INPUTS, "contacts"], []) | {first: halves.pop(first)}
+    waiting = deliver(stream_live_inbox, messages=[question], **start)
+    assert column(waiting, "truly_new_count") == [1]
+    assert column(deliver(stream_live_inbox, **halves), "truly_new_count") == [0]
+    log = MessageLog(TableSet(spark, str(tmp_path / "out")))
+    assert bag(log.read()) == bag([question, message("b", "outgoing", "1", "!", at("10:00"))])
+    assert log.tables.read("feed").isEmpty()
+
+
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_reply(deliver):
     asked, due = at("09:00"), at("09:00") + timedelta(days=1)
     rows = [message("a", "incoming", "1", "?", asked), message("b", "outgoing", "2", "", due)]
