@@ -2,10 +2,12 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 from inboxframe.llm.workers import binary_array, flat_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 LONGEST_CACHED_WORD = 64
 WORDS_PER_CALL = 1 << 14
 # The usual split into contractions, words, digits and marks, none of which spans white space.
@@ -22,6 +24,7 @@ WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _ID = np.dtype("<u4")
 _ASCII_SPACES = list(b" \t\n\v\f\r")
+_ASCII_LETTERS = list(ascii_letters.encode())
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(char.encode()[-2:]) for char in map(chr, range(0x80, 0x3001)) if char.isspace()
 ]
@@ -96,25 +99,29 @@ class WordCache:
 
     def _packed_ids(self, words: list[bytes]) -> pa.Array:
         known = self._known
-        if len(known) > CACHED_WORDS or not self._may_cut:
-            known.clear()
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            packed = self._encode([word.decode(errors="replace") for word in some]).to_arrow(True)
-            known.update(zip(some, packed.to_numpy(zero_copy_only=False)))
-        found = pa.array([known[word] for word in words], pa.binary())
-        for word in (word for word in new if len(word) > LONGEST_CACHED_WORD):
-            del known[word]
-        return found
+        if len(known) > CACHED_WORDS:
+            # Frequent words tend to have come early, so the latest ones go.
+            for _ in range(CACHED_WORDS // 4):
+                known.popitem()
+        found = list(map(known.get, words))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        for places in batched(new, WORDS_PER_CALL):
+            encoded = self._encode([words[at].decode(errors="replace") for at in places])
+            for at, ids in zip(places, encoded.to_arrow(True).to_numpy(zero_copy_only=False)):
+                found[at] = ids
+                if len(words[at]) <= LONGEST_CACHED_WORD:
+                    known[words[at]] = ids
+        return pa.array(found, pa.binary())
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The positions of ASCII white space that follows something other than white space."""
+    """Where ASCII white space follows other than white space, or a comma or stop a letter."""
     is_low = data <= 0x20
-    ends = np.flatnonzero(is_low[1:] & ~is_low[:-1]) + 1
-    ending = data[np.maximum(ends - 2, 0)].astype(np.uint16) << 8 | data[ends - 1]
-    return ends[np.isin(data[ends], _ASCII_SPACES) & ~np.isin(ending, _WIDE_SPACE_ENDINGS)]
+    spaces = np.flatnonzero(is_low[1:] & ~is_low[:-1]) + 1
+    ending = data[np.maximum(spaces - 2, 0)].astype(np.uint16) << 8 | data[spaces - 1]
+    is_end = np.isin(data[spaces], _ASCII_SPACES) & ~np.isin(ending, _WIDE_SPACE_ENDINGS)
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    return np.append(spaces[is_end], marks[np.isin(data[marks - 1], _ASCII_LETTERS)])
 
 
 def _respects_word_ends(spec: dict) -> bool:
@@ -143,7 +150,7 @@ def _respects_word_ends(spec: dict) -> bool:
 def is_plain_token(added: dict) -> bool:
     """Whether an added token is one word that matches as written, wherever it stands."""
     options = (added[name] for name in ("single_word", "lstrip", "rstrip", "normalized"))
-    return added["content"].split() == [added["content"]] and not any(options)
+    return bool(re.fullmatch(r"[^\s,.]+", added["content"])) and not any(options)
 
 
 def _steps(component: dict | None, members: str) -> Iterator[dict]:

@@ -5,21 +5,22 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.normalizers import Strip
 
-from inboxframe.llm import bpe, merge_trees
+from inboxframe.llm import bpe, merge_trees, tokenizing
 from inboxframe.llm.merge_trees import GONE, Merges
-from tests.llm.odd_corpus import ODD_ROWS, texts
+from tests.llm.odd_corpus import ODD_ROWS, prose, texts
 from tests.support import bag, column
 
 MERGES = [(0, 0, 3), (1, 2, 4), (3, 0, 5), (0, 1, 6), (3, 3, 7), (4, 4, 8), (2, 6, 9), (7, 4, 10)]
 FRAGMENTS = [
     *" \t\n\r\x0b\x1c\x00\x85\xa0\u2003\u2028\u3000\u0301\u200d",
-    *"aAéàßİΣ한😀٣½'.!<|",
+    *"aAéàßİΣ한😀٣½'.,.,!<|",
     *("'s", "'LL", "the", "  ", "12", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"),
 ]
 
@@ -63,6 +64,20 @@ def test_awkward_characters_and_very_long_words(spark, tokenizer_file):
     assert own_results(texts(spark, *contents), tokenizer_file) == expected
 
 
+def test_a_full_cache_forgets_words_but_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 40)
+    asked = []
+
+    def as_code_points(words):
+        asked.extend(words)
+        return tokenizing.TokenIds.of_lists([list(map(ord, word)) for word in words])
+
+    cache = tokenizing.WordCache(tokenizing.read_tokenizer(), as_code_points)
+    for text in map(prose, range(20)):
+        assert cache.encode(pa.array([text])).ids.tolist() == list(map(ord, text))
+    assert len(set(asked)) < len(asked) and asked.count(".") == 1
+
+
 def test_odd_rows(odd_docs, no_docs, tokenizer_file):
     expected = library_results(tokenizer_file, [row[1] for row in ODD_ROWS])
     assert own_results(odd_docs, tokenizer_file) == expected
