@@ -18,7 +18,7 @@ DEFAULT_WEIGHTS = (5.0, 2.0, 1.0)
 
 
 def source_sizes(docs: DataFrame) -> DataFrame:
-    """The words of each ``source`` as ``source_size``. Null is a source, and a null text is empty."""
+    """The words of each ``source`` as ``source_size``. Null is a source. A null text is empty."""
     sizes = docs.select("source", "text").groupBy("source").agg(F.sum(_size()).alias("source_size"))
     return materialize(sizes, "source-sizes")
 

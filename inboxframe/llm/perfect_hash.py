@@ -38,7 +38,8 @@ class PerfectHash:
             is_alone = np.bincount(bits, minlength=64 * words) == 1
             levels.append(np.packbits(is_alone, bitorder="little").view(_WORD))
             keys = keys[~is_alone[bits]]
-        return cls(np.array(list(map(len, levels)), _WORD), np.hstack([np.empty(0, _WORD), *levels]))
+        level_words = np.array(list(map(len, levels)), _WORD)
+        return cls(level_words, np.hstack([np.empty(0, _WORD), *levels]))
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "PerfectHash":

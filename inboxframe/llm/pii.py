@@ -77,7 +77,7 @@ def discover(found: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with a placeholder such as ``[EMAIL]`` for each span, or for each overlapping run."""
+    """The text with a placeholder such as ``[EMAIL]`` for each span or run of overlapping ones."""
 
     def rebuild(blocks: Column, reach: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:

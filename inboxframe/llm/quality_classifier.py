@@ -177,7 +177,8 @@ def _calibrated(classifier: _Classifier, held_out: DataFrame) -> _Classifier:
     line = unchanged
     for _ in range(50):
         predicted = (1 + np.tanh(design @ line / 2)) / 2
-        gradient = design.T @ (counts * (predicted - labels)) + CALIBRATION_PULL * (line - unchanged)
+        pull = CALIBRATION_PULL * (line - unchanged)
+        gradient = design.T @ (counts * (predicted - labels)) + pull
         curvature = design.T * (counts * predicted * (1 - predicted)) @ design
         step = np.linalg.solve(curvature + CALIBRATION_PULL * np.eye(2), gradient)
         line = min((line - step / 2**halvings for halvings in range(12)), key=loss)

@@ -42,9 +42,10 @@ class SuffixArrays:
 
     @cached_property
     def entry(self) -> np.dtype:
-        """In ``context`` the anchor is at ``reach``. Beyond ``left`` and ``right`` bytes it is 0."""
-        content = [("context", "u1", self.reach + self.match_bytes), ("left", "u1"), ("right", "u1")]
-        return np.dtype([*content, ("position", "<i4"), ("doc_id", "<i8"), ("variant", "<i8")])
+        """In ``context`` the anchor is at ``reach``. It is 0 beyond ``left`` and ``right``."""
+        context = ("context", "u1", self.reach + self.match_bytes)
+        origin = [("position", "<i4"), ("doc_id", "<i8"), ("variant", "<i8")]
+        return np.dtype([context, ("left", "u1"), ("right", "u1"), *origin])
 
     def sampled(self, data: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """The entries for all windows within ``pieces``, spans whose bytes lie in a row."""
@@ -145,7 +146,7 @@ class SuffixArrays:
         return _spans(entries.take(found), covered_left[found], covered_right[found])
 
     def packed(self, entries: np.ndarray) -> bytes:
-        """Entries as compressed bytes: their count, their numbers byte plane by plane, their text."""
+        """The count of the entries, then, compressed, their numbers by byte and their text."""
         planes = _raw(entries)[:, self.reach + self.match_bytes :].T
         compressor = zstandard.ZstdCompressor(level=3).compressobj()
         parts = [len(entries).to_bytes(8, "little")]

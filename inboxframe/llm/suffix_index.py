@@ -12,7 +12,7 @@ import json
 import math
 import uuid
 from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,11 +149,10 @@ class SuffixIndex:
             Folder(self._spark, self._location(level)).remove()
 
     def _side_by_side(self, shards: DataFrame, levels: list[Level], how: str) -> DataFrame:
-        beside = (
-            self._read(level).select("shard", F.col("entries").alias(f"entries_{level.name}"))
-            for level in levels
-        )
-        return reduce(lambda left, right: left.join(right.hint("merge"), "shard", how), beside, shards)
+        for level in levels:
+            beside = self._read(level).drop("repeats").toDF("shard", f"entries_{level.name}")
+            shards = shards.join(beside.hint("merge"), "shard", how)
+        return shards
 
     def _write(self, arrays: DataFrame, batches: int) -> Level:
         """Spark buckets only tables of its catalog, so a level is one while it is written."""

@@ -56,8 +56,8 @@ class Sharding:
         """The suffix array of one shard of a new batch, from the rows that were dealt to it."""
         entries, repeats = self.arrays.without_copies(self.arrays.joined(self._arrays(dealt)))
         repeats = b"".join([*dealt["repeats"].drop_null().to_pylist(), repeats.tobytes()])
-        row = (dealt["shard"][0].as_py(), self.arrays.packed(self.arrays.merged([entries])), repeats)
-        return pa.Table.from_batches([_rows([row])])
+        array = self.arrays.packed(self.arrays.merged([entries]))
+        return pa.Table.from_batches([_rows([(dealt["shard"][0].as_py(), array, repeats)])])
 
     def scan(self, first_new_id: int, shards: _Batches) -> _Batches:
         """The repeated spans of a new batch, from rows with its ``entries`` and those of levels."""
@@ -85,7 +85,9 @@ class Sharding:
                 yield self.arrays.without_copies(entries)
         yield self.arrays.without_copies(self.arrays.joined(gathered))
 
-    def _dealt(self, entries: np.ndarray, hashes: np.ndarray, repeats: np.ndarray) -> pa.RecordBatch:
+    def _dealt(
+        self, entries: np.ndarray, hashes: np.ndarray, repeats: np.ndarray
+    ) -> pa.RecordBatch:
         shards = hashes % self.shards
         order = np.argsort(shards, kind="stable")
         rows = [

@@ -121,7 +121,7 @@ class TokenReader:
 
 
 def _key_hash(*values: int | None) -> int:
-    """Spark's ``xxhash64`` of 64-bit integers, unsigned: each hash seeds the next, skipping null."""
+    """Spark's ``xxhash64`` of 64-bit integers, unsigned: each seeds the next, skipping null."""
     digest = _SPARK_HASH_SEED
     for value in values:
         if value is not None:

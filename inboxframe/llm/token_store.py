@@ -199,10 +199,11 @@ def _fetch(folder: str, packed: bool, batches: _Batches) -> _Batches:
         _, shard_start = reader.manifest.shards[located["shard"][0].as_py()]
         for first, end in bounded_ranges(slots["n_tokens"], SLICE_BYTES // 4):
             some = slots[first:end]
+            tokens = TokenIds.of_lengths(reader.ids(some), some["n_tokens"])
             columns = {name: located[name][first:end] for name in KEY} | {
                 "start": shard_start + some["offset"],
                 "n_tokens": some["n_tokens"].astype(np.int64),
-                "token_ids": TokenIds.of_lengths(reader.ids(some), some["n_tokens"]).to_arrow(packed),
+                "token_ids": tokens.to_arrow(packed),
             }
             yield pa.record_batch(columns)
 

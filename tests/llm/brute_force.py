@@ -24,7 +24,7 @@ def text_statistics(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[at : at + 8]) for at in range(len(found) - 7)]
     counts = Counter(windows)
-    covered = {at + step for at, item in enumerate(windows) if counts[item] > 1 for step in range(8)}
+    covered = {at + step for at, one in enumerate(windows) if counts[one] > 1 for step in range(8)}
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(covered)
 

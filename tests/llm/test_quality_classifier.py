@@ -36,7 +36,8 @@ def test_each_view_learns_what_only_the_other_is_sure_of(spark):
 
 
 def test_odd_rows_are_all_scored(spark, odd_docs):
-    labels = labels_of(spark, "(1, 1), (6, 1), (2, 0), (3, 0), (7, 0), (7, 1), (8, NULL), (NULL, 1)")
+    unusable = "(7, 0), (7, 1), (8, NULL), (NULL, 1)"
+    labels = labels_of(spark, f"(1, 1), (6, 1), (2, 0), (3, 0), {unusable}")
     plan = CoTraining(exchanges=1, iterations=5, calibration_share=0.0)
     rows = score_quality(odd_docs, labels, plan=plan).collect()
     assert bag([row[:1] for row in rows]) == bag([row[:1] for row in ODD_ROWS])

@@ -32,8 +32,9 @@ def test_odd_rows_round_trip(spark, odd_docs, tokenizer_file, tmp_path):
     with settings(spark, AS_IF_LARGE):
         store = TokenStore.write(odd_docs, folder, 1, tokenizer_file, keys_per_part=2)
     rows = sorted(store.lookup(store.keys()).collect(), key=lambda row: row.start)
+    encodings = library.encode_batch([row[1] or "" for row in ODD_ROWS], add_special_tokens=False)
     assert bag([(row.doc_id, *row.token_ids) for row in rows]) == bag(
-        [(row[0], *library.encode(row[1] or "", add_special_tokens=False).ids, 1) for row in ODD_ROWS]
+        [(row[0], *encoding.ids, 1) for row, encoding in zip(ODD_ROWS, encodings)]
     )
     ids = [row.doc_id for row in rows]
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is None, doc_id))
