@@ -108,11 +108,15 @@ def threads_at_call_time(calls: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def search_messages(messages: DataFrame, term: str) -> DataFrame:
-    """Messages that contain ``term``, ignoring ASCII case, with their neighbours in the thread."""
+    """Messages that contain ``term``, ignoring ASCII case, with their neighbours in the thread.
+
+    The times next to each hit are found first, so only the texts at those times are shuffled.
+    """
     is_hit = F.col("message").rlike("(?i)" + re.escape(term))
     columns = ["message_id", "direction", "phone_number", "message", "received_at"]
     hits = materialize(messages.where(is_hit).select(*columns), "hits")
-    rows = materialize(_narrowed(_thread_rows(messages, _CONTENT_ORDER), hits), "threads-with-hits")
+    rows = _thread_rows(messages, _CONTENT_ORDER)
+    rows = materialize(without_most_others(rows, _moments_around(hits, rows)), "surroundings")
     neighbours = {
         "previous_message": previous_value(F.col("message")),
         "next_message": next_value(F.col("message")),
@@ -142,6 +146,22 @@ def _trimmed_threads(rows: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
+def _moments_around(hits: DataFrame, rows: DataFrame) -> DataFrame:
+    """The number and time of every hit, and that conversation's times just before and after it."""
+    moment, time = ["phone_number", "received_at"], F.col("received_at")
+    flagged = hits.select(*moment, F.lit(True).alias("is_hit")).unionByName(
+        _narrowed(rows, hits).select(moment), allowMissingColumns=True
+    )
+    moments = materialize(flagged.groupBy(moment).agg(F.max("is_hit").alias("is_hit")), "moments")
+    around = (
+        ordered_groups(moments, ["phone_number"], ["received_at"])
+        .add(before=previous_value(time), after=next_value(time))
+        .rows.where("is_hit")
+        .select("phone_number", F.explode(F.array("before", time, "after")).alias("received_at"))
+    )
+    return materialize(around, "moments-around-hits")
+
+
 def _narrowed(rows: DataFrame, conversations: DataFrame) -> DataFrame:
     return without_most_others(rows, conversations.select("phone_number").distinct())
 
