@@ -58,7 +58,8 @@ def map_column(
             columns = [*(part[at] for at in carried), *compute(part[column])]
             yield pa.record_batch(columns, names=schema.names)
 
-    return rows.mapInArrow(apply, schema)
+    plain = (name if name == column else f"_aside_{at}" for at, name in enumerate(rows.columns))
+    return rows.toDF(*plain).mapInArrow(apply, schema)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

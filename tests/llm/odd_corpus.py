@@ -20,7 +20,7 @@ DOCUMENTS = pa.schema(
 CLASHING_NAMES = """
     kept size copies rate target weight spans text_hash fingerprint first count label draw content
     metadata features probability host variant signature n_tokens clean_text n_words start end
-    _text _salt _copy _new_text _aside_0 _aside_5 origin shard position
+    _text _salt _copy _new_text _aside_0 _aside_5 origin shard position row.text
 """.split()
 
 _VOCABULARY = ["".join(parts) for parts in product("bdklmnrst", "aeiou", ("", "n", "lo", "sé"))]
