@@ -15,12 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.checkpoints import materialize
+from inboxframe.distributed.checkpoints import materialize, scratch_scope
 from inboxframe.distributed.concurrency import concurrently
 from inboxframe.llm.corpus import uniform_draw
 from inboxframe.llm.quality_views import VIEWS, with_views
 
-ROWS_PER_TRAINING_TASK = 8_000
+ROWS_PER_TRAINING_TASK = 10_000
 # Log-odds are cut off here, and rounded to tenths for calibration, which bounds its input.
 MAX_LOG_ODDS = 30.0
 CALIBRATION_PULL = 0.1
@@ -124,7 +124,7 @@ def _co_trained(labelled: DataFrame, unlabelled: DataFrame, plan: CoTraining) ->
 
     def fitted(view: str) -> _Classifier:
         examples = own.select(view, "label").union(lessons[view].select(view, "label"))
-        return _calibrated(_fitted(view, materialize(examples, "examples"), plan), held_out)
+        return _calibrated(_fitted(view, examples, plan), held_out)
 
     classifiers = concurrently(spark, fitted, VIEWS)
     for _ in range(plan.exchanges):
@@ -159,7 +159,9 @@ def _fitted(view: str, examples: DataFrame, plan: CoTraining) -> _Classifier:
         standardization=False,
         maxIter=plan.iterations,
     )
-    model = learner.fit(examples.repartition(math.ceil(examples.count() / ROWS_PER_TRAINING_TASK)))
+    tasks = math.ceil((plan.max_labelled + plan.max_pseudo_labelled) / ROWS_PER_TRAINING_TASK)
+    with scratch_scope(examples.sparkSession):
+        model = learner.fit(materialize(examples, "examples").coalesce(tasks))
     return _Classifier(view, model.setProbabilityCol("").setPredictionCol(""))
 
 
