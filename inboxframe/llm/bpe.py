@@ -39,10 +39,9 @@ def encode(docs: DataFrame, tokenizer: str | None = None, packed: bool = False)
     spec = _checked(read_tokenizer(tokenizer))
 
     def encoded(texts: pa.Array) -> list[pa.Array]:
-        tokens = _encoder(spec).encode(texts)
-        return [tokens.to_arrow(packed), pa.array(np.diff(tokens.offsets), pa.int64())]
+        return _id_columns(_encoder(spec).encode(texts), packed)
 
-    return map_column(docs, "text", encoded, f"token_ids {ids_type(packed)}, n_tokens long")
+    return map_column(docs, "text", encoded, _id_schema(packed))
 
 
 def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -60,6 +59,25 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return map_column(rows, "token_ids", decoded, "decoded_text string", keep_input=True)
 
 
+def round_trip(docs: DataFrame, tokenizer: str | None = None, packed: bool = False) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker per task instead of two."""
+    spec = _checked(read_tokenizer(tokenizer))
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        tokens = _encoder(spec).encode(texts)
+        return [*_id_columns(tokens, packed), _decoder(spec).decode(tokens)]
+
+    return map_column(docs, "text", there_and_back, f"{_id_schema(packed)}, decoded_text string")
+
+
+def _id_columns(tokens: TokenIds, packed: bool) -> list[pa.Array]:
+    return [tokens.to_arrow(packed), pa.array(np.diff(tokens.offsets), pa.int64())]
+
+
+def _id_schema(packed: bool) -> str:
+    return f"token_ids {ids_type(packed)}, n_tokens long"
+
+
 def _checked(tokenizer_json: str) -> str:
     spec = json.loads(tokenizer_json)
     problems = [name for name in _UNSUPPORTED_OPTIONS if spec["model"].get(name)]

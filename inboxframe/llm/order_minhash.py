@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from inboxframe.llm.corpus import adds_columns
 from inboxframe.llm.hashing import eight_bytes_at, scrambled
-from inboxframe.llm.workers import ship_package, starts_run, utf8_texts
+from inboxframe.llm.workers import prepare_workers, starts_run, utf8_texts
 
 # Ranks are computed for as many slots at once as fit a processor's cache.
 RANKS_AT_ONCE = 1 << 16
@@ -77,7 +77,7 @@ def with_signatures(
     and repeated rows get equal ones. A null text counts as empty. Nothing is shuffled, and other
     columns pass through unless they are named like a signature.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     columns = columns or {"text": "signature"}
 
     @F.arrow_udf("array<int>")

@@ -22,8 +22,7 @@ END_OF_DOCUMENT_ID = 1
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its tokens and digests of both results."""
-    encoded = bpe.encode(_texts(spark, data_dir), tokenizer, packed=True)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(_texts(spark, data_dir), tokenizer, packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

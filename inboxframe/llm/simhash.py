@@ -23,7 +23,7 @@ from inboxframe.distributed.joins import fits_broadcast, join_salted, lookup
 from inboxframe.distributed.slicing import long_array
 from inboxframe.llm.bk_tree import BKTree
 from inboxframe.llm.corpus import adds_columns
-from inboxframe.llm.workers import map_column, ship_package, utf8_texts
+from inboxframe.llm.workers import map_column, prepare_workers, utf8_texts
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 1 << 15
@@ -100,7 +100,7 @@ def hamming_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> Data
     The shard trees are stored, and broadcast to their probes if their measured size allows it.
     Beyond that size, trees and probes meet by shuffling both on the shard.
     """
-    ship_package(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     bucketed = _bucketed(fingerprints, simhash)
     shards = max(math.ceil(bucketed.count() / simhash.shard_size), 1)
     members = (

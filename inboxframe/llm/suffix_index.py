@@ -21,7 +21,7 @@ from inboxframe.distributed.checkpoints import materialize
 from inboxframe.llm.corpus import uniform_draw
 from inboxframe.llm.suffix_arrays import SuffixArrays
 from inboxframe.llm.suffix_shards import ROW_TYPE, SPAN_TYPE, Sharding
-from inboxframe.llm.workers import ship_package
+from inboxframe.llm.workers import prepare_workers
 from inboxframe.session import settings
 from inboxframe.sources.folders import Folder
 
@@ -90,7 +90,7 @@ class SuffixIndex:
         Both only decide how the work is divided, never a result.
         """
         spark = typical.sparkSession
-        ship_package(spark)
+        prepare_workers(spark)
         typical_bytes = typical.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         shards = math.ceil((capacity_bytes or typical_bytes) / shard_bytes)
         buckets = min(
@@ -116,7 +116,7 @@ class SuffixIndex:
         due come first, so none is paid for before a batch gains from it. Raises ``ValueError``
         unless all ids are larger than those added before.
         """
-        ship_package(self._spark)
+        prepare_workers(self._spark)
         sharding = self._state.sharding
         first_id, last_id = batch.agg(F.min("doc_id"), F.max("doc_id")).first()
         if first_id is None:

@@ -23,7 +23,7 @@ from inboxframe.distributed.ordered import ordered_groups, running_count
 from inboxframe.llm.perfect_hash import PerfectHash
 from inboxframe.llm.token_files import KEY_SALTS, MANIFEST, SLOT, Manifest, TokenFiles, TokenReader
 from inboxframe.llm.tokenizing import TokenIds, WordCache, ids_type, read_tokenizer
-from inboxframe.llm.workers import SLICE_BYTES, bounded_ranges, runs, ship_package, slices
+from inboxframe.llm.workers import SLICE_BYTES, bounded_ranges, prepare_workers, runs, slices
 from inboxframe.sources.folders import Folder
 from inboxframe.sources.tables import table_location, write_table
 
@@ -69,7 +69,7 @@ class TokenStore:
             raise ValueError(f"{end_id} is no token id")
         largest_id = max(end_id, *Tokenizer.from_str(spec).get_vocab().values())
         id_type = "<u2" if largest_id < 2**16 else "<u4"
-        ship_package(spark)
+        prepare_workers(spark)
         write = partial(_write_shard, location.qualified(), spec, end_id, id_type)
         entries = _in_order(docs).mapInArrow(write, f"doc_id long, {_PLACE_TYPE}, file string")
         entries = materialize(entries, "token-entries")
@@ -89,7 +89,7 @@ class TokenStore:
         Only the keys are shuffled: first to their part of the index, then to their shard. The ids
         are an array or, if ``packed``, little-endian unsigned 32-bit integers.
         """
-        ship_package(self._spark)
+        prepare_workers(self._spark)
         key_type = "doc_id long, occurrence long"
         hashed = _hashed(keys.select(KEY), len(self._manifest.parts))
         located = _grouped(hashed, "part").mapInArrow(

@@ -18,10 +18,21 @@ from inboxframe.distributed.checkpoints import session_scratch
 from inboxframe.sources.folders import Folder
 
 SLICE_BYTES = 1 << 21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and limit the session's Arrow batches unless it has a limit of its own.
+
+    By default a batch has 64 MB, and every Python step holds several, within the JVM and without.
+    """
+    _ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Make this package importable on all executors, including those that start later."""
     package = Path(__file__).parents[1]
     if not package.is_dir():  # It was submitted as an archive, which Spark distributes itself.
@@ -47,7 +58,7 @@ def map_column(
     ``compute`` gets about ``SLICE_BYTES`` at a time. All other columns pass through, unless one
     has the name of a result, which replaces it.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     added = StructType.fromDDL(results)
     dropped = {*added.names} if keep_input else {*added.names, column}
     carried = [at for at, name in enumerate(rows.columns) if name.lower() not in dropped]
