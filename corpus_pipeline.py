@@ -44,7 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text, null being empty, by its ids and the text that they decode to."""
-    return bpe.decode(bpe.encode(docs))
+    return bpe.round_trip(docs)
 
 
 STAGES = [
