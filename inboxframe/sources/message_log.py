@@ -75,7 +75,7 @@ class MessageLog:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.settled_rows().unionByName(self.open_rows())
+        return self.tables.read_together(_SETTLED, _OPEN)
 
     def settled_rows(self) -> DataFrame:
         """The rows that are read for good."""

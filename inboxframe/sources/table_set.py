@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inboxframe.distributed.checkpoints import materialize
-from inboxframe.distributed.joins import join_null_safe, join_salted, matching
+from inboxframe.distributed.joins import fits_broadcast, join_null_safe, join_salted, matching
 from inboxframe.distributed.pruning import LOOKUP_LAYOUT, scan_filter
 from inboxframe.sources.folders import Folder
 from inboxframe.sources.pinned_files import PinnedFiles
@@ -101,6 +101,25 @@ class TableSet:
             return self._load(only.folder, self.schema(name))
         return self._current_rows(name, parts, only)
 
+    def read_together(self, *names: str) -> DataFrame:
+        """The current rows of tables that divide one source among them, in one scan of its files.
+
+        Once the replaced keys are too many to broadcast, each table is scanned apart, which keeps
+        the rows of the others out of its shuffle.
+        """
+        parts = {name: self._tables[name].parts for name in names}
+        replaced = {name: self._replaced_keys(name, parts[name], first=1) for name in names}
+        replaced = {name: keys for name, keys in replaced.items() if keys is not None}
+        if not all(map(self.is_adopted, names)) or not all(map(fits_broadcast, replaced.values())):
+            return reduce(DataFrame.unionByName, map(self.read, names))
+        source = PinnedFiles(**parts[names[0]][0].pinned).read(self.spark, self.schema(names[0]))
+        for name, keys in replaced.items():
+            rows = source.withColumn("_is_own", F.expr(parts[name][0].condition))
+            gone, key = keys.withColumn("_is_own", F.lit(True)), self._tables[name].key
+            source = join_null_safe(rows, gone, [*key, "_is_own"], "left_anti").drop("_is_own")
+        later = (self._current_rows(name, parts[name][1:]) for name in names if parts[name][1:])
+        return reduce(DataFrame.unionByName, later, source)
+
     def combined_with(self, name: str, rows: DataFrame, only: KeySet) -> DataFrame:
         """``rows`` plus, in the same columns, what a table holds for some keys, if it exists."""
         if name not in self:

@@ -8,11 +8,13 @@ import pytest
 from inboxframe.plans import log_changes, updates
 from inboxframe.plans.examples import MARK_READ_PHONE, NOW
 from inboxframe.plans.inbox import inbox, unread
+from inboxframe.session import settings
 from inboxframe.sources.message_log import LOG_FOLDER, read_messages
 from inboxframe.sources.pinned_files import ChangedFilesError
 from inboxframe.sources.table_set import TableSet
 from inboxframe.streaming.inbox import stream_inbox
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     at,
     bag,
@@ -162,3 +164,17 @@ def test_source_files_must_stay_as_they_are_until_the_log_is_compacted(spark, tm
     (expired,) = tmp_path.glob("compacted/messages.parquet/*")
     expired.unlink()
     assert bag(read_messages(spark, f"{tmp_path}/compacted")) == bag(MESSAGES)
+
+
+@pytest.mark.parametrize(("conditions", "scans"), [({}, 1), (AS_IF_LARGE, 2)], ids=["few", "many"])
+def test_source_files_are_scanned_once_unless_changes_are_many(
+    spark, tmp_path, capsys, conditions, scans
+):
+    nameless = message("d", "incoming", None, "no number", at("06:00"))
+    data_dir = write_data_folder(tmp_path, messages=[*MESSAGES, nameless])
+    with settings(spark, conditions):
+        log = updates.mark_read(spark, data_dir, phone="1", now=at("10:00"))
+        log.explain("formatted")
+        marked = message("a", "incoming", "1", "unread", at("09:00"), at("10:00"))
+        assert bag(log) == bag([marked, *MESSAGES[1:], nameless])
+    assert capsys.readouterr().out.count("/messages.parquet") == scans
