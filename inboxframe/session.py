@@ -17,6 +17,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state, which only progress reports show, costs a read per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams then opens and commits one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # One micro-batch compiles more classes than the default cache holds, and the next reuses them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
