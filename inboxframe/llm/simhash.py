@@ -98,14 +98,18 @@ def hamming_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> Data
     """Edges ``a``, ``b`` that connect distinct fingerprints just as all close pairs would.
 
     The shard trees are stored, and broadcast to their probes if their measured size allows it.
-    Beyond that size, trees and probes meet by shuffling both on the shard.
+    Beyond that size, trees and probes meet by shuffling both on the shard. Shards multiply with
+    the corpus but tasks do not: each takes many shards, and holds one tree at a time.
     """
-    prepare_workers(fingerprints.sparkSession)
+    spark = fingerprints.sparkSession
+    prepare_workers(spark)
     bucketed = _bucketed(fingerprints, simhash)
     shards = max(math.ceil(bucketed.count() / simhash.shard_size), 1)
+    # Given no number, Spark would merge these tasks, whose work is great for their few bytes.
+    tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
     members = (
         bucketed.select(F.pmod("bucket", shards).alias("shard"), "fingerprint")
-        .repartition(shards, "shard")
+        .repartition(tasks, "shard")
         .groupBy("shard")
         .agg(F.collect_set("fingerprint").alias("probes"))
     )

@@ -76,6 +76,16 @@ def test_links_connect_what_all_close_pairs_connect(spark, simhash, conditions):
     assert actual == brute_force.components(values, pairs)
 
 
+def test_many_shards_share_few_tasks(spark):
+    values = [random.Random(pair).getrandbits(63) ^ bit for pair in range(200) for bit in (0, 1)]
+    fingerprints = spark.createDataFrame(pa.table({"fingerprint": values}))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        links = hamming_links(fingerprints, SimHash(shard_size=10))
+        rows = links.selectExpr("a", "b", "spark_partition_id() AS task").collect()
+    assert {row.task for row in rows} == {0, 1, 2}
+    assert {row[:2] for row in rows} == {(value | 1, value & ~1) for value in values}
+
+
 def test_a_chain_of_small_edits_forms_groups(spark):
     words = prose(1, words=1000).split()
     contents = [" ".join(words[3 * step :]).upper() for step in range(40)] + [prose(2), "a b"]
