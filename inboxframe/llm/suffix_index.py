@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from inboxframe.distributed.checkpoints import materialize
 from inboxframe.llm.corpus import uniform_draw
 from inboxframe.llm.suffix_arrays import SuffixArrays
-from inboxframe.llm.suffix_shards import ROW_TYPE, SPAN_TYPE, Sharding
+from inboxframe.llm.suffix_shards import DEALT_TYPE, ROW_TYPE, SPAN_TYPE, Sharding
 from inboxframe.llm.workers import prepare_workers
 from inboxframe.session import settings
 from inboxframe.sources.folders import Folder
@@ -126,8 +126,7 @@ class SuffixIndex:
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             self._merge_newest()
         arrays = (
-            batch.select("doc_id", "variant", "text")
-            .mapInArrow(sharding.deal, ROW_TYPE)
+            _dealt(batch.select("doc_id", "variant", "text"), sharding)
             .repartition(self._state.buckets, "shard")
             .groupBy("shard")
             .applyInArrow(lambda dealt: sharding.sort(dealt), ROW_TYPE)
@@ -182,6 +181,20 @@ class SuffixIndex:
         self._state = state
 
 
+def _dealt(docs: DataFrame, sharding: Sharding) -> DataFrame:
+    """The suffixes of the documents, in compressed blocks that are each for one shard.
+
+    Among millions of shards, a task has hardly two suffixes for the same one. So they first go to
+    ranges of shards, whose tasks have many. Spark divides a range that is too much for one task.
+    """
+    widest, *finer = sharding.strides()
+    dealt = docs.mapInArrow(partial(sharding.deal, stride=widest), DEALT_TYPE)
+    for stride in finer:
+        by_range = dealt.hint("rebalance", "shard").sortWithinPartitions("key_bytes", "shard")
+        dealt = by_range.mapInArrow(partial(sharding.deal_finer, stride=stride), DEALT_TYPE)
+    return dealt
+
+
 def _publish(folder: Folder, state: _State) -> None:
     folder.publish_text(f"manifest-{state.version:010}.json", json.dumps(asdict(state)))
 

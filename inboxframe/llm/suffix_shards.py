@@ -1,10 +1,14 @@
 """The tasks of the suffix index: dealing suffixes to shards, and the work on one shard.
 
 A row holds a ``shard``, packed ``entries`` and ``repeats``, the spans that were found on the way.
+While it is being dealt, it also says how many ``key_bytes`` of its suffixes decide their shard.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +17,14 @@ from inboxframe.llm.suffix_arrays import SPAN, SuffixArrays, united
 from inboxframe.llm.workers import bounded_ranges, flat_bytes, runs, slices
 
 ROW_TYPE = "shard int, entries binary, repeats binary"
+DEALT_TYPE = f"{ROW_TYPE}, key_bytes int"
 SPAN_TYPE = "doc_id long, variant long, start long, end long"
 PIECE_BYTES = 1 << 17
 ENTRIES_PER_FLUSH = 1 << 18
+# A flush is cut into at most this many rows. Smaller ones would be slow and hardly compress.
+MAX_FAN_OUT = 1 << 14
+
+_ROW_FIELDS = {"shard": pa.int32(), "entries": pa.binary(), "repeats": pa.binary()}
 
 type _Batches = Iterator[pa.RecordBatch]
 
@@ -38,19 +47,36 @@ class Sharding:
             anchors = self.arrays.prefix_hashes(entries, self.arrays.anchor_bytes)
             yield pa.record_batch(list(np.unique_counts(anchors)), ["anchor", "entries"])
 
-    def deal(self, documents: _Batches) -> _Batches:
-        """Rows of a few entries for each shard. Copies are settled here and never sent."""
+    def strides(self) -> list[int]:
+        """For each pass of dealing, how many neighbouring shards share a row. The last is 1."""
+        passes = next(number for number in count(1) if MAX_FAN_OUT**number >= self.shards)
+        fan_out = math.ceil(self.shards ** (1 / passes))
+        return [fan_out**remaining for remaining in reversed(range(passes))]
+
+    def deal(self, documents: _Batches, stride: int = 1) -> _Batches:
+        """Rows of entries for each ``stride`` shards. Copies are settled here and never sent."""
+        anchor_bytes = self.arrays.anchor_bytes
         for entries, repeats in self._distinct_entries(documents):
-            anchors = self.arrays.prefix_hashes(entries, self.arrays.anchor_bytes)
+            anchors = self.arrays.prefix_hashes(entries, anchor_bytes)
             is_crowded = np.isin(anchors, np.array(self.crowded, np.int64))
-            yield self._dealt(entries.compress(~is_crowded), anchors[~is_crowded], repeats)
+            yield self._dealt(entries.compress(~is_crowded), repeats, anchor_bytes, stride)
             crowded = entries.compress(is_crowded)
             step = ENTRIES_PER_FLUSH // (self.arrays.reach + 1)
             for start in range(0, len(crowded), step):
                 windows = self.arrays.single_windows(crowded[start : start + step])
                 windows, repeats = self.arrays.without_copies(windows)
-                hashes = self.arrays.prefix_hashes(windows, self.arrays.match_bytes)
-                yield self._dealt(windows, hashes, repeats)
+                yield self._dealt(windows, repeats, self.arrays.match_bytes, stride)
+
+    def deal_finer(self, dealt: _Batches, stride: int) -> _Batches:
+        """Divide the rows of the pass before, which come sorted by ``key_bytes`` and shard."""
+        rows = (row for batch in dealt for row in batch.to_pylist())
+        for key_bytes, alike in groupby(rows, itemgetter("key_bytes")):
+            if key_bytes is None:
+                yield from (_dealt_rows([row]) for row in alike)
+                continue
+            blocks = (self.arrays.unpacked(row["entries"]) for row in alike)
+            for entries, repeats in self._flushes(blocks):
+                yield self._dealt(entries, repeats, key_bytes, stride)
 
     def sort(self, dealt: pa.Table) -> pa.Table:
         """The suffix array of one shard of a new batch, from the rows that were dealt to it."""
@@ -77,26 +103,32 @@ class Sharding:
         return [self.arrays.unpacked(block.as_py()) for column in columns for block in column]
 
     def _distinct_entries(self, documents: _Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        gathered = []
-        for data, pieces in _pieces(documents, overlap=self.arrays.match_bytes - 1):
-            gathered.append(self.arrays.sampled(data, pieces))
-            if sum(map(len, gathered)) >= ENTRIES_PER_FLUSH:
-                entries, gathered = self.arrays.joined(gathered), []
+        groups = _pieces(documents, overlap=self.arrays.match_bytes - 1)
+        return self._flushes(self.arrays.sampled(data, pieces) for data, pieces in groups)
+
+    def _flushes(self, arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """About ``ENTRIES_PER_FLUSH`` entries at a time, with their copies split off as spans."""
+        gathered, size = [], 0
+        for entries in arrays:
+            gathered.append(entries)
+            size += len(entries)
+            if size >= ENTRIES_PER_FLUSH:
+                entries, gathered, size = self.arrays.joined(gathered), [], 0
                 yield self.arrays.without_copies(entries)
         yield self.arrays.without_copies(self.arrays.joined(gathered))
 
     def _dealt(
-        self, entries: np.ndarray, hashes: np.ndarray, repeats: np.ndarray
+        self, entries: np.ndarray, repeats: np.ndarray, key_bytes: int, stride: int
     ) -> pa.RecordBatch:
-        shards = hashes % self.shards
-        order = np.argsort(shards, kind="stable")
+        shards = self.arrays.prefix_hashes(entries, key_bytes) % self.shards // stride * stride
+        order, pack = np.argsort(shards, kind="stable"), self.arrays.packed
         rows = [
-            (shards[order[start]], self.arrays.packed(entries.take(order[start:end])), None)
+            (shards[order[start]], pack(entries.take(order[start:end])), None, key_bytes)
             for start, end in runs(shards[order])
         ]
         if len(repeats):  # They only pass through, so any shard will do.
-            rows.append((repeats["doc_id"][0] % self.shards, None, repeats.tobytes()))
-        return _rows(rows)
+            rows.append((repeats["doc_id"][0] % self.shards, None, repeats.tobytes(), None))
+        return _dealt_rows(rows)
 
 
 def _pieces(documents: _Batches, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -122,5 +154,9 @@ def _one_by_one(batches: _Batches) -> _Batches:
 
 
 def _rows(rows: list[tuple[int, bytes | None, bytes | None]]) -> pa.RecordBatch:
-    fields = {"shard": pa.int32(), "entries": pa.binary(), "repeats": pa.binary()}
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ROW_FIELDS)))
+
+
+def _dealt_rows(rows: list[tuple | dict]) -> pa.RecordBatch:
+    fields = _ROW_FIELDS | {"key_bytes": pa.int32()}
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(fields)))

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from inboxframe.llm import suffix_index
+from inboxframe.llm import suffix_index, suffix_shards
 from inboxframe.llm.suffix_arrays import SuffixArrays
 from inboxframe.llm.suffix_dedup import remove_repeated_passages
 from inboxframe.llm.suffix_index import SuffixIndex
@@ -55,6 +55,25 @@ def test_many_shards_levels_and_crowded_anchors(spark):
         assert_equals_brute_force(documents(spark, rows), rows, batches=5, shard_bytes=1000)
 
 
+def test_dealing_in_several_passes_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(suffix_shards, "MAX_FAN_OUT", 3)
+    assert Sharding(SuffixArrays(), shards=20).strides() == [9, 3, 1]
+    rows = patchwork(150)
+    with settings(spark, AS_IF_LARGE):
+        assert_equals_brute_force(documents(spark, rows), rows, batches=2, shard_bytes=1000)
+
+
+def test_blocks_stay_large_among_millions_of_shards():
+    ids = np.arange(1500)
+    contents = [prose(at, words=600) for at in ids.tolist()]
+    batch = pa.record_batch({"doc_id": ids, "variant": 0 * ids, "text": contents})
+    sharding = Sharding(SuffixArrays(), shards=25_000_000)
+    assert sharding.strides() == [5000, 1]
+    blocks = pa.Table.from_batches(sharding.deal(iter([batch]), stride=5000))
+    assert len(blocks) <= 5001
+    assert blocks.nbytes < 2.5 * batch["text"].nbytes
+
+
 def test_short_matches_over_two_letters(spark):
     draw = random.Random(1)
     rows = [document(at, "".join(draw.choices("\0a", k=at % 40))) for at in range(200)]
