@@ -19,9 +19,10 @@ CONTEXT_CHARS = 48
 MIN_CANDIDATE_CHARS = 6
 # Every seed and every candidate has one of these characters.
 TELLTALE = "[0-9@_]"
-# Groups of digits, or letters and digits that may be joined by single marks.
+# Groups of digits, the same after a dialling code, or letters and digits joined by single marks.
 CANDIDATE = (
     r"(?<![\p{L}\p{N}_])(?:[0-9]{2,5}+(?: [0-9]{2,5}+){1,4}+(?![\p{L}\p{N}_@/+-]|\.[0-9])"
+    r"|\+[0-9]{1,3}+(?:[ .-]?+\(?+[0-9]{1,4}+\)?+){2,5}(?![0-9]|[.-][0-9])"
     r"|[\p{L}\p{N}_]++(?:[.@/+-][\p{L}\p{N}_]++)*+)"
 )
 DISCOVERED = "identifier"

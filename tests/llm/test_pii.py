@@ -71,6 +71,16 @@ def test_overlaps_long_runs_and_very_many_spans(spark):
     assert redactions(texts(spark, *expected), SEEDS_ONLY) == expected
 
 
+def test_a_phone_number_is_not_hidden_by_the_digits_after_it(spark):
+    expected = {
+        "+1 (202) 555-0100 4111111111111111": "[IDENTIFIER] [IDENTIFIER]",
+        "Call +1 (202) 555-0100 192.168.10.20.": "Call [IDENTIFIER] [IP].",
+        "Call +1 (202) 555-0100.": "Call [PHONE].",
+        "It rose by +12 345 678.": "It rose by +12 345 678.",
+    }
+    assert redactions(texts(spark, *expected), SEEDS_ONLY) == expected
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = find_personal_data(odd_docs).collect()
     assert bag([(*row[:5], *row.spans, row.text_hash) for row in rows]) == bag(
