@@ -3,6 +3,7 @@
 A data folder holds each table as ``<name>.parquet``, which is one file or a folder of files.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from inboxframe.distributed.checkpoints import result_folder
@@ -28,8 +29,12 @@ def stream_table(
 ) -> DataFrame:
     """Read the declared columns of an input table as a stream of the files that appear in it."""
     location = table_location(data_dir, name)
-    if spark.read.schema(SCHEMAS[name]).parquet(location).inputFiles():
+    try:
         checked_schema(name, spark.read.parquet(location).schema)
+    except AnalysisException as error:
+        # A folder that is still waiting for its first file has no schema to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -219,6 +219,11 @@ def test_a_stream_without_rows_publishes_an_empty_table(deliver):
     assert deliver(stream_inbox, messages=[], contacts=[]).isEmpty()
 
 
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "messages.parquet").mkdir()
+    assert stream_inbox(spark, write_data_folder(tmp_path, contacts=[])).isEmpty()
+
+
 def test_a_folder_cannot_be_resumed_by_another_job_or_with_another_limit(deliver):
     deliver(stream_threads, messages=[], contacts=[])
     for intruder in (stream_inbox, partial(stream_threads, limit=60)):
