@@ -12,11 +12,14 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from inboxframe.distributed.checkpoints import checkpoint
+from inboxframe.distributed.checkpoints import checkpoint, materialize
 from inboxframe.distributed.joins import check_key_types, join_null_safe
 from inboxframe.distributed.slicing import SLICE, CutGroups, long_array, sort_key, with_slices
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def ascending(order: Sequence[str]) -> list[Column]:
     """Sort by each column in turn, smallest first and nulls last."""
@@ -196,8 +199,14 @@ class OrderedGroups:
         )
 
     def _with_carried(self, carried: DataFrame) -> DataFrame:
-        # One row per slice of a cut group: bounded by twice the number of cuts, not by the data.
-        return join_null_safe(self.sliced, F.broadcast(carried), self._slice_keys, "left")
+        """There are at most two rows per cut, but texts in them can be of any length."""
+        strategy = "broadcast"
+        if _varies_in_size(carried.drop(*self._slice_keys).schema):
+            carried = materialize(carried, "carried")
+            size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+            if carried.agg(size).first()[0] > MAX_BROADCAST_BYTES:
+                strategy = "merge"
+        return join_null_safe(self.sliced, carried.hint(strategy), self._slice_keys, "left")
 
     def _limited(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
         if only is None:
@@ -208,6 +217,12 @@ class OrderedGroups:
         return rows.join(only.withColumn(SLICE, F.explode(self.cut.slices)), self._slice_keys)
 
 
+def _varies_in_size(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return any(_varies_in_size(field.dataType) for field in data_type)
+    return isinstance(data_type, StringType | BinaryType | ArrayType | MapType)
+
+
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group and order rows for window measures. Null keys form a group.
 

@@ -73,6 +73,20 @@ def test_measures_equal_plain_windows_and_no_slice_is_large(spark, shape):
     assert bag(sliced.rows) == bag(plain)
 
 
+@pytest.mark.parametrize(("bound", "is_broadcast"), [(1 << 20, True), (1000, False)])
+def test_texts_are_broadcast_between_slices_only_within_a_bound(
+    spark, monkeypatch, capsys, bound, is_broadcast
+):
+    monkeypatch.setattr(ordered, "MAX_BROADCAST_BYTES", bound)
+    rows, order = skewed(spark), ["time", "value"]
+    text = F.repeat(F.col("value").cast("string"), 100)
+    sliced = ordered.ordered_groups(rows, ["key"], order).add(before=ordered.previous_value(text))
+    sliced.rows.explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == is_broadcast
+    window = Window.partitionBy("key").orderBy(ordered.ascending(order))
+    assert bag(sliced.rows) == bag(rows.select("*", F.lag(text).over(window)))
+
+
 @pytest.mark.parametrize("shape", ["null key", "exact copies"])
 def test_a_lookup_equals_a_plain_join_and_spreads_the_busy_key(spark, shape):
     rows = skewed(spark, shape)
