@@ -53,6 +53,14 @@ def test_a_single_busy_day_is_read_by_several_tasks(spark, database):
     assert column(read.groupBy(F.spark_partition_id()).count(), "count") == [15] * 4
 
 
+def test_undated_rows_of_one_number_are_read_by_several_tasks(spark, database):
+    rows = [message("m", "incoming", "1", "x" * length or None, None) for length in range(60)]
+    frame(spark, "messages", rows).write.jdbc(database.url, "undated")
+    read = read_database_table(spark, database, "messages", "undated", partitions=4)
+    assert bag(read) == bag(rows)
+    assert column(read.groupBy(F.spark_partition_id()).count(), "count") == [15] * 4
+
+
 def test_a_database_table_with_other_columns_is_refused(spark, database):
     with pytest.raises(SchemaError, match="message_id is missing"):
         read_database_table(spark, database, "messages", "contacts", partitions=2)
