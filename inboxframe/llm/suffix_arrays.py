@@ -151,7 +151,7 @@ class SuffixArrays:
         compressor = zstandard.ZstdCompressor(level=3).compressobj()
         parts = [len(entries).to_bytes(8, "little")]
         for section in (planes, entries["context"][self._in_use(entries)]):
-            parts.append(compressor.compress(section.tobytes()))
+            parts.append(compressor.compress(section.ravel()))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         return b"".join([*parts, compressor.flush()])
 
@@ -185,14 +185,15 @@ class SuffixArrays:
         return entries["context"][:, self.reach :]
 
     def _in_use(self, entries: np.ndarray) -> np.ndarray:
-        return self._masks[entries["left"], entries["right"]]
+        shapes = entries["left"].astype(np.intp) * (self.match_bytes + 1) + entries["right"]
+        return self._masks.take(shapes, axis=0)
 
     @cached_property
     def _masks(self) -> np.ndarray:
-        """For every ``left`` and ``right``, which bytes of the context they cover."""
+        """In a row for every ``left`` and ``right``, which bytes of the context they cover."""
         size = self.match_bytes
         left, right, place = np.ogrid[: self.reach + 1, : size + 1, -self.reach : size]
-        return (-left <= place) & (place < right)
+        return ((-left <= place) & (place < right)).reshape(-1, self.reach + size)
 
 
 def united(spans: np.ndarray) -> np.ndarray:
