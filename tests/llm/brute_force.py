@@ -1,8 +1,10 @@
 """What the operators should compute, stated as plainly as possible and without regard to cost."""
 
+import hashlib
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import xxhash
 
@@ -95,3 +97,68 @@ def components(nodes, edges):
 def close_pairs(fingerprints, distance):
     pairs = combinations(set(fingerprints), 2)
     return [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
+
+
+def shingle_set(text, size):
+    found = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    return {tuple(found[at : at + size]) for at in range(max(len(found) - size + 1, bool(found)))}
+
+
+def jaccard_groups(rows, size):
+    """For (id, text) rows: id, shingles, the least id within reach at 0.8, and if it is that."""
+    sets = [shingle_set(text, size) for _, text in rows]
+    edges = [
+        (a, b)
+        for a, b in combinations(range(len(rows)), 2)
+        if (shared := len(sets[a] & sets[b]))
+        and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared)
+    ]
+    roots, least = components(range(len(rows)), edges), {}
+    for at, (doc_id, _) in enumerate(rows):
+        if doc_id is not None:
+            least[roots[at]] = min(doc_id, least.get(roots[at], doc_id))
+    return [
+        (doc_id, len(sets[at]), least.get(roots[at]), doc_id == least.get(roots[at]))
+        for at, (doc_id, _) in enumerate(rows)
+    ]
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_leaf(row):
+    fields = ("-" if value is None else f"{len(str(value).encode())}:{value}" for value in row)
+    return sha256("".join(fields))
+
+
+def merkle_path(nodes, at, fan_in):
+    """The apex over some nodes, and per level the digests before and after one node's path."""
+    steps = []
+    while len(nodes) > 1:
+        runs = [nodes[start : start + fan_in] for start in range(0, len(nodes), fan_in)]
+        at, place = divmod(at, fan_in)
+        steps.append(("".join(runs[at][:place]), "".join(runs[at][place + 1 :])))
+        nodes = [sha256("".join(run)) for run in runs]
+    return nodes[0], steps
+
+
+def merkle_proofs(documents, fan_in=16):
+    """Per document row, in the order of the tree: id, leaf, subroot, root and proof."""
+
+    def nulls_first(values):
+        return [(value is not None, value) for value in values]
+
+    leaves = [
+        (source, doc_id, merkle_leaf((doc_id, source, lang, n_chars, text)))
+        for doc_id, text, lang, source, n_chars in documents
+    ]
+    trees = [list(own) for _, own in groupby(sorted(leaves, key=nulls_first), key=itemgetter(0))]
+    subroots = [merkle_path([leaf for *_, leaf in tree], 0, fan_in)[0] for tree in trees]
+    proofs = []
+    for number, tree in enumerate(trees):
+        root, upper = merkle_path(subroots, number, fan_in)
+        for at, (_, doc_id, leaf) in enumerate(tree):
+            subroot, lower = merkle_path([leaf for *_, leaf in tree], at, fan_in)
+            proofs.append((doc_id, leaf, subroot, root, tuple(lower + upper)))
+    return proofs
