@@ -6,7 +6,7 @@ Reports hold digests in place of texts and ids, so that two runs are cheap to st
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxframe.llm import bpe, mixing
+from inboxframe.llm import bpe, minhash, mixing, whitening
 from inboxframe.llm.corpus import read_corpus
 from inboxframe.llm.pii import find_personal_data
 from inboxframe.llm.pii_mentions import DISCOVERED, SEED_KINDS
@@ -18,6 +18,9 @@ from inboxframe.llm.token_store import TokenStore
 from inboxframe.sources.tables import output_folder
 
 END_OF_DOCUMENT_ID = 1
+# Embeddings are reported in fixed point, in which their sums and deviations are exact.
+FIXED_POINT_SCALE = 1024
+FIXED_POINT_ZERO = 100_000
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -97,5 +100,38 @@ def stored_tokens(
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def minhash_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
+    """Report every document's number of shingles and its group of near duplicates."""
+    return minhash.near_duplicate_groups(_texts(spark, data_dir), minhash.MinHash(shingle_words))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Whiten all usable embeddings, and report a row per vector and component.
+
+    ``deviation`` is null where it outgrows a long, which takes millions of vectors.
+    ``wide_deviation`` has the same number as a decimal.
+    """
+    whole = whitening.fixed_point(F.col("embedding"), FIXED_POINT_SCALE, FIXED_POINT_ZERO)
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", whole.alias("embedding"))
+    model = whitening.fit_whitening(vectors, components)
+    whitened = whitening.whiten(vectors, model)
+    deviation = whitening.squared_deviation(F.col("embedding"), model.moments)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whitened.withColumn("wide_deviation", deviation)
+        .select("vec_id", "wide_deviation", F.posexplode("whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            F.lit(model.moments.count).cast("long").alias("n"),
+            F.col("wide_deviation").try_cast("long").alias("deviation"),
+            F.col("col").alias("whitened"),
+            F.get(explained, F.col("pos")).alias("explained"),
+            F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+            "wide_deviation",
+        )
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus(spark, data_dir).select("doc_id", "text")
