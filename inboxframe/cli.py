@@ -6,13 +6,14 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
+from typing import get_origin
 
 from inboxframe.catalog import jobs
 from inboxframe.distributed.ranking import checked_limit
 from inboxframe.schemas import SchemaError
 from inboxframe.session import build_session
 from inboxframe.sources.database import Connection
-from inboxframe.sources.pinned_files import ChangedFilesError
+from inboxframe.sources.source_files import ChangedFilesError
 from inboxframe.streaming.runner import Pace
 
 ROWS_SHOWN = 50
@@ -79,6 +80,9 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is Pace:
         command.add_argument("--files-per-batch", type=whole_number)
         command.add_argument("--every", help='keep running, with a batch every e.g. "1 minute"')
+        command.add_argument("--compact", action="store_true", help="first fold earlier changes")
+    elif parameter.annotation is bool:
+        command.add_argument("--" + parameter.name.replace("_", "-"), action="store_true")
     elif parameter.annotation is Connection:
         command.add_argument("--url", required=True, help="JDBC URL")
         command.add_argument("--properties", type=Path, help="JSON file with user, password etc.")
@@ -87,7 +91,7 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         command.add_argument(
             "--" + name.replace("_", "-"),
             type=whole_number if name == "limit" else _PARSERS.get(parameter.annotation, str),
-            nargs="+" if parameter.annotation == Sequence[datetime] else None,
+            nargs="+" if get_origin(parameter.annotation) is Sequence else None,
             required=parameter.default is parameter.empty or name in _DESTINATIONS,
             default=parameter.default,
             help=_HELP.get(name),
@@ -96,7 +100,7 @@ def _add_options(command: ArgumentParser, parameter: inspect.Parameter) -> None:
 
 def _argument(parameter: inspect.Parameter, options: Namespace) -> object:
     if parameter.annotation is Pace:
-        return Pace(options.files_per_batch, options.every)
+        return Pace(options.files_per_batch, options.every, options.compact)
     if parameter.annotation is Connection:
         properties = json.loads(options.properties.read_text()) if options.properties else {}
         return Connection(options.url, properties)

@@ -4,11 +4,14 @@
 and move times that fall into a daylight-saving gap. Casts and interval arithmetic do not.
 """
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In microseconds since 1970, a time before any that a message can have.
+BEFORE_ALL = -(2**62)
+
 
 def utc_now() -> datetime:
     """The current time as a value, so that a lazy plan stamps the same time on every action."""
@@ -42,6 +45,17 @@ def epoch_seconds(time: Column) -> Column:
     return F.floor((time - timestamp(datetime(1970, 1, 1))).cast("decimal(18,6)")).cast("long")
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970."""
+    seconds = (time - timestamp(datetime(1970, 1, 1))).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
+def time_of(micros: Column) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return timestamp(datetime(1970, 1, 1)) + F.lit(timedelta(microseconds=1)) * micros
+
+
 def day_of(time: Column) -> Column:
     """The calendar day of ``time``."""
     return time.cast("date")

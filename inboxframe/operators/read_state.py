@@ -53,22 +53,11 @@ def marked_conversations(messages: DataFrame, targets: DataFrame) -> DataFrame:
     return _stamped_by_request(_with_earliest_request(messages, targets, "inner"))
 
 
-def conversations_to_restamp(messages: DataFrame, targets: DataFrame) -> DataFrame:
-    """The targeted numbers with a row that is unread or was read after their earliest request."""
-    stamps = messages.groupBy("phone_number").agg(
-        F.bool_or(is_unread()).alias("has_unread"), F.max("read_at").alias("last_read_at")
-    )
-    return (
-        stamps.join(earliest_requests(targets), "phone_number")
-        .where(F.col("has_unread") | (F.col("requested_at") < F.col("last_read_at")))
-        .select("phone_number")
-    )
-
-
-def restamped_conversations(messages: DataFrame, targets: DataFrame) -> DataFrame:
-    """Like ``marked_conversations``, but a stamp later than the request is moved back to it."""
-    requested = _with_earliest_request(messages, targets, "inner")
-    standing = F.when(F.col("read_at") <= F.col("_requested_at"), F.col("read_at"))
+def restamped(messages: DataFrame, targets: DataFrame) -> DataFrame:
+    """All messages, the targeted ones read as of their earliest request at the latest."""
+    requested = _with_earliest_request(messages, targets, "left")
+    is_too_late = F.col("read_at") > F.col("_requested_at")
+    standing = F.when(is_too_late, None).otherwise(F.col("read_at"))
     return _stamped_by_request(requested.withColumn("read_at", standing))
 
 

@@ -28,28 +28,28 @@ def refused_requests(send_requests: DataFrame) -> DataFrame:
     return refused.dropDuplicates(["request_id"])
 
 
-def decode_receipts(receipts: DataFrame) -> DataFrame:
-    """Per receipt, ``completed_at`` and either the ``message_id`` of the send or its ``error``.
+def receipt_results(receipts: DataFrame) -> DataFrame:
+    """Per row, ``completed_at`` and either the ``message_id`` of the send or its ``error``.
 
-    A send succeeded if the status says so and the body is JSON other than null. Bodies are
-    decoded where they are read and never shuffled. Takes a stream too.
+    A send succeeded if the status says so and the body is JSON other than null. Takes a stream too.
     """
     status_text = F.coalesce("status_text", F.lit(""))
     error = F.when(~is_accepted(), F.format_string(GATEWAY_ERROR, "http_status", status_text)).when(
         F.col("json_kind").isin("invalid", "null"), INVALID_RESPONSE
     )
-    return (
-        with_json(receipts, F.when(is_accepted(), F.col("body")), ["id"])
-        .select(
-            "request_id",
-            F.when(error.isNull(), _receipt_id()).alias("message_id"),
-            error.alias("error"),
-            "completed_at",
-        )
-        .dropDuplicates(["request_id"])
+    return with_json(receipts, F.when(is_accepted(), F.col("body")), ["id"]).select(
+        "request_id",
+        F.when(error.isNull(), _receipt_id()).alias("message_id"),
+        error.alias("error"),
+        "completed_at",
     )
 
 
+def decode_receipts(receipts: DataFrame) -> DataFrame:
+    """``receipt_results`` once per request. Bodies are decoded where they lie, never shuffled."""
+    return receipt_results(receipts).dropDuplicates(["request_id"])
+
+
 def send_outcomes(send_requests: DataFrame, receipts: DataFrame) -> DataFrame:
     """One ``outcome`` per request: invalid, blocked, pending, failed or sent."""
     requests = send_requests.select("request_id", "phone", "message", "user_approved").distinct()
@@ -68,17 +68,30 @@ def send_outcomes(send_requests: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def sent_messages(send_requests: DataFrame, receipts: DataFrame) -> DataFrame:
-    """``request_id`` and the log row of every successful send. Takes streams too."""
+def sendable_texts(send_requests: DataFrame) -> DataFrame:
+    """``request_id``, ``phone`` and ``message`` of every request that may be sent, once each."""
     requests = send_requests.where(is_sendable()).select("request_id", "phone", "message")
+    return requests.distinct()
+
+
+def recorded_sends(texts: DataFrame, receipts: DataFrame) -> DataFrame:
+    """``request_id`` and the log row of the ``sendable_texts`` that succeeded.
+
+    The receipts may be a stream, whose state then holds nothing but request ids.
+    """
     return (
         decode_receipts(receipts)
         .where(F.col("error").isNull())
-        .join(requests.dropDuplicates(["request_id"]), "request_id")
+        .join(texts, "request_id")
         .select("request_id", *new_log_row(OUTGOING, phone="phone", time="completed_at"))
     )
 
 
+def sent_messages(send_requests: DataFrame, receipts: DataFrame) -> DataFrame:
+    """``request_id`` and the log row of every successful send."""
+    return recorded_sends(sendable_texts(send_requests), receipts)
+
+
 def _receipt_id() -> Column:
     """The body's ``id``: a string as it is, any other value as JSON in the order written."""
     member = F.col("json.id")

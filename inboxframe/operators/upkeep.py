@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inboxframe.distributed.checkpoints import materialize
 from inboxframe.distributed.joins import lookup, measured
 from inboxframe.distributed.ranking import last_rows
 from inboxframe.functions.messages import (
@@ -18,27 +19,32 @@ from inboxframe.functions.times import timestamp
 from inboxframe.operators.inbox import read_horizons
 
 
-def with_archival(
-    rows: DataFrame, messages: DataFrame, cut: datetime, thread_length: int
-) -> DataFrame:
-    """Tell some ``rows`` of a log whether each ``is_archivable``, which no listing would notice.
+def archival_bounds(messages: DataFrame, cut: datetime, thread_length: int) -> DataFrame:
+    """Per conversation that is longer than a thread, the times from which its rows are needed.
 
-    Such a row is read and dated before the cut, its conversation has ``thread_length`` later
-    rows, and it is not the latest reply. Only numbers and times are shuffled to find that out.
+    Only numbers and times are shuffled to find them.
     """
     if thread_length < 1:
         raise ValueError("At least one row of every conversation has to stay")
-    received_at = F.col("received_at")
     times = messages.where(has_phone() & is_dated()).select("phone_number", "received_at")
     bounds = (
         last_rows(times, ["phone_number"], ["received_at"], thread_length)
         .where(F.col("recency") == thread_length)
-        .select("phone_number", F.least(received_at, timestamp(cut)).alias("_shown_from"))
+        .select("phone_number", F.least("received_at", timestamp(cut)).alias("_shown_from"))
         .join(read_horizons(messages).toDF("phone_number", "_horizon"), "phone_number", "left")
     )
+    return materialize(bounds, "archival-bounds")
+
+
+def with_archival(rows: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Tell some rows of a log whether each ``is_archivable``, which no listing would notice.
+
+    Such a row is read, lies before its conversation's ``archival_bounds`` and is not its latest
+    reply.
+    """
     needed_from = F.least("_shown_from", F.when(is_outgoing(), F.col("_horizon")))
-    is_archivable = (~is_unread() & (received_at < needed_from)).eqNullSafe(True)
-    judged = lookup(rows, measured(bounds), ["phone_number"])
+    is_archivable = (~is_unread() & (F.col("received_at") < needed_from)).eqNullSafe(True)
+    judged = lookup(rows, bounds, ["phone_number"])
     return judged.select(*rows.columns, is_archivable.alias("is_archivable"))
 
 

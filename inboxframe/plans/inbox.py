@@ -29,7 +29,7 @@ def render_inbox(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def unread(spark: SparkSession, data_dir: str, limit: int = DEFAULT_FEED_LIMIT) -> DataFrame:
     """List the latest new messages across all conversations."""
-    return operators.unread(*read_inputs(spark, data_dir, "messages", "contacts"), limit)
+    return operators.unread(*_live_log_and_contacts(spark, data_dir), limit)
 
 
 def render_unread(
@@ -43,7 +43,7 @@ def render_unread(
 
 def sender_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the whole feed of new messages and split it into runs of one sender."""
-    return operators.sender_runs(*read_inputs(spark, data_dir, "messages", "contacts"))
+    return operators.sender_runs(*_live_log_and_contacts(spark, data_dir))
 
 
 def unified_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def unified_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the time of the latest reply in every conversation."""
-    return operators.read_horizons(read_messages(spark, data_dir))
+    return operators.read_horizons(read_messages(spark, data_dir, archived=False))
 
 
 def message_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,5 +72,8 @@ def daily_backlog(spark: SparkSession, data_dir: str, first_day: date, last_day:
 
 
 def _ranked_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = operators.inbox(*read_inputs(spark, data_dir, "messages", "contacts"))
-    return operators.by_latest_activity(entries)
+    return operators.by_latest_activity(operators.inbox(*_live_log_and_contacts(spark, data_dir)))
+
+
+def _live_log_and_contacts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_inputs(spark, data_dir, "messages", "contacts", archived=False)

@@ -1,53 +1,94 @@
-"""Changes to the stored log that are safe to repeat, shared by batch and streaming jobs.
+"""Changes to the stored log that are safe to repeat.
 
-None of them commits, so a job can combine several and publish them together. Where the log itself
-cannot show that a request was applied, a ledger beside it does.
+None of them commits, so a job can combine several and publish them together.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
-from inboxframe.functions.messages import is_unread
+from inboxframe.distributed.joins import matching
+from inboxframe.functions.messages import MESSAGE_KEY, is_unread
+from inboxframe.functions.times import timestamp
+from inboxframe.operators import read_state, upkeep
 from inboxframe.operators.events import unlogged_messages, unusable_events
-from inboxframe.operators.read_state import mark_read_on_time, marked_conversations, read_targets
 from inboxframe.operators.sends import sent_messages
-from inboxframe.sources.message_log import MessageLog
+from inboxframe.sources.log_tail import QUARANTINED_EVENTS
+from inboxframe.sources.message_log import ARCHIVED, LOG_ORDER, RECORDED_SENDS, MessageLog
+from inboxframe.sources.open_rows import SETTLED
+from inboxframe.sources.table_set import is_among
 
-APPLIED_READ_REQUESTS = "applied_read_requests"
-REJECTED_READ_REQUESTS = "rejected_read_requests"
-RECORDED_SENDS = "recorded_sends"
-QUARANTINED_EVENTS = "quarantined_events"
+# Up to this many requests are looked up in their buckets. More are joined to all open rows.
+FEW_REQUESTS = 8
 
+# A row that gains more copies than this is taken from the snapshot, where many tasks read them.
+MAX_REPEATED = 1000
 
-def accept_read_requests(log: MessageLog, read_requests: DataFrame) -> DataFrame:
-    """Enter requests in the ledger, or set them aside, and return the targets that are new."""
-    nameless = read_requests.where("phone IS NULL").select("phone", "requested_at")
-    log.tables.append_missing(REJECTED_READ_REQUESTS, nameless.distinct(), ["requested_at"])
-    targets = read_targets(read_requests)
-    return log.tables.append_missing(APPLIED_READ_REQUESTS, targets.distinct(), targets.columns)
+_MONTH = "coalesce(left(string(received_at), 7), '')"
+_MONTH_AND_STATE = f"concat({_MONTH}, if(read_at IS NULL, ' unread', ' read'))"
 
 
 def apply_read_requests(log: MessageLog, read_requests: DataFrame) -> None:
     """Mark the conversations of the requests that no earlier run has applied."""
-    targets = accept_read_requests(log, read_requests)
-    log.settle(marked_conversations(log.open_rows(), targets))
+    targets = log.accept(read_requests)
+    first = targets.take(FEW_REQUESTS + 1)
+    if len(first) > FEW_REQUESTS:
+        marks = read_state.earliest_requests(targets).toDF("phone_number", "_requested_at")
+        marked = read_state.stamp_read(log.open_table.joined(marks), F.col("_requested_at"))
+        log.open_table.replace(marked, stays_open=F.isnull("_requested_at"))
+    elif numbers := [target.phone_number for target in first]:
+        rows = log.open_table.of_numbers(numbers)
+        log.open_table.settle(numbers, read_state.marked_conversations(rows, targets))
 
 
-def apply_targets_on_time(log: MessageLog, open_rows: DataFrame, targets: DataFrame) -> None:
-    """Of the open rows of whole conversations, mark those that were there when a request came."""
-    rows = checkpoint(mark_read_on_time(open_rows, targets))
-    log.settle(rows.where(~is_unread()), still_open=rows.where(is_unread()))
+def apply_targets_on_time(log: MessageLog, targets: DataFrame) -> None:
+    """Mark the open rows that were there when a request for their conversation came."""
+    log.open_table.replace(read_state.mark_read_on_time(log.open_rows(), targets), is_unread())
 
 
 def record_sends(log: MessageLog, send_requests: DataFrame, receipts: DataFrame) -> DataFrame:
     """Append the successful sends that no earlier run has recorded, and return their rows."""
     sent = sent_messages(send_requests, receipts)
     unrecorded = checkpoint(log.tables.missing_from(RECORDED_SENDS, sent, ["request_id"]))
-    log.tables.append(RECORDED_SENDS, unrecorded.select("request_id"), ["request_id"])
+    log.tables.append(RECORDED_SENDS, unrecorded.select("request_id"))
     return log.append(unrecorded.drop("request_id"))
 
 
 def ingest_received(log: MessageLog, received: DataFrame) -> DataFrame:
     """Append the announced messages that the log lacks and return them. Quarantine bad events."""
     log.tables.append_missing(QUARANTINED_EVENTS, unusable_events(received), ["event_id"])
-    return log.append(unlogged_messages(received, log.keys_among(received.where("is_usable"))))
+    announced = received.where("is_usable").select(MESSAGE_KEY)
+    logged = matching(log.read().select(MESSAGE_KEY), announced)
+    return log.append(unlogged_messages(received, logged))
+
+
+def move_to_archive(log: MessageLog, cut: datetime, thread_length: int, place: str | None) -> None:
+    """Archive the settled rows that no listing needs. Only months that lose rows are rewritten."""
+    bounds = upkeep.archival_bounds(log.read(archived=False), cut, thread_length)
+    settled = log.tables.read(SETTLED)
+    old = upkeep.with_archival(settled.where(F.col("received_at") < timestamp(cut)), bounds)
+    moving = old.where("is_archivable").drop("is_archivable")
+    if months := [month for (month,) in moving.selectExpr(_MONTH).distinct().collect()]:
+        judged = upkeep.with_archival(settled.where(is_among(_MONTH, months)), bounds)
+        staying = judged.where(~F.col("is_archivable")).drop("is_archivable")
+        log.tables.append(ARCHIVED, moving, LOG_ORDER, under=place)
+        log.tables.exclude(SETTLED, is_among(_MONTH, months))
+        log.tables.append(SETTLED, staying, LOG_ORDER)
+
+
+def apply_differences(log: MessageLog, differences: DataFrame, snapshot: DataFrame) -> None:
+    """Make the log equal to a snapshot, given their ``log_differences``.
+
+    Copies that were gained are appended. Rows cannot leave Parquet files, so where a month loses
+    read or unread ones, all its rows of that state are replaced by those of the snapshot.
+    """
+    gain = F.col("copies_after") - F.col("copies_before")
+    losing = differences.where(~gain.between(1, MAX_REPEATED)).selectExpr(_MONTH_AND_STATE)
+    is_replaced = is_among(_MONTH_AND_STATE, [unit for (unit,) in losing.distinct().collect()])
+    gained = differences.where(f"NOT {is_replaced}").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), gain))
+    )
+    log.exclude(is_replaced)
+    log.add(log.with_log_columns(gained).union(log.with_log_columns(snapshot.where(is_replaced))))

@@ -9,24 +9,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxframe.distributed.checkpoints import checkpoint, materialize
+from inboxframe.distributed.checkpoints import checkpoint
+from inboxframe.distributed.joins import measured
+from inboxframe.functions.phones import short_code_key
 from inboxframe.functions.times import utc_now
 from inboxframe.operators import read_state, reports, upkeep
+from inboxframe.operators.differences import log_differences
 from inboxframe.operators.events import received_events, unlogged_replies
 from inboxframe.operators.inbox import inbox, read_horizons
 from inboxframe.operators.threads import DEFAULT_THREAD_LIMIT
 from inboxframe.plans.log_changes import (
+    apply_differences,
     apply_read_requests,
     apply_targets_on_time,
     ingest_received,
+    move_to_archive,
     record_sends,
 )
 from inboxframe.sources.inputs import read_inputs
-from inboxframe.sources.message_log import ROWS_PER_FILE, MessageLog
-from inboxframe.sources.table_set import TableSet
+from inboxframe.sources.message_log import (
+    ARCHIVED,
+    LOG_FOLDER,
+    ROWS_PER_FILE,
+    MessageLog,
+    read_messages,
+)
 from inboxframe.sources.tables import read_table
 
-ARCHIVED = "archived_messages"
+SYNC_CHANGES = "sync_changes"
 
 
 def mark_read(
@@ -39,8 +49,9 @@ def mark_read(
 ) -> DataFrame:
     """Mark one conversation as read, by default at the current time, and return the updated log."""
     stored = MessageLog.open(spark, data_dir, log)
-    rows = stored.open_rows().where(read_state.is_target_of(phone))
-    stored.settle(read_state.mark_read(rows, phone, now or utc_now()))
+    target = list(spark.sql("VALUES (0)").select(short_code_key(F.lit(phone))).first())
+    rows = stored.open_table.of_numbers(target)
+    stored.open_table.settle(target, read_state.mark_read(rows, phone, now or utc_now()))
     stored.commit()
     return stored.read()
 
@@ -58,7 +69,7 @@ def replay_read_requests(spark: SparkSession, data_dir: str, log: str | None = N
     """Apply mark-read requests as if each had run on time, and return the updated log."""
     targets = read_state.read_targets(read_table(spark, data_dir, "read_requests"))
     stored = MessageLog.open(spark, data_dir, log)
-    apply_targets_on_time(stored, stored.open_rows(), targets)
+    apply_targets_on_time(stored, targets)
     stored.commit()
     return stored.read()
 
@@ -94,10 +105,9 @@ def apply_requests_refresh_inbox(
         spark, data_dir, "contacts", "read_requests", "send_requests", "receipts"
     )
     stored = MessageLog.open(spark, data_dir, log)
-    # Read marks move no horizon, so horizons come from the log as it was, which is cheaper to read.
-    before = stored.read()
     apply_read_requests(stored, read_requests)
-    horizons = read_horizons(before.unionByName(record_sends(stored, send_requests, receipts)))
+    record_sends(stored, send_requests, receipts)
+    horizons = measured(read_horizons(stored.read(archived=False)))
     published = stored.tables.overwrite("inbox", inbox(stored.open_rows(), contacts, horizons))
     stored.commit()
     return published
@@ -118,11 +128,28 @@ def repair_read_horizons(spark: SparkSession, data_dir: str, log: str | None = N
     events = read_table(spark, data_dir, "gateway_events")
     stored = MessageLog.open(spark, data_dir, log)
     before = stored.read()
-    added = stored.append(unlogged_replies(events, before.unionByName(_archived(stored))))
+    added = stored.append(unlogged_replies(events, before))
     stored.commit()
     return upkeep.horizon_shifts(before, added)
 
 
+def sync_log(spark: SparkSession, copy_dir: str, snapshot_dir: str) -> DataFrame:
+    """Bring the log of one data folder up to date with that of another, and return the changes.
+
+    One commit to the copy's stored log applies them and adds them to its table ``sync_changes``,
+    numbered by ``sync_run``. So a second run finds nothing to do.
+    """
+    snapshot = read_messages(spark, snapshot_dir)
+    stored = MessageLog.open(spark, copy_dir, f"{copy_dir}/{LOG_FOLDER}")
+    run = F.lit(stored.tables.version + 1).alias("sync_run")
+    found = log_differences(stored.read(), snapshot).select("*", run)
+    differences = stored.tables.append(SYNC_CHANGES, found).drop("sync_run")
+    if not differences.isEmpty():
+        apply_differences(stored, differences, snapshot)
+    stored.commit()
+    return differences
+
+
 def archive_log(
     spark: SparkSession,
     data_dir: str,
@@ -134,31 +161,17 @@ def archive_log(
 ) -> DataFrame:
     """Move old, read messages to an archive, without changing any inbox, feed or default thread.
 
-    Returns all rows with their ``tier``. The archive lies inside the log's folder unless the first
-    run names another. It is written first, and a run's rows count only once the log has let go of
-    them, so a run that stops in between is simply done again. The log remembers their keys.
+    Returns all rows with their ``tier``. Jobs that need the whole history go on reading both tiers.
+    The archive lies inside the log's folder unless the first run names another. One commit moves
+    the rows, a run in which none move writes none, and ``compact_log`` frees their former space.
     """
     stored = MessageLog.open(spark, data_dir, log)
-    notes, default = stored.tables.notes, f"{stored.tables.location}/archive"
-    if notes.setdefault("archive", archive or default) != archive and archive:
-        raise ValueError(f"This log is archived in {notes['archive']}")
-    notes["archive_runs"] = notes.get("archive_runs", 0) + 1
-    judged = upkeep.with_archival(stored.settled_rows(), stored.read(), cut, thread_length)
-    judged, run = materialize(judged, "judged"), F.lit(notes["archive_runs"]).alias("archive_run")
-    cold = TableSet(spark, notes["archive"])
-    moved = judged.where("is_archivable").drop("is_archivable").select("*", run)
-    cold.upsert(ARCHIVED, moved, replacing=cold.key_set(spark.range(1).select(run)))
-    cold.commit()
-    stored.index_keys()
-    stored.keep_settled(judged.where(~F.col("is_archivable")).drop("is_archivable"))
+    place = stored.tables.notes.setdefault("archive", archive)
+    if archive and archive != place:
+        raise ValueError(f"This log is archived in {place or 'its own folder'}")
+    move_to_archive(stored, cut, thread_length, place)
     stored.commit()
-    live = stored.read().withColumn("tier", F.lit("live"))
-    return live.unionByName(_archived(stored).withColumn("tier", F.lit("archive")))
-
-
-def _archived(log: MessageLog) -> DataFrame:
-    notes = log.tables.notes
-    if "archive" not in notes:
-        return log.settled_rows().limit(0)
-    rows = TableSet(log.tables.spark, notes["archive"]).read(ARCHIVED)
-    return rows.where(F.col("archive_run") <= notes["archive_runs"]).drop("archive_run")
+    live = stored.read(archived=False).withColumn("tier", F.lit("live"))
+    if ARCHIVED not in stored.tables:
+        return live
+    return live.unionByName(stored.tables.read(ARCHIVED).withColumn("tier", F.lit("archive")))

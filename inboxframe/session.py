@@ -12,15 +12,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide that skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Streams remember every request id they have seen, which outgrows executor memory.
+    # Streams remember every conversation and request id, which outgrows executor memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state, which only progress reports show, costs a read per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join of two streams then opens and commits one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     # One micro-batch compiles more classes than the default cache holds, and the next reuses them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,11 +36,14 @@ def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

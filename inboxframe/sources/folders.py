@@ -31,10 +31,6 @@ class Folder:
         matches = self._system.globStatus(self._entry(pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def size(self) -> int:
-        """The bytes in all files below the folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._entry(name))
@@ -49,20 +45,28 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft = self._entry(f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._entry(draft), False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._entry(name)):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a file or folder that the caller has just written its name, which must be free."""
+        if self.has(name) or not self._system.rename(self._entry(draft), self._entry(name)):
             raise FileExistsError(f"Another run has written {self._entry(name)}")
 
+    def create(self) -> None:
+        """Create the folder unless it exists."""
+        self._system.mkdirs(self._path)
+
     def create_until_exit(self) -> None:
         """Create a new folder that is removed, with all in it, when this process ends."""
         if self._system.exists(self._path):
             raise FileExistsError(f"{self._path} exists already")
-        self._system.mkdirs(self._path)
+        self.create()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:

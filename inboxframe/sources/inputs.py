@@ -7,12 +7,17 @@ from inboxframe.sources.message_log import read_messages
 from inboxframe.sources.tables import read_table
 
 
-def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read and check several tables of a data folder. ``messages`` is its current log."""
+def read_inputs(
+    spark: SparkSession, data_dir: str, *names: str, archived: bool = True
+) -> list[DataFrame]:
+    """Read and check several tables of a data folder.
+
+    ``messages`` is its current log, with the ``archived`` rows unless the job cannot need them.
+    """
 
     def read(name: str) -> DataFrame:
         if name == "messages":
-            return read_messages(spark, data_dir)
+            return read_messages(spark, data_dir, archived)
         return read_table(spark, data_dir, name)
 
     return concurrently(spark, read, names)

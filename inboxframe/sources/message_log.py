@@ -1,163 +1,241 @@
 """The stored message log, which takes appends and read marks without being rewritten."""
 
-from dataclasses import asdict
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from inboxframe.functions.messages import MESSAGE_KEY
+from inboxframe.distributed.joins import with_keys
+from inboxframe.functions.messages import MESSAGE_KEY, is_unread
+from inboxframe.operators.read_state import mark_read_on_time, read_targets, restamped
 from inboxframe.sources.folders import Folder
-from inboxframe.sources.pinned_files import PinnedFiles
-from inboxframe.sources.table_set import KeySet, TableSet
-from inboxframe.sources.tables import output_folder, read_table, table_location
+from inboxframe.sources.log_tail import (
+    QUARANTINED_EVENTS,
+    RECEIVED,
+    SENT,
+    TIMELY_REQUESTS,
+    WHOLE_REQUESTS,
+    LogTail,
+    packed,
+)
+from inboxframe.sources.open_rows import OPEN, SETTLED, SOURCE_FILES, OpenRows
+from inboxframe.sources.source_files import FILE_PATH, FILE_TIME, added_files, listing
+from inboxframe.sources.table_set import TableSet, is_among
+from inboxframe.sources.tables import no_rows, output_folder, read_table, table_location
 
 LOG_FOLDER = "message_log"
 ROWS_PER_FILE = 2_000_000
+LOG_ORDER = ("phone_number", "received_at")
+KEYS_TYPE = "message_id string, phone_number string, request_id long"
 
-_SETTLED = "settled_messages"
-_OPEN = "open_messages"
-_KEYS = "message_keys"
-_SOURCE = "source_files"
-_INITIAL_ROWS = {_SETTLED: "read_at IS NOT NULL", _OPEN: "read_at IS NULL"}
+ARCHIVED = "archived_messages"
+APPLIED_READ_REQUESTS = "applied_read_requests"
+REJECTED_READ_REQUESTS = "rejected_read_requests"
+RECORDED_SENDS = "recorded_sends"
+
+_TAIL = "tail"
+_INITIAL_ROWS = {SETTLED: "read_at IS NOT NULL", OPEN: "read_at IS NULL"}
 
 
 class MessageLog:
-    """The log as two tables: settled rows, which are read and never change, and open rows.
+    """The log as settled rows, which are read and never change, open rows, and perhaps an archive.
 
-    Marking a conversation read therefore writes only its open rows. Jobs keep their ledgers and
-    derived tables in ``tables`` too, so that one ``commit`` publishes them along with the log.
+    Read marks therefore touch only the open rows. Where the log itself cannot show that a request
+    was applied, a ledger in ``tables`` does, and one ``commit`` publishes both.
     """
 
     def __init__(self, tables: TableSet):
         self.tables = tables
+        self.open_table = OpenRows(tables)
+        self.tail = LogTail(tables, **tables.notes[_TAIL]) if _TAIL in tables.notes else None
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, location: str | None) -> "MessageLog":
-        """Open the log at ``location``, or start one there from the data folder's messages.
-
-        A new log refers to the files of ``messages.parquet`` in place until it is compacted.
-        Files that are added there later are taken in whenever the log is opened.
+    def open(
+        cls, spark: SparkSession, data_dir: str, location: str | None, resuming: str | None = None
+    ) -> "MessageLog":
+        """Open the log at ``location`` for writing, or start one from the data folder's messages.
+
+        A new log refers to the files of ``messages.parquet`` in place until it is compacted. Files
+        that were added there since are taken in. The tail of a stream is absorbed, unless that is
+        the job which is ``resuming`` and nothing else has happened.
         """
         log = cls(TableSet(spark, output_folder(spark, location, LOG_FOLDER)))
-        if _OPEN in log.tables:
-            log.take_in_late_files()
+        if OPEN in log.tables:
+            late = log._late_files()
+            if log.tail and (late or log.tail.job != resuming):
+                log._absorb_tail()
+            if late:
+                log.add(log._rows_of(late))
+                listed = spark.createDataFrame(late, log.tables.schema(SOURCE_FILES))
+                log.tables.append(SOURCE_FILES, listed.coalesce(1))
         elif has_stored_log(spark, data_dir):
-            messages = read_messages(spark, data_dir)
-            for name, condition in _INITIAL_ROWS.items():
-                log.tables.append(name, messages.where(condition), ["phone_number"])
+            log.add(read_messages(spark, data_dir))
         else:
-            schema = read_table(spark, data_dir, "messages").schema
-            source = Folder(spark, table_location(data_dir, "messages")).qualified()
-            files = PinnedFiles(source).advanced(spark)
-            log.tables.notes[_SOURCE] = asdict(files)
-            for name, condition in _INITIAL_ROWS.items():
-                log.tables.adopt(name, files, schema, condition)
+            log._adopt(data_dir)
         return log
 
-    def take_in_late_files(self) -> None:
-        """Copy and publish the rows of files that were added to the log's source table."""
-        files, rows = self.late_files()
-        if rows is not None:
-            for name, condition in _INITIAL_ROWS.items():
-                self._append(name, rows.where(condition))
-            self.tables.notes[_SOURCE] = asdict(files)
-            self.commit()
-
-    def late_files(self) -> tuple[PinnedFiles | None, DataFrame | None]:
-        """The present files of the source table, and their rows that the log lacks, if any."""
-        if _SOURCE not in self.tables.notes:
-            return None, None
-        spark, known = self.tables.spark, PinnedFiles(**self.tables.notes[_SOURCE])
-        present = known.advanced(spark, not any(map(self.tables.is_adopted, _INITIAL_ROWS)))
-        if present.until_ms == known.until_ms:
-            return present, None
-        return present, present.read(spark, self.tables.schema(_OPEN), beyond=known)
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.tables.read_together(_SETTLED, _OPEN)
+    def read(self, archived: bool = True) -> DataFrame:
+        """All rows, or all but the archive, which no inbox, feed or default thread needs."""
+        cold = [ARCHIVED] if archived and ARCHIVED in self.tables else []
+        if self.tail is None:
+            return self.tables.read(SETTLED, OPEN, *cold)
+        return self.tables.read(SETTLED, *cold).unionByName(self.open_rows())
+
+    def stored_rows(self) -> DataFrame:
+        """The live rows as they were before the tail."""
+        return self.tables.read(SETTLED, OPEN)
+
+    def open_rows(self) -> DataFrame:
+        """The rows whose read state can still change, with the tail's rows and requests applied."""
+        rows = reduce(DataFrame.unionByName, self._streamed_rows(), self.tables.read(OPEN))
+        streamed = self.tail.tables if self.tail else {}
+        if WHOLE_REQUESTS in streamed:
+            targets = read_targets(streamed[WHOLE_REQUESTS]).distinct()
+            new = self.tables.missing_from(APPLIED_READ_REQUESTS, targets, targets.columns)
+            return restamped(rows, new)
+        if TIMELY_REQUESTS in streamed:
+            targets = read_targets(streamed[TIMELY_REQUESTS])
+            if APPLIED_READ_REQUESTS in self.tables:
+                targets = targets.unionByName(self.tables.read(APPLIED_READ_REQUESTS))
+            return mark_read_on_time(rows, targets)
+        return rows
+
+    def keys_since(self, version: int) -> DataFrame | None:
+        """The message keys and recorded request ids in all that was stored after a version."""
+        keys = []
+        for name in (SETTLED, OPEN, ARCHIVED, RECORDED_SENDS):
+            key = ["request_id"] if name == RECORDED_SENDS else MESSAGE_KEY
+            if parts := [one for one in self.tables.parts.get(name, ()) if one.version > version]:
+                keys.append(with_keys(self.tables.scan(name, parts).select(key), key))
+        if not keys:
+            return None
+        stacked = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(stacked, keys, no_rows(self.tables.spark, KEYS_TYPE)).distinct()
+
+    def add(self, rows: DataFrame) -> None:
+        """Add rows of any read state that have all columns of the log."""
+        for name, condition in _INITIAL_ROWS.items():
+            self.tables.append(name, rows.where(condition))
 
-    def settled_rows(self) -> DataFrame:
-        """The rows that are read for good."""
-        return self.tables.read(_SETTLED)
-
-    def keep_settled(self, rows: DataFrame) -> None:
-        """Let go of all settled rows but these."""
-        self.tables.overwrite(_SETTLED, rows)
+    def append(self, unread: DataFrame) -> DataFrame:
+        """Add new, unread rows and return them as stored."""
+        return self.tables.append(OPEN, self.with_log_columns(unread))
 
-    def open_rows(self, conversations: KeySet | None = None) -> DataFrame:
-        """The rows whose read state can still change, of all or of some conversations."""
-        return self.tables.read(_OPEN, only=conversations)
+    def exclude(self, condition: str) -> None:
+        """Drop the rows of every tier that meet a SQL condition."""
+        for name in (SETTLED, OPEN, ARCHIVED):
+            if name in self.tables:
+                self.tables.exclude(name, condition)
 
     def with_log_columns(self, rows: DataFrame) -> DataFrame:
         """Give rows exactly the log's columns. Extra columns of the log are filled with null."""
-        schema = self.tables.schema(_OPEN)
+        schema = self.tables.schema(OPEN)
         lacking = [field for field in schema if field.name not in rows.columns]
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
         return rows.withColumns(nulls).select(schema.names)
 
-    def append(self, unread: DataFrame) -> DataFrame:
-        """Add new, unread rows and return them as stored."""
-        return self._append(_OPEN, self.with_log_columns(unread))
-
-    def keys_among(self, wanted: DataFrame) -> DataFrame:
-        """Those ``MESSAGE_KEY`` values of some rows that the log has, perhaps more than once."""
-        known = self.tables.read(_KEYS) if _KEYS in self.tables else self.read()
-        return KeySet(wanted.select(MESSAGE_KEY)).filter(known.select(MESSAGE_KEY))
-
-    def index_keys(self) -> None:
-        """Keep a sorted table of keys from now on, so that ``keys_among`` need not scan the log."""
-        if _KEYS not in self.tables:
-            self.tables.overwrite(_KEYS, self.read().select(MESSAGE_KEY), MESSAGE_KEY)
-
-    def sort_open_rows(self) -> None:
-        """Copy the open rows out of the source files, so that ``open_rows`` can skip most."""
-        if self.tables.is_adopted(_OPEN):
-            self.tables.overwrite(_OPEN, self.open_rows(), ["phone_number"])
-
-    def revise(self, conversations: KeySet, rows: DataFrame) -> None:
-        """Replace the open rows of some conversations by rows that stay open."""
-        self.tables.upsert(_OPEN, rows, replacing=conversations)
-
-    def settle(self, read: DataFrame, still_open: DataFrame | None = None) -> None:
-        """Store open rows that are now read for good.
-
-        Their conversations keep no open rows other than those in ``still_open``. Conversations
-        in which nothing was read are left alone.
-        """
-        stored = self.tables.append(_SETTLED, read)
-        changed = self.tables.key_set(stored.select("phone_number"))
-        self.revise(changed, stored.limit(0) if still_open is None else changed.filter(still_open))
+    def accept(self, read_requests: DataFrame) -> DataFrame:
+        """Enter requests in the ledger, or set them aside, and return the targets that are new."""
+        nameless = read_requests.where("phone IS NULL").select("phone", "requested_at")
+        self.tables.append_missing(REJECTED_READ_REQUESTS, nameless.distinct(), ["requested_at"])
+        targets = read_targets(read_requests).distinct()
+        return self.tables.append_missing(APPLIED_READ_REQUESTS, targets, targets.columns)
+
+    def attach(self, job: str, streams: dict[str, DataFrame]) -> LogTail:
+        """Publish that a job's sink is the tail from now on, unless it is already."""
+        if self.tail is None:
+            schema = packed(streams).schema.toNullable().jsonValue()
+            note = {"job": job, "generation": self.tables.version + 1, "schema": schema}
+            self.tables.notes[_TAIL], self.tail = note, LogTail(self.tables, **note)
+            Folder(self.tables.spark, self.tail.location).create()
+            self.commit()
+        return self.tail
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
-        """Rewrite the log sorted by number and time, so that a lookup skips most row groups.
+        """Rewrite the live rows sorted by number and time, so that a lookup skips most row groups.
 
-        Ranges over both columns spread a busy number over many tasks and files.
+        Ranges over both columns spread a busy number over many tasks and files. Each ledger
+        becomes one folder too.
         """
-        order = ["phone_number", "received_at"]
-        for name in (_SETTLED, _OPEN):
-            rows = self.tables.read(name)
-            self.tables.overwrite(name, rows, order, maxRecordsPerFile=rows_per_file)
+        tables = self.tables
+        for name, parts in list(tables.parts.items()):
+            rows = tables.read(name)
+            if name in _INITIAL_ROWS:
+                tables.overwrite(name, rows, LOG_ORDER, maxRecordsPerFile=rows_per_file)
+            elif name != ARCHIVED and len(parts) > 1:
+                tables.overwrite(name, rows)
+        self.open_table.forget_layout()
 
     def commit(self) -> None:
         """Publish all changes."""
         self.tables.commit()
 
-    def _append(self, name: str, rows: DataFrame) -> DataFrame:
-        stored = self.tables.append(name, rows, ["phone_number"])
-        if _KEYS in self.tables:
-            self.tables.append(_KEYS, stored.select(MESSAGE_KEY), MESSAGE_KEY)
-        return stored
+    def with_late_rows(self, archived: bool = True) -> DataFrame:
+        """``read`` plus the rows of source files that no writer has taken in yet."""
+        late = self._late_files()
+        return self.read(archived).unionByName(self._rows_of(late)) if late else self.read(archived)
+
+    def _adopt(self, data_dir: str) -> None:
+        spark, listed = self.tables.spark, Observation()
+        schema = read_table(spark, data_dir, "messages").schema
+        source = Folder(spark, table_location(data_dir, "messages")).qualified()
+        files = listing(spark, source).observe(listed, F.max("modified").alias("until"))
+        self.tables.append(SOURCE_FILES, files)
+        until = listed.get["until"]
+        self.tables.notes.update({SOURCE_FILES: source, "adopted_until": until})
+        for name, condition in _INITIAL_ROWS.items():
+            self.tables.add(name, schema, source, condition, f"{FILE_TIME} <= {until}")
+
+    def _late_files(self) -> list[Row]:
+        """The source files that the log lacks. Its tables are told to skip old-dated ones."""
+        tables, source = self.tables, self.tables.notes.get(SOURCE_FILES)
+        if source is None:
+            return []
+        # The tables list their files first, so that the listing below misses none that they see.
+        self.stored_rows()
+        is_in_use = source in tables.folders_in_use(*_INITIAL_ROWS)
+        late = added_files(listing(tables.spark, source), tables.read(SOURCE_FILES), not is_in_use)
+        if old := [file.path for file in late if file.modified <= tables.notes["adopted_until"]]:
+            for name in _INITIAL_ROWS:
+                tables.exclude(name, is_among(FILE_PATH, old), source)
+        return late
+
+    def _rows_of(self, files: list[Row]) -> DataFrame:
+        reader = self.tables.spark.read.schema(self.tables.schema(OPEN))
+        source = reader.parquet(self.tables.notes[SOURCE_FILES])
+        return source.where(is_among(FILE_PATH, (file.path for file in files)))
+
+    def _streamed_rows(self) -> list[DataFrame]:
+        streamed = self.tail.tables if self.tail else {}
+        kinds = (kind for kind in (RECEIVED, SENT) if kind in streamed)
+        return [self.with_log_columns(streamed[kind].drop("request_id")) for kind in kinds]
+
+    def _absorb_tail(self) -> None:
+        streamed = self.tail.tables
+        if WHOLE_REQUESTS in streamed:
+            # An earlier request may still come and move these stamps, so the rows stay open.
+            self.open_table.replace(self.open_rows(), stays_open=F.lit(True))
+            self.accept(streamed[WHOLE_REQUESTS])
+        elif TIMELY_REQUESTS in streamed:
+            self.open_table.replace(self.open_rows(), stays_open=is_unread())
+            self.accept(streamed[TIMELY_REQUESTS])
+        else:
+            self.append(reduce(DataFrame.unionByName, self._streamed_rows()))
+        if SENT in streamed:
+            self.tables.append(RECORDED_SENDS, streamed[SENT].select("request_id"))
+        if QUARANTINED_EVENTS in streamed:
+            events = streamed[QUARANTINED_EVENTS]
+            self.tables.append_missing(QUARANTINED_EVENTS, events, ["event_id"])
+        self.tail = None
+        del self.tables.notes[_TAIL]
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_messages(spark: SparkSession, data_dir: str, archived: bool = True) -> DataFrame:
     """A data folder's messages: ``messages.parquet`` with the changes of its stored log, if any."""
     tables = TableSet(spark, f"{data_dir}/{LOG_FOLDER}")
     if not tables.version:
         return read_table(spark, data_dir, "messages")
-    log = MessageLog(tables)
-    _, late = log.late_files()
-    return log.read() if late is None else log.read().unionByName(late)
+    return MessageLog(tables).with_late_rows(archived)
 
 
 def has_stored_log(spark: SparkSession, data_dir: str) -> bool:

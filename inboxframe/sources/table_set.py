@@ -1,68 +1,45 @@
-"""Parquet tables that take appends and upserts and are published together, atomically.
+"""Parquet tables whose changes are published together, atomically.
 
-Parquet files cannot be updated, and overwriting a folder loses it if the run stops. So every
-change writes only the changed rows to a new folder, and a small numbered manifest lists the
-folders that make up each table. Readers follow the latest manifest and see a run completely or
-not at all. Nothing is ever deleted. There must be only one writer at a time.
-
-Files are sorted by their table's key, and the keys that a read asks for are pushed into the scan.
-So looking up a few keys reads a few pages, however large the table is.
+Overwriting a folder loses it if the run stops. So every change is written to a new folder, and a
+small numbered manifest lists the folders that make up each table. Readers follow the latest
+manifest and see a run completely or not at all. Nothing is ever deleted. There must be only one
+writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property, reduce
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from inboxframe.distributed.checkpoints import materialize
-from inboxframe.distributed.joins import fits_broadcast, join_null_safe, join_salted, matching
-from inboxframe.distributed.pruning import LOOKUP_LAYOUT, scan_filter
+from inboxframe.distributed.joins import join_null_safe, without_most_others
 from inboxframe.sources.folders import Folder
-from inboxframe.sources.pinned_files import PinnedFiles
-
-MAX_PARTS = 8
+from inboxframe.sources.tables import no_rows
 
+# Small pages in small row groups, so that a lookup in a sorted table reads little around its key.
+SORTED_LAYOUT = {"parquet.page.row.count.limit": 500, "parquet.block.size": 16 * 1024 * 1024}
 
-@dataclass(frozen=True)
-class KeySet:
-    """Stored keys that a change is about. Spark knows their size and broadcasts them if small."""
-
-    rows: DataFrame
-    folder: str | None = None
-
-    def filter(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys. Null is a key like any other."""
-        return matching(rows.where(self.is_near), self.rows)
-
-    @cached_property
-    def is_near(self) -> Column:
-        """A condition for the scan that holds for these keys and for as few others as it can."""
-        return scan_filter(self.rows)
+_OWN = "data/"
 
 
 @dataclass(frozen=True)
-class _Part:
-    """The rows of one change. They supersede older rows whose key is in the folder ``replaces``.
-
-    An adopted part has no folder. It is the rows of ``pinned`` files that meet a ``condition``.
-    """
+class Part:
+    """The rows of a folder that meet some SQL ``conditions``, and the version that added them."""
 
-    folder: str | None
-    replaces: str | None = None
-    pinned: dict | None = None
-    condition: str | None = None
+    folder: str
+    version: int
+    conditions: Sequence[str] = ()
 
-
-@dataclass
-class _Table:
-    schema: dict
-    key: list[str]
-    parts: list[_Part]
+    @property
+    def condition(self) -> str:
+        """All conditions as one."""
+        return " AND ".join(f"({condition})" for condition in self.conditions) or "true"
 
 
 class TableSet:
@@ -71,218 +48,120 @@ class TableSet:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self.version = 0
         self.notes: dict = {}
-        self._tables: dict[str, _Table] = {}
-        self._adopted: dict[tuple[PinnedFiles, str], DataFrame] = {}
+        self.parts: dict[str, list[Part]] = {}
+        self._schemas: dict[str, dict] = {}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
         self._manifests = Folder(spark, f"{location}/manifests")
-        self.version = 0
         if latest := self._manifests.last_name("[0-9]*.json"):
             manifest = json.loads(self._manifests.read_text(latest))
             self.version = int(latest.removesuffix(".json"))
-            self.notes = manifest["notes"]
-            for name, table in manifest["tables"].items():
-                parts = [_Part(**part) for part in table["parts"]]
-                self._tables[name] = _Table(table["schema"], table["key"], parts)
+            self.notes, self._schemas = manifest["notes"], manifest["schemas"]
+            for name, parts in manifest["parts"].items():
+                self.parts[name] = [Part(**part) for part in parts]
 
     def __contains__(self, name: str) -> bool:
-        return name in self._tables
+        return name in self.parts
 
     def schema(self, name: str) -> StructType:
         """The columns of a table."""
-        return StructType.fromJson(self._tables[name].schema)
-
-    def read(self, name: str, only: KeySet | None = None) -> DataFrame:
-        """The current rows of a table, or those of some keys."""
-        parts = self._tables[name].parts
-        if only is None:
-            return self._current_rows(name, parts)
-        if only.folder == parts[-1].folder:
-            # The keys came from ``accumulate``, whose part holds exactly their current rows.
-            return self._load(only.folder, self.schema(name))
-        return self._current_rows(name, parts, only)
-
-    def read_together(self, *names: str) -> DataFrame:
-        """The current rows of tables that divide one source among them, in one scan of its files.
-
-        Once the replaced keys are too many to broadcast, each table is scanned apart, which keeps
-        the rows of the others out of its shuffle.
-        """
-        parts = {name: self._tables[name].parts for name in names}
-        replaced = {name: self._replaced_keys(name, parts[name], first=1) for name in names}
-        replaced = {name: keys for name, keys in replaced.items() if keys is not None}
-        if not all(map(self.is_adopted, names)) or not all(map(fits_broadcast, replaced.values())):
-            return reduce(DataFrame.unionByName, map(self.read, names))
-        source = PinnedFiles(**parts[names[0]][0].pinned).read(self.spark, self.schema(names[0]))
-        for name, keys in replaced.items():
-            rows = source.withColumn("_is_own", F.expr(parts[name][0].condition))
-            gone, key = keys.withColumn("_is_own", F.lit(True)), self._tables[name].key
-            source = join_null_safe(rows, gone, [*key, "_is_own"], "left_anti").drop("_is_own")
-        later = (self._current_rows(name, parts[name][1:]) for name in names if parts[name][1:])
-        return reduce(DataFrame.unionByName, later, source)
-
-    def combined_with(self, name: str, rows: DataFrame, only: KeySet) -> DataFrame:
-        """``rows`` plus, in the same columns, what a table holds for some keys, if it exists."""
-        if name not in self:
-            return rows
-        return rows.unionByName(self.read(name, only).select(rows.columns))
+        return StructType.fromJson(self._schemas[name])
+
+    def read(self, *names: str) -> DataFrame:
+        """The rows of one or more tables with the same columns."""
+        return self.scan(names[0], (part for name in names for part in self.parts[name]))
+
+    def scan(self, name: str, parts: Iterable[Part]) -> DataFrame:
+        """The rows of some parts, in a table's columns. No folder is scanned twice."""
+        schema, conditions, folders = self.schema(name), defaultdict(list), defaultdict(list)
+        for part in parts:
+            conditions[self.path(part.folder)].append(f"({part.condition})")
+        for folder, alternatives in conditions.items():
+            folders[" OR ".join(alternatives)].append(folder)
+        scans = [self._files(paths, schema).where(wanted) for wanted, paths in folders.items()]
+        return reduce(DataFrame.unionByName, scans or [no_rows(self.spark, schema)])
 
     def missing_from(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Of rows with distinct keys, those whose key a table does not hold yet."""
         if name not in self:
             return rows
         rows = materialize(rows, "offered")
-        held = self._current_rows(name, self._tables[name].parts, KeySet(rows.select(*key)))
-        return join_null_safe(rows, held.select(*key), key, "left_anti")
-
-    def key_set(self, keys: DataFrame) -> KeySet:
-        """Store the distinct rows of ``keys`` for use in ``read`` and ``upsert``."""
-        folder = self._write(keys.distinct(), keys.columns)
-        return KeySet(self._load(folder, keys.schema), folder)
-
-    def adopt(self, name: str, files: PinnedFiles, schema: StructType, condition: str) -> None:
-        """Start a table from the rows of some files that meet a condition, without copying them."""
-        part = _Part(None, pinned=asdict(files), condition=condition)
-        self._tables[name] = _Table(schema.jsonValue(), [], [part])
-
-    def is_adopted(self, name: str) -> bool:
-        """Whether a table still reads files from outside the set, which are in no known order."""
-        return self._tables[name].parts[0].pinned is not None
-
-    def append(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table that is looked up by ``key``, and return them as stored."""
-        return self._add(name, _Part(self._write(rows, key)), rows.schema, key)
+        held = without_most_others(self.read(name).select(*key), rows.select(*key))
+        return join_null_safe(rows, held, key, "left_anti")
+
+    def new_folder(self, under: str | None = None) -> str:
+        """An unused folder, within the set unless another place is named."""
+        place = f"{Folder(self.spark, under).qualified()}/" if under else _OWN
+        return f"{place}{self.version + 1:08d}-{uuid.uuid4().hex}"
+
+    def path(self, folder: str) -> str:
+        """Where a part's folder lies."""
+        return f"{self.location}/{folder}" if folder.startswith(_OWN) else folder
+
+    def add(self, name: str, schema: StructType, folder: str, *conditions: str) -> None:
+        """Make the rows in an existing folder that meet some conditions part of a table."""
+        self._schemas.setdefault(name, schema.jsonValue())
+        self.parts.setdefault(name, []).append(Part(folder, self.version + 1, conditions))
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        under: str | None = None,
+        **write_options: object,
+    ) -> DataFrame:
+        """Add rows, in one ``order`` across all their files, and return them as stored."""
+        folder = self.new_folder(under)
+        writer = _sorted(rows, order).write.options(**SORTED_LAYOUT) if order else rows.write
+        writer.options(**write_options).parquet(self.path(folder))
+        self.add(name, rows.schema, folder)
+        return self._files([self.path(folder)], rows.schema)
 
     def append_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the rows whose key the table does not hold yet and return them as stored."""
-        return self.append(name, self.missing_from(name, rows, key), key)
-
-    def upsert(self, name: str, rows: DataFrame, replacing: KeySet) -> DataFrame:
-        """Drop all rows of some keys, add ``rows`` and return them as stored."""
-        key = replacing.rows.columns
-        return self._add(name, _Part(self._write(rows, key), replacing.folder), rows.schema, key)
-
-    def accumulate(
-        self, name: str, rows: DataFrame, key: Sequence[str], /, **aggregates: Column
-    ) -> KeySet:
-        """Fold rows into a table with one row per key, and return the keys that were touched.
-
-        Each aggregate, such as a sum or a maximum, reads the column that it is named after.
-        """
-        if name in self:
-            held = self._current_rows(name, self._tables[name].parts, KeySet(rows.select(*key)))
-            rows = rows.unionByName(held)
-        folded = rows.groupBy(*key).agg(*(item.alias(col) for col, item in aggregates.items()))
-        folder = self._write(folded, key)
-        stored = self._add(name, _Part(folder, replaces=folder), folded.schema, key)
-        return KeySet(stored.select(*key), folder)
+        return self.append(name, self.missing_from(name, rows, key))
 
     def overwrite(
         self, name: str, rows: DataFrame, order: Sequence[str] = (), **write_options: object
     ) -> DataFrame:
-        """Replace all rows of a table, in one ``order`` across all files, and return them."""
-        part = _Part(self._write(_in_ranges(rows, order), order, **write_options))
-        self._tables.pop(name, None)
-        return self._add(name, part, rows.schema)
+        """Like ``append``, in place of all earlier rows and their columns."""
+        self.parts[name], self._schemas[name] = [], rows.schema.jsonValue()
+        return self.append(name, rows, order, **write_options)
+
+    def exclude(self, name: str, condition: str, folder: str | None = None) -> None:
+        """Drop the present rows that meet a SQL condition, perhaps only those in one folder."""
+        for at, part in enumerate(self.parts[name]):
+            if folder in (None, part.folder):
+                conditions = [*part.conditions, f"({condition}) IS NOT TRUE"]
+                self.parts[name][at] = replace(part, conditions=conditions)
 
     def commit(self) -> None:
         """Publish the changes and ``notes``, or raise ``FileExistsError`` if a rival was first."""
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        manifest = json.dumps({"tables": tables, "notes": self.notes})
+        parts = {name: list(map(asdict, parts)) for name, parts in self.parts.items()}
+        manifest = json.dumps({"parts": parts, "schemas": self._schemas, "notes": self.notes})
         self._manifests.publish_text(f"{self.version + 1:08d}.json", manifest)
         self.version += 1
 
-    def folders_in_use(self) -> set[str]:
-        """The data folders that this version reads. A retention policy may expire the others."""
-        parts = [part for table in self._tables.values() for part in table.parts]
-        own = [part.folder for part in parts if part.folder]
-        keys = [part.replaces for part in parts if part.replaces]
-        return {f"{self.location}/{folder}" for folder in own + keys}
-
-    def _write(self, rows: DataFrame, order: Sequence[str], **options: object) -> str:
-        folder = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
-        ordered = rows.sortWithinPartitions(*order) if order else rows
-        ordered.write.options(**LOOKUP_LAYOUT, **options).parquet(f"{self.location}/{folder}")
-        return folder
-
-    def _load(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.location}/{folder}")
-
-    def _load_part(self, part: _Part, schema: StructType) -> DataFrame:
-        if part.folder:
-            return self._load(part.folder, schema)
-        # One DataFrame for all readers, so that the files are listed and sampled only once.
-        source = PinnedFiles(**part.pinned), part.condition
-        if source not in self._adopted:
-            self._adopted[source] = source[0].read(self.spark, schema).where(part.condition)
-        return self._adopted[source]
-
-    def _add(
-        self, name: str, part: _Part, schema: StructType, key: Sequence[str] = ()
-    ) -> DataFrame:
-        table = self._tables.setdefault(name, _Table(schema.jsonValue(), [], []))
-        table.key = table.key or list(key)
-        table.parts.append(part)
-        if len(table.parts) > MAX_PARTS:
-            self._merge_newest_parts(name)
-        return self._load(part.folder, schema)
-
-    def _current_rows(self, name: str, parts: list[_Part], only: KeySet | None = None) -> DataFrame:
-        """The rows of ``parts`` that no later one of them replaces, for all or only some keys."""
-
-        def narrowed(table: DataFrame) -> DataFrame:
-            return only.filter(table) if only else table
-
-        loaded = [self._load_part(part, self.schema(name)) for part in parts]
-        replaced, key = self._replaced_keys(name, parts, first=1), self._tables[name].key
-        if replaced is None:
-            return narrowed(reduce(DataFrame.unionByName, loaded))
-        stored = _stacked(dict(enumerate(loaded)))
-        latest = narrowed(replaced).groupBy(key).agg(F.max("_part").alias("_replaced_at"))
-        bulk = loaded[0] if parts[0].pinned else stored
-        like = stored.where(only.is_near) if only else bulk
-        return (
-            join_salted(narrowed(stored), latest, key, "left", like)
-            .where(F.col("_part") >= F.zeroifnull("_replaced_at"))
-            .drop("_part", "_replaced_at")
-        )
-
-    def _replaced_keys(self, name: str, parts: list[_Part], first: int) -> DataFrame | None:
-        """The keys that the parts from ``first`` on replace, if they replace any."""
-        schema = self.schema(name)
-        key_schema = StructType([schema[column] for column in self._tables[name].key])
-        keys = {
-            index: self._load(part.replaces, key_schema)
-            for index, part in enumerate(parts)
-            if index >= first and part.replaces
-        }
-        return _stacked(keys) if keys else None
-
-    def _merge_newest_parts(self, name: str) -> None:
-        """Keep reads short. A part is rewritten only once the newer ones together outweigh it."""
-        table = self._tables[name]
-        sizes = [self._size(part) for part in table.parts]
-        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
-        start = next(outweighed, len(sizes) - 2)
-        replaced = self._replaced_keys(name, table.parts, start) if start > 0 else None
-        replaces = None if replaced is None else self.key_set(replaced.drop("_part")).folder
-        rows = self._current_rows(name, table.parts[start:])
-        merged = self._write(_in_ranges(rows, table.key), table.key)
-        table.parts[start:] = [_Part(merged, replaces)]
-
-    def _size(self, part: _Part) -> int:
-        location = f"{self.location}/{part.folder}" if part.folder else part.pinned["location"]
-        return Folder(self.spark, location).size()
-
-
-def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give each task a range of ``order``. The input partition divides a flood of equal rows."""
-    if not order:
-        return rows
-    tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_origin").drop("_origin")
+    def folders_in_use(self, *names: str) -> set[str]:
+        """The folders of some or all tables. A retention policy may expire the others."""
+        return {self.path(part.folder) for name in names or self.parts for part in self.parts[name]}
+
+    def _files(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """Files are listed once, so all reads through this object see the same ones."""
+        if tuple(paths) not in self._scans:
+            self._scans[tuple(paths)] = self.spark.read.schema(schema).parquet(*paths)
+        return self._scans[tuple(paths)]
+
 
+def is_among(expression: str, texts: Iterable[str]) -> str:
+    """A SQL condition for ``exclude``. The texts are spelled in hexadecimal, so any will do."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return f"{expression} IN ({literals})" if literals else "false"
 
-def _stacked(by_index: dict[int, DataFrame]) -> DataFrame:
-    """Stack tables, with the place of each in the order of changes as ``_part``."""
-    indexed = (rows.withColumn("_part", F.lit(index)) for index, rows in by_index.items())
-    return reduce(DataFrame.unionByName, indexed)
+
+def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each task a range of ``order``. The input partition divides a flood of equal rows."""
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)

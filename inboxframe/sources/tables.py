@@ -5,6 +5,7 @@ A data folder holds each table as ``<name>.parquet``, which is one file or a fol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from inboxframe.distributed.checkpoints import result_folder
 from inboxframe.distributed.concurrency import concurrently
@@ -35,7 +36,8 @@ def stream_table(
         # A folder that is still waiting for its first file has no schema to check.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would pass over a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, location).exists():
@@ -44,6 +46,11 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """The folder the caller chose for a job's output, or else a new one in the shared folder."""
     return output or result_folder(spark, job)

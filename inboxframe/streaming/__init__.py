@@ -1,6 +1,8 @@
 """Jobs that keep tables current as input files arrive.
 
 Each resumes where it stopped when it is given the same ``output`` or ``log`` folder. None uses a
-watermark, because a message counts however late it is. By default a job processes what has
-arrived and returns its table. With ``Pace(every=...)`` it keeps running.
+watermark, because a message counts however late it is. What they remember lies in Spark's state
+store and what they publish goes through its file sink, so a micro-batch costs in proportion to its
+own size. By default a job processes what has arrived and returns its table. With
+``Pace(every=...)`` it keeps running.
 """

@@ -1,67 +1,34 @@
 """The inbox, the feed and the latest threads, kept current as messages arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from inboxframe.distributed.joins import join_null_safe, lookup
 from inboxframe.distributed.ranking import checked_limit
-from inboxframe.functions.messages import (
-    THREAD_ORDER,
-    has_phone,
-    is_incoming,
-    is_outgoing,
-    is_unread,
-    is_unread_incoming,
-)
-from inboxframe.operators.contacts import with_sender
-from inboxframe.operators.inbox import (
-    COUNT_COLUMNS,
-    DEFAULT_FEED_LIMIT,
-    FEED_COLUMNS,
-    conversation_counts,
-)
+from inboxframe.functions.messages import has_phone
+from inboxframe.operators.inbox import COUNT_COLUMNS, DEFAULT_FEED_LIMIT
 from inboxframe.operators.read_state import read_targets
-from inboxframe.operators.threads import (
-    DEFAULT_THREAD_LIMIT,
-    THREAD_COLUMNS,
-    latest_per_conversation,
-)
-from inboxframe.sources.table_set import KeySet, TableSet
+from inboxframe.operators.threads import DEFAULT_THREAD_LIMIT
 from inboxframe.sources.tables import read_table
-from inboxframe.streaming.inbox_tables import (
-    CONVERSATIONS,
-    FEED,
-    INBOX,
-    NEW_MESSAGES,
-    advance_horizons,
-    refresh_feed,
-    refresh_inbox,
-    track_new_messages,
-    with_sent_time,
+from inboxframe.streaming.conversations import (
+    CONVERSATION,
+    conversation_changes,
+    read_counts,
+    read_feed,
+    read_inbox,
+    read_threads,
+    thread_changes,
 )
-from inboxframe.streaming.runner import Pace, interleave, maintain, own_tables, part_of
-
-_COUNTED = ("phone_number", "direction", "received_at", "read_at")
+from inboxframe.streaming.live_table import publish
+from inboxframe.streaming.runner import Pace, own_tables
 
 
 def stream_inbox(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep an inbox table current. An entry takes its name when its conversation changes."""
+    """Keep an inbox table current. A batch reads and writes only its own conversations."""
     contacts = read_table(spark, data_dir, "contacts")
     tables = own_tables(spark, output, "stream_inbox")
-
-    def apply(batch: DataFrame) -> None:
-        changed = _add_to_totals(tables, batch)
-        new = track_new_messages(tables, batch, changed).groupBy("phone_number")
-        new_counts = new.agg(F.count("*").alias("truly_new_count"))
-        totals = tables.read(CONVERSATIONS, only=changed)
-        counts = join_null_safe(totals, new_counts, ["phone_number"], "left").fillna(0)
-        refresh_inbox(tables, changed, counts, contacts)
-
-    messages = pace.read(spark, data_dir, "messages").where(is_unread() | is_outgoing())
-    maintain(tables, "inbox", messages.select(*_COUNTED), apply, pace)
-    return tables.read(INBOX)
+    changes = conversation_changes(pace.read(spark, data_dir, "messages"))
+    return read_inbox(publish(tables, changes, CONVERSATION, pace), contacts)
 
 
 def stream_inbox_with_reads(
@@ -72,16 +39,10 @@ def stream_inbox_with_reads(
     A request covers the messages dated up to it, also those that arrive after it.
     """
     tables = own_tables(spark, output, "stream_inbox_with_reads")
-
-    def apply(batch: DataFrame) -> None:
-        _count_with_reads(tables, part_of(batch, "message"), part_of(batch, "request"))
-
-    changes = interleave(
-        message=pace.read(spark, data_dir, "messages").where(has_phone()).select(*_COUNTED),
-        request=read_targets(pace.read(spark, data_dir, "read_requests")),
-    )
-    maintain(tables, "inbox_with_reads", changes, apply, pace)
-    return tables.read(INBOX)
+    messages = pace.read(spark, data_dir, "messages").where(has_phone())
+    targets = read_targets(pace.read(spark, data_dir, "read_requests"))
+    table = publish(tables, conversation_changes(messages, targets), CONVERSATION, pace)
+    return read_counts(table).where("has_incoming").select(*CONVERSATION, *COUNT_COLUMNS)
 
 
 def stream_unread(
@@ -94,20 +55,9 @@ def stream_unread(
     """Keep the feed current. Older new messages move up when a reply withdraws others."""
     limit = checked_limit(limit)
     contacts = read_table(spark, data_dir, "contacts")
-    tables = own_tables(spark, output, "stream_unread")
-
-    def whole_feed() -> DataFrame:
-        return with_sender(tables.read(NEW_MESSAGES), contacts)
-
-    def apply(batch: DataFrame) -> None:
-        changed = advance_horizons(tables, batch)
-        new = track_new_messages(tables, batch, changed)
-        refresh_feed(tables, changed, with_sender(new, changed.filter(contacts)), whole_feed, limit)
-
-    messages = pace.read(spark, data_dir, "messages").where(is_unread_incoming() | is_outgoing())
-    shown = (F.when(is_incoming(), F.col(name)).alias(name) for name in ("message_id", "message"))
-    maintain(tables, "unread", messages.select(*_COUNTED, *shown), apply, pace)
-    return tables.read(FEED).select("position", *FEED_COLUMNS)
+    tables = own_tables(spark, output, "stream_unread", limit=limit)
+    changes = conversation_changes(pace.read(spark, data_dir, "messages"), feed_limit=limit)
+    return read_feed(publish(tables, changes, CONVERSATION, pace), contacts)
 
 
 def stream_threads(
@@ -120,54 +70,5 @@ def stream_threads(
     """Keep a serving table of every conversation's latest messages current."""
     limit = checked_limit(limit)
     tables = own_tables(spark, output, "stream_threads", limit=limit)
-
-    def apply(batch: DataFrame) -> None:
-        changed = tables.key_set(batch.select("phone_number"))
-        contenders = tables.combined_with("threads", batch, only=changed)
-        tables.upsert("threads", latest_per_conversation(contenders, limit), replacing=changed)
-
-    messages = pace.read(spark, data_dir, "messages").where(has_phone())
-    maintain(tables, "threads", messages.select("phone_number", *THREAD_ORDER), apply, pace)
-    return tables.read("threads").select("phone_number", "position", *THREAD_COLUMNS)
-
-
-def _add_to_totals(tables: TableSet, messages: DataFrame) -> KeySet:
-    """Update the figures of each conversation that do not depend on the order of arrival."""
-    increments = with_sent_time(messages).select(
-        "phone_number",
-        "last_sent_at",
-        F.when(is_unread(), F.col("received_at")).alias("last_activity"),
-        is_unread_incoming().cast("long").alias("unread_count"),
-    )
-    return tables.accumulate(
-        CONVERSATIONS,
-        increments,
-        ["phone_number"],
-        last_sent_at=F.max("last_sent_at"),
-        last_activity=F.max("last_activity"),
-        unread_count=F.sum("unread_count"),
-    )
-
-
-def _count_with_reads(tables: TableSet, messages: DataFrame, requests: DataFrame) -> None:
-    """Advance each conversation's marks, drop the rows that are now covered and count the rest."""
-    heard_and_sent = with_sent_time(messages).select(
-        "phone_number", "last_sent_at", is_incoming().alias("has_incoming")
-    )
-    read_until = requests.withColumnRenamed("requested_at", "read_until")
-    facts = heard_and_sent.unionByName(read_until, allowMissingColumns=True)
-    latest = {name: F.max(name) for name in ("has_incoming", "last_sent_at", "read_until")}
-    changed = tables.accumulate(CONVERSATIONS, facts, ["phone_number"], **latest)
-    marks = tables.read(CONVERSATIONS, only=changed)
-    requested = tables.key_set(requests.select("phone_number"))
-    doubtful = tables.combined_with("unread", messages.where(is_unread()), only=requested)
-    is_uncovered = F.col("read_until").isNull() | (F.col("received_at") > F.col("read_until"))
-    uncovered = lookup(doubtful, marks, ["phone_number"]).where(is_uncovered)
-    tables.upsert("unread", uncovered.select(*_COUNTED), replacing=requested)
-    unread = tables.read("unread", only=changed)
-    counts = (
-        marks.where("has_incoming")
-        .join(conversation_counts(unread, marks), "phone_number", "left")
-        .select("phone_number", *COUNT_COLUMNS)
-    )
-    tables.upsert(INBOX, counts.fillna(0), replacing=changed)
+    changes = thread_changes(pace.read(spark, data_dir, "messages"), limit)
+    return read_threads(publish(tables, changes, CONVERSATION, pace))

@@ -1,25 +1,14 @@
 """Hourly traffic and overdue messages, kept current as messages arrive."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxframe.functions.messages import direction_counts, has_phone, is_dated
-from inboxframe.functions.times import day_of, hour_start, timestamp
-from inboxframe.operators.overdue import (
-    DAY_KEY,
-    due_at,
-    is_unread_when_due,
-    reply_aggregates,
-    reply_evidence,
-    with_day,
-    with_replied,
-)
-from inboxframe.sources.table_set import TableSet
-from inboxframe.streaming.runner import Pace, interleave, maintain, own_tables, part_of
-
-_HOURLY_COUNTS = ("message_count", "incoming_count", "outgoing_count", "conversations")
+from inboxframe.functions.messages import has_phone, is_dated, is_incoming, is_outgoing
+from inboxframe.functions.times import epoch_micros, hour_start, time_of
+from inboxframe.streaming.live_table import publish
+from inboxframe.streaming.overdue import PERIOD, overdue_changes, read_overdue
+from inboxframe.streaming.runner import Pace, own_tables
+from inboxframe.streaming.state import VERSION, fold, thinned, total
 
 
 def stream_hourly_traffic(
@@ -27,28 +16,23 @@ def stream_hourly_traffic(
 ) -> DataFrame:
     """Keep message counts and exact conversation counts per hour current."""
     tables = own_tables(spark, output, "stream_hourly_traffic")
-
-    def apply(batch: DataFrame) -> None:
-        volumes = (
-            part_of(batch, "message")
-            .groupBy("hour_start")
-            .agg(F.count("*").alias("message_count"), *direction_counts())
-        )
-        newcomers = part_of(batch, "newcomer").withColumn("conversations", F.lit(1).cast("long"))
-        increments = volumes.unionByName(newcomers, allowMissingColumns=True)
-        totals = {name: F.zeroifnull(F.sum(name)) for name in _HOURLY_COUNTS}
-        tables.accumulate("hours", increments, ["hour_start"], **totals)
-
     dated = pace.read(spark, data_dir, "messages").where(is_dated())
-    messages = dated.withColumn("hour_start", hour_start(F.col("received_at")))
-    # Spark's state store remembers which conversations an hour has seen.
-    first_in_hour = messages.where(has_phone()).select("hour_start", "phone_number").distinct()
-    changes = interleave(
-        message=messages.select("hour_start", "direction"),
-        newcomer=first_in_hour.select("hour_start"),
+    messages = dated.withColumn("hour", epoch_micros(hour_start(F.col("received_at"))))
+    visits = messages.where(has_phone()).select("hour", "phone_number")
+    first_visits = thinned(visits, visits.columns).distinct()
+    facts = messages.select("hour", "direction").unionByName(first_visits, allowMissingColumns=True)
+    counts = {
+        "message_count": total(~has_phone()),
+        "incoming_count": total(is_incoming()),
+        "outgoing_count": total(is_outgoing()),
+        "conversations": total(has_phone()),
+    }
+    changes = fold(facts, ["hour"], counts).select(
+        time_of(F.col("hour")).alias("hour_start"),
+        VERSION,
+        *(F.zeroifnull(name).alias(name) for name in counts),
     )
-    maintain(tables, "hourly_traffic", changes, apply, pace)
-    return tables.read("hours")
+    return publish(tables, changes, ["hour_start"], pace).current()
 
 
 def stream_overdue_messages(
@@ -59,36 +43,5 @@ def stream_overdue_messages(
     The clock is the latest message seen. A timely reply that arrives late withdraws the alert.
     """
     tables = own_tables(spark, output, "stream_overdue_messages")
-    messages = pace.read(spark, data_dir, "messages").where(has_phone() & is_dated())
-    changes = messages.select("phone_number", "direction", "received_at", "read_at")
-    maintain(tables, "overdue_messages", changes, lambda batch: _update_alerts(tables, batch), pace)
-    return tables.read("alerts").select("phone_number", "received_at", "due_at", "overdue_count")
-
-
-def _update_alerts(tables: TableSet, batch: DataFrame) -> None:
-    """Re-examine each conversation's days that got a message, got a reply, or have fallen due."""
-    waiting = with_day(batch.where(is_unread_when_due())).select(
-        *DAY_KEY, "received_at", F.lit(1).cast("long").alias("overdue_count")
-    )
-    days = waiting.select(DAY_KEY)
-    clock = batch.agg(F.max("received_at")).first()[0] or datetime.min
-    if "clock" in tables.notes:
-        before = datetime.fromisoformat(tables.notes["clock"])
-        clock = max(clock, before)
-        span = timestamp(before), timestamp(clock)
-        days_before = (F.date_sub(day_of(moment), 1) for moment in span)
-        fallen_due = F.col("day").between(*days_before) & due_at().between(*span)
-        days = days.unionByName(tables.read("unanswered").where(fallen_due).select(DAY_KEY))
-    tables.notes["clock"] = clock.isoformat()
-    evidence = reply_evidence(batch).unionByName(days, allowMissingColumns=True)
-    changed = tables.accumulate("replies", evidence, DAY_KEY, **reply_aggregates())
-    doubtful = tables.combined_with("unanswered", waiting, only=changed)
-    unanswered = (
-        with_replied(doubtful, tables.read("replies", only=changed))
-        .where(~F.col("replied"))
-        .groupBy(*DAY_KEY, "received_at")
-        .agg(F.sum("overdue_count").alias("overdue_count"))
-    )
-    unanswered = tables.upsert("unanswered", unanswered, replacing=changed)
-    alerts = unanswered.withColumn("due_at", due_at()).where(due_at() < timestamp(clock))
-    tables.upsert("alerts", alerts, replacing=changed)
+    changes = overdue_changes(pace.read(spark, data_dir, "messages"))
+    return read_overdue(publish(tables, changes, PERIOD, pace))

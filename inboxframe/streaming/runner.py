@@ -1,38 +1,28 @@
-"""Running a stream, either into an append-only folder or into tables that take upserts.
+"""Starting streams into Spark's file sink, which commits every micro-batch exactly once."""
 
-For upserts, Spark's file sink first lands each micro-batch in a journal, exactly once. Whatever
-has landed is then applied with ordinary DataFrame code and committed together with the stamp of
-its last batch, so a restart neither skips nor repeats any. Unlike Python's ``foreachBatch``, this
-opens no callback port.
-"""
-
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from inboxframe.distributed.checkpoints import scratch_scope
-from inboxframe.sources.folders import Folder
+from inboxframe.distributed.concurrency import concurrently
 from inboxframe.sources.message_log import has_stored_log
 from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import output_folder, stream_table
 
-POLL_SECONDS = 2
-
-_STAMP = "batch_stamp"
-_APPLIED = "applied_until"
-
 
 @dataclass(frozen=True)
 class Pace:
-    """The most input files per batch, and an interval such as ``"1 minute"`` to keep running at."""
+    """How a stream runs.
+
+    ``files_per_batch`` bounds the input of a micro-batch. With an interval such as ``"1 minute"``
+    as ``every``, it keeps running. ``compact`` first folds the changes of earlier runs into one
+    table, which makes reading cheaper.
+    """
 
     files_per_batch: int | None = None
     every: str | None = None
+    compact: bool = False
 
     def read(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         """Read an input table as a stream, unless a stored log has superseded its files."""
@@ -44,18 +34,25 @@ class Pace:
         return stream_table(spark, data_dir, name, self.files_per_batch)
 
     def start(self, writer: DataStreamWriter, location: str) -> StreamingQuery:
-        """Start writing to a folder, with the stream's progress kept beside it."""
+        """Start writing to a folder, with the stream's progress and state kept beside it."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return writer.trigger(**trigger).start(location, checkpointLocation=f"{location}_progress")
 
 
-def append_files(rows: DataFrame, location: str, file_format: str, pace: Pace) -> None:
-    """Append a stream to a folder, each row exactly once."""
-    query = pace.start(rows.writeStream.format(file_format), location)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def wait_for(spark: SparkSession, *queries: StreamingQuery) -> None:
+    """Wait until one of some streams ends or fails, and stop the others."""
+
+    def wait(query: StreamingQuery) -> None:
+        try:
+            query.awaitTermination()
+        finally:
+            for each in queries:
+                each.stop()
+
+    if len(queries) == 1:
+        wait(*queries)
+    else:
+        concurrently(spark, wait, queries)
 
 
 def own_tables(spark: SparkSession, output: str | None, job: str, **fixed: object) -> TableSet:
@@ -66,57 +63,3 @@ def own_tables(spark: SparkSession, output: str | None, job: str, **fixed: objec
         raise ValueError(f"{tables.location} was not written by {owner}; use another folder")
     tables.notes["owner"] = owner
     return tables
-
-
-def maintain(
-    tables: TableSet, job: str, changes: DataFrame, apply: Callable[[DataFrame], object], pace: Pace
-) -> None:
-    """Call ``apply`` on the ``changes`` as they land, and commit ``tables`` after each call.
-
-    ``apply`` changes the tables without committing. Batches that landed while it was busy reach
-    it as one. Jobs that share tables differ in ``job``.
-    """
-    spark, journal = tables.spark, f"{tables.location}/journals/{job}"
-    applied = tables.notes.setdefault(_APPLIED, {})
-
-    def catch_up() -> None:
-        landed = spark.read.schema(f"{changes.schema.toDDL()}, {_STAMP} long").parquet(journal)
-        pending = landed.where(F.col(_STAMP) > applied.get(job, 0))
-        files = pending.select("_metadata.file_path", _STAMP).distinct().collect()
-        # Even without rows, the first call creates the tables, so that they can be read.
-        if files or job not in applied:
-            # Read by name, the batch has its own size and not the journal's when joins are planned.
-            paths = (unquote(path) for path, _ in files)
-            with scratch_scope(spark):
-                apply(spark.read.schema(changes.schema).parquet(*paths))
-            applied[job] = max((stamp for _, stamp in files), default=0)
-            tables.commit()
-
-    if Folder(spark, journal).exists():
-        catch_up()
-    # In a stream this is the time of the micro-batch, which a retry of the batch keeps.
-    now = F.unix_millis(F.current_timestamp())
-    went_back = F.raise_error("The clock is behind the last batch that was applied")
-    stamp = F.when(now > applied.get(job, 0), now).otherwise(went_back)
-    writer = changes.withColumn(_STAMP, stamp).writeStream.format("parquet").partitionBy(_STAMP)
-    query = pace.start(writer, journal)
-    try:
-        seen = None
-        while not query.awaitTermination(POLL_SECONDS):
-            if (progress := query.lastProgress) and progress.timestamp != seen:
-                seen = progress.timestamp
-                catch_up()
-    finally:
-        query.stop()
-    catch_up()
-
-
-def interleave(**streams: DataFrame) -> DataFrame:
-    """Merge streams into one, each row packed into a struct that is named after its stream."""
-    packed = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
-
-
-def part_of(batch: DataFrame, name: str) -> DataFrame:
-    """The rows of one stream within a batch of ``interleave``."""
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")

@@ -5,15 +5,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxframe.functions.sends import is_sendable
-from inboxframe.operators.events import delivery_aggregates, delivery_reports, delivery_status
-from inboxframe.operators.sends import outbox_entries, sent_messages
+from inboxframe.distributed.checkpoints import scratch_folder
+from inboxframe.functions.sends import is_accepted, is_sendable
+from inboxframe.functions.times import BEFORE_ALL, epoch_micros, time_of
+from inboxframe.operators.events import delivery_reports
+from inboxframe.operators.sends import outbox_entries, recorded_sends, sendable_texts
+from inboxframe.sources.buckets import read_buckets, write_buckets
+from inboxframe.sources.folders import Folder
 from inboxframe.sources.outbox import check_writer, read_outbox
-from inboxframe.sources.tables import output_folder
-from inboxframe.streaming.runner import Pace, append_files, maintain, own_tables
+from inboxframe.sources.tables import output_folder, read_table
+from inboxframe.streaming.live_table import WITHDRAWN, publish
+from inboxframe.streaming.matching import matched_sends
+from inboxframe.streaming.runner import Pace, own_tables, wait_for
+from inboxframe.streaming.state import VERSION, fold, highest, latest, lowest, thinned
 
 GATEWAY_TIMEOUT = timedelta(seconds=30)
 
+_REQUEST = ["request_id"]
+
 
 def stream_outbox(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
@@ -21,22 +30,38 @@ def stream_outbox(
     """Queue approved requests in ``<output>/outbox`` as they arrive, each exactly once."""
     outbox = f"{output_folder(spark, output, 'stream_outbox')}/outbox"
     check_writer(spark, outbox, streaming=True)
-    append_files(outbox_entries(pace.read(spark, data_dir, "send_requests")), outbox, "json", pace)
+    requests = pace.read(spark, data_dir, "send_requests").where(is_sendable())
+    entries = outbox_entries(thinned(requests, _REQUEST))
+    wait_for(spark, pace.start(entries.writeStream.format("json"), outbox))
     return read_outbox(spark, outbox)
 
 
 def stream_record_outgoing(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    follow_requests: bool = False,
 ) -> DataFrame:
     """Record successful sends in ``<output>/sent_messages`` as their receipts arrive.
 
-    Requests and successful receipts wait for each other in Spark's state store, so either may come
-    first, and a batch looks up only its own ids.
+    Receipts are joined to the requests as they are when the run starts, and the state holds only
+    ids. Where requests keep coming too, choose ``follow_requests``. Then either half may come
+    first, a batch touches only its own ids, and a text leaves the state once it is matched.
     """
-    location = f"{output_folder(spark, output, 'stream_record_outgoing')}/sent_messages"
-    requests = pace.read(spark, data_dir, "send_requests")
-    sent = sent_messages(requests, pace.read(spark, data_dir, "receipts"))
-    append_files(sent, location, "parquet", pace)
+    tables = own_tables(spark, output, "stream_record_outgoing", follow_requests=follow_requests)
+    receipts = pace.read(spark, data_dir, "receipts")
+    if follow_requests:
+        sent = matched_sends(pace.read(spark, data_dir, "send_requests"), receipts)
+    else:
+        texts = sendable_texts(read_table(spark, data_dir, "send_requests"))
+        if pace.every or pace.files_per_batch:
+            texts = _bucketed_like_the_state(texts)
+        sent = recorded_sends(texts, thinned(receipts.where(is_accepted()), _REQUEST))
+    if not tables.version:
+        tables.commit()
+    location = f"{tables.location}/sent_messages"
+    wait_for(spark, pace.start(sent.writeStream.format("parquet"), location))
     return spark.read.schema(sent.schema).parquet(location)
 
 
@@ -45,13 +70,23 @@ def stream_delivery_status(
 ) -> DataFrame:
     """Keep every sent message's delivery state current from events in any order."""
     tables = own_tables(spark, output, "stream_delivery_status")
-
-    def apply(batch: DataFrame) -> None:
-        tables.accumulate("deliveries", batch, ["message_id"], **delivery_aggregates())
-
+    occurred_at = F.coalesce(epoch_micros(F.col("deciding.occurred_at")), F.lit(BEFORE_ALL))
+    fields = {
+        "deciding": latest(F.col("deciding").withField("occurred_at", occurred_at), 1),
+        "sent_at": lowest(epoch_micros(F.col("sent_at"))),
+        "delivered_at": lowest(epoch_micros(F.col("delivered_at"))),
+    }
     reports = delivery_reports(pace.read(spark, data_dir, "gateway_events"))
-    maintain(tables, "delivery_status", reports, apply, pace)
-    return delivery_status(tables.read("deliveries"))
+    deciding = F.col("deciding")[0]
+    changes = fold(reports, ["message_id"], fields).select(
+        "message_id",
+        VERSION,
+        deciding["state"].alias("state"),
+        time_of(F.nullif(deciding["occurred_at"], F.lit(BEFORE_ALL))).alias("state_at"),
+        deciding["reason"].alias("reason"),
+        *(time_of(F.col(name)).alias(name) for name in ("sent_at", "delivered_at")),
+    )
+    return publish(tables, changes, ["message_id"], pace).current()
 
 
 def stream_send_timeouts(
@@ -59,19 +94,25 @@ def stream_send_timeouts(
 ) -> DataFrame:
     """Flag approved sends without a timely receipt, and withdraw the flag if one turns up."""
     tables = own_tables(spark, output, "stream_send_timeouts")
-    requested_at, completed_at = F.col("requested_at"), F.col("completed_at")
-    is_late = completed_at.isNull() | (completed_at > requested_at + F.lit(GATEWAY_TIMEOUT))
-
-    def apply(batch: DataFrame) -> None:
-        known = {name: F.max(name) for name in ("phone", "requested_at", "completed_at")}
-        changed = tables.accumulate("sends", batch, ["request_id"], **known)
-        alerts = tables.read("sends", only=changed).where(requested_at.isNotNull() & is_late)
-        tables.upsert("alerts", alerts, replacing=changed)
-
     requests = pace.read(spark, data_dir, "send_requests").where(is_sendable())
-    receipts = pace.read(spark, data_dir, "receipts").select("request_id", "completed_at")
-    both_sides = requests.select("request_id", "phone", "requested_at").unionByName(
-        receipts, allowMissingColumns=True
+    halves = requests.unionByName(pace.read(spark, data_dir, "receipts"), allowMissingColumns=True)
+    times = {name: F.col(name) for name in ("requested_at", "completed_at")}
+    fields = {name: highest(epoch_micros(time)) for name, time in times.items()}
+    requested_at, completed_at = times.values()
+    is_timely = (completed_at <= requested_at + F.lit(GATEWAY_TIMEOUT)).eqNullSafe(True)
+    changes = (
+        fold(halves, _REQUEST, {"phone": highest(F.col("phone")), **fields})
+        .withColumns({name: time_of(time) for name, time in times.items()})
+        .where(requested_at.isNotNull() & (~is_timely | (F.col(VERSION) > 1)))
+        .select(*_REQUEST, VERSION, "phone", *times, is_timely.alias(WITHDRAWN))
     )
-    maintain(tables, "send_timeouts", both_sides, apply, pace)
-    return tables.read("alerts")
+    return publish(tables, changes, _REQUEST, pace).current()
+
+
+def _bucketed_like_the_state(texts: DataFrame) -> DataFrame:
+    """Store requests in the partitions that their receipts arrive in, so no batch shuffles them."""
+    spark = texts.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = Folder(spark, scratch_folder(spark, "sendable")).qualified()
+    write_buckets(texts, folder, "request_id", buckets)
+    return read_buckets(spark, folder, texts.schema, "request_id", buckets)

@@ -2,40 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxframe.distributed.checkpoints import checkpoint, materialize
+from inboxframe.distributed.joins import with_keys
 from inboxframe.distributed.ranking import checked_limit
-from inboxframe.functions.sends import is_sendable
-from inboxframe.operators.events import received_events
-from inboxframe.operators.inbox import (
-    DEFAULT_FEED_LIMIT,
-    conversation_counts,
-    inbox,
-    new_messages,
-    read_horizons,
-)
-from inboxframe.operators.read_state import conversations_to_restamp, restamped_conversations
-from inboxframe.plans.log_changes import (
-    APPLIED_READ_REQUESTS,
-    accept_read_requests,
-    apply_targets_on_time,
-    ingest_received,
-    record_sends,
-)
-from inboxframe.sources.message_log import MessageLog
-from inboxframe.sources.table_set import KeySet
+from inboxframe.operators.inbox import DEFAULT_FEED_LIMIT
+from inboxframe.sources.log_tail import RECEIVED, SENT, TIMELY_REQUESTS, WHOLE_REQUESTS
 from inboxframe.sources.tables import read_table
-from inboxframe.streaming.inbox_tables import (
-    CONVERSATIONS,
-    INBOX,
-    advance_horizons,
-    rebuild_feed,
-    refresh_feed,
-    refresh_inbox,
-)
-from inboxframe.streaming.runner import Pace, interleave, maintain, part_of
-
-WAITING_REQUESTS = "requests_without_receipt"
-WAITING_RECEIPTS = "receipts_without_request"
+from inboxframe.streaming.conversations import read_inbox
+from inboxframe.streaming.log_writer import LogWriter, announced, live_views
+from inboxframe.streaming.matching import matched_sends
+from inboxframe.streaming.runner import Pace
 
 
 def stream_mark_read(
@@ -43,35 +18,21 @@ def stream_mark_read(
 ) -> DataFrame:
     """Apply mark-read requests to the log as they arrive, and return the log.
 
-    A conversation's earliest request wins even if it arrives last, so stamped rows stay open.
-    They are written again only if their stamp actually moves. A repeated request changes nothing.
+    A batch adds its requests to the log's tail and rewrites no message. A conversation's earliest
+    request wins even if it arrives last, and a repeated request changes nothing.
     """
-    stored = MessageLog.open(spark, data_dir, log)
-    stored.sort_open_rows()
-
-    def apply(requests: DataFrame) -> None:
-        targets = accept_read_requests(stored, requests)
-        rows = stored.open_rows(stored.tables.key_set(targets.select("phone_number")))
-        changed = stored.tables.key_set(conversations_to_restamp(rows, targets))
-        stored.revise(changed, restamped_conversations(stored.open_rows(changed), targets))
-
-    maintain(stored.tables, "mark_read", pace.read(spark, data_dir, "read_requests"), apply, pace)
-    return stored.read()
+    writer = LogWriter(spark, data_dir, log, "mark_read", pace)
+    writer.run({WHOLE_REQUESTS: pace.read(spark, data_dir, "read_requests")})
+    return writer.log.read()
 
 
 def stream_ingest_incoming(
     spark: SparkSession, data_dir: str, log: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append incoming messages to the log from the gateway's events, and return all appended."""
-    stored = MessageLog.open(spark, data_dir, log)
-    stored.index_keys()
-
-    def apply(received: DataFrame) -> None:
-        stored.tables.append("ingested_messages", ingest_received(stored, received))
-
-    received = received_events(pace.read(spark, data_dir, "gateway_events"))
-    maintain(stored.tables, "ingest_incoming", received, apply, pace)
-    return stored.tables.read("ingested_messages")
+    writer = LogWriter(spark, data_dir, log, "ingest_incoming", pace)
+    writer.run(announced(pace.read(spark, data_dir, "gateway_events"), writer.known()))
+    return writer.log.with_log_columns(writer.log.tail.history(RECEIVED))
 
 
 def stream_live_inbox(
@@ -83,79 +44,17 @@ def stream_live_inbox(
 ) -> DataFrame:
     """Run the whole service: events, receipts and mark-reads update one log, its inbox and feed.
 
-    Each batch publishes the three in one commit, so they agree at every moment. A request covers
-    the messages dated up to it whenever they arrive, and a send and its receipt wait for each
-    other, so the order of arrival does not change the inbox or the feed. Returns the inbox. The
-    feed is the table ``feed`` beside the log.
+    One stream writes the log, and a second follows it to keep inbox and feed, which so always show
+    the log as of one of its batches. A request covers the messages dated up to it whenever they
+    arrive, and a send and its receipt wait for each other, so the order of arrival changes neither.
+    Returns the inbox. ``live_views`` opens it and the feed while the job is running.
     """
     limit = checked_limit(limit)
-    stored = MessageLog.open(spark, data_dir, log)
-    stored.sort_open_rows()
-    stored.index_keys()
-    tables = stored.tables
-
-    def apply(batch: DataFrame) -> None:
-        stored.take_in_late_files()
-        contacts = read_table(spark, data_dir, "contacts")
-        touched = _update_log(stored, batch)
-        if tables.notes.get("views_version") == tables.version:
-            _refresh_views(stored, advance_horizons(tables, touched), contacts, limit)
-        else:
-            # The log is new, or another job has changed it since the views were last published.
-            _rebuild_views(stored, contacts, limit)
-        tables.notes["views_version"] = tables.version + 1
-
-    changes = interleave(
-        event=received_events(pace.read(spark, data_dir, "gateway_events")),
-        send=pace.read(spark, data_dir, "send_requests").where(is_sendable()),
-        receipt=pace.read(spark, data_dir, "receipts"),
-        request=pace.read(spark, data_dir, "read_requests"),
-    )
-    if tables.version and tables.notes.get("views_version") != tables.version:
-        apply(spark.createDataFrame([], changes.schema))
-        tables.commit()
-    maintain(tables, "live_inbox", changes, apply, pace)
-    return tables.read(INBOX)
-
-
-def _update_log(log: MessageLog, batch: DataFrame) -> DataFrame:
-    """Apply one batch. Returns the added rows, and a row for every conversation requested."""
-    incoming = ingest_received(log, part_of(batch, "event"))
-    outgoing = _record_when_both_came(log, part_of(batch, "send"), part_of(batch, "receipt"))
-    targets = accept_read_requests(log, part_of(batch, "request"))
-    touched = incoming.unionByName(outgoing).unionByName(targets, allowMissingColumns=True)
-    changed = log.tables.key_set(touched.select("phone_number"))
-    requests_so_far = log.tables.read(APPLIED_READ_REQUESTS, only=changed)
-    apply_targets_on_time(log, checkpoint(log.open_rows(changed)), checkpoint(requests_so_far))
-    return touched
-
-
-def _record_when_both_came(log: MessageLog, requests: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Record the sends that now have both request and receipt. The other halves keep waiting."""
-    tables, key = log.tables, ["request_id"]
-    ids = tables.key_set(requests.select(key).union(receipts.select(key)))
-    requests = materialize(tables.combined_with(WAITING_REQUESTS, requests, only=ids), "requests")
-    receipts = materialize(tables.combined_with(WAITING_RECEIPTS, receipts, only=ids), "receipts")
-    halves = (WAITING_REQUESTS, requests, receipts), (WAITING_RECEIPTS, receipts, requests)
-    for name, own, other in halves:
-        waiting = own.dropDuplicates(key).join(other.select(key).distinct(), key, "left_anti")
-        tables.upsert(name, waiting, replacing=ids)
-    return record_sends(log, requests, receipts)
-
-
-def _refresh_views(log: MessageLog, changed: KeySet, contacts: DataFrame, limit: int) -> None:
-    tables = log.tables
-
-    def whole_feed() -> DataFrame:
-        return new_messages(log.open_rows(), contacts, tables.read(CONVERSATIONS))
-
-    rows, horizons = checkpoint(log.open_rows(changed)), tables.read(CONVERSATIONS, only=changed)
-    refresh_inbox(tables, changed, conversation_counts(rows, horizons), contacts)
-    changed_feed = new_messages(rows, changed.filter(contacts), horizons)
-    refresh_feed(tables, changed, changed_feed, whole_feed, limit)
-
-
-def _rebuild_views(log: MessageLog, contacts: DataFrame, limit: int) -> None:
-    horizons = log.tables.overwrite(CONVERSATIONS, read_horizons(log.read()), ["phone_number"])
-    log.tables.overwrite(INBOX, inbox(log.open_rows(), contacts, horizons), ["phone_number"])
-    rebuild_feed(log.tables, new_messages(log.open_rows(), contacts, horizons), limit)
+    contacts = read_table(spark, data_dir, "contacts")
+    inputs = ("gateway_events", "send_requests", "receipts", "read_requests")
+    events, sends, receipts, requests = (pace.read(spark, data_dir, name) for name in inputs)
+    writer = LogWriter(spark, data_dir, log, "live_inbox", pace)
+    known = writer.known()
+    sent = matched_sends(sends, receipts, recorded=with_keys(known, ["request_id"]))
+    writer.run(announced(events, known) | {SENT: sent, TIMELY_REQUESTS: requests}, feed_limit=limit)
+    return read_inbox(live_views(spark, writer.log.tables.location), contacts)

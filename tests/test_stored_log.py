@@ -1,18 +1,31 @@
 """Jobs that change the stored log can be stopped and run again, and write only what changed."""
 
+import os
+from collections import Counter
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from inboxframe.plans import log_changes, updates
+from inboxframe.catalog import jobs
+from inboxframe.plans import updates
 from inboxframe.plans.examples import MARK_READ_PHONE, NOW
 from inboxframe.plans.inbox import inbox, unread
 from inboxframe.session import settings
-from inboxframe.sources.message_log import LOG_FOLDER, read_messages
-from inboxframe.sources.pinned_files import ChangedFilesError
+from inboxframe.sources import open_rows
+from inboxframe.sources.log_tail import QUARANTINED_EVENTS
+from inboxframe.sources.message_log import (
+    LOG_FOLDER,
+    REJECTED_READ_REQUESTS,
+    MessageLog,
+    read_messages,
+)
+from inboxframe.sources.source_files import ChangedFilesError
 from inboxframe.sources.table_set import TableSet
 from inboxframe.streaming.inbox import stream_inbox
+from tests.awkward_tables import BUSY_PHONE, awkward_tables
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -21,6 +34,7 @@ from tests.support import (
     column,
     frame,
     message,
+    rows_scanned,
     side_by_side,
     specification,
     write_data_folder,
@@ -115,7 +129,7 @@ def test_extra_and_partition_columns_are_kept(spark, tmp_path):
             ("d", None, None, None),
         ]
     )
-    assert TableSet(spark, log).read(log_changes.REJECTED_READ_REQUESTS).count() == 1
+    assert TableSet(spark, log).read(REJECTED_READ_REQUESTS).count() == 1
 
 
 def test_ingesting_twice_adds_and_quarantines_once(spark, tmp_path):
@@ -128,7 +142,7 @@ def test_ingesting_twice_adds_and_quarantines_once(spark, tmp_path):
     assert column(updates.ingest_incoming(spark, data_dir, log), "message_id") == ["z"]
     assert updates.ingest_incoming(spark, data_dir, log).isEmpty()
     assert read_messages(spark, data_dir).count() == len(MESSAGES) + 1
-    quarantined = TableSet(spark, log).read(log_changes.QUARANTINED_EVENTS)
+    quarantined = TableSet(spark, log).read(QUARANTINED_EVENTS)
     assert column(quarantined, "payload") == payloads[1:]
 
 
@@ -166,10 +180,8 @@ def test_source_files_must_stay_as_they_are_until_the_log_is_compacted(spark, tm
     assert bag(read_messages(spark, f"{tmp_path}/compacted")) == bag(MESSAGES)
 
 
-@pytest.mark.parametrize(("conditions", "scans"), [({}, 1), (AS_IF_LARGE, 2)], ids=["few", "many"])
-def test_source_files_are_scanned_once_unless_changes_are_many(
-    spark, tmp_path, capsys, conditions, scans
-):
+@pytest.mark.parametrize("conditions", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_source_files_are_scanned_once(spark, tmp_path, capsys, conditions):
     nameless = message("d", "incoming", None, "no number", at("06:00"))
     data_dir = write_data_folder(tmp_path, messages=[*MESSAGES, nameless])
     with settings(spark, conditions):
@@ -177,4 +189,87 @@ def test_source_files_are_scanned_once_unless_changes_are_many(
         log.explain("formatted")
         marked = message("a", "incoming", "1", "unread", at("09:00"), at("10:00"))
         assert bag(log) == bag([marked, *MESSAGES[1:], nameless])
-    assert capsys.readouterr().out.count("/messages.parquet") == scans
+    assert capsys.readouterr().out.count("/messages.parquet") == 1
+
+
+@pytest.mark.parametrize("first_job", [updates.mark_read_many, updates.compact_log])
+def test_a_file_that_is_moved_in_with_an_old_date_counts_once(spark, tmp_path, first_job):
+    data_dir = write_data_folder(tmp_path / "a b", messages=MESSAGES[:1], read_requests=[])
+    log, table = f"{data_dir}/{LOG_FOLDER}", Path(data_dir, "messages.parquet")
+    first_job(spark, data_dir, log)
+    before = set(table.iterdir())
+    write_data_folder(data_dir, messages=MESSAGES[1:])
+    os.utime(*(set(table.iterdir()) - before), (0, 1_000_000))
+    for _ in range(2):
+        assert bag(read_messages(spark, data_dir)) == bag(MESSAGES)
+        assert bag(updates.mark_read_many(spark, data_dir, log)) == bag(MESSAGES)
+
+
+def test_open_rows_are_bucketed_evenly_and_later_joined_without_a_shuffle(spark, tmp_path, capsys):
+    numbers = [*map(str, range(3000)), *["busy"] * 3000, *[None] * 3000]
+    log = [
+        message("m", "incoming", number, "", datetime.fromordinal(700_000 + place))
+        for place, number in enumerate(numbers)
+    ]
+    requests = [(str(number), at("10:00")) for number in range(40)]
+    data_dir = write_data_folder(tmp_path, messages=log, read_requests=requests[:20])
+    location = f"{data_dir}/{LOG_FOLDER}"
+    with settings(spark, AS_IF_LARGE):
+        updates.compact_log(spark, data_dir, location)
+        updates.mark_read_many(spark, data_dir, location)
+        sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*=true/*.parquet")]
+        assert len(sizes) == 8
+        assert max(sizes) < 2 * len(log) / 8
+        table = MessageLog.open(spark, data_dir, location).open_table
+        table.joined(frame(spark, "contacts", [("busy", "Bo")])).explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+        assert rows_scanned(table.of_numbers(["77"])) <= max(sizes)
+        assert table.of_numbers(["busy", "77"]).count() == 3001
+        requests.append(("busy", at("10:00")))
+        write_data_folder(tmp_path, messages=log[30:31], read_requests=requests[20:])
+        marked = updates.mark_read_many(spark, data_dir, location)
+    stamps = dict(requests)
+    assert bag(marked) == bag([message(*row[:5], stamps.get(row[2])) for row in [*log, log[30]]])
+
+
+def test_busy_numbers_are_found_in_the_heads_of_the_source_files(spark, data_root, tmp_path):
+    updates.mark_read_many(spark, f"{data_root}/sf0.01", str(tmp_path))
+    sizes = Counter()
+    for file in tmp_path.rglob("is_open=*/*.parquet"):
+        numbers = pq.read_table(file)["phone_number"].to_pylist()
+        sizes[file.name.rpartition("_")[2]] += len(numbers)
+    assert max(sizes.values()) < 2 * sizes.total() / 8
+
+
+def test_many_single_marks_keep_the_manifest_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(open_rows, "MAX_EXCLUSIONS", 2)
+    rows = [message("m", "incoming", str(number), "", at("09:00")) for number in range(6)]
+    data_dir, log = write_data_folder(tmp_path, messages=rows), str(tmp_path / "log")
+    for number in range(5):
+        marked = updates.mark_read(spark, data_dir, log, phone=str(number), now=at("10:00"))
+    assert bag(marked) == bag([*(message(*row[:5], at("10:00")) for row in rows[:5]), rows[5]])
+    assert all(len(part.conditions) <= 2 for part in TableSet(spark, log).parts[open_rows.OPEN])
+
+
+def test_history_is_the_same_after_archiving_and_a_second_run_writes_nothing(spark, tmp_path):
+    data_dir, cold = write_data_folder(tmp_path / "in", **awkward_tables()), tmp_path / "cold"
+    log = f"{data_dir}/{LOG_FOLDER}"
+    arguments = {
+        "export_transcripts": {},
+        "search_messages": {"term": "invoice"},
+        "conversation_summary": {},
+        "thread": {"phone": BUSY_PHONE, "limit": 500},
+        "inbox": {},
+    }
+
+    def history():
+        return [bag(jobs()[name](spark, data_dir, **given)) for name, given in arguments.items()]
+
+    archive = partial(updates.archive_log, spark, data_dir, log, cut=NOW, thread_length=5)
+    before, tiers = history(), bag(archive(archive=str(cold)))
+    moved = sum(pq.read_metadata(file).num_rows for file in cold.rglob("*.parquet"))
+    assert moved == sum(count for row, count in tiers.items() if row[-1] == "archive") > 50
+    assert history() == before
+    written = set(tmp_path.rglob("*.parquet"))
+    assert bag(archive()) == tiers
+    assert set(tmp_path.rglob("*.parquet")) == written

@@ -1,8 +1,13 @@
 """Streams end with the same tables however their input is ordered, batched and interrupted."""
 
-from datetime import timedelta
+import json
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from inboxframe.catalog import jobs
@@ -13,10 +18,14 @@ from inboxframe.session import settings
 from inboxframe.sources.message_log import MessageLog
 from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import read_table
+from inboxframe.streaming.conversations import read_feed, read_inbox
 from inboxframe.streaming.inbox import stream_inbox, stream_threads, stream_unread
+from inboxframe.streaming.live_table import LiveTable
+from inboxframe.streaming.log_writer import live_views
 from inboxframe.streaming.monitoring import stream_hourly_traffic, stream_overdue_messages
-from inboxframe.streaming.runner import Pace, maintain
-from inboxframe.streaming.sends import stream_send_timeouts
+from inboxframe.streaming.runner import Pace
+from inboxframe.streaming.sends import stream_record_outgoing, stream_send_timeouts
+from inboxframe.streaming.state import MAX_GATHERED_SETTING
 from inboxframe.streaming.updates import stream_ingest_incoming, stream_live_inbox, stream_mark_read
 from tests.awkward_tables import awkward_tables
 from tests.support import (
@@ -39,7 +48,8 @@ STREAMED_TABLES = {
     "stream_unread": ["messages"],
     "stream_threads": ["messages"],
     "stream_outbox": ["send_requests"],
-    "stream_record_outgoing": ["send_requests", "receipts"],
+    "stream_record_outgoing": ["receipts"],
+    "stream_record_outgoing follow_requests": ["send_requests", "receipts"],
     "stream_delivery_status": ["gateway_events"],
     "stream_send_timeouts": ["send_requests", "receipts"],
     "stream_hourly_traffic": ["messages"],
@@ -68,21 +78,28 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def restarted(request, spark, tmp_path_factory):
-    """Each stream's final table, after three runs that each got a third of the awkward rows."""
+    """Each stream's final table, after three runs that each got a third of the awkward rows.
+
+    States overflow after a few messages, and the last run compacts first.
+    """
     root = tmp_path_factory.mktemp("restarts")
 
     def run(name):
-        for data_dir in deliveries(root / name, awkward_tables(), STREAMED_TABLES[name], 3):
-            result = jobs()[name](spark, data_dir, f"{data_dir}/out")
+        job, *flags = name.split()
+        shares = deliveries(root / name, awkward_tables(), STREAMED_TABLES[name], 3)
+        for share, data_dir in enumerate(shares):
+            pace, options = Pace(compact=share == 2), dict.fromkeys(flags, True)
+            result = jobs()[job](spark, data_dir, f"{data_dir}/out", pace, **options)
         return result.toArrow()
 
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE | {MAX_GATHERED_SETTING: "3"}):
         return side_by_side(request, test_restarts_as_if_large_end_at_the_specification, run)
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_restarts_as_if_large_end_at_the_specification(restarted, awkward_dir, name):
-    assert_matches_sql(restarted[name].result(), awkward_dir, specification(jobs()[name]))
+    job = jobs()[name.split()[0]]
+    assert_matches_sql(restarted[name].result(), awkward_dir, specification(job))
 
 
 def test_each_announced_message_is_ingested_once(spark, tmp_path):
@@ -105,38 +122,134 @@ def test_live_inbox_and_feed_agree_with_the_log_after_every_run(spark, tmp_path)
         stored = MessageLog.open(spark, data_dir, log)
         messages, contacts = stored.read().checkpoint(), read_table(spark, data_dir, "contacts")
         assert bag(published) == bag(inbox.inbox(messages, contacts))
-        feed = inbox.unread(messages, contacts)
-        assert bag(stored.tables.read("feed").select(feed.columns)) == bag(feed)
+        feed = read_feed(live_views(spark, log), contacts)
+        assert bag(feed) == bag(inbox.unread(messages, contacts))
+
 
+def forget_batch(sink, batch, also_output):
+    """Leave a stream's folders as a crash before the batch's last commits would."""
+    logs = [sink.with_name(f"{sink.name}_progress") / "commits", sink / "_spark_metadata"]
+    for log in logs[: 1 + also_output]:
+        for name in (str(batch), f".{batch}.crc"):
+            (log / name).unlink()
 
-def test_a_batch_that_fails_before_its_commit_is_applied_once(spark, tmp_path, monkeypatch):
-    def fail(tables):
-        raise OSError("made-up outage")
 
+@pytest.mark.parametrize("also_output", [False, True])
+def test_a_batch_that_fails_before_its_commit_is_applied_once(spark, tmp_path, also_output):
     shares = deliveries(tmp_path / "in", awkward_tables(), ["messages"], 4)
     resume = partial(stream_hourly_traffic, spark, output=str(tmp_path / "out"), pace=Pace(1))
     resume(next(shares))
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up outage"):
-        patch.setattr(TableSet, "commit", fail)
-        resume(next(shares))
+    resume(next(shares))
+    forget_batch(tmp_path / "out/changes", 1, also_output)
     *_, data_dir = shares
-    assert_matches_sql(resume(data_dir).toArrow(), data_dir, specification(stream_hourly_traffic))
+    final = resume(data_dir, pace=Pace(compact=True)).toArrow()
+    assert_matches_sql(final, data_dir, specification(stream_hourly_traffic))
 
 
-def test_a_running_stream_applies_files_as_they_appear(spark, tmp_path):
-    data_dir = write_data_folder(tmp_path / "in", contacts=[("1", "Ada")])
-    pace, seen = Pace(every="1 second"), []
+def received(event_id, message_id):
+    """A made-up notification of an incoming message."""
+    payload = json.dumps({"messageId": message_id, "phoneNumber": "1", "message": message_id})
+    return event_id, "sms:received", at("09:00"), at("09:00"), payload
 
-    def apply(batch):
-        seen.append(column(batch, "name"))
-        if len(seen) == 1:
-            write_data_folder(data_dir, contacts=[("2", "Bo")])
-        else:
-            spark.streams.active[0].stop()
 
-    tables = TableSet(spark, str(tmp_path / "out"))
-    maintain(tables, "names", pace.read(spark, data_dir, "contacts"), apply, pace)
-    assert seen == [["Ada"], ["Bo"]]
+def test_a_batch_job_between_a_crash_and_the_restart_causes_no_repeat(spark, deliver, tmp_path):
+    deliver(stream_ingest_incoming, messages=[], gateway_events=[received(1, "a")])
+    deliver(stream_ingest_incoming, gateway_events=[received(2, "b")])
+    forget_batch(tmp_path / "out/streams/ingest_incoming", 1, also_output=True)
+    added = deliver(updates.ingest_incoming, gateway_events=[received(3, "c")])
+    assert sorted(column(added, "message_id")) == ["b", "c"]
+    deliver(stream_ingest_incoming)
+    deliver(stream_ingest_incoming, gateway_events=[received(4, "c"), received(5, "d")])
+    log = MessageLog(TableSet(spark, str(tmp_path / "out"))).read()
+    assert sorted(column(log, "message_id")) == ["a", "b", "c", "d"]
+
+
+@pytest.mark.parametrize(
+    ("job", "streams", "opened"), [(stream_inbox, 1, LiveTable), (stream_live_inbox, 2, live_views)]
+)
+def test_a_running_stream_applies_files_as_they_appear(spark, tmp_path, job, streams, opened):
+    def await_that(condition):
+        deadline = time.monotonic() + 180
+        while not condition():
+            assert not running.done() or running.result() is None
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+
+    def is_following():
+        queries = spark.streams.active
+        return len(queries) == streams and all(query.lastProgress for query in queries)
+
+    def unread_counts():
+        return column(read_inbox(opened(spark, output), contacts), "unread_count")
+
+    tables = dict.fromkeys([*LIVE_INPUTS, "messages", "contacts"], [])
+    data_dir, output = write_data_folder(tmp_path / "in", **tables), str(tmp_path / "out")
+    contacts, row = frame(spark, "contacts", []), message("a", "incoming", "1", "a", at("09:00"))
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, data_dir, output, Pace(every="1 second"))
+        try:
+            await_that(is_following)
+            write_data_folder(tmp_path / "new", messages=[row], gateway_events=[received(1, "a")])
+            for file in tmp_path.glob("new/*/*"):
+                os.link(file, tmp_path / "in" / file.parent.name / file.name)
+            await_that(lambda: unread_counts() == [1])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def states(spark, sink):
+    """What a stream holds in its state store, as text."""
+    rows = spark.read.format("statestore").load(f"{sink}_progress")
+    return [str((row.key, row.value)) for row in rows.collect()]
+
+
+def test_a_batch_writes_only_the_conversations_that_it_changes(deliver, tmp_path):
+    rows = [message("a", "incoming", str(number), "", at("09:00")) for number in range(2000)]
+    deliver(stream_inbox, messages=rows, contacts=[])
+    before = set(tmp_path.glob("out/changes/*/*/*.parquet"))
+    assert sum(column(deliver(stream_inbox, messages=rows[::3]), "unread_count")) == 2667
+    written = set(tmp_path.glob("out/changes/*/*/*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 667
+
+
+def test_a_flood_from_one_number_leaves_a_small_state_and_exact_counts(spark, deliver, tmp_path):
+    times = [at("00:00") + timedelta(seconds=second) for second in range(30_000)]
+    flood = [message("a", "incoming", "1", "", moment) for moment in times]
+    deliver(stream_inbox, messages=flood[::2], contacts=[])
+    reply = message("b", "outgoing", "1", "", times[999], read_at=times[999])
+    entries = deliver(stream_inbox, messages=[*flood[1::2], reply])
+    assert bag(entries) == bag([("1", "1", times[-1], 30_000, 29_000)])
+    (state,) = states(spark, tmp_path / "out/changes")
+    assert state.count(",") < 4200
+
+
+@pytest.mark.parametrize("follow_requests", [False, True])
+def test_settled_sends_leave_no_text_in_the_state(spark, deliver, tmp_path, follow_requests):
+    job = partial(stream_record_outgoing, pace=Pace(9), follow_requests=follow_requests)
+    requests = [(n, "1", f"text {n}", n != 3, at("09:00")) for n in (1, 2, 3, 4)]
+    receipts = [(n, 500 if n == 2 else 202, "", "{}", at("09:01")) for n in (1, 2, 3)]
+    deliver(job, send_requests=requests, receipts=[])
+    deliver(job, receipts=receipts)
+    recorded = deliver(job, send_requests=requests, receipts=receipts * 2)
+    assert column(recorded, "message") == ["text 1"]
+    held = " ".join(states(spark, tmp_path / "out/sent_messages"))
+    assert [n for n in (1, 2, 3, 4) if f"text {n}" in held] == [4] * follow_requests
+
+
+def test_times_at_the_ends_of_the_calendar_pass_through_the_state(deliver):
+    times = [datetime.min, datetime.max, None]
+    rows = [message("a", "incoming", "1", "", moment) for moment in times]
+    assert column(deliver(stream_threads, messages=rows), "received_at", "position") == times
+
+
+def test_a_file_with_an_old_date_is_not_passed_over(deliver, tmp_path):
+    row = message("a", "incoming", "1", "", at("09:00"))
+    deliver(stream_inbox, messages=[row], contacts=[])
+    (first,) = tmp_path.glob("in/messages.parquet/*")
+    first.with_name("old.parquet").write_bytes(first.read_bytes())
+    os.utime(first.with_name("old.parquet"), (0, 1_000_000))
+    assert column(deliver(stream_inbox), "unread_count") == [2]
 
 
 def test_a_late_reply_lowers_the_new_count(deliver):
@@ -195,7 +308,7 @@ def test_a_send_is_recorded_whichever_half_comes_first(spark, deliver, tmp_path,
     assert column(deliver(stream_live_inbox, **halves), "truly_new_count") == [0]
     log = MessageLog(TableSet(spark, str(tmp_path / "out")))
     assert bag(log.read()) == bag([question, message("b", "outgoing", "1", "!", at("10:00"))])
-    assert log.tables.read("feed").isEmpty()
+    assert read_feed(live_views(spark, log.tables.location), frame(spark, "contacts", [])).isEmpty()
 
 
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_reply(deliver):

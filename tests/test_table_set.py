@@ -1,4 +1,4 @@
-"""Tables that take upserts and are published together."""
+"""Tables whose changes are published together."""
 
 import random
 from pathlib import Path
@@ -6,10 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from inboxframe.session import settings
-from inboxframe.sources import table_set
-from inboxframe.sources.table_set import TableSet
-from tests.support import bag, frame
+from inboxframe.sources.table_set import TableSet, is_among
+from tests.support import bag, frame, rows_scanned
 
 
 @pytest.fixture
@@ -21,54 +19,33 @@ def reopened(tables):
     return TableSet(tables.spark, tables.location)
 
 
-def test_appends_and_upserts_equal_a_list_while_parts_are_merged(spark, tables, monkeypatch):
-    monkeypatch.setattr(table_set, "MAX_PARTS", 3)
-    draw, phones = random.Random(3), ["1", "2", "3", "4", "", None]
+def test_appends_and_exclusions_equal_a_list(spark, tables):
+    draw, phones = random.Random(3), ["1", "2", "it's", "\\${x}é", "", None]
     expected = [(draw.choice(phones), f"first {number}") for number in range(3000)]
     tables.append("names", frame(spark, "contacts", expected).coalesce(1))
     for change in range(8):
         added = [(draw.choice(phones), f"change {change}") for _ in range(change % 3)]
-        rows = frame(spark, "contacts", added).coalesce(1)
-        replaced = draw.sample(phones, change % 2)
-        if replaced:
-            keys = frame(spark, "contacts", [(phone, None) for phone in replaced]).drop("name")
-            tables.upsert("names", rows, replacing=tables.key_set(keys))
-        else:
-            tables.append("names", rows)
+        replaced = [phones[change % 5]] * (change != 5)
+        tables.exclude("names", is_among("phone_number", replaced))
+        tables.append("names", frame(spark, "contacts", added).coalesce(1))
         tables.commit()
         expected = [row for row in expected if row[0] not in replaced] + added
         assert bag(reopened(tables).read("names")) == bag(expected)
-    assert len(tables.folders_in_use()) <= 2 * 3
     assert all(Path(folder).is_dir() for folder in tables.folders_in_use())
 
 
-def test_accumulating_touches_only_the_keys_of_the_new_rows(spark, tables):
-    for rows in ([("1", "b"), ("2", "b"), (None, "b")], [("1", "a"), (None, "c")]):
-        added = frame(spark, "contacts", rows)
-        touched = tables.accumulate("names", added, ["phone_number"], name=F.max("name"))
-    assert bag(tables.read("names", only=touched)) == bag([("1", "b"), (None, "c")])
-    assert bag(tables.read("names")) == bag([("1", "b"), ("2", "b"), (None, "c")])
-
-
-def rows_scanned(rows):
-    """Run a DataFrame and count the rows that its file scans decoded."""
-    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        rows.collect()
-        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName())
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
-
-
-@pytest.mark.parametrize(
-    ("key", "wanted", "count"), [("md5(string(id))", "n % 9973 = 5", 21), ("id", "n < 900", 900)]
-)
-def test_a_lookup_skips_nearly_all_stored_rows(spark, tables, key, wanted, count):
-    rows = spark.range(200_000, numPartitions=1).selectExpr(f"{key} AS key", "id AS n")
-    for share in (rows, rows.where("n < 10")):
-        tables.accumulate("totals", share.coalesce(1), ["key"], n=F.max("n"))
-    found = tables.read("totals", only=tables.key_set(rows.where(wanted).select("key")))
-    assert rows_scanned(found) < 12_000
-    assert found.count() == count
+def test_only_rows_with_new_keys_are_appended_as_missing(spark, tables):
+    for rows in ([("1", "a"), (None, "a")], [("1", "b"), ("2", "b"), (None, "b")]):
+        added = tables.append_missing("names", frame(spark, "contacts", rows), ["phone_number"])
+    assert bag(added) == bag([("2", "b")])
+    assert bag(tables.read("names")) == bag([("1", "a"), (None, "a"), ("2", "b")])
+
+
+def test_a_lookup_skips_nearly_all_rows_of_a_sorted_table(spark, tables):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("md5(string(id)) AS key")
+    found = tables.overwrite("keys", rows, ["key"]).where(F.col("key") == F.md5(F.lit("5")))
+    assert rows_scanned(found) <= 1000
+    assert found.count() == 1
 
 
 def test_changes_show_to_others_only_after_the_commit_and_together(spark, tables):
