@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from inboxframe.distributed.ranking import checked_limit
 from inboxframe.functions.display import NO_TIME
-from inboxframe.functions.messages import direction_counts, has_phone, is_dated, is_unread_incoming
+from inboxframe.functions.messages import (
+    direction_counts,
+    has_phone,
+    is_dated,
+    is_incoming,
+    is_outgoing,
+    is_unread_incoming,
+)
+from inboxframe.functions.segments import is_wide, segment_count
 from inboxframe.functions.times import day_of, month_label
 from inboxframe.operators.contacts import with_contact_name
 
@@ -108,3 +116,19 @@ def _month_period(day: Column) -> Column:
 
 def _total_period() -> Column:
     return _period("total", F.lit("all"))
+
+
+def segment_usage(messages: DataFrame) -> DataFrame:
+    """Per number, direction and month: its texts, the wide ones among them, and their segments."""
+    text, wide = F.col("message"), F.col("is_wide")
+    month_start = F.trunc(day_of(F.col("received_at")), "month").alias("month_start")
+    return (
+        messages.where(text.isNotNull() & (is_incoming() | is_outgoing()))
+        .withColumn("is_wide", is_wide(text))
+        .groupBy("phone_number", "direction", month_start)
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(wide).alias("wide_count"),
+            F.sum(segment_count(text, wide)).alias("segment_count"),
+        )
+    )

@@ -8,11 +8,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inboxframe.plans import conversations, inbox, predictions, steps, threads, updates
+from inboxframe.plans import conversations, erasure, inbox, predictions, steps, threads, updates
 
 THREAD_PHONE = "+15550000004"
 MARK_READ_PHONE = "+110010"
 SEARCH_TERM = "invoice"
+ERASED_NAME = "Plumber"
+ERASED_PHONE = "+110010"
 
 NOW = datetime(2024, 4, 1)
 FIRST_DAY = date(2023, 10, 1)
@@ -56,6 +58,11 @@ def archive_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.archive_log(spark, data_dir, cut=ARCHIVE_CUT)
 
 
+def erase_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a copy of all tables loses without ``ERASED_NAME`` and ``ERASED_PHONE``."""
+    return erasure.erase_contact(spark, data_dir, names=[ERASED_NAME], phones=[ERASED_PHONE])
+
+
 def stamp_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with everything read at ``NOW``."""
     return steps.stamp_now(spark, data_dir, NOW)

@@ -20,6 +20,11 @@ def top_contacts_by_month(
     return traffic.top_contacts_by_month(messages, contacts, limit)
 
 
+def segment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State per conversation and month how many carrier segments its texts took."""
+    return traffic.segment_usage(read_messages(spark, data_dir))
+
+
 def approx_active_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the daily, weekly and 30-day active conversations for every day."""
     return estimates.active_conversations(read_messages(spark, data_dir))

@@ -1,5 +1,6 @@
 """What the exact traffic jobs return, in DuckDB SQL."""
 
+from inboxframe.functions.segments import NARROW_BEYOND_ASCII
 from inboxframe.plans.shared_sql import DIRECTION_COUNTS, name_of
 
 TRAFFIC_ROLLUP = f"""
@@ -31,3 +32,20 @@ SELECT month_start,
              AND month_start = own.month_start - INTERVAL 1 MONTH
        ), 0) AS previous_count
 FROM monthly own QUALIFY position <= 10"""
+
+# A long text is laid out character by character. One that would straddle two segments moves on.
+SEGMENT_USAGE = rf"""
+WITH measured AS (
+    SELECT *, NOT regexp_full_match(message, '[\n\r\f -_a-~{NARROW_BEYOND_ASCII}]*') AS is_wide,
+           if(is_wide, 67, 153) AS chained,
+           [1 + if(is_wide, ord(letter) > 65535, contains(chr(12) || '^{{}}[]~|\€', letter))::INT
+            FOR letter IN regexp_extract_all(message, '(?s).')] AS units
+    FROM messages WHERE message IS NOT NULL AND direction IN ('incoming', 'outgoing')
+)
+SELECT phone_number, direction, date_trunc('month', received_at)::DATE AS month_start,
+       count(*) AS message_count, count(*) FILTER (is_wide) AS wide_count,
+       sum(CASE WHEN coalesce(list_sum(units), 0) <= if(is_wide, 70, 160) THEN 1 ELSE ceil(
+           list_reduce(units, lambda used, size:
+               used + size + (used % chained + size > chained)::INT) / chained
+       ) END)::BIGINT AS segment_count
+FROM measured GROUP BY ALL"""
