@@ -1,23 +1,30 @@
 """Personal data, found by bootstrapped contextual extraction and replaced by placeholders.
 
-E-mail and IP addresses, card and phone numbers are recognised by their form. The words around
-these seeds are patterns, and patterns and entities form a graph. A pattern is trusted if the
-entities in its slot are mostly personal data, and an unknown identifier is personal data if it
-mostly stands in trusted patterns. Discoveries vouch for further patterns in the next iteration.
+E-mail and IP addresses, card and phone numbers and secret keys are recognised by their form. The
+words around these seeds are patterns, and patterns and entities form a graph. A pattern is trusted
+if the entities in its slot are mostly personal data, and an unknown identifier is personal data if
+it mostly stands in trusted patterns. Discoveries vouch for further patterns in the next iteration.
+
+Last, a trusted pattern whose words are followed by personal data nearly wherever they occur claims
+whatever else follows them. That finds PINs and plain words, which nothing about them gives away.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import materialize
-from inboxframe.distributed.joins import join_salted, lookup
+from inboxframe.distributed.joins import join_salted, lookup, matching
 from inboxframe.llm.corpus import adds_columns, text_or_empty
 from inboxframe.llm.expressions import excerpt, let, running, text_blocks
-from inboxframe.llm.pii_mentions import KINDS, TELLTALE, mentions
+from inboxframe.llm.pii_mentions import KINDS, SLOT, TELLTALE, claims, leading_cues, mentions
 
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
+# Up to this many cues are first looked for as plain text, which rules out most documents cheaply.
+FEW_CUES = 16
 
 _ROW_KEY = ["doc_id", "text_hash"]
 
@@ -38,42 +45,48 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Positions count code points from 0 and the end is exclusive. Spans are ordered by start and
     then as in ``KINDS``, and those of different kinds may overlap. Texts are searched whole, and
     a null or empty one has no spans. Every row is returned, even if its ``doc_id`` is null or
-    repeats. Copies of a text add no evidence, since the graph counts distinct entities.
+    repeats, and an empty table stays empty. Copies of a text earn no pattern trust, since the graph
+    counts distinct entities. Other columns pass through, unless one is named ``spans``.
     """
-    is_suspect = text_or_empty().rlike(TELLTALE)
-    suspects = docs.where(is_suspect).withColumn("text_hash", F.xxhash64("text"))
-    found = materialize(suspects.select(*_ROW_KEY, F.inline(mentions(F.col("text")))), "mentions")
-    discovered = lookup(found.where(~F.col("is_certain")), discover(found, bootstrap), ["instance"])
+    has_telltale = text_or_empty().rlike(TELLTALE)
+    found = _keyed(docs.where(has_telltale)).select(*_ROW_KEY, F.inline(mentions(F.col("text"))))
+    found = materialize(found, "mentions")
+    known, patterns = discover(found, bootstrap)
+    discovered = lookup(found.where(~F.col("is_certain")), known, ["instance"])
     accepted = found.where("is_certain").unionByName(
         discovered.where(F.isnotnull("confidence")).select(found.columns)
     )
+    claimed, may_be_claimed = _claimed(docs, accepted, patterns, bootstrap)
     ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end")))
-    spans = accepted.groupBy(_ROW_KEY).agg(F.transform(ordered, _named).alias("spans"))
-    # Texts without a telltale character bypass the join, so they are never shuffled.
+    placed = accepted.select(claimed.columns).union(claimed)
+    spans = placed.groupBy(_ROW_KEY).agg(F.transform(ordered, _named).alias("spans"))
+    # Texts that can have no span bypass the join, so they are never shuffled.
+    is_suspect, spans = has_telltale | may_be_claimed, materialize(spans, "spans")
     return (
-        join_salted(suspects, materialize(spans, "spans"), _ROW_KEY, "left", like=found)
+        join_salted(_keyed(docs.where(is_suspect)), spans, _ROW_KEY, "left", like=found)
         .unionByName(docs.where(~is_suspect), allowMissingColumns=True)
         .withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
     )
 
 
-def discover(found: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """The uncertain entities among ``mentions`` that prove personal: ``instance``, ``confidence``.
+def discover(found: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tuple[DataFrame, DataFrame]:
+    """The uncertain entities among ``mentions`` that prove personal, and the trusted patterns.
 
-    Confidences only ever rise, so the iterations stop early once nothing has changed.
+    They come as ``instance`` and ``confidence``, and as ``pattern`` and ``precision``. Confidences
+    only ever rise, so the iterations stop early once nothing has changed.
     """
     contexts = materialize(found.select("instance", "is_certain", "cues").distinct(), "contexts")
     uses = contexts.withColumn("pattern", F.explode_outer("cues"))
     edges = materialize(uses.drop("cues").where(F.isnotnull("pattern")).distinct(), "edges")
     known = contexts.select("instance", F.lit(0.0).alias("confidence")).limit(0)
-    total = 0.0
+    patterns, total = edges.select("pattern", F.lit(0.0).alias("precision")).limit(0), 0.0
     for _ in range(bootstrap.iterations):
         patterns = materialize(_trusted_patterns(edges, known, bootstrap), "patterns")
         known = materialize(_vouched_for(uses, patterns, bootstrap), "instances")
         before, total = total, known.agg(F.zeroifnull(F.sum("confidence"))).first()[0]
         if round(total - before, 6) == 0:
             break
-    return known
+    return known, patterns
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -94,6 +107,45 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, rebuilt).otherwise(text)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text_hash", F.xxhash64("text"))
+
+
+def _claimed(
+    docs: DataFrame, accepted: DataFrame, patterns: DataFrame, bootstrap: Bootstrap
+) -> tuple[DataFrame, Column]:
+    """The spans that telling patterns claim, and a condition that all their documents meet.
+
+    Among identifiers alone, even a pattern like ``the {}`` may be trusted. So the words of each
+    are counted over the whole corpus and set against the accepted mentions that follow them.
+    """
+
+    def as_cues(rows: DataFrame) -> DataFrame:
+        leading = rows.where(F.col("pattern").endswith(SLOT))
+        return leading.select(F.left("pattern", F.length("pattern") - len(SLOT)).alias("cue"))
+
+    cues, every_cue = as_cues(patterns), F.explode(leading_cues(F.col("text"))).alias("cue")
+    hits = matching(as_cues(accepted.select(F.explode("cues").alias("pattern"))), cues)
+    uses = matching(docs.where(_may_have(cues)).select(every_cue), cues)
+    hits, uses = (rows.groupBy("cue").count() for rows in (hits, uses))
+    shares = hits.toDF("cue", "hits").join(uses, "cue")
+    telling = shares.where(F.col("hits") >= bootstrap.min_confidence * F.col("count"))
+    telling = materialize(telling.select("cue"), "telling-cues")
+    texts = _keyed(docs.where(may_have := _may_have(telling)).select("doc_id", "text"))
+    cued = matching(texts.select(*_ROW_KEY, every_cue), telling).groupBy(_ROW_KEY)
+    cued = materialize(cued.agg(F.collect_set("cue").alias("cues")), "cued")
+    spans = F.inline(claims(F.col("text"), F.col("cues")))
+    claimed = join_salted(texts, cued, _ROW_KEY, "inner").select(*_ROW_KEY, spans)
+    return claimed.drop("value"), may_have
+
+
+def _may_have(cues: DataFrame) -> Column:
+    first = [row.cue for row in cues.take(FEW_CUES + 1)]
+    if len(first) > FEW_CUES or not first:
+        return F.lit(bool(first))
+    return let(F.lower(text_or_empty()), lambda text: reduce(or_, map(text.contains, first)))
+
+
 def _trusted_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """A pattern's ``precision`` is the mean confidence of its entities and one imagined miss."""
     confidence = F.when(F.col("is_certain"), 1.0).otherwise(F.col("confidence"))

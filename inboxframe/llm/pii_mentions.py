@@ -16,8 +16,9 @@ from inboxframe.llm.corpus import count_matches
 from inboxframe.llm.expressions import excerpt, let, running, text_blocks
 
 CONTEXT_CHARS = 48
+# Tokens this long, with one of these characters, look like identifiers and become candidates. Every
+# seed has such a character too. All other tokens are found by ``claims``.
 MIN_CANDIDATE_CHARS = 6
-# Every seed and every candidate has one of these characters.
 TELLTALE = "[0-9@_]"
 # Groups of digits, the same after a dialling code, or letters and digits joined by single marks.
 CANDIDATE = (
@@ -26,6 +27,7 @@ CANDIDATE = (
     r"|[\p{L}\p{N}_]++(?:[.@/+-][\p{L}\p{N}_]++)*+)"
 )
 DISCOVERED = "identifier"
+SLOT = "{}"
 
 _GAP = r"[^\p{L}\p{N}]{0,4}"
 
@@ -54,7 +56,7 @@ def _is_card_number(number: Column) -> Column:
     return count_matches(number, "[0-9]").between(14, 19) & (checksum % 10 == 0)
 
 
-SEED_KINDS = (
+BASE_KINDS = (
     SeedKind(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -68,6 +70,13 @@ SEED_KINDS = (
         lambda number: count_matches(number, "[0-9]").between(10, 15),
     ),
 )
+# Keys and tokens: a long unbroken run that mixes letters and digits, as no word or number does.
+SECRET = SeedKind(
+    "secret",
+    r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{32,}+",
+    lambda run: count_matches(run, "[0-9][A-Za-z]|[A-Za-z][0-9]") >= 3,
+)
+SEED_KINDS = (*BASE_KINDS, SECRET)
 KINDS = (*(kind.name for kind in SEED_KINDS), DISCOVERED)
 
 
@@ -87,6 +96,23 @@ def mentions(text: Column) -> Column:
     return let(text_blocks(text), lambda blocks: F.transform(found, _described_in(blocks)))
 
 
+def leading_cues(text: Column) -> Column:
+    """For every place between words, the patterns of one and of two words that end there."""
+
+    def with_pairs(units: Column) -> Column:
+        pairs = F.transform(units, lambda unit, at: F.concat(F.get(units, at - 1), unit))
+        return F.concat(units, pairs)
+
+    return let(F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}++{_GAP}"), 0), with_pairs)
+
+
+def claims(text: Column, cues: Column) -> Column:
+    """The tokens right after any of some ``leading_cues`` that are no candidates by their looks."""
+    quoted = F.array_join(F.transform(cues, lambda cue: F.printf(F.lit(r"\Q%s\E"), cue)), "|")
+    pattern = F.concat(F.lit(r"(?iu)(?<=(?<!\p{L})(?:"), quoted, F.lit(f")){CANDIDATE}"))
+    return _matches(text, pattern, lambda token: ~_is_candidate(token), KINDS.index(DISCOVERED))
+
+
 def _is_candidate(token: Column) -> Column:
     return (F.length(token) >= MIN_CANDIDATE_CHARS) & token.rlike(TELLTALE)
 
@@ -95,7 +121,9 @@ def _is_seed(match: Column) -> Column:
     return match["rank"] < len(SEED_KINDS)
 
 
-def _matches(text: Column, pattern: str, is_valid: Callable[[Column], Column], rank: int) -> Column:
+def _matches(
+    text: Column, pattern: Column | str, is_valid: Callable[[Column], Column], rank: int
+) -> Column:
     """The valid ones of the leftmost, non-overlapping matches.
 
     SQL gives matches but not their positions, so the lengths of gaps and matches are summed up.
@@ -151,6 +179,6 @@ def _cues(context: Column) -> Column:
     def after(count: int) -> Column:
         return F.regexp_substr(context[1], F.lit(rf"^(?:{_GAP}\p{{L}}++){{{count}}}"))
 
-    slot = F.lit("{}")
+    slot = F.lit(SLOT)
     shapes = ((before(1), slot), (before(2), slot), (before(1), slot, after(1)), (slot, after(2)))
     return F.array_compact(F.array(*(F.concat(*shape) for shape in shapes)))

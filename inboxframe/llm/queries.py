@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from inboxframe.llm import bpe, minhash, mixing, whitening
 from inboxframe.llm.corpus import read_corpus
 from inboxframe.llm.pii import find_personal_data
-from inboxframe.llm.pii_mentions import DISCOVERED, SEED_KINDS
+from inboxframe.llm.pii_mentions import BASE_KINDS, DISCOVERED, SECRET
 from inboxframe.llm.quality_classifier import score_quality
 from inboxframe.llm.quality_rules import apply_quality_rules
 from inboxframe.llm.simhash import near_duplicate_groups
@@ -58,13 +58,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         items = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
         return F.array_join(items, ",")
 
-    seeds = F.filter("spans", lambda span: span["kind"] != DISCOVERED)
+    base_kinds = [kind.name for kind in BASE_KINDS]
+    seeds = F.filter("spans", lambda span: span["kind"].isin(base_kinds))
     return find_personal_data(_texts(spark, data_dir)).select(
         "doc_id",
-        *(count(kind.name) for kind in SEED_KINDS),
+        *map(count, base_kinds),
         F.sha2(listed(seeds), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
         count(DISCOVERED),
+        count(SECRET.name),
     )
 
 

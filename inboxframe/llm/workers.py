@@ -1,12 +1,7 @@
 """Running NumPy and Arrow code in Spark's Python workers, a bounded slice of rows at a time."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from inboxframe.distributed.checkpoints import session_scratch
-from inboxframe.sources.folders import Folder
+from inboxframe.distributed.shipping import ship_package
 
 SLICE_BYTES = 1 << 21
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -26,26 +20,11 @@ def prepare_workers(spark: SparkSession) -> None:
 
     By default a batch has 64 MB, and every Python step holds several, within the JVM and without.
     """
-    _ship_package(spark)
+    ship_package(spark)
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
-@cache
-def _ship_package(spark: SparkSession) -> None:
-    """Make this package importable on all executors, including those that start later."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():  # It was submitted as an archive, which Spark distributes itself.
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    folder, name = Folder(spark, session_scratch(spark)), f"{package.name}-{uuid.uuid4().hex}.zip"
-    folder.publish(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.qualified()}/{name}")
-
-
 def map_column(
     rows: DataFrame,
     column: str,

@@ -162,3 +162,20 @@ def merkle_proofs(documents, fan_in=16):
             subroot, lower = merkle_path([leaf for *_, leaf in tree], at, fan_in)
             proofs.append((doc_id, leaf, subroot, root, tuple(lower + upper)))
     return proofs
+
+
+def bootstrapped(contexts, iterations, min_confidence, min_support):
+    """For (entity, is a seed, patterns) triples: the scores of discoveries and of patterns."""
+    seeds, known, trusted = {entity: 1 for entity, is_seed, _ in contexts if is_seed}, {}, {}
+    for _ in range(iterations):
+        for pattern in {pattern for *_, cues in contexts for pattern in cues}:
+            entities = {entity for entity, _, cues in contexts if pattern in cues}
+            scores = [score for entity, score in (known | seeds).items() if entity in entities]
+            if len(scores) >= min_support and sum(scores) / (len(entities) + 1) >= min_confidence:
+                trusted[pattern] = sum(scores) / (len(entities) + 1)
+        for unknown in {entity for entity, is_seed, _ in contexts if not is_seed}:
+            around = [cues for entity, _, cues in contexts if entity == unknown]
+            best = [max((trusted.get(cue, 0) for cue in cues), default=0) for cues in around]
+            if sum(best) / len(best) >= min_confidence:
+                known[unknown] = sum(best) / len(best)
+    return known, trusted

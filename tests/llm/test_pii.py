@@ -1,11 +1,14 @@
 """Seeds equal plain regular expressions, and patterns find more. All personal data is made up."""
 
 import random
+import re
+from dataclasses import astuple
 
+import pytest
 from pyspark.sql import functions as F
 
-from inboxframe.llm.pii import Bootstrap, find_personal_data, redacted
-from inboxframe.llm.pii_mentions import DISCOVERED
+from inboxframe.llm.pii import Bootstrap, discover, find_personal_data, redacted
+from inboxframe.llm.pii_mentions import DISCOVERED, mentions
 from inboxframe.session import settings
 from tests.llm import brute_force
 from tests.llm.odd_corpus import ODD_ROWS, runs_python, texts
@@ -81,6 +84,36 @@ def test_a_phone_number_is_not_hidden_by_the_digits_after_it(spark):
     assert redactions(texts(spark, *expected), SEEDS_ONLY) == expected
 
 
+def test_secret_keys_are_seeds_and_their_cue_claims_short_and_plain_ones(spark):
+    keys = [f'token = "{brute_force.sha256(str(number))[:40]}" set' for number in range(20)]
+    mails = [f"Ask the user{number}@example.org and the rest of the team" for number in range(20)]
+    expected = {
+        **dict.fromkeys(keys, 'token = "[SECRET]" set'),
+        'É TOKEN = "4711", token = "sesame"': 'É TOKEN = "[IDENTIFIER]", token = "[IDENTIFIER]"',
+        'Use token = "swordfish".': 'Use token = "[IDENTIFIER]".',
+        'A token of thanks, mytoken = "x"': 'A token of thanks, mytoken = "x"',
+        **dict.fromkeys(mails, "Ask the [EMAIL] and the rest of the team"),
+    }
+    assert redactions(texts(spark, *expected), Bootstrap()) == expected
+
+
+def test_no_generated_key_survives_and_clean_documents_stay(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    result = redactions(docs, Bootstrap())
+    assert any('token = "' in text for text in result)
+    assert not any(re.search("[0-9a-fA-F]{40}", text) for text in result.values())
+    assert all(result[text] == text for text in result if not re.search("[0-9]", text))
+
+
+def test_the_graph_scores_equal_a_plain_iteration(spark):
+    docs, bootstrap = texts(spark, *chain_of_evidence()), Bootstrap()
+    found = docs.select(F.inline(mentions(F.col("text")))).checkpoint()
+    contexts = {(row.instance, row.is_certain, tuple(row.cues)) for row in found.collect()}
+    expected = brute_force.bootstrapped(contexts, *astuple(bootstrap))
+    for scores, plain in zip(discover(found, bootstrap), expected):
+        assert dict(row[:2] for row in scores.collect()) == pytest.approx(plain, abs=1e-5)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = find_personal_data(odd_docs).collect()
     assert bag([(*row[:5], *row.spans, row.text_hash) for row in rows]) == bag(

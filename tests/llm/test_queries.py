@@ -33,8 +33,8 @@ def expected_reports():
         "bpe_round_trip": [(len(ids), sha256(packed(ids)), sha256(library.decode(ids)))] * 2
         + [(0, nothing, nothing)],
         "source_mix": [(8, 16, 16.0, 8, 1)] * 2 + [(0, 16, 16.0, 0, 1)],
-        "personal_data": [(1, 0, 0, 0, sha256("email:10:25"), "email:10:25", 0)] * 2
-        + [(0, 0, 0, 0, nothing, "", 0)],
+        "personal_data": [(1, 0, 0, 0, sha256("email:10:25"), "email:10:25", 0, 0)] * 2
+        + [(0, 0, 0, 0, nothing, "", 0, 0)],
         "repeated_passages": [(57, 0, 0, sha256(TEXT)), (57, 57, 1, nothing), (0, 0, 0, nothing)],
         "line_quality": [(8, 48, 0, 0, 0, True, False, 0, 0.0)] * 2
         + [(0, 0, 0, 0, 0, True, False, 0, 0.0)],
