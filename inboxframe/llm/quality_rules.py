@@ -3,6 +3,7 @@
 Everything is a SQL expression over one row, so the corpus is read once and never shuffled.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,33 +17,22 @@ SENTENCE_MARK = "[.!?…。！？؟।]"
 LINE_ENDING = rf"""(?:{SENTENCE_MARK}|[:;])[\s"')\]»”’」]*+\z"""
 NOISE = r"[#*$%&<>^~=]|[!?]{2,}"
 MENU_SEPARATOR = r"\||\s[>/›•·]\s"
-# What the links and buttons of web pages say.
+# What the links and buttons of web pages say, in English, German, French and Spanish.
 NAVIGATION_LABELS = (
-    "back to top",
-    "click here",
-    "log in",
-    "next page",
-    "previous page",
-    "read more",
-    "share this",
-    "sign in",
-    "sign up",
-    "skip to content",
+    *("back to top", "click here", "log in", "next page", "previous page", "read more"),
+    *("share this", "sign in", "sign up", "skip to content"),
+    *("anmelden", "hier klicken", "nach oben", "nächste seite", "weiterlesen"),
+    *("cliquez ici", "haut de page", "lire la suite", "page suivante", "se connecter"),
+    *("haz clic aquí", "iniciar sesión", "leer más", "página siguiente", "volver arriba"),
 )
-# What the notices at the edges of web pages say.
+# What the notices at the edges of web pages say, in the same languages.
 BOILERPLATE_PHRASES = (
-    "all rights reserved",
-    "cookie policy",
-    "enable javascript",
-    "general public license",
-    "licensed under",
-    "lorem ipsum",
-    "privacy policy",
-    "subscribe to our newsletter",
-    "terms of service",
-    "terms of use",
-    "use cookies",
-    "uses cookies",
+    *("all rights reserved", "cookie policy", "enable javascript", "general public license"),
+    *(r"licensed under (?:cc\b|.*licen[cs]e)", "lorem ipsum", "privacy policy"),
+    *("subscribe to our newsletter", "terms of (?:service|use)", "uses? cookies"),
+    *("alle rechte vorbehalten", "datenschutzerklärung", "verwendet cookies"),
+    *("politique de confidentialité", "tous droits réservés", "utilise des cookies"),
+    *("política de privacidad", "todos los derechos reservados", "utiliza cookies"),
 )
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -50,8 +40,13 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The thresholds for lines, and then those for documents."""
+    """The rules for lines, and then those for documents.
 
+    Labels and phrases are regular expressions in lower case. A label has to be the whole line.
+    """
+
+    navigation_labels: Sequence[str] = NAVIGATION_LABELS
+    boilerplate_phrases: Sequence[str] = BOILERPLATE_PHRASES
     min_unfinished_line_chars: int = 100
     max_noise_share: float = 0.1
     max_menu_item_chars: int = 30
@@ -80,7 +75,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     - ``n_repeat_words``, the words in a window of words that occurs twice or more.
 
     A null text counts as empty and is rejected as too short. Every row is judged alone and whole,
-    whatever its length and its other columns, so repeated rows get equal verdicts.
+    whatever its length, so repeated rows get equal verdicts and an empty table stays empty. Other
+    columns pass through, null or not, unless they are named like a result.
     """
     rows = docs.withColumn("_text", text_or_empty())
     rows = with_fields(rows, _statistics(F.col("_text"), rules.repeat_window))
@@ -106,8 +102,8 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
     is_short = length <= rules.max_notice_chars
     separators_of_menu = F.greatest(F.lit(2), length / rules.max_menu_item_chars - 1)
     is_menu = count_matches(line, MENU_SEPARATOR) >= separators_of_menu
-    is_label = is_short & line.rlike(rf"(?iU)^\W*+(?:{'|'.join(NAVIGATION_LABELS)})\W*+\z")
-    is_notice = is_short & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
+    is_label = is_short & line.rlike(rf"(?iU)^\W*+{_any_of(rules.navigation_labels)}\W*+\z")
+    is_notice = is_short & F.lower(line).rlike(rf"(?<![a-z]){_any_of(rules.boilerplate_phrases)}")
     noise = F.length(F.array_join(F.regexp_extract_all(line, F.lit(NOISE), 0), ""))
     is_noisy = noise > F.greatest(F.lit(2), length * rules.max_noise_share)
     is_cut_off = (length >= rules.min_unfinished_line_chars) & line.rlike(SENTENCE_MARK)
@@ -119,6 +115,10 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
     )
 
 
+def _any_of(patterns: Sequence[str]) -> str:
+    return f"(?:{'|'.join(patterns) or '(?!)'})"
+
+
 def _cleaned(text: Column, rules: QualityRules) -> Column:
     def distinct_if_blank(line: Column, index: Column) -> Column:
         return F.when(line.rlike(WORD), line).otherwise(F.concat_ws("\n", line, index))

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from inboxframe.llm.quality_rules import STATISTICS, apply_quality_rules, line_fault
+from inboxframe.llm.quality_rules import STATISTICS, QualityRules, apply_quality_rules, line_fault
 from tests.llm import brute_force
 from tests.llm.odd_corpus import ODD_ROWS, prose, runs_python, texts
 from tests.support import column
@@ -17,6 +17,10 @@ def test_each_rule_catches_its_lines(spark):
         "» Read more...": "navigation",
         "This site uses cookies.": "boilerplate",
         "© 2020 Example. All Rights Reserved.": "boilerplate",
+        "Alle Rechte vorbehalten.": "boilerplate",
+        "TOUS DROITS RÉSERVÉS.": "boilerplate",
+        "Licensed under the MIT License.": "boilerplate",
+        "The doctor is licensed under state law.": None,
         "BUY!! NOW!! CHEAP!!": "punctuation",
         "one### two$$$ three%%%.": "punctuation",
         "A heading": "punctuation",
@@ -33,6 +37,29 @@ def test_each_rule_catches_its_lines(spark):
     assert dict(faults.collect()) == expected
 
 
+def test_phrases_can_be_replaced(spark):
+    rules = QualityRules(navigation_labels=(), boilerplate_phrases=["tutti i diritti"])
+    lines = texts(spark, "Tutti i diritti riservati.", "All rights reserved.", "Read more.")
+    faults = lines.select(line_fault(F.col("text"), rules).alias("fault"))
+    assert column(faults, "fault") == ["boilerplate", None, None]
+
+
+def test_cleaning_and_verdicts_equal_a_plain_loop(spark):
+    good, bad = [prose(seed, words=10) for seed in range(12)], ["A heading", "A | B | C.", "#" * 90]
+    draw = random.Random(1)
+    drawn = [draw.choices([*good, *bad * 2, "", " "], k=1 + size % 12) for size in range(400)]
+    rows = apply_quality_rules(texts(spark, *map("\n".join, drawn))).collect()
+    for lines, row in zip(drawn, rows, strict=True):
+        left = []
+        for line in lines:
+            if not line.strip() or line not in [*bad, *left]:
+                left.append(line)
+        n_words, *_, n_repeated = brute_force.text_statistics(row.text)
+        is_sound = n_words >= 20 and 100 * n_repeated <= 30 * n_words
+        assert (row.clean_text, row.n_removed_lines) == ("\n".join(left), len(lines) - len(left))
+        assert row.kept == (is_sound and 2 * len(row.clean_text) >= len(row.text))
+
+
 def test_bad_and_repeated_lines_go_and_blank_ones_stay(spark):
     first, second = prose(1, words=30), prose(2, words=30)
     text = f"Home | News | About\n{first}\n\nThanks.\n\n{second}\nThanks."
