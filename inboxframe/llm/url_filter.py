@@ -1,21 +1,25 @@
 """Allowing or blocking URLs: by explicit rules first, and by a trained model for all the rest."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from inboxframe.llm.corpus import adds_columns, ascii_lower
+from inboxframe.distributed.checkpoints import materialize
+from inboxframe.distributed.joins import lookup
+from inboxframe.llm.corpus import adds_columns, ascii_lower, count_matches, uniform_draw
 
 ALLOW, BLOCK = "allow", "block"
 NGRAM_LENGTHS = (3, 4, 5)
 HASHED_FEATURES = 1 << 16
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_PARTS = ["host", "path"]
 
 
 @dataclass(frozen=True)
@@ -30,12 +34,12 @@ class UrlRule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {self.verdict!r}")
 
-    def __str__(self) -> str:
-        return self.host + self.path
 
-    def fits(self, host: Column, path: Column) -> Column:
-        """Whether the rule applies."""
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
+def rule_table(spark: SparkSession, rules: Sequence[UrlRule]) -> DataFrame:
+    """Rules as the table that ``judge_urls`` takes."""
+    listed = F.lit(json.dumps([asdict(rule) for rule in rules]))
+    parsed = F.from_json(listed, "array<struct<verdict:string,host:string,path:string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def train_url_model(labelled: DataFrame, regularization: float = 0.001) -> LogisticRegressionModel:
@@ -48,42 +52,88 @@ def train_url_model(labelled: DataFrame, regularization: float = 0.001) -> Logis
     if tuple(examples.agg(F.min("label"), F.max("label")).first()) != (0.0, 1.0):
         raise ValueError("A URL model needs examples of both blocked and allowed URLs")
     learner = LogisticRegression(regParam=regularization, standardization=False, maxIter=30)
-    return learner.fit(_with_features(examples))
+    return learner.fit(_with_features(_with_parts(examples)))
 
 
 @adds_columns(reads=["url"], writes=["host", "path", "rule", "verdict", "block_probability"])
 def judge_urls(
     pages: DataFrame,
     model: LogisticRegressionModel,
-    rules: Sequence[UrlRule] = (),
+    rules: DataFrame | None = None,
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Give every ``url`` a ``verdict``, in one pass and without a shuffle.
+    """Give every ``url`` a ``verdict``, by a table of ``UrlRule`` rows or else by the model.
 
     The ``host`` follows the first ``://``, with A to Z in lower case, and the ``path`` runs from
     there to the query or fragment. Both are empty if the URL is null or has no ``://``. The
-    longest ``rule`` that fits decides, and of equally long ones the first. Without one, the URL
-    is blocked if its ``block_probability`` is above the threshold. Rows are judged alone and
-    whole, so repeated rows repeat, and other columns pass through.
+    longest ``rule`` that fits decides, and of equally long ones a blocking one. Without a rule, the
+    URL is blocked if its ``block_probability`` is above the threshold. Rules with a null or an
+    unknown verdict are ignored. Rows are judged alone and whole, so repeated rows repeat and an
+    empty table stays empty. Other columns pass through unless they are named like a result.
     """
-    host, path = F.col("host"), F.col("path")
-    by_precedence = sorted(rules, key=lambda rule: -len(str(rule)))
-    names = (F.when(rule.fits(host, path), str(rule)) for rule in by_precedence)
-    verdicts = (F.when(rule.fits(host, path), rule.verdict) for rule in by_precedence)
+    pages = _with_parts(pages)
+    rules = rule_table(pages.sparkSession, []) if rules is None else rules
+    ruled = lookup(pages, _deciding_rules(pages, rules), _PARTS)
     predicted = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return (
-        model.transform(_with_features(pages))
+        model.transform(_with_features(ruled))
         .withColumn("block_probability", vector_to_array(F.col("probability"))[1])
-        .withColumn("rule", F.coalesce(*names, F.lit(None).cast("string")))
-        .withColumn("verdict", F.coalesce(*verdicts, predicted))
+        .withColumn("verdict", F.coalesce("verdict", predicted))
     )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def held_out_quality(labelled: DataFrame, share: float = 0.25, seed: int = 0) -> Row:
+    """The ``recall`` and ``precision`` of blocking, on a share of hosts left out of training."""
+    is_held_out = uniform_draw(seed, "host") < share
+    examples = _with_parts(labelled.select("url", "blocked").dropna())
+    model = train_url_model(examples.where(~is_held_out))
+    is_blocked, should_be = F.col("verdict") == BLOCK, F.col("blocked")
+    caught = F.count_if(is_blocked & should_be)
+    recall = F.try_divide(caught, F.count_if(should_be)).alias("recall")
+    precision = F.try_divide(caught, F.count_if(is_blocked)).alias("precision")
+    return judge_urls(examples.where(is_held_out), model).agg(recall, precision).first()
+
+
+def _deciding_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` and ``verdict`` of each host and path that has one, by equi-joins alone.
+
+    Every suffix of a host finds the lengths that its rules' paths have, and the path is then looked
+    up at just those lengths. So the work per URL does not grow with the number of rules.
+    """
+    usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
+        ascii_lower(F.col("host")).alias("suffix"), F.col("path").alias("prefix"), "verdict"
+    )
+    rules = usable.dropna().groupBy("suffix", "prefix").agg(F.max("verdict").alias("verdict"))
+    rules = materialize(rules, "url-rules")
+    depth = rules.agg(F.max(count_matches(F.col("suffix"), r"\."))).first()[0] or 0
+    lengths = rules.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    labels = F.sequence(F.lit(1), F.lit(depth + 1))
+    suffixes = F.transform(labels, lambda count: _last_labels(F.col("host"), count))
+    sought = pages.select(*_PARTS, F.explode(F.array_distinct(suffixes)).alias("suffix"))
+    prefixes = F.transform("lengths", lambda length: F.left("path", length))
+    hosted = lookup(sought, lengths, ["suffix"], "inner")
+    probes = hosted.select(*_PARTS, "suffix", F.explode(F.array_distinct(prefixes)).alias("prefix"))
+    rule = F.concat("suffix", "prefix").alias("rule")
+    deciding = (
+        lookup(probes, rules, ["suffix", "prefix"], "inner")
+        .groupBy(_PARTS)
+        .agg(F.max(F.struct(F.length(rule).alias("length"), "verdict", rule)).alias("best"))
+    )
+    return materialize(deciding.select(*_PARTS, "best.rule", "best.verdict"), "ruled-urls")
+
+
+def _last_labels(host: Column, count: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -count)
+
+
+def _with_parts(rows: DataFrame) -> DataFrame:
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    ngrams = (_ngrams(part, length) for part in ("host", "path") for length in NGRAM_LENGTHS)
-    parted = rows.withColumns({"host": ascii_lower(host), "path": path})
+    return rows.withColumns({"host": ascii_lower(host), "path": path})
+
+
+def _with_features(parted: DataFrame) -> DataFrame:
+    ngrams = (_ngrams(part, length) for part in _PARTS for length in NGRAM_LENGTHS)
     hashing = HashingTF(
         inputCol="ngrams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
     )

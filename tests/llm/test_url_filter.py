@@ -1,13 +1,23 @@
 """Rules come first, and the model generalises from its labels. All URLs are made up."""
 
+import random
 from itertools import product
 
 import pyarrow as pa
 import pytest
 
-from inboxframe.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
+from inboxframe.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    UrlRule,
+    held_out_quality,
+    judge_urls,
+    rule_table,
+    train_url_model,
+)
+from inboxframe.session import settings
 from tests.llm.odd_corpus import with_clashing_columns
-from tests.support import column
+from tests.support import AS_IF_LARGE, column
 
 TOPICS = {"casino": True, "pills": True, "library": False, "garden": False, "recipes": False}
 
@@ -28,7 +38,7 @@ def judge(spark):
 
     def run(urls, rules=()):
         pages = with_clashing_columns(table(spark, [(url, None) for url in urls]))
-        return judge_urls(pages, model, rules)
+        return judge_urls(pages, model, rule_table(spark, rules))
 
     return run
 
@@ -53,6 +63,31 @@ def test_the_longest_fitting_rule_overrides_the_model(judge):
     assert judge(expected, rules).select("rule", "verdict").collect() == list(expected.values())
 
 
+def test_a_large_table_of_rules_equals_trying_every_rule(spark, judge):
+    draw = random.Random(2)
+
+    def place():
+        host = ".".join(draw.choices(["a", "b", "ab", "c"], k=draw.randint(1, 4)))
+        return host, "/" + "".join(draw.choices("x/é", k=draw.randrange(5)))
+
+    rules = [UrlRule(draw.choice([ALLOW, BLOCK]), *place()) for _ in range(400)]
+    with settings(spark, AS_IF_LARGE):
+        rows = judge(["x://" + "".join(place()) for _ in range(500)], rules).collect()
+    for row in rows:
+        fitting = [
+            (len(rule.host + rule.path), rule.verdict, rule.host + rule.path)
+            for rule in rules
+            if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)
+        ]
+        assert (row.verdict, row.rule) == max(fitting, default=(0, row.verdict, None))[1:]
+    assert len(rows) == 500
+
+
+def test_paths_alone_decide_on_hosts_that_were_held_out(spark):
+    forms = [f"https://site{number}.example/{number % 7}/%s" for number in range(60)]
+    assert held_out_quality(table(spark, examples(forms))) == (1.0, 1.0)
+
+
 def test_odd_urls_have_a_host_a_path_and_a_verdict(judge):
     expected = {
         None: ("", ""),
