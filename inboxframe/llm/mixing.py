@@ -68,7 +68,8 @@ def draw_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     That is the whole part of its source's rate, plus one with the probability of the fraction.
     The draw is a hash of the seed, id and text, any of which may be null. So reruns agree however
     the rows are partitioned, and repeated rows each count and draw alike. A source that is not
-    among the targets gets no copies.
+    among the targets gets no copies. Texts of any length are counted whole, an empty table stays
+    empty, and other columns pass through unless they are named like a result.
     """
     rates = targets.select("source", "source_size", "target", "rate")
     rate = F.zeroifnull("rate")
@@ -80,7 +81,7 @@ def draw_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
 
 @adds_columns(reads=["doc_id", "text", "source"], writes=[])
 def mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """Every row, unchanged, as many times as ``draw_copies`` decides."""
+    """Every row as often as ``draw_copies`` decides, with all its columns whatever their names."""
     one_per_copy = F.array_repeat(F.lit(True), F.col("copies").cast("int"))
     return draw_copies(docs, targets, seed).withColumn("_copy", F.explode(one_per_copy))
 

@@ -75,7 +75,7 @@ def with_signatures(
 
     A signature is an array of integers and depends on nothing but the whole text, so equal texts
     and repeated rows get equal ones. A null text counts as empty. Nothing is shuffled, and other
-    columns pass through unless they are named like a signature.
+    columns pass through unless they are named like a signature. An empty table stays empty.
     """
     prepare_workers(docs.sparkSession)
     columns = columns or {"text": "signature"}

@@ -74,6 +74,7 @@ def score_quality(
     of its own, and a null ``n_chars`` as the text's length. Repeated rows are all scored, and
     other columns are ignored. So are labels that are null, lack an id or contradict each other.
     Without examples of both classes, every score is the smoothed share of 1 among the labels.
+    An empty table of documents gives an empty result.
     """
     described = with_views(docs.select("doc_id", "text", "lang", "source", "n_chars"))
     draw = uniform_draw(plan.seed, "doc_id", "text").alias("draw")

@@ -46,7 +46,7 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     Documents link if their fingerprints differ in at most ``max_distance`` bits. Texts are read
     whole. A null, empty or blank one has the fingerprint 0 and links like any other. Repeated
     rows and ids are all returned. A null id links too, but names no component, so a component of
-    only such rows has a null id. Other columns are ignored.
+    only such rows has a null id. Other columns are ignored, and an empty table gives no rows.
     """
     return _with_components(_fingerprinted(docs, simhash), simhash).select(
         "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
@@ -57,7 +57,8 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: the one with the least id.
 
-    Null ids come last. Between rows with the same id, hashes of the text and the row decide.
+    Null ids come last. Between rows with the same id, hashes of the text and the row decide. All
+    columns pass through, whatever their names.
     """
     fingerprinted = _fingerprinted(docs, simhash)
     is_first = F.col("first") == _precedence()

@@ -35,7 +35,8 @@ def remove_repeated_passages(
 
     Texts of any length are matched whole and as they came in, and a null one is empty. Repeats
     within a document stay. Rows with the same id are all returned, and none is earlier than
-    another. A row without an id is neither earlier nor later than any. Other columns are ignored.
+    another. A row without an id is neither earlier nor later than any. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     rows, distinct = _with_variants(docs.select(F.col("doc_id").cast("long"), "text"))

@@ -1,9 +1,13 @@
 """Targets follow the weights up to each source's limit, and the copies follow the targets."""
 
+from collections import Counter
+from itertools import cycle
+
 import pytest
 from pyspark.sql import functions as F
 
 from inboxframe.llm import mixing
+from inboxframe.llm.corpus import uniform_draw
 from inboxframe.session import settings
 from tests.llm import brute_force
 from tests.llm.odd_corpus import ODD_ROWS, document, documents, runs_python
@@ -25,6 +29,27 @@ def test_an_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
     assert targets_of(spark, [(10, 5), (100, 2), (890, 1)]) == pytest.approx([30, 300, 670])
 
 
+def test_targets_and_copies_equal_a_plain_computation(spark):
+    rows = [document(at, "w " * (1 + at % 7), f"s{at.bit_length()}") for at in range(500)]
+    docs = documents(spark, rows).withColumn("draw", uniform_draw(0, "doc_id", "text"))
+    sizes = Counter()
+    for _, text, _, source, _ in rows:
+        sizes[source] += len(text.split())
+    free, targets = dict(zip(sorted(sizes), cycle(mixing.DEFAULT_WEIGHTS))), {}
+    while True:
+        per_weight = (sizes.total() - sum(targets.values())) / sum(free.values())
+        if not (above := [one for one in free if free[one] * per_weight > 3 * sizes[one]]):
+            break
+        for source in above:
+            targets[source] = 3 * sizes[source]
+            del free[source]
+    targets |= {source: weight * per_weight for source, weight in free.items()}
+    for row in mixing.draw_copies(docs, default_targets(docs)).collect():
+        whole, fraction = divmod(targets[row.source] / sizes[row.source], 1)
+        assert row.target == pytest.approx(targets[row.source])
+        assert row.copies == whole + (row.draw < fraction)
+
+
 def test_sources_without_words_or_weight_get_nothing(spark):
     assert targets_of(spark, [(0, 5), (10, 0), (90, 1)]) == pytest.approx([0, 0, 100])
 
