@@ -2,7 +2,8 @@
 
 Each stage's result is written as Parquet and read again by the next one, so losing an executor
 costs at most part of one stage. All stages but the last return the columns that they were given,
-extra ones included, and all accept nulls in any column, repeated rows and an empty table.
+extra ones included whatever their names. All accept nulls in any column and repeated rows, read
+texts whole however long they are, and turn an empty table into an empty one.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -22,28 +23,43 @@ from inboxframe.sources.tables import output_folder, write_table
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and the documents that the rules reject, which null and empty ones are."""
+    """Remove bad lines, and the documents that the rules reject, which null and empty ones are.
+
+    Every line of even a very long text is judged. Repeated rows fare alike.
+    """
     return _cleaned(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: that with the least id, null counting last."""
+    """Keep one row of each group of near duplicates: that with the least id, null counting last.
+
+    Very long texts are fingerprinted whole. Null and empty ones form a group, as repeated rows do.
+    """
     return drop_near_duplicates(docs, SimHash(shingle_words=3, max_distance=2))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. All rows stay, and those without any as they are."""
+    """Replace personal data by placeholders. All rows stay, and those without any as they are.
+
+    Very long texts are searched whole, and a null one stays null.
+    """
     return _redacted(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents to the default weights. Copies keep their id. Null is a source."""
+    """Repeat and thin documents to the default weights. Copies keep their id. Null is a source.
+
+    A very long text is taken whole or not at all, and a null one has no words.
+    """
     targets = mixing.with_targets(mixing.weighted_in_turn(mixing.source_sizes(docs)))
     return mixing.mix(docs, targets)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text, null being empty, by its ids and the text that they decode to."""
+    """Replace each row's text, null being empty, by its ids and the text that they decode to.
+
+    Very long texts are not truncated, and repeated rows repeat.
+    """
     return bpe.round_trip(docs)
 
 
