@@ -14,6 +14,9 @@ from inboxframe.distributed.joins import (
     with_keys,
 )
 from inboxframe.distributed.ordered import ordered_groups, remaining_min, running_count
+from inboxframe.distributed.slicing import long_array
+
+CELLS_PER_PAGE = 16
 
 _BLOCK = ["_width", "_index"]
 
@@ -101,13 +104,30 @@ def greatest_in_force(
 ) -> DataFrame:
     """Give distinct queries the greatest ``value`` of their key's spans in force at their ``step``.
 
-    Each block, as in ``last_rows_in_force``, is reduced to its maximum. Null is a key too.
+    The steps are cut into pages of ``CELLS_PER_PAGE`` cells, and a page is a cell of the next wider
+    kind. A span is a union of cells in at most two pages per width, and each page is reduced to one
+    row of maxima. So a query reads just one row per width. Null is a key too.
     """
-    block = [*keys, *_BLOCK]
-    members = _blocks_of(spans.select(*keys, value, "first_step", "last_step"), steps)
-    maxima = members.groupBy(block).agg(F.max(value).alias(value))
-    found = join_salted(_blocks_around(queries, steps), maxima, block, "left")
-    return found.groupBy(queries.columns).agg(F.max(value).alias(value))
+    page, width = [*keys, "_width", "_page"], F.col("_width")
+    widths = [CELLS_PER_PAGE**level for level in range(max(steps.bit_length(), 1))]
+    every_width = F.explode(long_array([one for one in widths if one <= max(steps, 1)]))
+    low, high = F.ceil((F.col("first_step") - 1) / width), F.floor(F.col("last_step") / width) - 1
+    ends = F.array_distinct(F.array(*(F.floor(cell / CELLS_PER_PAGE) for cell in (low, high))))
+    first_cell = F.col("_page") * CELLS_PER_PAGE
+    covering = (F.lit(at).between(F.col("_low"), F.col("_high")) for at in range(CELLS_PER_PAGE))
+    maxima = (
+        spans.withColumn("_width", every_width)
+        .where(low <= high)
+        .withColumn("_page", F.explode(ends))
+        .withColumns({"_low": low - first_cell, "_high": high - first_cell})
+        .groupBy(page)
+        .agg(F.array(*(F.max(F.when(one, F.col(value))) for one in covering)).alias("_maxima"))
+    )
+    cell = F.floor((F.col("step") - 1) / width)
+    asking = queries.withColumn("_width", every_width)
+    asking = asking.withColumn("_page", F.floor(cell / CELLS_PER_PAGE))
+    greatest = F.max(F.get("_maxima", (cell - first_cell).cast("int"))).alias(value)
+    return join_salted(asking, maxima, page, "left").groupBy(queries.columns).agg(greatest)
 
 
 def all_in_force(spans: DataFrame, queries: DataFrame, steps: int) -> DataFrame:
