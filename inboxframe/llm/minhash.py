@@ -6,7 +6,8 @@
    the prefix. So the long lists of common passages bring up no candidates.
 3. Nodes are dealt into blocks around a hub, the node that leads most lists of their prefix. Each
    block is joined with itself and its hub, which connects nearly all of a group in linear time.
-4. Any two blocks that share a prefix list are joined too, unless both lie in one cluster by now.
+4. Nodes are dealt again, large clusters apart and all others by district, so that blocks are full.
+   Any two that share a prefix list are joined too, unless both lie in one cluster by now.
 
 Each join is a tile of bounded size in ``posting_lists``. No list is capped and no pairs are
 shuffled. Only the texts of nodes that pass the first step are moved.
@@ -161,15 +162,23 @@ def _prefix(minhash: MinHash) -> Column:
 
 
 def _hubs(posted: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per node its ``hub``. A list is led by the node that shares most, as an original does."""
-    entries = posted.select("node", F.size("lists").alias("shared"), _prefix(minhash))
-    leaders = entries.groupBy("list").agg(F.max(F.struct("shared", "node"))["node"].alias("hub"))
-    return lookup(entries, leaders, ["list"]).groupBy("node").agg(F.mode("hub", True).alias("hub"))
+    """Per node its ``hub`` and its ``foremost`` leader, who is the same for a wide neighbourhood.
+
+    A list is led by the node that shares most lists, as the original among copies does.
+    """
+    rank = F.struct(F.size("lists").alias("shared"), "node").alias("rank")
+    entries = posted.select("node", rank, _prefix(minhash))
+    leaders = entries.groupBy("list").agg(F.max("rank").alias("leader"))
+    return (
+        lookup(entries, leaders, ["list"])
+        .groupBy("node")
+        .agg(F.mode("leader.node", True).alias("hub"), F.max("leader").alias("foremost"))
+    )
 
 
 def _with_texts(nodes: DataFrame, texts: DataFrame, posted: DataFrame) -> DataFrame:
     wanted = without_most_others(texts, posted.select("key.*")).dropDuplicates(_ROW_KEY)
-    members = nodes.select("node", "hub", "n_shingles", "lists", "key.*")
+    members = nodes.select("node", "hub", "foremost", "n_shingles", "lists", "key.*")
     weight = (F.octet_length("text") + MEMBER_BYTES).alias("weight")
     return join_null_safe(members, wanted, _ROW_KEY, "inner").select("*", weight).drop(*_ROW_KEY)
 
@@ -180,34 +189,58 @@ def _components(members: DataFrame, minhash: MinHash) -> DataFrame:
     # A node links to one anchor at most, so only anchors that have anchors can form chains.
     chains = anchors.join(anchors.select(F.col("b").alias("a")).distinct(), "a")
     places = (
-        members.select("node", "hub", "weight")
+        members.select("node", "hub", "foremost", "weight")
         .join(anchors.toDF("node", "anchor"), "node", "left")
         .withColumn("cluster", F.coalesce("anchor", "node"))
         .withColumn("is_settled", F.col("cluster") == F.col("hub"))
     )
     places = materialize(_merged(places, chains), "clusters")
-    homes = _parts(places, ["hub"], minhash).withColumnRenamed("parts", "home_parts")
-    parts = _parts(places, ["hub", "is_settled"], minhash).join(homes, "hub")
-    blocks = lookup(places, parts, ["hub", "is_settled"]).select(
+    blocked = materialize(members.join(_blocks(places, minhash), "node"), "blocks")
+    links = _joined(_remaining_tiles(blocked, minhash), minhash)
+    return _merged(places.select("node", "cluster"), links)
+
+
+def _parts(weight: Column | str, minhash: MinHash) -> Column:
+    return F.ceil(F.sum(weight) / minhash.block_bytes)
+
+
+def _blocks(places: DataFrame, minhash: MinHash) -> DataFrame:
+    """Per node its ``block``, and what all of that block have in common, if anything.
+
+    The tiles of a neighbourhood grow with the square of its blocks. So only a hub with more than a
+    blockful of linked followers has blocks of its own, and all else in its district is pooled.
+    """
+    weight, is_settled = F.col("weight"), F.col("is_settled")
+    homes = places.groupBy("hub").agg(
+        F.max("foremost")["node"].alias("district"),
+        _parts(F.when(is_settled, weight).otherwise(0), minhash).alias("own_parts"),
+        (_parts(weight, minhash) == 1).alias("has_met"),
+    )
+    is_apart = is_settled & (F.col("own_parts") > 1)
+    homed = lookup(places, homes, ["hub"]).select(
         "node",
         "cluster",
-        F.concat_ws(":", "hub", "is_settled", F.pmod(F.hash("node"), "parts")).alias("block"),
-        F.when(F.col("is_settled"), F.col("cluster")).alias("whole_cluster"),
-        F.when(F.col("home_parts") == 1, F.col("hub")).alias("whole_home"),
+        "weight",
+        F.when(F.col("has_met"), F.col("hub")).alias("home"),
+        F.when(is_apart, -1 - F.col("hub")).otherwise(F.col("district")).alias("pool"),
     )
-    blocked = materialize(members.join(blocks, "node"), "blocks")
-    links = _joined(_remaining_tiles(blocked, minhash), minhash)
-    return _merged(places.select("node", "cluster"), links)
+    homed = materialize(homed, "pools")
+    pools = homed.groupBy("pool").agg(_parts(weight, minhash).alias("parts"))
+    block = F.concat_ws(":", "pool", F.pmod(F.hash("node"), "parts"))
 
+    def common(name: str) -> Column:
+        boxed, own = F.struct(name), Window.partitionBy("block")
+        is_uniform = F.min(boxed).over(own) == F.max(boxed).over(own)
+        return F.when(is_uniform, F.col(name)).alias(f"whole_{name}")
 
-def _parts(members: DataFrame, keys: list[str], minhash: MinHash) -> DataFrame:
-    return members.groupBy(keys).agg(F.ceil(F.sum("weight") / minhash.block_bytes).alias("parts"))
+    blocked = lookup(homed, pools, ["pool"]).withColumn("block", block)
+    return blocked.select("node", "cluster", "block", common("cluster"), common("home"))
 
 
 def _home_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
     """The followers of each hub in one or more tiles, and the hub in every one of them."""
     followers = members.where(F.col("node") != F.col("hub"))
-    parts = materialize(_parts(followers, ["hub"], minhash), "homes")
+    parts = followers.groupBy("hub").agg(_parts("weight", minhash).alias("parts"))
     dealt = lookup(followers, parts, ["hub"]).withColumn("part", F.pmod(F.hash("node"), "parts"))
     hubs = members.withColumn("hub", F.col("node")).join(parts, "hub")
     guests = hubs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
