@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import checkpoint
@@ -14,7 +14,7 @@ from inboxframe.distributed.joins import (
     with_keys,
 )
 from inboxframe.distributed.ordered import ordered_groups, remaining_min, running_count
-from inboxframe.distributed.slicing import long_array
+from inboxframe.distributed.slicing import long_array, sort_key
 
 CELLS_PER_PAGE = 16
 
@@ -79,12 +79,13 @@ def last_rows_in_force(
     """For each query, the last ``limit`` rows of its key among those in force at its ``step``.
 
     Steps count from 1 to ``steps``, with at most one query each, and a span is in force from
-    ``first_step`` to ``last_step``. The result has the spans' other columns, the ``step``, and
+    ``first_step`` to ``last_step``. The result has the other columns of both sides, and
     ``recency`` and ``position`` as for ``OrderedGroups.last``.
 
     The steps are covered by aligned blocks of every width that is a power of two. A span is a
     union of at most two blocks per width and a step lies in one block per width. So it is enough
-    to rank each block once, and to merge the heads of a few blocks per query.
+    to rank each block once, and to merge the heads of a few blocks per query. A block that could
+    fill a query alone sets a floor, and rows below it are dropped before they are merged.
     """
     block = [*keys, *_BLOCK]
     content = spans.drop("first_step", "last_step").columns
@@ -92,11 +93,11 @@ def last_rows_in_force(
     depths = asking.groupBy(block).agg(F.max("limit").alias("_depth"))
     members = _blocks_of(spans, steps)
     heads = checkpoint(ordered_groups(members, block, order).last(F.col("_depth"), only=depths))
-    sizes = heads.where(F.col("recency") == 1).select(*block, F.col("position").alias("_size"))
-    reading = lookup(asking, sizes, block, "inner")
-    candidates = join_range(reading, heads, block, "recency", F.lit(1), F.least("limit", "_size"))
+    reading = _with_floor(asking, heads, block, leading := sort_key(order[:1]))
+    fetched = join_range(reading, heads, block, "recency", F.lit(1), F.least("limit", "_size"))
+    candidates = fetched.where(F.isnull("_floor") | (leading >= F.col("_floor")))
     merged = ordered_groups(checkpoint(candidates.select("step", *content)), ["step"], order)
-    return merged.last(F.col("limit"), only=queries.select("step", "limit")).drop("limit")
+    return merged.last(F.col("limit"), only=queries.drop(*keys)).drop("limit")
 
 
 def greatest_in_force(
@@ -136,6 +137,21 @@ def all_in_force(spans: DataFrame, queries: DataFrame, steps: int) -> DataFrame:
     return pairs.where(F.isnotnull("step")).drop(*_BLOCK)
 
 
+def _with_floor(asking: DataFrame, heads: DataFrame, block: list[str], key: Column) -> DataFrame:
+    """Add each block's ``_size``, and a ``_floor`` that the query has enough rows at or above.
+
+    A block is summed up by the keys of its last row and of those ranked 1, 2, 4 and so on.
+    """
+    recency = F.col("recency")
+    is_rung = (recency.bitwiseAND(recency - 1) == 0) | (F.col("position") == 1)
+    rungs = F.sort_array(F.collect_list(F.struct(recency, key.alias("key")))).alias("_rungs")
+    ladders = heads.where(is_rung).groupBy(block).agg(F.max(recency).alias("_size"), rungs)
+    enough = F.get(F.filter("_rungs", lambda rung: rung["recency"] >= F.col("limit")), 0)
+    floor = F.max(enough["key"]).over(Window.partitionBy("step"))
+    reading = lookup(asking, ladders, block, "inner").withColumn("_floor", floor)
+    return checkpoint(reading.drop("_rungs"))
+
+
 def _widths(steps: int) -> list[int]:
     return [1 << level for level in range(steps.bit_length() + 1)]
 
