@@ -55,8 +55,8 @@ class _State:
     @classmethod
     def from_json(cls, text: str) -> "_State":
         state = json.loads(text)
-        arrays, shards, crowded = state["sharding"].values()
-        sharding = Sharding(SuffixArrays(**arrays), shards, tuple(crowded))
+        arrays, shards, *relief = state["sharding"].values()
+        sharding = Sharding(SuffixArrays(**arrays), shards, *map(tuple, relief))
         levels = tuple(Level(**level) for level in state["levels"])
         return cls(**state | {"sharding": sharding, "levels": levels})
 
@@ -100,7 +100,7 @@ class SuffixIndex:
         )
         sharding = Sharding(arrays, shards)
         if shards > 1:
-            sharding = replace(sharding, crowded=_crowded(typical, typical_bytes, sharding))
+            sharding = _relieved(typical, typical_bytes, sharding)
         _publish(Folder(spark, folder), _State(sharding, buckets))
         return cls(spark, folder)
 
@@ -199,8 +199,8 @@ def _publish(folder: Folder, state: _State) -> None:
     folder.publish_text(f"manifest-{state.version:010}.json", json.dumps(asdict(state)))
 
 
-def _crowded(docs: DataFrame, text_bytes: int, sharding: Sharding) -> tuple[int, ...]:
-    """The anchors that a sample of the documents shows to be too frequent for one shard."""
+def _relieved(docs: DataFrame, text_bytes: int, sharding: Sharding) -> Sharding:
+    """Spread every anchor that a sample of the documents shows to be too frequent for one shard."""
     entries_per_shard = 2 * text_bytes / (sharding.arrays.reach + 2) / sharding.shards
     limit = CROWDED_SHARE * entries_per_shard
     rate = min(CROWDED_SAMPLES / limit, 1.0)
@@ -211,7 +211,14 @@ def _crowded(docs: DataFrame, text_bytes: int, sharding: Sharding) -> tuple[int,
         .groupBy("anchor")
         .agg(F.sum("entries").alias("entries"))
         .where(F.col("entries") >= limit * rate)
-        .orderBy(F.desc("entries"), "anchor")
-        .limit(MAX_CROWDED_ANCHORS)
     )
-    return tuple(row.anchor for row in frequent.collect())
+    listed = frequent.orderBy(F.desc("entries"), "anchor").take(MAX_CROWDED_ANCHORS)
+    sharding = replace(sharding, crowded=tuple(row.anchor for row in listed))
+    if len(listed) < MAX_CROWDED_ANCHORS:
+        return sharding
+    shard = F.pmod("anchor", sharding.shards)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (shard % 64).cast("int"))
+    others = frequent.where(F.col("entries") <= listed[-1].entries)
+    words = dict(others.groupBy(F.floor(shard / 64)).agg(F.bit_or(bit)).collect())
+    split = tuple(words.get(word, 0) for word in range(math.ceil(sharding.shards / 64)))
+    return replace(sharding, split=split)

@@ -34,12 +34,14 @@ class Sharding:
     """Suffixes that begin alike share a shard, so that no match crosses shards.
 
     An anchor that is ``crowded`` would overfill its shard. Its windows are therefore indexed one
-    by one and dealt by all their bytes. Which anchors count as crowded changes no result.
+    by one and dealt by all their bytes. Where such anchors are too many to list, ``split`` has a
+    bit set for each shard that is treated so as a whole. Neither changes a result.
     """
 
     arrays: SuffixArrays
     shards: int
     crowded: tuple[int, ...] = ()
+    split: tuple[int, ...] = ()
 
     def count_anchors(self, documents: _Batches) -> _Batches:
         """The hash of the anchor of every entry that ``deal`` would send."""
@@ -59,6 +61,9 @@ class Sharding:
         for entries, repeats in self._distinct_entries(documents):
             anchors = self.arrays.prefix_hashes(entries, anchor_bytes)
             is_crowded = np.isin(anchors, np.array(self.crowded, np.int64))
+            if self.split:
+                word, bit = np.divmod(anchors % self.shards, 64)
+                is_crowded |= np.array(self.split, np.int64)[word] >> bit & 1 == 1
             yield self._dealt(entries.compress(~is_crowded), repeats, anchor_bytes, stride)
             crowded = entries.compress(is_crowded)
             step = ENTRIES_PER_FLUSH // (self.arrays.reach + 1)

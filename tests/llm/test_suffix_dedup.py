@@ -55,6 +55,14 @@ def test_many_shards_levels_and_crowded_anchors(spark):
         assert_equals_brute_force(documents(spark, rows), rows, batches=5, shard_bytes=1000)
 
 
+def test_shards_are_split_when_crowded_anchors_are_too_many_to_list(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffix_index, "MAX_CROWDED_ANCHORS", 1)
+    rows = patchwork(150)
+    index = SuffixIndex.create(batch_of(spark, 0, prose(0)), str(tmp_path), shard_bytes=10)
+    assert any(index._state.sharding.split)
+    assert_equals_brute_force(documents(spark, rows), rows, batches=2, shard_bytes=200)
+
+
 def test_dealing_in_several_passes_changes_no_result(spark, monkeypatch):
     monkeypatch.setattr(suffix_shards, "MAX_FAN_OUT", 3)
     assert Sharding(SuffixArrays(), shards=20).strides() == [9, 3, 1]
@@ -103,6 +111,7 @@ def test_a_crowded_anchor_is_spread_over_the_shards():
 
     assert largest_share(plain) > 0.05
     assert largest_share(Sharding(plain.arrays, plain.shards, crowded)) < 0.01
+    assert largest_share(Sharding(plain.arrays, plain.shards, split=(-1,) * 4)) < 0.01
 
 
 def test_levels_merge_like_a_binary_counter_without_a_shuffle(spark, tmp_path, monkeypatch):
