@@ -5,9 +5,9 @@ library, because their results depend on the very Unicode tables that it was bui
 """
 
 import json
+import pickle
 import re
-import sys
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,13 @@ def encode(docs: DataFrame, tokenizer: str | None = None, packed: bool = False)
 
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers. Texts of any
     length are encoded whole, and a null one as empty. No special token is added, but one that is
-    spelled out in a text gets its id. Rows are independent, so repeated ones repeat. Other
-    columns pass through, null or not, unless they are named like a result.
+    spelled out in a text gets its id. Rows are independent, so repeated ones repeat and an empty
+    table stays empty. Other columns pass through, null or not, unless named like a result.
     """
-    spec = _checked(read_tokenizer(tokenizer))
+    tables = _compiled(read_tokenizer(tokenizer))
 
     def encoded(texts: pa.Array) -> list[pa.Array]:
-        return _id_columns(_encoder(spec).encode(texts), packed)
+        return _id_columns(_encoder(tables).encode(texts), packed)
 
     return map_column(docs, "text", encoded, _id_schema(packed))
 
@@ -49,23 +49,24 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     A byte-level vocabulary gives the text back exactly. One that declares no decoder gives its
     tokens with spaces between. Special tokens stay, ids outside the vocabulary are skipped, and
-    null gives the empty text.
+    so is a packed id that is cut short. Null gives the empty text. Rows, other columns and an
+    empty table fare as in ``encode``.
     """
-    spec = _checked(read_tokenizer(tokenizer))
+    tables = _compiled(read_tokenizer(tokenizer))
 
     def decoded(column: pa.Array) -> list[pa.Array]:
-        return [_decoder(spec).decode(TokenIds.of_arrow(column))]
+        return [_decoder(tables).decode(TokenIds.of_arrow(column))]
 
     return map_column(rows, "token_ids", decoded, "decoded_text string", keep_input=True)
 
 
 def round_trip(docs: DataFrame, tokenizer: str | None = None, packed: bool = False) -> DataFrame:
     """``decode`` after ``encode``, with one Python worker per task instead of two."""
-    spec = _checked(read_tokenizer(tokenizer))
+    tables = _compiled(read_tokenizer(tokenizer))
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:
-        tokens = _encoder(spec).encode(texts)
-        return [*_id_columns(tokens, packed), _decoder(spec).decode(tokens)]
+        tokens = _encoder(tables).encode(texts)
+        return [*_id_columns(tokens, packed), _decoder(tables).decode(tokens)]
 
     return map_column(docs, "text", there_and_back, f"{_id_schema(packed)}, decoded_text string")
 
@@ -78,7 +79,12 @@ def _id_schema(packed: bool) -> str:
     return f"token_ids {ids_type(packed)}, n_tokens long"
 
 
-def _checked(tokenizer_json: str) -> str:
+@lru_cache(maxsize=1)
+def _compiled(tokenizer_json: str) -> bytes:
+    """An encoder and a decoder of a few flat arrays each, pickled for the workers.
+
+    A worker that parsed the vocabulary itself would keep about 100 MB for the rest of its life.
+    """
     spec = json.loads(tokenizer_json)
     problems = [name for name in _UNSUPPORTED_OPTIONS if spec["model"].get(name)]
     if spec["model"]["type"] != "BPE":
@@ -89,22 +95,22 @@ def _checked(tokenizer_json: str) -> str:
         problems.append("added tokens with options")
     if problems:
         raise ValueError(f"This tokenizer cannot be used, because of: {', '.join(problems)}")
-    return tokenizer_json
+    return pickle.dumps((_WordEncoder(spec), _Decoder(spec)))
 
 
 class _WordEncoder:
     """Splits strings into pieces, spells those in single symbols and merges them."""
 
-    def __init__(self, tokenizer_json: str):
-        spec, library = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    def __init__(self, spec: dict):
         vocabulary, suffix = spec["model"]["vocab"], spec["model"].get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if type(pair) is str else pair for pair in spec["model"]["merges"])
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self.steps_json = json.dumps(spec | {"model": spec["model"] | {"vocab": {}, "merges": []}})
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)
         self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._inner, self._final = np.full((2, sys.maxunicode + 1), GONE, np.int32)
+        beyond_known = max(ord(token[0]) for token in vocabulary if token) + 1
+        self._inner, self._final = np.full((2, beyond_known + 1), GONE, np.int32)
         for token, number in vocabulary.items():
             if len(token) == 1:
                 self._inner[ord(token)] = number
@@ -123,25 +129,30 @@ class _WordEncoder:
             pieces_before.append(len(pieces))
         bounds = np.cumulative_sum(list(map(len, pieces)), dtype=int, include_initial=True)
         code_points = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
-        symbols = self._inner[code_points]
-        symbols[bounds[1:] - 1] = self._final[code_points[bounds[1:] - 1]]
+        symbols = self._inner.take(code_points, mode="clip")
+        symbols[bounds[1:] - 1] = self._final.take(code_points[bounds[1:] - 1], mode="clip")
         symbols[bounds[list(special_ids)]] = list(special_ids.values())
         symbols, bounds = _without_gaps(symbols, bounds)
         self._merges.apply(symbols, np.diff(bounds))
         symbols, bounds = _without_gaps(symbols, bounds)
         return TokenIds.of_lengths(symbols, np.diff(bounds[pieces_before]))
 
+    @cached_property
+    def _steps(self) -> tuple:
+        library = Tokenizer.from_str(self.steps_json)
+        return library.normalizer, library.pre_tokenizer
+
     def _pieces(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        if self._splitter is None:
+        normalizer, splitter = self._steps
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is None:
             return [text] if text else []
-        return [piece for piece, _ in self._splitter.pre_tokenize_str(text)]
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
 class _Decoder:
-    def __init__(self, tokenizer_json: str):
-        spec = json.loads(tokenizer_json)
+    def __init__(self, spec: dict):
         tokens = {number: token for token, number in spec["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"] for token in spec["added_tokens"]}
         spell, self._separator = (_raw_bytes, b"") if spec["decoder"] else (str.encode, b" ")
@@ -179,10 +190,12 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordCache:
-    return WordCache(tokenizer_json, _WordEncoder(tokenizer_json))
+def _encoder(tables: bytes) -> WordCache:
+    encoder, _ = pickle.loads(tables)
+    return WordCache(encoder.steps_json, encoder)
 
 
 @lru_cache(maxsize=1)
-def _decoder(tokenizer_json: str) -> _Decoder:
-    return _Decoder(tokenizer_json)
+def _decoder(tables: bytes) -> _Decoder:
+    _, decoder = pickle.loads(tables)
+    return decoder

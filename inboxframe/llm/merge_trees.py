@@ -5,6 +5,8 @@ an inner node holds the smaller of its children. So the root names the leftmost
 rank. A merge changes three leaves, each in logarithmic time.
 """
 
+from bisect import bisect_left
+
 import numpy as np
 
 GONE = -1
@@ -20,9 +22,9 @@ class Merges:
 
     def __init__(self, merges: list[tuple[int, int, int]]):
         self._no_rank = len(merges)
-        self._rank_of = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        rank_of = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self._merged = np.array([merged for *_, merged in merges], np.int64)
-        keyed = sorted((left << 32 | right, rank) for (left, right), rank in self._rank_of.items())
+        keyed = sorted((left << 32 | right, rank) for (left, right), rank in rank_of.items())
         beyond_all = (np.iinfo(np.int64).max, self._no_rank)
         self._keys, self._ranks = np.array([*keyed, beyond_all], np.int64).T.copy()
 
@@ -48,9 +50,11 @@ class Merges:
         size = len(symbols)
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         tree = [self._no_rank << _PLACE_BITS] * (2 * size)
+        keys, ranks = memoryview(self._keys), memoryview(self._ranks)
 
         def update(place: int) -> None:
-            rank = self._rank_of.get((symbols[place], symbols[after[place]]), self._no_rank)
+            found = bisect_left(keys, key := symbols[place] << 32 | symbols[after[place]])
+            rank = ranks[found] if keys[found] == key else self._no_rank
             node, lowest = size + place, rank << _PLACE_BITS | place
             while node and tree[node] != lowest:
                 tree[node] = lowest

@@ -5,7 +5,8 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from functools import reduce
+from itertools import chain
 from pathlib import Path
 from string import ascii_letters
 
@@ -13,16 +14,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from inboxframe.llm.hashing import eight_bytes_at, scrambled
 from inboxframe.llm.workers import binary_array, flat_bytes
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 1 << 20
-LONGEST_CACHED_WORD = 64
+# A slot of the cache takes 56 bytes: a word of up to 23 with its length, and its ids with theirs.
+CACHED_WORDS = 1 << 19
+LONGEST_CACHED_WORD = 23
+MOST_CACHED_IDS = 7
 WORDS_PER_CALL = 1 << 14
 # The usual split into contractions, words, digits and marks, none of which spans white space.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 _ID = np.dtype("<u4")
+_ID_PLACES = np.arange(MOST_CACHED_IDS, dtype=_ID)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _ASCII_SPACES = list(b" \t\n\v\f\r")
 _ASCII_LETTERS = list(ascii_letters.encode())
 _WIDE_SPACE_ENDINGS = [
@@ -57,12 +63,15 @@ class TokenIds:
 
     @classmethod
     def of_arrow(cls, column: pa.Array) -> "TokenIds":
-        """From either form of ``to_arrow``. Null counts as no ids."""
+        """From either form of ``to_arrow``. Null is no ids, and a packed id cut short is none."""
         if pa.types.is_list(column.type):
             lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
             return cls.of_lengths(pc.fill_null(column.flatten(), -1).to_numpy(), lengths)
         data, offsets = flat_bytes(column)
-        return cls(data.view(_ID), offsets // _ID.itemsize)
+        counts, spare = np.divmod(np.diff(offsets), _ID.itemsize)
+        if spare.any():
+            data = data[np.arange(len(data)) < np.repeat(offsets[1:] - spare, np.diff(offsets))]
+        return cls(data.view(_ID), np.cumulative_sum(counts, dtype=int, include_initial=True))
 
     def to_arrow(self, packed: bool) -> pa.Array:
         """Per text a list of integers or, ``packed``, its little-endian unsigned 32-bit ids."""
@@ -80,38 +89,60 @@ class WordCache:
     """Encodes texts word by word, and asks ``encode`` only for words that it does not remember.
 
     A word includes the white space before it. If the tokenizer may form tokens across such a cut,
-    texts are not cut. Either way the ids are those of the whole text.
+    texts are not cut. Either way the ids are those of the whole text. The cache is two arrays of
+    fixed size, in which a word's hash picks its one slot and the word's own bytes confirm it.
     """
 
     def __init__(self, tokenizer_json: str, encode: Callable[[list[str]], TokenIds]):
         self._may_cut = _respects_word_ends(json.loads(tokenizer_json))
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._keys = np.zeros((CACHED_WORDS, (LONGEST_CACHED_WORD + 1) // 8), np.uint64)
+        self._counted_ids = np.zeros((CACHED_WORDS, MOST_CACHED_IDS + 1), _ID)
 
     def encode(self, texts: pa.Array) -> TokenIds:
         """The ids of every text. Null counts as empty."""
         data, offsets = flat_bytes(texts)
         cuts = np.sort(np.append(offsets, _word_ends(data))) if self._may_cut else offsets
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        per_word = TokenIds.of_arrow(self._packed_ids(distinct).take(words.indices))
+        uses = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+        per_word = TokenIds.of_arrow(self._packed_ids(words.dictionary, uses).take(words.indices))
         return TokenIds(per_word.ids, per_word.offsets[np.searchsorted(cuts, offsets)])
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            # Frequent words tend to have come early, so the latest ones go.
-            for _ in range(CACHED_WORDS // 4):
-                known.popitem()
-        found = list(map(known.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for places in batched(new, WORDS_PER_CALL):
-            encoded = self._encode([words[at].decode(errors="replace") for at in places])
-            for at, ids in zip(places, encoded.to_arrow(True).to_numpy(zero_copy_only=False)):
-                found[at] = ids
-                if len(words[at]) <= LONGEST_CACHED_WORD:
-                    known[words[at]] = ids
-        return pa.array(found, pa.binary())
+    def _packed_ids(self, words: pa.Array, uses: np.ndarray) -> pa.Array:
+        keys, fits = _word_keys(words)
+        slots = reduce(lambda one, other: scrambled(one + other), keys.T) % len(self._keys)
+        is_known = fits & (self._keys[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        new = new[np.argsort(-uses[new], kind="stable")]
+        rows = self._counted_ids[slots[known]]
+        found = [TokenIds.of_lengths(rows[:, 1:][_ID_PLACES < rows[:, :1]], rows[:, 0])]
+        # A slot goes to the most used of its new words, unless its present word is in use too.
+        is_taken = np.zeros(len(self._keys), bool)
+        is_taken[slots[known]] = True
+        for start in range(0, len(new), WORDS_PER_CALL):
+            some = new[start : start + WORDS_PER_CALL]
+            texts = words.take(some).to_numpy(zero_copy_only=False)
+            found.append(tokens := self._encode([text.decode(errors="replace") for text in texts]))
+            counts = np.diff(tokens.offsets)
+            able = np.flatnonzero(fits[some] & (counts <= MOST_CACHED_IDS) & ~is_taken[slots[some]])
+            won, firsts = np.unique(slots[some[able]], return_index=True)
+            stored = able[firsts]
+            ids = np.append(tokens.ids, _ID_PLACES)[tokens.offsets[stored, None] + _ID_PLACES]
+            self._keys[won], is_taken[won] = keys[some[stored]], True
+            self._counted_ids[won] = np.column_stack([counts[stored], ids])
+        in_order = np.argsort(np.append(known, new))
+        return pa.concat_arrays([tokens.to_arrow(packed=True) for tokens in found]).take(in_order)
+
+
+def _word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word as a row of integers that spell it and its length, and whether it fits in them."""
+    data, offsets = flat_bytes(words)
+    lengths, starts = np.diff(offsets), np.arange(0, LONGEST_CACHED_WORD, 8)
+    padded = np.append(data, np.zeros(LONGEST_CACHED_WORD + 1, np.uint8))
+    keys = eight_bytes_at(padded)[offsets[:-1, None] + starts]
+    keys &= _FIRST_BYTES[np.clip(lengths[:, None] - starts, 0, 8)]
+    keys[:, -1] |= (lengths + 1).astype(np.uint64) << np.uint64(56)
+    return keys, lengths <= LONGEST_CACHED_WORD
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
