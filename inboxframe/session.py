@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state, which only progress reports show, costs a read per write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every partition has its own store, and each would reserve disk far ahead of its size.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # One micro-batch compiles more classes than the default cache holds, and the next reuses them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

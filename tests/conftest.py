@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
             ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             MIN_SLICE_ROWS_SETTING: "4",
