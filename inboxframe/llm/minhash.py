@@ -28,8 +28,6 @@ from inboxframe.distributed.components import connected_components
 from inboxframe.distributed.joins import (
     SALTS_PER_SLICE,
     join_fanning_out,
-    join_null_safe,
-    join_salted,
     lookup,
     without_most_others,
 )
@@ -42,7 +40,6 @@ from inboxframe.llm.workers import map_column, utf8_texts
 # What a member weighs in its block besides its text.
 MEMBER_BYTES = 2048
 
-_ROW_KEY = ["doc_id", "text_hash"]
 _SIGNED_TYPE = "n_shingles long, digest binary, signature array<long>"
 _LONGEST = 2**63 - 1
 
@@ -91,32 +88,38 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 @adds_columns(reads=["doc_id", "text"], writes=[])
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns as they are."""
-    dropped = _judged(docs, minhash).where(~F.col("kept")).select(_ROW_KEY).distinct()
-    return join_salted(_keyed(docs), materialize(dropped, "dropped"), _ROW_KEY, "left_anti")
+    dropped = _judged(docs, minhash).where(~F.col("kept")).select("key").distinct()
+    return lookup(_keyed(docs), materialize(dropped, "dropped"), ["key"], "left_anti")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("text_hash", F.xxhash64("text"))
+    """Add a ``key`` that is never null, and that only repeated rows share."""
+    return docs.withColumn("key", F.concat_ws(":", "doc_id", F.xxhash64("text")))
 
 
 def _judged(docs: DataFrame, minhash: MinHash) -> DataFrame:
     texts = _keyed(docs.select("doc_id", "text"))
     signed = _signed(texts, minhash)
-    sets = signed.where("n_shingles > 0").groupBy("digest", "n_shingles")
-    node = F.min("row").alias("node")
+    sets, node = signed.where("n_shingles > 0").groupBy("digest"), F.min("row").alias("node")
     nodes = sets.agg(
-        node, F.min_by(F.struct(*_ROW_KEY), "row").alias("key"), F.min("doc_id").alias("first_id")
+        node,
+        F.min("key").alias("key"),
+        F.min("n_shingles").alias("n_shingles"),
+        F.min("doc_id").alias("first_id"),
     )
-    nodes = materialize(nodes, "shingle-sets")
     signatures = sets.agg(node, F.any_value("signature").alias("signature"))
     posted = _shared_lists(signatures, like=signed).where(F.size("lists") >= minhash.threshold)
     posted = materialize(posted.join(nodes, "node"), "posted")
-    members = _with_texts(posted.join(_hubs(posted, minhash), "node"), texts, posted)
-    components = _components(materialize(members, "members"), minhash)
-    linked = materialize(posted.select("node", "first_id").join(components, "node"), "linked")
+    rank = F.struct(F.size("lists").alias("shared"), "node").alias("rank")
+    prefixes = posted.select("node", rank, _prefix(minhash))
+    wanted = without_most_others(texts.drop("doc_id"), posted.select("key")).dropDuplicates(["key"])
+    members = materialize(posted.join(_hubs(prefixes), "node").join(wanted, "key"), "members")
+    places = _first_clusters(members, minhash)
+    blocked = materialize(members.join(_blocks(places, minhash), "node"), "blocks")
+    linked = _merged(places, _joined(_remaining_tiles(blocked, prefixes, minhash), minhash))
     leaders = linked.groupBy("cluster").agg(F.min("first_id").alias("leader"))
-    led = lookup(linked.drop("first_id"), leaders, ["cluster"])
-    firsts = nodes.join(led, "node", "left").select("digest", "leader", "first_id")
+    led = lookup(linked, leaders, ["cluster"]).select("digest", "leader")
+    firsts = nodes.select("digest", "first_id").join(led, "digest", "left")
     return (
         lookup(signed.drop("signature"), firsts, ["digest"])
         .withColumn("component_id", F.coalesce("leader", "first_id", "doc_id"))
@@ -161,43 +164,35 @@ def _prefix(minhash: MinHash) -> Column:
     return F.explode(F.slice("lists", 1, F.size("lists") - minhash.threshold + 1)).alias("list")
 
 
-def _hubs(posted: DataFrame, minhash: MinHash) -> DataFrame:
+def _hubs(prefixes: DataFrame) -> DataFrame:
     """Per node its ``hub`` and its ``foremost`` leader, who is the same for a wide neighbourhood.
 
     A list is led by the node that shares most lists, as the original among copies does.
     """
-    rank = F.struct(F.size("lists").alias("shared"), "node").alias("rank")
-    entries = posted.select("node", rank, _prefix(minhash))
-    leaders = entries.groupBy("list").agg(F.max("rank").alias("leader"))
+    leaders = prefixes.groupBy("list").agg(F.max("rank").alias("leader"))
     return (
-        lookup(entries, leaders, ["list"])
+        lookup(prefixes, leaders, ["list"])
         .groupBy("node")
         .agg(F.mode("leader.node", True).alias("hub"), F.max("leader").alias("foremost"))
     )
 
 
-def _with_texts(nodes: DataFrame, texts: DataFrame, posted: DataFrame) -> DataFrame:
-    wanted = without_most_others(texts, posted.select("key.*")).dropDuplicates(_ROW_KEY)
-    members = nodes.select("node", "hub", "foremost", "n_shingles", "lists", "key.*")
-    weight = (F.octet_length("text") + MEMBER_BYTES).alias("weight")
-    return join_null_safe(members, wanted, _ROW_KEY, "inner").select("*", weight).drop(*_ROW_KEY)
-
-
-def _components(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per member ``node`` its final ``cluster``, which is named after one of its nodes."""
+def _first_clusters(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Per member its ``cluster`` after the joins around hubs, and if it is linked to its hub."""
     anchors = materialize(_joined(_home_tiles(members, minhash), minhash), "anchors")
     # A node links to one anchor at most, so only anchors that have anchors can form chains.
     chains = anchors.join(anchors.select(F.col("b").alias("a")).distinct(), "a")
     places = (
-        members.select("node", "hub", "foremost", "weight")
+        members.select("node", "digest", "first_id", "hub", "foremost", _weight().alias("weight"))
         .join(anchors.toDF("node", "anchor"), "node", "left")
         .withColumn("cluster", F.coalesce("anchor", "node"))
         .withColumn("is_settled", F.col("cluster") == F.col("hub"))
     )
-    places = materialize(_merged(places, chains), "clusters")
-    blocked = materialize(members.join(_blocks(places, minhash), "node"), "blocks")
-    links = _joined(_remaining_tiles(blocked, minhash), minhash)
-    return _merged(places.select("node", "cluster"), links)
+    return materialize(_merged(places, chains), "clusters")
+
+
+def _weight() -> Column:
+    return F.octet_length("text") + MEMBER_BYTES
 
 
 def _parts(weight: Column | str, minhash: MinHash) -> Column:
@@ -205,42 +200,41 @@ def _parts(weight: Column | str, minhash: MinHash) -> Column:
 
 
 def _blocks(places: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per node its ``block``, and what all of that block have in common, if anything.
+    """Per node its ``block``, and the cluster and first tile that all of it share, if they do.
 
     The tiles of a neighbourhood grow with the square of its blocks. So only a hub with more than a
     blockful of linked followers has blocks of its own, and all else in its district is pooled.
     """
     weight, is_settled = F.col("weight"), F.col("is_settled")
+    settled_weight = F.when(is_settled, weight).otherwise(0)
+    own_parts = _parts(settled_weight, minhash)
     homes = places.groupBy("hub").agg(
         F.max("foremost")["node"].alias("district"),
-        _parts(F.when(is_settled, weight).otherwise(0), minhash).alias("own_parts"),
-        (_parts(weight, minhash) == 1).alias("has_met"),
-    )
-    is_apart = is_settled & (F.col("own_parts") > 1)
-    homed = lookup(places, homes, ["hub"]).select(
-        "node",
-        "cluster",
-        "weight",
-        F.when(F.col("has_met"), F.col("hub")).alias("home"),
-        F.when(is_apart, -1 - F.col("hub")).otherwise(F.col("district")).alias("pool"),
+        F.when(own_parts > 1, own_parts).alias("own_parts"),
+        (F.sum(weight) - F.when(own_parts > 1, F.sum(settled_weight)).otherwise(0)).alias("pooled"),
+        F.when(_parts(weight, minhash) == 1, F.col("hub")).alias("home"),
     )
-    homed = materialize(homed, "pools")
-    pools = homed.groupBy("pool").agg(_parts(weight, minhash).alias("parts"))
-    block = F.concat_ws(":", "pool", F.pmod(F.hash("node"), "parts"))
+    pools = homes.groupBy("district").agg(_parts("pooled", minhash).alias("pool_parts"))
+    districts = places.select(F.col("foremost.node").alias("district"))
+    homes = lookup(homes, pools, ["district"], like=districts)
+    block = F.when(
+        is_settled & F.isnotnull("own_parts"),
+        F.concat_ws(":", F.lit("hub"), "hub", F.pmod(F.hash("node"), "own_parts")),
+    ).otherwise(F.concat_ws(":", "district", F.pmod(F.hash("node"), "pool_parts")))
 
     def common(name: str) -> Column:
         boxed, own = F.struct(name), Window.partitionBy("block")
         is_uniform = F.min(boxed).over(own) == F.max(boxed).over(own)
         return F.when(is_uniform, F.col(name)).alias(f"whole_{name}")
 
-    blocked = lookup(homed, pools, ["pool"]).withColumn("block", block)
+    blocked = lookup(places, homes, ["hub"]).withColumn("block", block)
     return blocked.select("node", "cluster", "block", common("cluster"), common("home"))
 
 
 def _home_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
     """The followers of each hub in one or more tiles, and the hub in every one of them."""
     followers = members.where(F.col("node") != F.col("hub"))
-    parts = followers.groupBy("hub").agg(_parts("weight", minhash).alias("parts"))
+    parts = followers.groupBy("hub").agg(_parts(_weight(), minhash).alias("parts"))
     dealt = lookup(followers, parts, ["hub"]).withColumn("part", F.pmod(F.hash("node"), "parts"))
     hubs = members.withColumn("hub", F.col("node")).join(parts, "hub")
     guests = hubs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -254,14 +248,14 @@ def _home_tiles(members: DataFrame, minhash: MinHash) -> DataFrame:
     )
 
 
-def _remaining_tiles(blocked: DataFrame, minhash: MinHash) -> DataFrame:
+def _remaining_tiles(blocked: DataFrame, prefixes: DataFrame, minhash: MinHash) -> DataFrame:
     """A tile for each two blocks that share a prefix list and may yet hold an unknown link.
 
     In each list, only blocks outside its largest cluster look for partners. So a list that holds
     one huge group and a few strays gives tiles in proportion to its length.
     """
     facts = ["block", "whole_cluster", "whole_home"]
-    seats = materialize(blocked.select(_prefix(minhash), *facts).distinct(), "seats")
+    seats = blocked.select(_prefix(minhash), *facts).distinct()
     largest = (
         seats.where(F.isnotnull("whole_cluster"))
         .groupBy("list", "whole_cluster")
@@ -269,11 +263,12 @@ def _remaining_tiles(blocked: DataFrame, minhash: MinHash) -> DataFrame:
         .groupBy("list")
         .agg(F.max(F.struct("count", "whole_cluster"))["whole_cluster"].alias("largest"))
     )
-    strays = lookup(seats, largest, ["list"]).where(_may_differ("whole_cluster", "largest"))
+    ranked = lookup(seats, largest, ["list"], like=prefixes)
+    strays = ranked.where(_may_differ("whole_cluster", "largest"))
     others = seats.toDF("list", *(f"other_{name}" for name in facts))
     left, right = F.least("block", "other_block"), F.greatest("block", "other_block")
     tiles = (
-        join_fanning_out(strays, others, ["list"], like=seats)
+        lookup(others, strays, ["list"], "inner", like=prefixes)
         .where(_may_differ("whole_cluster", "other_whole_cluster"))
         .where(_may_differ("whole_home", "other_whole_home"))
         .select(left.alias("left"), right.alias("right"))
