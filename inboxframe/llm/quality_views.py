@@ -20,15 +20,12 @@ def with_views(docs: DataFrame) -> DataFrame:
     """Add a feature vector for each of the ``VIEWS``.
 
     ``content`` is what the text says: its hashed tokens. ``metadata`` is what a crawl records
-    about the page: source, language, sizes, and measures of layout that ignore which words it has.
+    about the page: source, language, sizes and measures of layout. It sees no token.
     """
     text = F.col("text")
-    tokens = F.regexp_extract_all(text, F.lit(TOKEN), 0)
-
-    def both(bound: Column) -> Column:
-        return F.struct(_terms(bound).alias("terms"), _layout(text, bound).alias("layout"))
-
-    rows = with_fields(docs.withColumn("text", text_or_empty()), let(tokens, both))
+    terms = let(F.regexp_extract_all(text, F.lit(TOKEN), 0), _terms)
+    both = F.struct(terms.alias("terms"), _layout(text).alias("layout"))
+    rows = with_fields(docs.withColumn("text", text_or_empty()), both)
     counting = HashingTF(inputCol="terms", outputCol="counts", numFeatures=CONTENT_FEATURES)
     scaling = Normalizer(inputCol="counts", outputCol="content")
     metadata = F.concat("layout", _one_hot("source"), _one_hot("lang"))
@@ -44,14 +41,13 @@ def _terms(tokens: Column) -> Column:
     return F.transform(tokens, term)
 
 
-def _layout(text: Column, tokens: Column) -> Column:
+def _layout(text: Column) -> Column:
     """Sizes as logarithms to the base 1,000 and shares as square roots, all of a similar spread."""
-    length, count, lines = F.length(text), F.size(tokens), count_matches(text, "\n") + 1
+    length, lines = F.length(text), count_matches(text, "\n") + 1
     sizes = (F.greatest(F.coalesce("n_chars", length), F.lit(0)), lines, length / lines)
     shares = (
-        (F.size(F.array_distinct(tokens)), count),
-        (count, length),
-        (count_matches(text, r"\p{Lu}{2,}"), count),
+        (F.size(F.array_distinct(F.split(text, "\n"))), lines),
+        (count_matches(text, r"\p{Lu}{2}"), length),
         (count_matches(text, r"[!#$%&*<=>?@^|~]"), length),
         (count_matches(text, r"[.!?](?:\n|\z)"), lines),
     )

@@ -6,7 +6,7 @@ import pytest
 from inboxframe.llm import quality_classifier
 from inboxframe.llm.corpus import read_corpus
 from inboxframe.llm.quality_classifier import CoTraining, score_quality
-from tests.llm.odd_corpus import ODD_ROWS
+from tests.llm.odd_corpus import ODD_ROWS, document, documents
 from tests.support import bag, column
 
 
@@ -24,6 +24,27 @@ def test_held_out_accuracy_and_calibration(spark, data_root):
         assert np.mean((score - unseen.quality) ** 2) < np.var(unseen.quality) / 3
 
 
+def test_with_few_labels_only_the_exchanges_reach_an_unseen_source_and_vocabulary(spark):
+    """The labels tell two sources apart, whose other documents then teach the new words."""
+    kinds = [
+        ("press", "alpha beta."),
+        ("farm", "gamma zeta."),
+        ("press", "river hill."),
+        ("farm", "cheap pill."),
+        ("forum", "river hill."),
+        ("forum", "cheap pill."),
+    ]
+    rows = [document(doc_id, *reversed(kinds[doc_id % 6])) for doc_id in range(60)]
+    labels = labels_of(spark, "(0, 1), (1, 0), (6, 1), (7, 0)")
+
+    def errors(exchanges):
+        plan = CoTraining(exchanges=exchanges, calibration_share=0.0)
+        scores = score_quality(documents(spark, rows), labels, plan=plan)
+        return scores.where("kept != (doc_id % 2 = 0)").count()
+
+    assert (errors(exchanges=0), errors(exchanges=1)) == (10, 0)
+
+
 def test_each_view_learns_what_only_the_other_is_sure_of(spark):
     scored = spark.sql(
         """FROM VALUES (0.1, 5, 0), (0.2, 1, -5), (0.3, 5, -5), (0.4, 1, 1)
