@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.joins import with_keys
@@ -176,12 +176,11 @@ class MessageLog:
         return self.read(archived).unionByName(self._rows_of(late)) if late else self.read(archived)
 
     def _adopt(self, data_dir: str) -> None:
-        spark, listed = self.tables.spark, Observation()
+        spark = self.tables.spark
         schema = read_table(spark, data_dir, "messages").schema
         source = Folder(spark, table_location(data_dir, "messages")).qualified()
-        files = listing(spark, source).observe(listed, F.max("modified").alias("until"))
-        self.tables.append(SOURCE_FILES, files)
-        until = listed.get["until"]
+        files = self.tables.append(SOURCE_FILES, listing(spark, source))
+        until = files.orderBy(F.desc("modified")).first().modified
         self.tables.notes.update({SOURCE_FILES: source, "adopted_until": until})
         for name, condition in _INITIAL_ROWS.items():
             self.tables.add(name, schema, source, condition, f"{FILE_TIME} <= {until}")
