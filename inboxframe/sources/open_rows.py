@@ -47,8 +47,10 @@ class OpenRows:
         buckets = self._buckets()
         # A broadcast would leave plain rows in place, and every task would write every bucket.
         facts = buckets.in_every_lane(facts).hint("merge")
-        sides = (rows for rows in (buckets.placed(self._plain()), self._bucketed()) if rows)
-        return reduce(DataFrame.unionByName, (rows.join(facts, SLOT, "left") for rows in sides))
+        joined = buckets.placed(self._plain()).join(facts, SLOT, "left")
+        if (bucketed := self._bucketed()) is None:
+            return joined
+        return joined.unionByName(bucketed.join(facts, SLOT, "left"))
 
     def settle(self, numbers: Sequence[str], read: DataFrame) -> None:
         """Replace all open rows of a few conversations by rows that are read for good."""
