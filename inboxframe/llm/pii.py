@@ -131,6 +131,9 @@ def _claimed(
     shares = hits.toDF("cue", "hits").join(uses, "cue")
     telling = shares.where(F.col("hits") >= bootstrap.min_confidence * F.col("count"))
     telling = materialize(telling.select("cue"), "telling-cues")
+    # A cue of two words claims nothing more than its second word does, if that is telling too.
+    shortened = telling.withColumn("rest", F.regexp_replace("cue", r"^\p{L}++\P{L}*+", ""))
+    telling = join_salted(shortened, telling.toDF("rest"), ["rest"], "left_anti").drop("rest")
     texts = _keyed(docs.where(may_have := _may_have(telling)).select("doc_id", "text"))
     cued = matching(texts.select(*_ROW_KEY, every_cue), telling).groupBy(_ROW_KEY)
     cued = materialize(cued.agg(F.collect_set("cue").alias("cues")), "cued")
