@@ -27,6 +27,8 @@ from inboxframe.llm.workers import SLICE_BYTES, bounded_ranges, prepare_workers,
 from inboxframe.sources.folders import Folder
 from inboxframe.sources.tables import table_location, write_table
 
+# Tokenizing is all that these tasks do, so their word cache may take about 120 MB.
+CACHED_WORDS = 1 << 21
 KEY = ["doc_id", "occurrence"]
 KEYS_PER_PART = 1 << 16
 
@@ -181,7 +183,7 @@ def _encoder(tokenizer_json: str) -> WordCache:
         encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return TokenIds.of_lists([encoding.ids for encoding in encodings])
 
-    return WordCache(tokenizer_json, encode)
+    return WordCache(tokenizer_json, encode, CACHED_WORDS)
 
 
 def _locate(folder: str, batches: _Batches) -> _Batches:

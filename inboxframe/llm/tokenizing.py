@@ -93,11 +93,14 @@ class WordCache:
     fixed size, in which a word's hash picks its one slot and the word's own bytes confirm it.
     """
 
-    def __init__(self, tokenizer_json: str, encode: Callable[[list[str]], TokenIds]):
+    def __init__(
+        self, tokenizer_json: str, encode: Callable[[list[str]], TokenIds], slots: int | None = None
+    ):
+        slots = slots or CACHED_WORDS
         self._may_cut = _respects_word_ends(json.loads(tokenizer_json))
         self._encode = encode
-        self._keys = np.zeros((CACHED_WORDS, (LONGEST_CACHED_WORD + 1) // 8), np.uint64)
-        self._counted_ids = np.zeros((CACHED_WORDS, MOST_CACHED_IDS + 1), _ID)
+        self._keys = np.zeros((slots, (LONGEST_CACHED_WORD + 1) // 8), np.uint64)
+        self._counted_ids = np.zeros((slots, MOST_CACHED_IDS + 1), _ID)
 
     def encode(self, texts: pa.Array) -> TokenIds:
         """The ids of every text. Null counts as empty."""
