@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxframe.distributed.checkpoints import materialize
-from inboxframe.distributed.components import connected_components
 from inboxframe.distributed.joins import (
     SALTS_PER_SLICE,
     join_fanning_out,
@@ -32,6 +31,7 @@ from inboxframe.distributed.joins import (
     without_most_others,
 )
 from inboxframe.distributed.slicing import frequent_groups
+from inboxframe.llm.clusters import merged_clusters
 from inboxframe.llm.corpus import adds_columns
 from inboxframe.llm.posting_lists import linked_clusters
 from inboxframe.llm.shingles import shingle_hashes, signature
@@ -116,7 +116,7 @@ def _judged(docs: DataFrame, minhash: MinHash) -> DataFrame:
     members = materialize(posted.join(_hubs(prefixes), "node").join(wanted, "key"), "members")
     places = _first_clusters(members, minhash)
     blocked = materialize(members.join(_blocks(places, minhash), "node"), "blocks")
-    linked = _merged(places, _joined(_remaining_tiles(blocked, prefixes, minhash), minhash))
+    linked = merged_clusters(places, _joined(_remaining_tiles(blocked, prefixes, minhash), minhash))
     leaders = linked.groupBy("cluster").agg(F.min("first_id").alias("leader"))
     led = lookup(linked, leaders, ["cluster"]).select("digest", "leader")
     firsts = nodes.select("digest", "first_id").join(led, "digest", "left")
@@ -188,7 +188,7 @@ def _first_clusters(members: DataFrame, minhash: MinHash) -> DataFrame:
         .withColumn("cluster", F.coalesce("anchor", "node"))
         .withColumn("is_settled", F.col("cluster") == F.col("hub"))
     )
-    return materialize(_merged(places, chains), "clusters")
+    return materialize(merged_clusters(places, chains), "clusters")
 
 
 def _weight() -> Column:
@@ -299,10 +299,3 @@ def _joined(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     is_hub = (F.col("node") == F.col("hub")).alias("is_hub")
     needed = ("node", "cluster", "n_shingles", "lists", "text", "is_probe", "is_target", is_hub)
     return tiles.select("tile", *needed).groupBy("tile").applyInArrow(links, "a long, b long")
-
-
-def _merged(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Rename every ``cluster`` after its connected component."""
-    labels = connected_components(links).toDF("cluster", "component")
-    labelled = lookup(rows, labels, ["cluster"])
-    return labelled.withColumn("cluster", F.coalesce("component", "cluster")).drop("component")

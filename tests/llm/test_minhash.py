@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from inboxframe.llm import clusters
 from inboxframe.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups
 from inboxframe.llm.posting_lists import PostingLists
 from inboxframe.llm.queries import minhash_groups
@@ -70,6 +71,17 @@ def test_odd_rows(odd_docs):
     assert bag(drop_near_duplicates(odd_docs)) == bag(kept)
 
 
+@pytest.mark.parametrize("bound", [0, 1000])
+def test_clusters_merge_alike_in_one_task_and_by_contraction(spark, monkeypatch, bound):
+    monkeypatch.setattr(clusters, "MAX_LINKS_IN_ONE_TASK", bound)
+    rows = spark.range(60, numPartitions=1).selectExpr("id", "id AS cluster")
+    links = rows.where("id % 4 > 0").selectExpr("id AS a", "id * id % 59 AS b")
+    merged = dict(clusters.merged_clusters(rows, links).collect())
+    expected = brute_force.components(range(60), links.collect())
+    assert {one: expected[cluster] for one, cluster in merged.items()} == expected
+    assert len(set(merged.values())) == len(set(expected.values()))
+
+
 def test_an_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()
 
