@@ -4,19 +4,28 @@ A fit covers all rows in two scans, one for the mean and one for the centred pro
 their rows before any shuffle, and only a matrix of dimensions by dimensions is collected.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from inboxframe.distributed.slicing import long_array
 from inboxframe.llm.corpus import adds_columns
+from inboxframe.llm.expressions import let
 from inboxframe.llm.spectrum import leading_eigenpairs
 from inboxframe.llm.workers import map_column, prepare_workers
 
+# Doubles hold every whole number up to this.
+MAX_STEPS = 2.0**53
+
+_EXACT = "decimal(38,0)"
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -64,13 +73,12 @@ def whiten(rows: DataFrame, model: Whitening) -> DataFrame:
     projection = model.components.T / np.sqrt(model.variances)
 
     def projected(vectors: pa.Array) -> list[pa.Array]:
-        values = (_matrix(vectors, len(mean)) - mean) @ projection
-        is_usable = vectors.is_valid().to_numpy(zero_copy_only=False)
+        is_usable = (_lengths_if_finite(vectors) == len(mean)) & (len(mean) > 0)
+        values = (_matrix(vectors, is_usable, len(mean)) - mean) @ projection
         ends = np.cumulative_sum(is_usable * values.shape[1], dtype=np.int32, include_initial=True)
-        return [pa.ListArray.from_arrays(ends, values.ravel(), mask=vectors.is_null())]
+        return [pa.ListArray.from_arrays(ends, values.ravel(), mask=pa.array(~is_usable))]
 
-    usable = rows.withColumn("vector", _usable(F.col("embedding"), len(mean)))
-    return map_column(usable, "vector", projected, "whitened array<double>")
+    return map_column(rows, "embedding", projected, "whitened array<double>", keep_input=True)
 
 
 def measure(rows: DataFrame, column: str) -> Moments:
@@ -79,35 +87,26 @@ def measure(rows: DataFrame, column: str) -> Moments:
     Vectors are centred before they are multiplied, so a large mean costs no precision.
     """
     prepare_workers(rows.sparkSession)
-    vector = F.col(column)
+    vectors = rows.select(column)
+    is_whole = isinstance(vectors.schema[0].dataType.elementType, IntegralType)
+    sums_type = f"size long, n long, sums array<{'long' if is_whole else 'double'}>"
     commonest = (
-        rows.where(_is_finite(vector))
-        .select(F.size(vector).alias("size"), F.posexplode(vector))
+        vectors.mapInArrow(partial(_sums, np.int64 if is_whole else np.float64), sums_type)
+        .select("size", "n", F.posexplode("sums"))
         .groupBy("size", "pos")
-        .agg(F.count("*").alias("n"), F.sum("col").alias("total"))
+        .agg(F.sum("n").alias("n"), F.sum("col").alias("total"))
         .groupBy("size", "n")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("sums"))
         .orderBy(F.desc("n"), "size")
         .first()
     )
     if commonest is None:
-        return Moments(0, np.empty(0), np.empty((0, 0)))
+        return Moments(0, np.empty(0, int), np.empty((0, 0)))
     count, sums = commonest.n, np.array(commonest.sums)
-    mean, upper = sums / count, np.triu_indices(len(sums))
-
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scatter = np.zeros((len(mean), len(mean)))
-        for batch in batches:
-            centred = _matrix(batch[0], len(mean)) - mean
-            scatter += centred.T @ centred
-        cells = scatter[np.triu_indices(len(mean))]
-        yield pa.record_batch({"cell": np.arange(len(cells)), "product": cells})
-
-    usable = rows.select(_usable(vector, len(sums)).alias("vector"))
-    partial = usable.mapInArrow(products, "cell long, product double")
-    cells = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
-    covariance = np.empty((len(sums), len(sums)))
-    covariance[upper] = covariance.T[upper] = cells["product"].to_numpy() / count
+    scatters = vectors.mapInArrow(partial(_scatter, sums / count), "cell long, product double")
+    cells = scatters.groupBy("cell").agg(F.sum("product").alias("sum")).toArrow().sort_by("cell")
+    covariance, upper = np.empty((len(sums), len(sums))), np.triu_indices(len(sums))
+    covariance[upper] = covariance.T[upper] = cells["sum"].to_numpy() / count
     return Moments(count, sums, covariance)
 
 
@@ -118,43 +117,69 @@ def identity_error(whitened: DataFrame) -> float:
 
 
 def fixed_point(vector: Column, scale: int, zero_point: int) -> Column:
-    """A vector in whole steps of ``1 / scale``, rounded down, or null if it is not finite.
+    """A vector in whole steps of ``1 / scale``, rounded down.
 
-    An entry beyond the range of a long becomes null.
+    An entry that is not finite or has more than ``MAX_STEPS`` becomes null.
     """
 
     def steps(entry: Column) -> Column:
         scaled = entry.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.try_add(F.floor(scaled), F.lit(zero_point)))
+        return F.when(F.abs(scaled) <= MAX_STEPS, F.floor(scaled) + zero_point)
 
-    return F.when(_is_finite(vector), F.transform(vector, steps))
+    return F.transform(vector, steps)
 
 
 def squared_deviation(vector: Column, moments: Moments) -> Column:
     """For whole numbers, the squared distance from the mean times n squared, as an exact decimal.
 
-    It is null if it needs more than 38 digits.
+    The distance is taken from the whole part of the mean, so that the sums over dimensions fit in
+    longs, and then corrected for the remainder. It is null if it outgrows either type.
     """
-    exact = "decimal(38,0)"
+    whole, remainders = (part.tolist() for part in divmod(moments.sums, max(moments.count, 1)))
+
+    def exact(number: Column | int) -> Column:
+        return F.lit(number if isinstance(number, Column) else str(number)).try_cast(_EXACT)
+
+    def dot(one: Column, other: Column) -> Column:
+        products = F.zip_with(one, other, lambda left, right: F.try_multiply(left, right))
+        return exact(F.aggregate(products, F.lit(0).cast("long"), lambda a, b: F.try_add(a, b)))
+
+    def corrected(gaps: Column) -> Column:
+        n, constant = exact(moments.count), exact(sum(rest**2 for rest in remainders))
+        per_vector = F.try_multiply(n, dot(gaps, gaps)) - 2 * dot(gaps, long_array(remainders))
+        return F.try_add(F.try_multiply(n, per_vector), constant)
 
-    def square(entry: Column, total: Column) -> Column:
-        gap = F.try_multiply(entry.cast(exact), F.lit(moments.count)) - total
-        return F.try_multiply(gap, gap)
+    return let(F.zip_with(vector, long_array(whole), lambda entry, mean: entry - mean), corrected)
 
-    squares = F.zip_with(vector, long_array(moments.sums.tolist()), square)
-    return F.aggregate(squares, F.lit(0).cast(exact), lambda total, one: F.try_add(total, one))
 
+def _sums(total_type: type, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts, sums = Counter(), defaultdict(int)
+    for batch in batches:
+        lengths = _lengths_if_finite(batch[0])
+        for size in np.unique(lengths[lengths > 0]).tolist():
+            matrix = _matrix(batch[0], lengths == size, size)
+            counts[size] += len(matrix)
+            sums[size] += matrix.sum(axis=0, dtype=total_type)
+    for size, count in counts.items():
+        yield pa.record_batch({"size": [size], "n": [count], "sums": [sums[size]]})
 
-def _is_finite(vector: Column) -> Column:
-    def is_number(entry: Column) -> Column:
-        return (F.abs(entry.cast("double")) < float("inf")).eqNullSafe(True)
 
-    return (F.size(vector) > 0) & F.forall(vector, is_number)
+def _scatter(mean: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    scatter = np.zeros((len(mean), len(mean)))
+    for batch in batches:
+        centred = _matrix(batch[0], _lengths_if_finite(batch[0]) == len(mean), len(mean)) - mean
+        scatter += centred.T @ centred
+    cells = scatter[np.triu_indices(len(mean))]
+    yield pa.record_batch({"cell": np.arange(len(cells)), "product": cells})
 
 
-def _usable(vector: Column, dimensions: int) -> Column:
-    return F.when(_is_finite(vector) & (F.size(vector) == dimensions), vector.cast("array<double>"))
+def _lengths_if_finite(vectors: pa.ListArray) -> np.ndarray:
+    """Each vector's length, or 0 if it is null or holds a null or non-finite entry."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy().copy()
+    faults = np.flatnonzero(~np.isfinite(vectors.flatten().to_numpy(zero_copy_only=False)))
+    lengths[np.cumsum(lengths).searchsorted(faults, "right")] = 0
+    return lengths
 
 
-def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors) - vectors.null_count, dimensions)
+def _matrix(vectors: pa.ListArray, is_wanted: np.ndarray, dimensions: int) -> np.ndarray:
+    return vectors.filter(is_wanted).flatten().to_numpy().reshape(is_wanted.sum(), dimensions)
