@@ -52,13 +52,18 @@ class NumberBuckets:
     @classmethod
     def fitted(cls, rows: DataFrame, count: int) -> "NumberBuckets":
         """Find the numbers that would fill half a bucket. There are ``2 * count`` at most."""
-        sizes = rows.select(F.xxhash64("phone_number").alias("number")).rollup("number").count()
-        largest = sizes.orderBy(F.desc("count"), F.asc("number")).limit(2 * count + 1).collect()
-        (_, total), *numbers = largest or [(None, 0)]
-        shares = {number: size * count / total for number, size in numbers}
+        shares = _largest_shares(rows, count)
         lanes = math.ceil(max(shares.values(), default=1) * SALTS_PER_SLICE)
         return cls(count, [number for number, share in shares.items() if share > 0.5], lanes)
 
+    def suits(self, rows: DataFrame) -> bool:
+        """Whether no lane would take more than a bucket's share of the rows.
+
+        That is twice what ``fitted`` allows, so a number near its limit does not unsettle a layout.
+        """
+        lanes, shares = dict.fromkeys(self.busy, self.lanes), _largest_shares(rows, self.count)
+        return all(share <= lanes.get(number, 1) for number, share in shares.items())
+
     def placed(self, rows: DataFrame) -> DataFrame:
         """Give log rows their ``SLOT``. The input partition divides even exact copies."""
         lane = F.pmod(F.hash(F.spark_partition_id(), "received_at"), self._lanes())
@@ -83,5 +88,13 @@ class NumberBuckets:
         return F.when(self._is_busy(F.col("phone_number")), self.lanes).otherwise(1)
 
 
+def _largest_shares(rows: DataFrame, buckets: int) -> dict[int, float]:
+    """How many buckets each of the ``2 * buckets`` busiest numbers would fill, by its hash."""
+    sizes = rows.select(F.xxhash64("phone_number").alias("number")).rollup("number").count()
+    largest = sizes.orderBy(F.desc("count"), F.asc("number")).limit(2 * buckets + 1).collect()
+    (_, total), *numbers = largest or [(None, 0)]
+    return {number: size * buckets / total for number, size in numbers}
+
+
 def _slot(number: Column, lane: Column) -> Column:
     return F.concat_ws(":", lane, number)

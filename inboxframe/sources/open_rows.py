@@ -29,7 +29,8 @@ class OpenRows:
     """Open rows lie in one bucketed folder, and in plain ones that were added since it was written.
 
     A bulk change joins the buckets where they lie, shuffles only the plain rows into them, and
-    writes the buckets anew. The busy numbers are found once and kept in the manifest.
+    writes the buckets anew. The busy numbers are kept in the manifest. Only when another one
+    outgrows its bucket are they found again, and all open rows shuffled once.
     """
 
     def __init__(self, tables: TableSet):
@@ -44,6 +45,8 @@ class OpenRows:
 
     def joined(self, facts: DataFrame) -> DataFrame:
         """All open rows, each beside its number's row of ``facts``, in a task per bucket."""
+        if _LAYOUT in self._tables.notes and not self._buckets().suits(self._tables.read(OPEN)):
+            self.forget_layout()
         buckets = self._buckets()
         # A broadcast would leave plain rows in place, and every task would write every bucket.
         facts = buckets.in_every_lane(facts).hint("merge")
@@ -61,8 +64,13 @@ class OpenRows:
 
     def replace(self, rows: DataFrame, stays_open: Column) -> None:
         """Put rows in place of all open ones, in one pass that also settles those that are done."""
-        tables, buckets, schema = self._tables, self._buckets(), self._tables.schema(OPEN)
-        if SLOT not in rows.columns:
+        tables, schema = self._tables, self._tables.schema(OPEN)
+        if SLOT in rows.columns:
+            buckets = self._buckets()
+        else:
+            # These rows are shuffled in any case, and may include a flood that no table holds yet.
+            self.forget_layout()
+            buckets = self._buckets(like=rows)
             rows = buckets.placed(rows).repartition(buckets.count, SLOT)
         folder = tables.new_folder()
         written = Folder(self._spark, tables.path(folder))
@@ -93,11 +101,12 @@ class OpenRows:
                 return rows.where(part.condition)
         return None
 
-    def _buckets(self) -> NumberBuckets:
+    def _buckets(self, like: DataFrame | None = None) -> NumberBuckets:
         notes = self._tables.notes
         if _LAYOUT not in notes:
             count = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            notes[_LAYOUT] = asdict(NumberBuckets.fitted(self._sample(count), count))
+            rows = self._sample(count) if like is None else like
+            notes[_LAYOUT] = asdict(NumberBuckets.fitted(rows, count))
         return NumberBuckets(**notes[_LAYOUT])
 
     def _sample(self, buckets: int) -> DataFrame:

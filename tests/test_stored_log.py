@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from inboxframe.catalog import jobs
 from inboxframe.plans import updates
@@ -241,6 +242,34 @@ def test_busy_numbers_are_found_in_the_heads_of_the_source_files(spark, data_roo
     assert max(sizes.values()) < 2 * sizes.total() / 8
 
 
+@pytest.mark.parametrize("arrival", ["appended", "past the sample", "not stored yet"])
+def test_a_flood_that_the_layout_did_not_expect_is_spread_too(spark, tmp_path, arrival):
+    calm = [message("m", "incoming", str(number), "", at("09:00")) for number in range(2000)]
+    days = map(datetime.fromordinal, range(700_000, 702_000))
+    flood = [message("m", "incoming", "busy", "", day) for day in days]
+    first = [*calm, *flood] if arrival == "past the sample" else calm
+    requests = [(str(number), at("10:00")) for number in range(40)]
+    data_dir = write_data_folder(tmp_path, messages=first, read_requests=requests[:20])
+    location = f"{data_dir}/{LOG_FOLDER}"
+    with settings(spark, AS_IF_LARGE):
+        updates.mark_read_many(spark, data_dir, location)
+        if arrival == "not stored yet":
+            log = MessageLog.open(spark, data_dir, location)
+            rows = log.open_rows().unionByName(frame(spark, "messages", flood))
+            log.open_table.replace(rows, stays_open=F.lit(True))
+            log.commit()
+            stamps = dict(requests[:20])
+        else:
+            later, stamps = flood if arrival == "appended" else [], dict(requests)
+            write_data_folder(tmp_path, messages=later, read_requests=requests[20:])
+            updates.mark_read_many(spark, data_dir, location)
+    (part,) = TableSet(spark, location).parts[open_rows.OPEN]
+    files = Path(location, part.folder).glob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 2 * 4000 / 8
+    expected = [message(*row[:5], stamps.get(row[2])) for row in [*calm, *flood]]
+    assert bag(read_messages(spark, data_dir)) == bag(expected)
+
+
 def test_many_single_marks_keep_the_manifest_short(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(open_rows, "MAX_EXCLUSIONS", 2)
     rows = [message("m", "incoming", str(number), "", at("09:00")) for number in range(6)]
