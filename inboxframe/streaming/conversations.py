@@ -27,7 +27,7 @@ from inboxframe.operators.inbox import (
     active_conversations,
     latest_of_feed,
 )
-from inboxframe.streaming.live_table import LiveTable
+from inboxframe.streaming.live_table import EXPIRED_UNTIL, LiveTable
 from inboxframe.streaming.state import (
     OVERFLOW,
     VERSION,
@@ -75,6 +75,7 @@ def conversation_changes(
         *CONVERSATION,
         VERSION,
         OVERFLOW,
+        F.col("read_until").alias(EXPIRED_UNTIL),
         "last_sent_at",
         "read_until",
         "has_incoming",

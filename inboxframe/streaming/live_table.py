@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from inboxframe.distributed.joins import join_null_safe
+from inboxframe.distributed.joins import join_null_safe, join_salted
 from inboxframe.sources.folders import Folder
 from inboxframe.sources.table_set import TableSet
 from inboxframe.streaming.runner import Pace, wait_for
@@ -15,7 +15,10 @@ from inboxframe.streaming.state import OVERFLOW, VERSION
 
 # An optional column of the changes. Where it is true, the key has left the table.
 WITHDRAWN = "is_withdrawn"
+# Another optional one, which never falls. The key's overflow up to this number counts no longer.
+EXPIRED_UNTIL = "expired_until"
 
+_BOOKKEEPING = (VERSION, WITHDRAWN, EXPIRED_UNTIL)
 _SNAPSHOT = "snapshot"
 
 
@@ -41,13 +44,13 @@ class LiveTable:
 
     def current(self) -> DataFrame:
         """The latest version of every key."""
-        return self._latest().drop(VERSION, WITHDRAWN)
+        return self._latest().drop(*_BOOKKEEPING)
 
     def current_where(self, condition: Column) -> DataFrame:
         """The few ``current`` rows that meet a condition. Others are read only for their keys."""
         latest = self._latest().select(*self._key, VERSION)
         wanted = join_null_safe(self._versions.where(condition), latest, latest.columns, "inner")
-        return wanted.drop(VERSION, WITHDRAWN)
+        return wanted.drop(*_BOOKKEEPING)
 
     def overflow(self) -> DataFrame | None:
         """The blocks of numbers that did not fit into their key's state, if there are any."""
@@ -57,13 +60,28 @@ class LiveTable:
         return older if self._new_overflow is None else older.unionByName(self._new_overflow)
 
     def compact(self) -> None:
-        """Fold all changes into a snapshot that is sorted by key. The stream must be stopped."""
-        self._tables.overwrite(_SNAPSHOT, self._latest(), self._key)
-        if self._new_overflow is not None:
-            self._tables.append(OVERFLOW, self._new_overflow)
+        """Fold all changes into a snapshot that is sorted by key. The stream must be stopped.
+
+        Expired overflow is left out, so readers stop paying for a flood once it has been read.
+        """
+        snapshot = self._tables.overwrite(_SNAPSHOT, self._latest(), self._key)
+        if (blocks := self.overflow()) is not None:
+            self._tables.overwrite(OVERFLOW, self._unexpired(blocks, snapshot))
         self._tables.notes["generation"] += 1
         self._tables.commit()
 
+    def _unexpired(self, blocks: DataFrame, snapshot: DataFrame) -> DataFrame:
+        if EXPIRED_UNTIL not in snapshot.columns:
+            return blocks
+        until = F.col(EXPIRED_UNTIL)
+        marks = snapshot.where(until.isNotNull()).select(*self._key, until)
+        remaining = F.filter(OVERFLOW, lambda number: until.isNull() | (number > until))
+        return (
+            join_salted(blocks, marks, self._key, "left")
+            .select(*self._key, remaining.alias(OVERFLOW))
+            .where(F.array_size(OVERFLOW) > 0)
+        )
+
     def _latest(self) -> DataFrame:
         values = (name for name in self._versions.columns if name not in self._key)
         newest = (F.max_by(name, VERSION).alias(name) for name in values)

@@ -19,7 +19,12 @@ from inboxframe.sources.message_log import MessageLog
 from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import read_table
 from inboxframe.streaming.conversations import read_feed, read_inbox
-from inboxframe.streaming.inbox import stream_inbox, stream_threads, stream_unread
+from inboxframe.streaming.inbox import (
+    stream_inbox,
+    stream_inbox_with_reads,
+    stream_threads,
+    stream_unread,
+)
 from inboxframe.streaming.live_table import LiveTable
 from inboxframe.streaming.log_writer import live_views
 from inboxframe.streaming.monitoring import stream_hourly_traffic, stream_overdue_messages
@@ -237,6 +242,26 @@ def test_settled_sends_leave_no_text_in_the_state(spark, deliver, tmp_path, foll
     assert [n for n in (1, 2, 3, 4) if f"text {n}" in held] == [4] * follow_requests
 
 
+def test_compacting_drops_the_overflow_that_was_read(spark, deliver, tmp_path):
+    def stored_times():
+        blocks = LiveTable(spark, str(tmp_path / "out")).overflow()
+        return sum(map(len, column(blocks, "overflow")))
+
+    flood = [
+        message("m", "incoming", phone, "", at(f"09:{minute:02}"))
+        for phone in "12"
+        for minute in range(31)
+    ]
+    with settings(spark, {MAX_GATHERED_SETTING: "3"}):
+        deliver(stream_inbox_with_reads, messages=flood, read_requests=[])
+        before = bag(deliver(stream_inbox_with_reads, read_requests=[("1", at("09:19"))]))
+        assert stored_times() == 60
+        after = deliver(partial(stream_inbox_with_reads, pace=Pace(compact=True)))
+    assert stored_times() == 40
+    assert bag(after) == before
+    assert column(after, "unread_count", order_by="phone_number") == [11, 31]
+
+
 def test_times_at_the_ends_of_the_calendar_pass_through_the_state(deliver):
     times = [datetime.min, datetime.max, None]
     rows = [message("a", "incoming", "1", "", moment) for moment in times]
