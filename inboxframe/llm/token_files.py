@@ -3,7 +3,9 @@
 - ``shard-*.ids`` holds nothing but ids, 16 or 32 bits wide, so a trainer can map it into memory.
 - ``index-*.mph`` is a ``PerfectHash`` of the keys that fall into one part of the index.
 - ``index-*.slots`` holds a ``SLOT`` for each number that this function gives out.
-- ``manifest.json`` is written last and names the files. Others are left by failed tasks.
+- ``shard.directory`` and ``index.directory`` hold a ``FILE`` for each shard and part, which names
+  the attempt that counts. Other files are left by failed tasks.
+- ``manifest.json`` is written last.
 """
 
 import json
@@ -21,6 +23,9 @@ from inboxframe.llm.perfect_hash import ABSENT, PerfectHash
 
 MANIFEST = "manifest.json"
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
+# ``size`` counts a file's ids or keys, and ``start`` those of the files before it.
+FILE = np.dtype([("attempt", "S32"), ("start", "<i8"), ("size", "<i8")])
+SHARD, INDEX = "shard", "index"
 # A key is hashed twice. The first hash chooses the part, and the second is its fingerprint.
 KEY_SALTS = (1, 2)
 # Up to this many slots are read one by one. For more, reading their whole file is cheaper.
@@ -31,24 +36,26 @@ _SPARK_HASH_SEED = 42
 
 @dataclass(frozen=True)
 class Manifest:
-    """``shards`` gives each shard's file and the ids before it, ``parts`` each part's file stem."""
+    """The NumPy type of the ids, and the number of parts of the index."""
 
     id_type: str
-    shards: dict[int, tuple[str, int]]
-    parts: list[str | None]
+    parts: int
 
     @classmethod
     def from_json(cls, text: str) -> "Manifest":
         """The inverse of ``to_json``."""
-        fields = json.loads(text)
-        shards = {int(number): tuple(shard) for number, shard in fields["shards"].items()}
-        return cls(fields["id_type"], shards, fields["parts"])
+        return cls(**json.loads(text))
 
     def to_json(self) -> str:
         """The content of the manifest's file."""
         return json.dumps(asdict(self))
 
 
+def file_stem(kind: str, number: int, attempt: str) -> str:
+    """The name without a suffix under which an attempt writes a ``SHARD`` or an ``INDEX`` part."""
+    return f"{kind}-{number:06}-{attempt}"
+
+
 class TokenFiles:
     """A folder on any file system that Arrow can reach."""
 
@@ -74,11 +81,12 @@ class TokenFiles:
 
 
 class TokenReader:
-    """Finds a document with one read of a slot and one of its ids, however large the store is."""
+    """Opens a store and finds a document with a few small reads, however large the store is."""
 
     def __init__(self, folder: str):
         self._files = TokenFiles(folder)
         self.manifest = Manifest.from_json(self._files.read(MANIFEST).decode())
+        self._file = lru_cache(maxsize=4096)(self._read_file_entry)
         self._function = lru_cache(maxsize=256)(self._read_function)
 
     def get(self, doc_id: int | None, occurrence: int = 1) -> np.ndarray | None:
@@ -89,11 +97,21 @@ class TokenReader:
 
     def part_of(self, first_hash: int) -> int:
         """The part of the index that holds a key."""
-        return (first_hash >> 1) % len(self.manifest.parts)
+        return (first_hash >> 1) % self.manifest.parts
+
+    def shard_files(self) -> list[str]:
+        """The names of the id files, in the order of their documents."""
+        attempts = np.frombuffer(self._files.read(f"{SHARD}.directory"), FILE)["attempt"]
+        numbered = enumerate(attempts.astype(str))
+        return [f"{file_stem(SHARD, shard, attempt)}.ids" for shard, attempt in numbered if attempt]
+
+    def shard_start(self, shard: int) -> int:
+        """How many ids lie in the shards before one."""
+        return self._file(SHARD, shard)[1]
 
     def slots(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each hashed key of one part is in the store, and the slots of those that are."""
-        stem = self.manifest.parts[part]
+        stem, _ = self._file(INDEX, part)
         if stem is None:
             return np.zeros(len(keys), bool), np.empty(0, SLOT)
         numbers = self._function(stem).numbers(keys)
@@ -109,13 +127,19 @@ class TokenReader:
 
     def ids(self, slots: np.ndarray) -> np.ndarray:
         """The ids of documents of one shard, in a row."""
-        name, _ = self.manifest.shards[int(slots["shard"][0])]
+        stem, _ = self._file(SHARD, int(slots["shard"][0]))
         width = np.dtype(self.manifest.id_type).itemsize
         ranges = zip(slots["offset"].tolist(), slots["n_tokens"].tolist())
-        with self._files.open(name) as file:
+        with self._files.open(f"{stem}.ids") as file:
             pieces = (file.read_at(length * width, offset * width) for offset, length in ranges)
             return np.frombuffer(b"".join(pieces), self.manifest.id_type)
 
+    def _read_file_entry(self, kind: str, number: int) -> tuple[str | None, int]:
+        with self._files.open(f"{kind}.directory") as directory:
+            entry = directory.read_at(FILE.itemsize, number * FILE.itemsize)
+        attempt, start, _ = np.frombuffer(entry, FILE).item()
+        return file_stem(kind, number, attempt.decode()) if attempt else None, start
+
     def _read_function(self, stem: str) -> PerfectHash:
         return PerfectHash.from_bytes(self._files.read(f"{stem}.mph"))
 

@@ -9,7 +9,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,18 @@ from tokenizers import Tokenizer
 from inboxframe.distributed.checkpoints import materialize
 from inboxframe.distributed.ordered import ordered_groups, running_count
 from inboxframe.llm.perfect_hash import PerfectHash
-from inboxframe.llm.token_files import KEY_SALTS, MANIFEST, SLOT, Manifest, TokenFiles, TokenReader
+from inboxframe.llm.token_files import (
+    FILE,
+    INDEX,
+    KEY_SALTS,
+    MANIFEST,
+    SHARD,
+    SLOT,
+    Manifest,
+    TokenFiles,
+    TokenReader,
+    file_stem,
+)
 from inboxframe.llm.tokenizing import TokenIds, WordCache, ids_type, read_tokenizer
 from inboxframe.llm.workers import SLICE_BYTES, bounded_ranges, prepare_workers, runs, slices
 from inboxframe.sources.folders import Folder
@@ -73,12 +84,14 @@ class TokenStore:
         id_type = "<u2" if largest_id < 2**16 else "<u4"
         prepare_workers(spark)
         write = partial(_write_shard, location.qualified(), spec, end_id, id_type)
-        entries = _in_order(docs).mapInArrow(write, f"doc_id long, {_PLACE_TYPE}, file string")
+        entries = _in_order(docs).mapInArrow(write, f"doc_id long, {_PLACE_TYPE}, attempt string")
         entries = materialize(entries, "token-entries")
-        numbered = ordered_groups(entries.drop("file"), ["doc_id"], ["shard", "offset"])
+        numbered = ordered_groups(entries.drop("attempt"), ["doc_id"], ["shard", "offset"])
         keyed = write_table(numbered.add(occurrence=running_count()).rows, folder, "contents")
-        parts = _write_index(keyed, location.qualified(), keys_per_part)
-        location.publish_text(MANIFEST, Manifest(id_type, _shards(entries), parts).to_json())
+        parts = max(math.ceil(keyed.count() / keys_per_part), 1)
+        _publish_directory(location, INDEX, _write_index(keyed, location.qualified(), parts), parts)
+        _publish_directory(location, SHARD, entries.groupBy("shard", "attempt").sum("n_tokens"))
+        location.publish_text(MANIFEST, Manifest(id_type, parts).to_json())
         return cls(spark, folder)
 
     def keys(self) -> DataFrame:
@@ -93,7 +106,7 @@ class TokenStore:
         """
         prepare_workers(self._spark)
         key_type = "doc_id long, occurrence long"
-        hashed = _hashed(keys.select(KEY), len(self._manifest.parts))
+        hashed = _hashed(keys.select(KEY), self._manifest.parts)
         located = _grouped(hashed, "part").mapInArrow(
             partial(_locate, self.folder), f"{key_type}, {_PLACE_TYPE}"
         )
@@ -125,36 +138,36 @@ def _grouped(rows: DataFrame, file: str, *order: str) -> DataFrame:
     return rows.hint("rebalance", file).sortWithinPartitions(file, *order)
 
 
-def _shards(entries: DataFrame) -> dict[int, tuple[str, int]]:
-    sizes = sorted(entries.groupBy("shard", "file").agg(F.sum("n_tokens")).collect())
-    starts = accumulate((size for _, _, size in sizes), initial=0)
-    return {shard: (file, start) for (shard, file, _), start in zip(sizes, starts)}
+def _publish_directory(location: Folder, kind: str, files: DataFrame, at_least: int = 0) -> None:
+    """List the number, attempt and size of each written file, so that a reader can seek to one."""
+    numbers, attempts, sizes = (column.to_numpy() for column in files.toArrow().columns)
+    directory = np.zeros(max(numbers.max(initial=-1) + 1, at_least), FILE)
+    directory["attempt"][numbers], directory["size"][numbers] = attempts, sizes
+    directory["start"] = np.cumsum(directory["size"]) - directory["size"]
+    location.publish(f"{kind}.directory", directory.tobytes())
 
 
-def _write_index(keyed: DataFrame, folder: str, keys_per_part: int) -> list[str | None]:
+def _write_index(keyed: DataFrame, folder: str, parts: int) -> DataFrame:
     def write_part(entries: pa.Table) -> pa.Table:
         part, keys = entries["part"][0].as_py(), _keys(entries)
         function, slots = PerfectHash.of_keys(keys), np.empty(len(keys), SLOT)
         slots[function.numbers(keys)] = _slots(entries, [*_PLACE, "fingerprint"])
-        files, stem = TokenFiles(folder), f"index-{part:06}-{uuid.uuid4().hex}"
+        files, attempt = TokenFiles(folder), uuid.uuid4().hex
         for suffix, content in ((".mph", function.to_bytes()), (".slots", slots.tobytes())):
-            with files.create(stem + suffix) as file:
+            with files.create(file_stem(INDEX, part, attempt) + suffix) as file:
                 file.write(content)
-        return pa.table({"part": [part], "stem": [stem]})
+        return pa.table({"part": [part], "attempt": [attempt], "size": [len(keys)]})
 
-    parts = max(math.ceil(keyed.count() / keys_per_part), 1)
     by_part = _hashed(keyed, parts).groupBy("part")
-    stems = dict(by_part.applyInArrow(write_part, "part long, stem string").collect())
-    return [stems.get(part) for part in range(parts)]
+    return by_part.applyInArrow(write_part, "part long, attempt string, size long")
 
 
 def _write_shard(folder: str, spec: str, end_id: int, id_type: str, batches: _Batches) -> _Batches:
     parts = slices(batches, "text")
     if (first := next(parts, None)) is None:
         return
-    shard, written = TaskContext.get().partitionId(), 0
-    name = f"shard-{shard:06}-{uuid.uuid4().hex}.ids"
-    with TokenFiles(folder).create(name) as file:
+    shard, attempt, written = TaskContext.get().partitionId(), uuid.uuid4().hex, 0
+    with TokenFiles(folder).create(f"{file_stem(SHARD, shard, attempt)}.ids") as file:
         for part in chain([first], parts):
             tokens = _encoder(spec).encode(part["text"])
             ids = np.insert(tokens.ids.astype(id_type), tokens.offsets[1:], end_id)
@@ -165,7 +178,7 @@ def _write_shard(folder: str, spec: str, end_id: int, id_type: str, batches: _Ba
                     "shard": np.full(len(part), shard, np.int32),
                     "offset": written + np.arange(len(part)) + tokens.offsets[:-1],
                     "n_tokens": np.diff(tokens.offsets).astype(np.int32) + 1,
-                    "file": pa.repeat(name, len(part)),
+                    "attempt": pa.repeat(attempt, len(part)),
                 }
             )
             written += len(ids)
@@ -198,7 +211,7 @@ def _fetch(folder: str, packed: bool, batches: _Batches) -> _Batches:
     reader = TokenReader(folder)
     for located in _by_file(batches, "shard"):
         slots = _slots(located, _PLACE)
-        _, shard_start = reader.manifest.shards[located["shard"][0].as_py()]
+        shard_start = reader.shard_start(located["shard"][0].as_py())
         for first, end in bounded_ranges(slots["n_tokens"], SLICE_BYTES // 4):
             some = slots[first:end]
             tokens = TokenIds.of_lengths(reader.ids(some), some["n_tokens"])

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from inboxframe.llm.perfect_hash import PerfectHash
-from inboxframe.llm.token_files import TokenReader
+from inboxframe.llm.token_files import MANIFEST, TokenReader
 from inboxframe.llm.token_store import TokenStore
 from inboxframe.session import settings
 from tests.llm.odd_corpus import ODD_ROWS, document, documents, texts
@@ -40,8 +40,12 @@ def test_odd_rows_round_trip(spark, odd_docs, tokenizer_file, tmp_path):
     assert ids == sorted(ids, key=lambda doc_id: (doc_id is None, doc_id))
 
     reader = TokenReader(folder)
-    shards = [np.fromfile(file, "<u2") for file in sorted(Path(folder).glob("*.ids"))]
+    files = sorted(Path(folder).glob("*.ids"))
+    shards = [np.fromfile(file, "<u2") for file in files]
     assert len(shards) > 1
+    Path(folder, "shard-000000-of-a-failed-task.ids").touch()
+    assert reader.shard_files() == [file.name for file in files]
+    assert Path(folder, MANIFEST).stat().st_size < 50
     for row, stored in zip(rows, np.split(np.hstack(shards), [row.start for row in rows[1:]])):
         assert row.token_ids == stored.tolist() == reader.get(row.doc_id, row.occurrence).tolist()
 
@@ -58,7 +62,7 @@ def test_unknown_keys_are_rejected_by_their_fingerprints(spark, tmp_path):
 def test_copies_of_one_row_are_spread_over_shards(spark, tmp_path):
     with settings(spark, AS_IF_LARGE):
         store = TokenStore.write(documents(spark, [document(1, "a")] * 90), str(tmp_path), 1)
-    assert len(TokenReader(str(tmp_path)).manifest.shards) > 1
+    assert len(TokenReader(str(tmp_path)).shard_files()) > 1
     starts = column(store.lookup(store.keys()), "start", order_by="occurrence")
     assert starts == list(range(0, 180, 2))
 
