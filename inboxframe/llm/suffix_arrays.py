@@ -9,7 +9,7 @@ An entry holds its suffix and the bytes before it, both as far as the windows wi
 reach. So entries are compared byte by byte without going back to the documents.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,6 +22,8 @@ from inboxframe.llm.workers import starts_run
 
 # ``variant`` tells apart texts that share a ``doc_id``. Positions count bytes.
 SPAN = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i8"), ("end", "<i8")])
+# Steps that need several copies of their entries take this many at a time, which is under 1 MB.
+ENTRIES_PER_STEP = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -92,21 +94,28 @@ class SuffixArrays:
 
         They are repeated in full, and no later match needs them.
         """
-        content = _words(_raw(entries)[:, : self.entry.fields["position"][1]])
-        original = _earliest_alike(_row_hashes(content.view(np.uint8)), entries["doc_id"])
-        suspects = np.flatnonzero(entries["doc_id"] > entries["doc_id"][original])
-        copies = suspects[(content[suspects] == content[original[suspects]]).all(axis=1)]
+        content = _raw(entries)[:, : self.entry.fields["position"][1]]
+        original = _earliest_alike(_row_hashes(content), entries["doc_id"])
+
+        def confirmed(suspects: np.ndarray) -> np.ndarray:
+            return suspects[(content[suspects] == content[original[suspects]]).all(axis=1)]
+
+        is_later = entries["doc_id"] > entries["doc_id"][original]
+        copies = _stepwise(confirmed, np.flatnonzero(is_later))
         spans = _spans(entries.take(copies), entries["left"][copies], entries["right"][copies])
         return entries.take(np.delete(np.arange(len(entries)), copies)), spans
 
-    def merged(self, arrays: Sequence[np.ndarray]) -> np.ndarray:
+    def merged(self, arrays: Iterable[np.ndarray]) -> np.ndarray:
         """All entries in the order of their suffixes. Sorted arrays are merged in linear time."""
         entries = self.joined(arrays)
         return entries.take(_lexical_order(self._suffixes(entries)))
 
     def joined(self, arrays: Iterable[np.ndarray]) -> np.ndarray:
-        """All entries in the order given."""
-        return np.frombuffer(bytearray().join(map(_raw, arrays)), self.entry)
+        """All entries in the order given. Of lazily made arrays, one is held at a time."""
+        content = bytearray()
+        for entries in arrays:
+            content += _raw(entries).ravel().data
+        return np.frombuffer(content, self.entry)
 
     def repeats(self, entries: np.ndarray, first_new_id: int) -> np.ndarray:
         """Scan a suffix array for the windows of new documents that an earlier document has too.
@@ -150,7 +159,8 @@ class SuffixArrays:
         planes = _raw(entries)[:, self.reach + self.match_bytes :].T
         compressor = zstandard.ZstdCompressor(level=3).compressobj()
         parts = [len(entries).to_bytes(8, "little")]
-        for section in (planes, entries["context"][self._in_use(entries)]):
+        text = _stepwise(lambda some: some["context"][self._in_use(some)], entries)
+        for section in (planes, text):
             parts.append(compressor.compress(section.ravel()))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
         return b"".join([*parts, compressor.flush()])
@@ -236,10 +246,19 @@ def _words(rows: np.ndarray) -> np.ndarray:
     return padded.view("<u8")
 
 
+def _stepwise(function: Callable[[np.ndarray], np.ndarray], items: np.ndarray) -> np.ndarray:
+    """The results of a function for ``ENTRIES_PER_STEP`` items at a time, in a row."""
+    cuts = range(ENTRIES_PER_STEP, len(items), ENTRIES_PER_STEP)
+    return np.concatenate([function(some) for some in np.split(items, cuts)])
+
+
 def _row_hashes(rows: np.ndarray) -> np.ndarray:
-    words = _words(rows)
-    words ^= words >> 32
-    return scrambled(words @ (scrambled(np.arange(words.shape[1], dtype=np.uint64)) | 1))
+    def hashes(some: np.ndarray) -> np.ndarray:
+        words = _words(some)
+        words ^= words >> 32
+        return scrambled(words @ (scrambled(np.arange(words.shape[1], dtype=np.uint64)) | 1))
+
+    return _stepwise(hashes, rows)
 
 
 def _lexical_order(rows: np.ndarray) -> np.ndarray:

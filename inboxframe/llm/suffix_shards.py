@@ -7,7 +7,8 @@ While it is being dealt, it also says how many ``key_bytes`` of its suffixes dec
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, groupby
+from functools import partial
+from itertools import chain, count, groupby, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -57,20 +58,9 @@ class Sharding:
 
     def deal(self, documents: _Batches, stride: int = 1) -> _Batches:
         """Rows of entries for each ``stride`` shards. Copies are settled here and never sent."""
-        anchor_bytes = self.arrays.anchor_bytes
-        for entries, repeats in self._distinct_entries(documents):
-            anchors = self.arrays.prefix_hashes(entries, anchor_bytes)
-            is_crowded = np.isin(anchors, np.array(self.crowded, np.int64))
-            if self.split:
-                word, bit = np.divmod(anchors % self.shards, 64)
-                is_crowded |= np.array(self.split, np.int64)[word] >> bit & 1 == 1
-            yield self._dealt(entries.compress(~is_crowded), repeats, anchor_bytes, stride)
-            crowded = entries.compress(is_crowded)
-            step = ENTRIES_PER_FLUSH // (self.arrays.reach + 1)
-            for start in range(0, len(crowded), step):
-                windows = self.arrays.single_windows(crowded[start : start + step])
-                windows, repeats = self.arrays.without_copies(windows)
-                yield self._dealt(windows, repeats, self.arrays.match_bytes, stride)
+        # A loop's variables would keep each flush alive while the next one is gathered.
+        flushes = self._distinct_entries(documents)
+        yield from chain.from_iterable(starmap(partial(self._deal_flush, stride), flushes))
 
     def deal_finer(self, dealt: _Batches, stride: int) -> _Batches:
         """Divide the rows of the pass before, which come sorted by ``key_bytes`` and shard."""
@@ -103,9 +93,25 @@ class Sharding:
             entries, _ = self.arrays.without_copies(self.arrays.merged(self._arrays(shard)))
             yield _rows([(shard["shard"][0].as_py(), self.arrays.packed(entries), None)])
 
-    def _arrays(self, rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    def _deal_flush(self, stride: int, entries: np.ndarray, repeats: np.ndarray) -> _Batches:
+        anchors = self.arrays.prefix_hashes(entries, self.arrays.anchor_bytes)
+        is_crowded = np.isin(anchors, np.array(self.crowded, np.int64))
+        if self.split:
+            word, bit = np.divmod(anchors % self.shards, 64)
+            is_crowded |= np.array(self.split, np.int64)[word] >> bit & 1 == 1
+        crowded = entries.compress(is_crowded)
+        if len(crowded):
+            entries = entries.compress(~is_crowded)
+        yield self._dealt(entries, repeats, self.arrays.anchor_bytes, stride)
+        step = ENTRIES_PER_FLUSH // (self.arrays.reach + 1)
+        for start in range(0, len(crowded), step):
+            entries = self.arrays.single_windows(crowded[start : start + step])
+            entries, repeats = self.arrays.without_copies(entries)
+            yield self._dealt(entries, repeats, self.arrays.match_bytes, stride)
+
+    def _arrays(self, rows: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
         columns = (rows[name] for name in rows.schema.names if name.startswith("entries"))
-        return [self.arrays.unpacked(block.as_py()) for column in columns for block in column]
+        return (self.arrays.unpacked(block.as_py()) for column in columns for block in column)
 
     def _distinct_entries(self, documents: _Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         groups = _pieces(documents, overlap=self.arrays.match_bytes - 1)
@@ -113,14 +119,10 @@ class Sharding:
 
     def _flushes(self, arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """About ``ENTRIES_PER_FLUSH`` entries at a time, with their copies split off as spans."""
-        gathered, size = [], 0
-        for entries in arrays:
-            gathered.append(entries)
-            size += len(entries)
-            if size >= ENTRIES_PER_FLUSH:
-                entries, gathered, size = self.arrays.joined(gathered), [], 0
-                yield self.arrays.without_copies(entries)
-        yield self.arrays.without_copies(self.arrays.joined(gathered))
+        remaining = iter(arrays)
+        for first in remaining:
+            flush = _until_full(chain([first], remaining))
+            yield self.arrays.without_copies(self.arrays.joined(flush))
 
     def _dealt(
         self, entries: np.ndarray, repeats: np.ndarray, key_bytes: int, stride: int
@@ -154,6 +156,16 @@ def _pieces(documents: _Batches, overlap: int) -> Iterator[tuple[np.ndarray, np.
             yield content, pieces[first:last]
 
 
+def _until_full(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Take arrays until they hold ``ENTRIES_PER_FLUSH`` entries, and leave the others."""
+    size = 0
+    for entries in arrays:
+        yield entries
+        size += len(entries)
+        if size >= ENTRIES_PER_FLUSH:
+            return
+
+
 def _one_by_one(batches: _Batches) -> _Batches:
     return (batch[at : at + 1] for batch in batches for at in range(len(batch)))
 

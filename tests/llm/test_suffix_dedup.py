@@ -1,6 +1,7 @@
 """Passage removal equals a table of all windows, however the index is laid out."""
 
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -82,6 +83,19 @@ def test_blocks_stay_large_among_millions_of_shards():
     assert blocks.nbytes < 2.5 * batch["text"].nbytes
 
 
+def test_dealing_holds_about_two_flushes_however_much_it_reads(monkeypatch):
+    monkeypatch.setattr(suffix_shards, "ENTRIES_PER_FLUSH", 100_000)
+    ids, letters = np.arange(100), np.random.default_rng(0).integers(97, 123, (100, 70_000), "u1")
+    batch = pa.record_batch({"doc_id": ids, "variant": 0 * ids, "text": list(map(bytes, letters))})
+    sharding = Sharding(SuffixArrays(), shards=16)
+    tracemalloc.start()
+    flushes = sum(1 for _ in sharding.deal(iter([batch])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert flushes > 3
+    assert peak < 3 * 100_000 * sharding.arrays.entry.itemsize
+
+
 def test_short_matches_over_two_letters(spark):
     draw = random.Random(1)
     rows = [document(at, "".join(draw.choices("\0a", k=at % 40))) for at in range(200)]
