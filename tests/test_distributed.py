@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from inboxframe.distributed import joins, ordered
+from inboxframe.distributed import joins, ordered, timelines
 from inboxframe.distributed.checkpoints import (
     CHECKPOINT_SETTING,
     materialize,
     result_folder,
     scratch_scope,
+    session_scratch,
+    shared_folder,
 )
 from inboxframe.distributed.components import connected_components
 from inboxframe.distributed.concurrency import concurrently
@@ -190,6 +192,51 @@ def test_last_rows_in_force_equal_brute_force(spark, steps):
     assert bag(found.select("step", "recency", "rank")) == bag(expected)
 
 
+def test_last_rows_in_force_are_numbered_across_bundles(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "ROWS_PER_BUNDLE", 4)
+    draw, steps = random.Random(0), 70
+    labels = [None, "a", "b", "long" * 2000]
+    spans = [
+        (draw.choice("xxy"), rank, draw.choice(labels), *sorted(draw.choices(range(1, 71), k=2)))
+        for rank in range(300)
+    ]
+    limits = [0, 1, 3, 8, 21, 10**10]
+    queries = [(draw.choice("xxyz"), step, draw.choice(limits)) for step in range(1, steps + 1)]
+    expected = []
+    for key, step, limit in queries:
+        rows = [span for span in spans[::-1] if span[0] == key and span[3] <= step <= span[4]]
+        rows, above = rows[:limit], None
+        for index, (_, rank, label, *_) in enumerate(rows):
+            expected.append((step, rank, index + 1, len(rows) - index, above))
+            above = label
+    span_type = "key string, rank int, label string, first_step long, last_step long"
+    with settings(spark, AS_IF_LARGE):
+        found = last_rows_in_force(
+            spark.createDataFrame(spans, span_type),
+            spark.createDataFrame(queries, "key string, step long, limit long"),
+            keys=["key"],
+            order=["rank"],
+            steps=steps,
+            above="label",
+        )
+        assert bag(found.select("step", "rank", "recency", "position", "above")) == bag(expected)
+
+
+def test_queries_for_all_rows_in_force_need_less_scratch_than_a_byte_per_pair(spark):
+    shared_folder(spark)
+    roots = spark.sparkContext.getCheckpointDir(), session_scratch(spark)
+
+    def files():
+        return {file for root in roots for file in Path(root.removeprefix("file:")).rglob("part-*")}
+
+    rows, steps, earlier = 5000, 200, files()
+    spans = spark.range(rows).withColumns({"first_step": F.lit(1), "last_step": F.lit(steps)})
+    queries = spark.range(1, steps + 1).toDF("step").withColumn("limit", F.lit(10**10))
+    found = last_rows_in_force(spans, queries, keys=[], order=["id"], steps=steps)
+    assert found.where(F.col("position") == F.col("id") + 1).count() == rows * steps
+    assert sum(file.stat().st_size for file in files() - earlier) < rows * steps
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, leaf) for leaf in range(1001, 1200)]
