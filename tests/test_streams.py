@@ -218,6 +218,18 @@ def test_a_batch_writes_only_the_conversations_that_it_changes(deliver, tmp_path
     assert sum(pq.read_metadata(file).num_rows for file in written) == 667
 
 
+def test_conversations_that_share_a_state_row_change_apart(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr("inboxframe.streaming.state.STATE_SHARDS", 8, raising=False)
+    rows = [message("a", "incoming", f"{number:03}", "", at("09:00")) for number in range(300)]
+    deliver(stream_inbox, messages=rows, contacts=[])
+    deliver(stream_inbox, messages=rows[::3])
+    entries = deliver(stream_inbox, messages=rows[::3] + rows[1::3])
+    assert column(entries, "unread_count", order_by="phone_number") == [3, 2, 1] * 100
+    written = tmp_path.glob("out/changes/*/*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 600
+    assert len(states(spark, tmp_path / "out/changes")) == 8
+
+
 def test_a_flood_from_one_number_leaves_a_small_state_and_exact_counts(spark, deliver, tmp_path):
     times = [at("00:00") + timedelta(seconds=second) for second in range(30_000)]
     flood = [message("a", "incoming", "1", "", moment) for moment in times]
