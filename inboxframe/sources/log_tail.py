@@ -49,9 +49,9 @@ class LogTail:
         """All that the job has ever written of one kind, absorbed or not."""
         return self._unpacked(self._rows(self.log.spark.read))[kind]
 
-    def writer(self, streams: dict[str, DataFrame]) -> DataStreamWriter:
-        """One writer for streams of several kinds, so that they are committed together."""
-        rows = packed(streams).withColumn("generation", F.lit(self.generation))
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        """One writer for ``packed`` rows of several kinds, so that they are committed together."""
+        rows = rows.withColumn("generation", F.lit(self.generation))
         return rows.writeStream.format("parquet").partitionBy("generation")
 
     def _rows(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:

@@ -16,7 +16,6 @@ from inboxframe.sources.log_tail import (
     TIMELY_REQUESTS,
     WHOLE_REQUESTS,
     LogTail,
-    packed,
 )
 from inboxframe.sources.open_rows import OPEN, SETTLED, SOURCE_FILES, OpenRows
 from inboxframe.sources.source_files import FILE_PATH, FILE_TIME, added_files, listing
@@ -101,16 +100,16 @@ class MessageLog:
         return rows
 
     def keys_since(self, version: int) -> DataFrame | None:
-        """The message keys and recorded request ids in all that was stored after a version."""
-        keys = []
-        for name in (SETTLED, OPEN, ARCHIVED, RECORDED_SENDS):
-            key = ["request_id"] if name == RECORDED_SENDS else MESSAGE_KEY
-            if parts := [one for one in self.tables.parts.get(name, ()) if one.version > version]:
-                keys.append(with_keys(self.tables.scan(name, parts).select(key), key))
+        """The message keys and recorded request ids stored after a version, with any repeats."""
+        keys, tiers = [], (SETTLED, OPEN, ARCHIVED)
+        for names, key in ((tiers, MESSAGE_KEY), ((RECORDED_SENDS,), ["request_id"])):
+            stored = (part for name in names for part in self.tables.parts.get(name, ()))
+            if parts := [part for part in stored if part.version > version]:
+                keys.append(with_keys(self.tables.scan(names[0], parts).select(key), key))
         if not keys:
             return None
         stacked = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return reduce(stacked, keys, no_rows(self.tables.spark, KEYS_TYPE)).distinct()
+        return reduce(stacked, keys, no_rows(self.tables.spark, KEYS_TYPE))
 
     def add(self, rows: DataFrame) -> None:
         """Add rows of any read state that have all columns of the log."""
@@ -141,10 +140,10 @@ class MessageLog:
         targets = read_targets(read_requests).distinct()
         return self.tables.append_missing(APPLIED_READ_REQUESTS, targets, targets.columns)
 
-    def attach(self, job: str, streams: dict[str, DataFrame]) -> LogTail:
+    def attach(self, job: str, packed: DataFrame) -> LogTail:
         """Publish that a job's sink is the tail from now on, unless it is already."""
         if self.tail is None:
-            schema = packed(streams).schema.toNullable().jsonValue()
+            schema = packed.schema.toNullable().jsonValue()
             note = {"job": job, "generation": self.tables.version + 1, "schema": schema}
             self.tables.notes[_TAIL], self.tail = note, LogTail(self.tables, **note)
             Folder(self.tables.spark, self.tail.location).create()

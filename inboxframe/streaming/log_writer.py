@@ -10,23 +10,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inboxframe.distributed.checkpoints import materialize
-from inboxframe.distributed.joins import with_keys
+from inboxframe.distributed.joins import join_null_safe, with_keys
 from inboxframe.functions.messages import INCOMING, MESSAGE_KEY, OUTGOING, is_unread, new_log_row
+from inboxframe.functions.times import epoch_micros, time_of
 from inboxframe.operators.events import received_events, unusable_events
 from inboxframe.operators.inbox import read_horizons
 from inboxframe.operators.read_state import read_targets
 from inboxframe.schemas import MESSAGE_COLUMNS
-from inboxframe.sources.log_tail import QUARANTINED_EVENTS, RECEIVED, SENT, TIMELY_REQUESTS
-from inboxframe.sources.message_log import APPLIED_READ_REQUESTS, KEYS_TYPE, MessageLog
+from inboxframe.sources.log_tail import QUARANTINED_EVENTS, RECEIVED, SENT, TIMELY_REQUESTS, packed
+from inboxframe.sources.message_log import APPLIED_READ_REQUESTS, MessageLog
 from inboxframe.sources.table_set import TableSet
 from inboxframe.streaming.conversations import CONVERSATION, conversation_changes
 from inboxframe.streaming.live_table import LiveTable, start_publishing
-from inboxframe.streaming.runner import Pace, own_tables, wait_for
-from inboxframe.streaming.state import thinned
+from inboxframe.streaming.runner import Pace, has_started, own_tables, wait_for
+from inboxframe.streaming.seen import BUNDLE_TYPE, bundled, unseen
+from inboxframe.streaming.state import Step, thinned, together
 
+_KNOWN_TYPE = f"{BUNDLE_TYPE}, request_id long"
 _KNOWN_UNTIL = "known_until"
 _VIEWS = "views"
 _SEED = "seed"
+_KEYS = {RECEIVED: MESSAGE_KEY, SENT: ["request_id"]}
+
+type Streams = dict[str, DataFrame | Step]
 
 
 class LogWriter:
@@ -43,26 +49,33 @@ class LogWriter:
         self._news: DataFrame | None = None
 
     def known(self) -> DataFrame:
-        """A stream of the log's message keys and recorded request ids, brought up to date."""
+        """An up-to-date stream of the log's ``bundled`` message keys and recorded request ids."""
         since = self.log.tables.notes.get(_KNOWN_UNTIL, {}).get(self._job, 0)
         if (news := self.log.keys_since(since)) is not None:
-            self._news = materialize(news, "known-keys")
-            self._news.write.mode("append").parquet(self._known_folder)
-        return self._spark.readStream.schema(KEYS_TYPE).parquet(self._known_folder)
-
-    def run(self, streams: dict[str, DataFrame], feed_limit: int | None = None) -> None:
+            self._news = news
+            bundles = bundled(with_keys(news, MESSAGE_KEY), MESSAGE_KEY)
+            recorded = with_keys(news, ["request_id"]).select("request_id")
+            keys = bundles.unionByName(recorded, allowMissingColumns=True)
+            keys.write.mode("append").parquet(self._known_folder)
+        return self._spark.readStream.schema(_KNOWN_TYPE).parquet(self._known_folder)
+
+    def run(self, streams: Streams, feed_limit: int | None = None) -> None:
         """Write streams to the tail. With a limit, also keep the log's inbox and feed.
 
         A first pass handles what has arrived, and the pace says whether to keep running after it.
-        Keys that are new to the state may reach it later than an event for the same message, so
-        that pass also checks against them by a join.
+        A stream that resumes may first repeat an unfinished batch, which lacks the keys that are
+        new to the state, so its first pass also checks against those by a join.
         """
         tables, once = self.log.tables, replace(self._pace, every=None, compact=False)
-        tail, notes = self.log.attach(self._job, streams), deepcopy(tables.notes)
-        wait_for(self._spark, once.start(tail.writer(self._checked(streams)), tail.location))
+        rows = _merged(streams)
+        tail, notes = self.log.attach(self._job, rows), deepcopy(tables.notes)
+        checked = rows
+        if self._news is not None and has_started(self._spark, tail.location):
+            checked = _merged(streams, materialize(self._news.distinct(), "known-keys"))
+        wait_for(self._spark, once.start(tail.writer(checked), tail.location))
         if self._news is not None:
             tables.notes.setdefault(_KNOWN_UNTIL, {})[self._job] = tables.version
-        starters = [lambda pace: pace.start(tail.writer(streams), tail.location)]
+        starters = [lambda pace: pace.start(tail.writer(rows), tail.location)]
         if feed_limit is not None:
             # Readers keep to the earlier views until these have caught up and are committed.
             tables.notes[_VIEWS] = f"{_VIEWS}/{tail.generation}-{feed_limit}"
@@ -90,26 +103,17 @@ class LogWriter:
         changes = conversation_changes(messages, targets, limit)
         return partial(start_publishing, views, changes, CONVERSATION)
 
-    def _checked(self, streams: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        checked = dict(streams)
-        for kind, key in ((RECEIVED, MESSAGE_KEY), (SENT, ["request_id"])):
-            if kind in streams and self._news is not None:
-                unknown = streams[kind].join(with_keys(self._news, key), key, "left_anti")
-                checked[kind] = unknown.select(streams[kind].columns)
-        return checked
-
 
-def announced(gateway_events: DataFrame, known: DataFrame) -> dict[str, DataFrame]:
+def announced(gateway_events: DataFrame, known: DataFrame) -> Streams:
     """Streams of the log rows for newly announced messages, and of the events to quarantine."""
     received = received_events(gateway_events)
-    usable = received.where("is_usable").select("event_id", *MESSAGE_KEY, "message", "occurred_at")
-    logged = with_keys(known, MESSAGE_KEY).select(MESSAGE_KEY)
-    keyed = usable.unionByName(logged, allowMissingColumns=True)
-    first = thinned(keyed, MESSAGE_KEY, first_by="event_id").dropDuplicates(MESSAGE_KEY)
-    row = new_log_row(INCOMING, phone="phone_number", time="occurred_at")
+    time = epoch_micros(F.col("occurred_at")).alias("time")
+    usable = received.where("is_usable").select("event_id", *MESSAGE_KEY, "message", time)
+    first = unseen(usable, MESSAGE_KEY, "event_id", with_keys(known, ["keys"]))
+    row = F.struct(*new_log_row(INCOMING, phone="phone_number", time="time"))
     unusable = thinned(received.where(~F.col("is_usable")), ["event_id"])
     return {
-        RECEIVED: first.where(F.isnotnull("event_id")).select(row),
+        RECEIVED: replace(first, result=row.withField("received_at", time_of(F.col("time")))),
         QUARANTINED_EVENTS: unusable_events(unusable),
     }
 
@@ -119,6 +123,21 @@ def live_views(spark: SparkSession, log: str) -> LiveTable:
     return LiveTable(spark, f"{log}/{TableSet(spark, log).notes[_VIEWS]}")
 
 
+def _merged(streams: Streams, logged: DataFrame | None = None) -> DataFrame:
+    """All streams as one, ``packed``, less the messages and sends whose keys are ``logged``."""
+    steps = {kind: step for kind, step in streams.items() if isinstance(step, Step)}
+    rows = packed({kind: rows for kind, rows in streams.items() if kind not in steps})
+    if not steps:
+        return rows
+    results = together(steps)
+    if logged is not None:
+        # Each row has the key of one kind and nulls for the other, on both sides.
+        keys = {name: F.col(kind)[name] for kind in steps for name in _KEYS[kind]}
+        logged = logged.select(*keys).dropna("all")
+        results = join_null_safe(results.withColumns(keys), logged, list(keys), "left_anti")
+    return results.unionByName(rows, allowMissingColumns=True).select(*streams)
+
+
 def _seed(log: MessageLog) -> DataFrame:
     """As few rows as give the same inbox and feed as the log without its tail."""
     time = F.col("last_sent_at")

@@ -1,5 +1,7 @@
 """Matching a stream of send requests with a stream of receipts, whichever comes first."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from inboxframe.functions.messages import OUTGOING, new_log_row
 from inboxframe.functions.sends import is_sendable
 from inboxframe.functions.times import epoch_micros, time_of
 from inboxframe.operators.sends import receipt_results
-from inboxframe.streaming.state import Summary, fold, highest
+from inboxframe.streaming.state import Step, Summary, folding, highest, together
 
 _HALVES = ("phone", "message", "message_id", "completed_at")
 
@@ -15,7 +17,14 @@ _HALVES = ("phone", "message", "message_id", "completed_at")
 def matched_sends(
     send_requests: DataFrame, receipts: DataFrame, recorded: DataFrame | None = None
 ) -> DataFrame:
-    """A stream with ``request_id`` and the log row of every successful send, each once.
+    """``send_matching`` as a stream of its own."""
+    return together({"sent": send_matching(send_requests, receipts, recorded)}).select("sent.*")
+
+
+def send_matching(
+    send_requests: DataFrame, receipts: DataFrame, recorded: DataFrame | None = None
+) -> Step:
+    """A step that gives ``request_id`` and the log row of every successful send, each once.
 
     A text stays in the state only while its request waits for a receipt. Of a request that was
     recorded, blocked or refused, only the id remains, so that late copies add nothing. The ids in
@@ -34,12 +43,10 @@ def matched_sends(
         settled = recorded.select("request_id", F.lit(True).alias("is_settled"))
         halves = halves.unionByName(settled, allowMissingColumns=True)
     fields = {name: highest(F.col(name)) for name in (*_HALVES, "is_settled")}
-    return (
-        fold(halves, ["request_id"], fields, trim=_drop_if_settled, forget=_settle_if_matched)
-        .where(F.isnotnull("message") & F.isnotnull("message_id"))
-        .withColumn("completed_at", time_of(F.col("completed_at")))
-        .select("request_id", *new_log_row(OUTGOING, phone="phone", time="completed_at"))
-    )
+    step = folding(halves, ["request_id"], fields, trim=_drop_if_settled, forget=_settle_if_matched)
+    row = F.struct("request_id", *new_log_row(OUTGOING, phone="phone", time="completed_at"))
+    row = row.withField("received_at", time_of(F.col("completed_at")))
+    return replace(step, result=F.when(F.isnotnull("message") & F.isnotnull("message_id"), row))
 
 
 def _drop_if_settled(summary: Summary) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from inboxframe.distributed.concurrency import concurrently
+from inboxframe.sources.folders import Folder
 from inboxframe.sources.message_log import has_stored_log
 from inboxframe.sources.table_set import TableSet
 from inboxframe.sources.tables import output_folder, stream_table
@@ -36,7 +37,12 @@ class Pace:
     def start(self, writer: DataStreamWriter, location: str) -> StreamingQuery:
         """Start writing to a folder, with the stream's progress and state kept beside it."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.trigger(**trigger).start(location, checkpointLocation=f"{location}_progress")
+        return writer.trigger(**trigger).start(location, checkpointLocation=_progress(location))
+
+
+def has_started(spark: SparkSession, location: str) -> bool:
+    """Whether a stream into a folder was ever started, and so may have a batch to repeat."""
+    return Folder(spark, _progress(location)).exists()
 
 
 def wait_for(spark: SparkSession, *queries: StreamingQuery) -> None:
@@ -63,3 +69,7 @@ def own_tables(spark: SparkSession, output: str | None, job: str, **fixed: objec
         raise ValueError(f"{tables.location} was not written by {owner}; use another folder")
     tables.notes["owner"] = owner
     return tables
+
+
+def _progress(location: str) -> str:
+    return f"{location}_progress"

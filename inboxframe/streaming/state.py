@@ -11,8 +11,9 @@ bound. So a number with a third of all rows burdens its task no more than any ot
 
 import json
 import operator
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import batched, count
 from zlib import crc32
 
@@ -40,6 +41,24 @@ _CHANGE_COLUMNS = pd.Index(["change"])
 
 type Summary = dict[str, object]
 type Rule = Callable[[Summary], None]
+type State = str | bytes | None
+type Update = Callable[[int, Iterator[pd.DataFrame], State], Generator[list[str], None, State]]
+
+
+@dataclass(frozen=True)
+class Step:
+    """Work on sharded state, to be run ``together`` with the other steps of its stream.
+
+    ``update`` gets a ``shard``, a batch's ``rows`` of it and its state. It yields lists of changes,
+    as JSON of ``change_type``, and returns the new state if there is one. ``result`` makes a struct
+    of a change's members, with those of inner structs spread out, or null to drop the change.
+    """
+
+    rows: DataFrame
+    state_column: str
+    update: Update
+    change_type: StructType
+    result: Column
 
 
 @dataclass(frozen=True)
@@ -94,6 +113,18 @@ def fold(
     Rows of ``OVERFLOW`` have only their key. Values are numbers, texts and booleans, and null is a
     key like any other.
     """
+    step = folding(rows, key, fields, trim, forget)
+    return _changes({"folded": step}).select(_members("folded", step))
+
+
+def folding(
+    rows: DataFrame,
+    key: Sequence[str],
+    fields: dict[str, Field],
+    trim: Rule | None = None,
+    forget: Rule | None = None,
+) -> Step:
+    """``fold`` as a step."""
     spark = rows.sparkSession
     ship_package(spark)
     folder = _Folder(
@@ -117,26 +148,28 @@ def fold(
             StructField(OVERFLOW, ArrayType(LongType())),
         ]
     )
-    changes = (
-        given.mapInArrow(folder.reduce_task, "shard long, key string, summary string")
-        .groupBy("shard")
-        .applyInPandasWithState(
-            folder.update,
-            outputStructType="change string",
-            stateStructType="summaries string",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-    parsed = changes.select(F.inline(F.array(F.from_json("change", change_type))))
-    return parsed.select("key.*", VERSION, "summary.*", OVERFLOW)
+    summaries = given.mapInArrow(folder.reduce_task, "shard long, key string, summary string")
+    whole = F.struct(*key, VERSION, *fields, OVERFLOW)
+    return Step(summaries, "summaries string", folder.update, change_type, whole)
+
+
+def together(steps: dict[str, Step]) -> DataFrame:
+    """A stream of the results of some steps, each in the column that is named after its step.
+
+    Spark allows a stream only one ``applyInPandasWithState``, so its steps have to share that.
+    """
+    rows = _changes(steps)
+    for name, step in steps.items():
+        spread = rows.select(*steps, *_members(name, step))
+        rows = spread.withColumn(name, F.when(F.isnotnull(name), step.result)).select(*steps)
+    return rows.dropna("all")
 
 
 def thinned(rows: DataFrame, key: Sequence[str], first_by: str | None = None) -> DataFrame:
     """Drop most repeats of a key within each task, which a stream's ``dropDuplicates`` does not."""
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for chunk in in_chunks(batches):
             chunk = chunk.sort_by(first_by, null_placement="at_start") if first_by else chunk
             numbered = chunk.select(key).append_column("_row", [np.arange(len(chunk))])
             least = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
@@ -146,6 +179,19 @@ def thinned(rows: DataFrame, key: Sequence[str], first_by: str | None = None) ->
     return rows.mapInArrow(firsts, rows.schema)
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's rows as tables of about ``CHUNK_BYTES``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 @dataclass(frozen=True)
 class _Folder:
     """The part of ``fold`` that runs in the workers. Summaries travel and rest as JSON."""
@@ -159,7 +205,7 @@ class _Folder:
     def reduce_task(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One summary per key and chunk. Overflow is dealt to negative shards, which lack state."""
         bypasses = (f"{TaskContext.get().partitionId()} {number}" for number in count())
-        for chunk in _chunks(batches):
+        for chunk in in_chunks(batches):
             rows = []
             for key, summary in self._summaries(chunk).items():
                 for change in self._shrink(key, summary):
@@ -169,13 +215,13 @@ class _Folder:
                 yield pa.record_batch(list(zip(*rows)), names=["shard", "key", "summary"])
 
     def update(
-        self, shard: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
+        self, shard: int, chunks: Iterator[pd.DataFrame], state: str | None
+    ) -> Generator[list[str], None, str | None]:
         """Merge a batch's summaries into a shard's state: by key, its version and its summary."""
-        if shard[0] < 0:
-            yield from (_frame(chunk["summary"].tolist()) for chunk in chunks)
-            return
-        stored = json.loads(state.get[0]) if state.exists else {}
+        if shard < 0:
+            yield from (chunk["summary"].tolist() for chunk in chunks)
+            return None
+        stored = json.loads(state) if state else {}
         touched, changes = {}, []
         for chunk in chunks:
             for key, text in zip(chunk["key"].tolist(), chunk["summary"].tolist()):
@@ -184,7 +230,7 @@ class _Folder:
                     if key in stored:
                         self._merged(touched[key], stored[key][1])
                 if overflow := self._shrink(key, self._merged(touched[key], text)):
-                    yield _frame(overflow)
+                    yield overflow
         for key, summary in touched.items():
             version, before = stored.get(key, (0, "{}"))
             if (after := _spelled(summary)) != before:
@@ -193,9 +239,10 @@ class _Folder:
                     self.forget(summary)
                     after = _spelled(summary)
                 stored[key] = version + 1, after
-        if changes:
-            yield _frame(changes)
-            state.update((json.dumps(stored),))
+        if not changes:
+            return None
+        yield changes
+        return json.dumps(stored)
 
     def _shard(self, key: str) -> int:
         return crc32(key.encode()) % self.shards
@@ -206,14 +253,14 @@ class _Folder:
     def _summaries(self, chunk: pa.Table) -> dict[str, Summary]:
         scalars = [(name, how) for name, (how, _) in self.fields.items() if how != "list"]
         grouped = chunk.group_by("_key", use_threads=False).aggregate(scalars)
-        summaries = {key: self._empty() for key in grouped["_key"].to_pylist()}
+        summaries = {key: self._empty() for key in _values(grouped["_key"])}
         for name, (how, _) in self.fields.items():
             if how == "list":
                 keys, items = chunk.select(["_key", name]).drop_null().columns
-                for key, item in zip(keys.to_pylist(), items.to_pylist()):
+                for key, item in zip(_values(keys), _values(items)):
                     summaries[key][name].append(item)
             else:
-                for summary, value in zip(summaries.values(), grouped[f"{name}_{how}"].to_pylist()):
+                for summary, value in zip(summaries.values(), _values(grouped[f"{name}_{how}"])):
                     summary[name] = value
         return summaries
 
@@ -230,15 +277,69 @@ class _Folder:
         blocks = ()
         for name, (how, limit) in self.fields.items():
             items = summary[name]
+            if how != "list" or not items:
+                continue
             if limit is not None:
-                summary[name] = sorted(items, key=_nulls_last)[max(len(items) - limit, 0) :]
-            elif how == "list":
+                summary[name] = _ascending(items)[max(len(items) - limit, 0) :]
+            else:
                 items.sort()
                 leaving = max(len(items) - 1, 0) // self.max_gathered * self.max_gathered
                 blocks, summary[name] = batched(items[:leaving], self.max_gathered), items[leaving:]
         return [f'{{"key":{key},"{OVERFLOW}":{list(block)}}}' for block in blocks]
 
 
+def _changes(steps: dict[str, Step]) -> DataFrame:
+    """The changes of some steps, a column for each. Their shards take turns as Spark's groups."""
+    updates = [(name, step.update) for name, step in steps.items()]
+
+    def run(
+        group: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        shard, turn = divmod(int(group[0]), len(updates))
+        name, update = updates[turn]
+
+        def changes() -> Iterator[list[str]]:
+            after = yield from update(shard, chunks, state.get[turn] if state.exists else None)
+            if after is not None:
+                state.update(tuple(after if at == turn else None for at in range(len(updates))))
+
+        for some in changes():
+            yield _frame([f'{{"{name}":{change}}}' for change in some])
+
+    inputs = (
+        step.rows.withColumn("shard", F.col("shard").cast("long") * len(steps) + turn)
+        for turn, step in enumerate(steps.values())
+    )
+    spelled = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), inputs)
+        .groupBy("shard")
+        .applyInPandasWithState(
+            run,
+            outputStructType="change string",
+            stateStructType=", ".join(step.state_column for step in steps.values()),
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+    schema = StructType([StructField(name, step.change_type) for name, step in steps.items()])
+    return spelled.select(F.inline(F.array(F.from_json("change", schema))))
+
+
+def _members(name: str, step: Step) -> list[str]:
+    return [
+        f"{name}.{member.name}{'.*' if isinstance(member.dataType, StructType) else ''}"
+        for member in step.change_type
+    ]
+
+
+def _ascending(structs: list[dict]) -> list[dict]:
+    """Plain tuples sort much faster, and do unless a null has to be compared with a value."""
+    try:
+        return sorted(structs, key=operator.itemgetter(*structs[0]))
+    except TypeError:
+        return sorted(structs, key=_nulls_last)
+
+
 def _nulls_last(struct: dict) -> list[tuple]:
     return [(value is None, value) for value in struct.values()]
 
@@ -251,13 +352,15 @@ def _frame(changes: list[str]) -> pd.DataFrame:
     return pd.DataFrame(np.array(changes, object), columns=_CHANGE_COLUMNS, dtype=object)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= CHUNK_BYTES:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+def _values(column: pa.ChunkedArray) -> list:
+    """Like ``to_pylist``, but column by column, which is many times faster."""
+    present = column.drop_null()
+    if pa.types.is_struct(column.type):
+        names, members = column.type.names, map(_values, present.flatten())
+        values = [dict(zip(names, row)) for row in zip(*members)]
+    else:
+        values = present.to_numpy().tolist()
+    if not column.null_count:
+        return values
+    following = iter(values)
+    return [next(following) if is_valid else None for is_valid in _values(column.is_valid())]

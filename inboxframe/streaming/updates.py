@@ -9,7 +9,7 @@ from inboxframe.sources.log_tail import RECEIVED, SENT, TIMELY_REQUESTS, WHOLE_R
 from inboxframe.sources.tables import read_table
 from inboxframe.streaming.conversations import read_inbox
 from inboxframe.streaming.log_writer import LogWriter, announced, live_views
-from inboxframe.streaming.matching import matched_sends
+from inboxframe.streaming.matching import send_matching
 from inboxframe.streaming.runner import Pace
 
 
@@ -55,6 +55,6 @@ def stream_live_inbox(
     events, sends, receipts, requests = (pace.read(spark, data_dir, name) for name in inputs)
     writer = LogWriter(spark, data_dir, log, "live_inbox", pace)
     known = writer.known()
-    sent = matched_sends(sends, receipts, recorded=with_keys(known, ["request_id"]))
+    sent = send_matching(sends, receipts, recorded=with_keys(known, ["request_id"]))
     writer.run(announced(events, known) | {SENT: sent, TIMELY_REQUESTS: requests}, feed_limit=limit)
     return read_inbox(live_views(spark, writer.log.tables.location), contacts)

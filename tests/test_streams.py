@@ -230,6 +230,55 @@ def test_conversations_that_share_a_state_row_change_apart(spark, deliver, tmp_p
     assert len(states(spark, tmp_path / "out/changes")) == 8
 
 
+def test_the_keys_of_a_large_log_share_state_rows_and_all_count(spark, deliver, tmp_path):
+    def state_rows(operator):
+        reader = spark.read.format("statestore").option("operatorId", operator)
+        return reader.load(progress).count()
+
+    log = [message(f"m{n}", "incoming", "1", "", at("08:00"), at("08:30")) for n in range(20_000)]
+    events = [received(n, f"m{n}") for n in range(20_005)]
+    start = dict.fromkeys([*LIVE_INPUTS, "contacts"], []) | {"gateway_events": events[-9:-2]}
+    assert column(deliver(stream_live_inbox, messages=log, **start), "unread_count") == [3]
+    assert column(deliver(stream_live_inbox, gateway_events=events), "unread_count") == [5]
+    progress = f"{tmp_path}/out/streams/live_inbox_progress"
+    operators = column(spark.read.format("state-metadata").load(progress), "operatorId")
+    assert sum(map(state_rows, operators)) < len(log) / 2
+
+
+def test_keys_match_exactly_and_the_first_event_supplies_the_message(deliver):
+    def event(event_id, message_id, phone, text, moment):
+        """A notification that is made up for the test."""
+        payload = json.dumps({"messageId": message_id, "phoneNumber": phone, "message": text})
+        return event_id, "sms:received", moment, at("09:00"), payload
+
+    logged = [("a", "bc"), ("", "x"), ("\xff\n", "\xfe\0")]
+    new = [("ab", "c"), ("x", ""), ("", ""), ("\xff", "\n\xfe\0"), ("A", "bc")]
+    values = [("1", datetime.min), ("2", datetime.max), (None, None), ("", None), ('"\0', None)]
+    log = [message(message_id, "incoming", phone, "", None) for message_id, phone in logged]
+    firsts = [event(2**60 + 2 * n, *key, *values[n]) for n, key in enumerate(new)]
+    repeats = [event(2**60 + 2 * n + 1, *key, "again", None) for n, key in enumerate(new + logged)]
+    expected = [message(key[0], "incoming", key[1], *value) for key, value in zip(new, values)]
+    appended = deliver(stream_ingest_incoming, messages=log, gateway_events=repeats + firsts)
+    assert bag([row.values() for row in appended.toArrow().to_pylist()]) == bag(expected)
+    assert deliver(stream_ingest_incoming, gateway_events=repeats).count() == len(new)
+
+
+def test_a_repeated_batch_adds_no_message_or_send_that_was_logged_since(spark, deliver, tmp_path):
+    deliver(stream_live_inbox, **dict.fromkeys([*LIVE_INPUTS, "messages", "contacts"], []))
+    deliver(
+        stream_live_inbox,
+        gateway_events=[received(1, "a")],
+        send_requests=[(1, "1", "!", True, at("10:00"))],
+        receipts=[(1, 202, "", '{"id": "b"}', at("10:00"))],
+    )
+    forget_batch(tmp_path / "out/streams/live_inbox", 1, also_output=True)
+    deliver(updates.ingest_incoming)
+    deliver(updates.record_outgoing)
+    deliver(stream_live_inbox, gateway_events=[received(2, "c")])
+    log = MessageLog(TableSet(spark, str(tmp_path / "out"))).read()
+    assert sorted(column(log, "message_id")) == ["a", "b", "c"]
+
+
 def test_a_flood_from_one_number_leaves_a_small_state_and_exact_counts(spark, deliver, tmp_path):
     times = [at("00:00") + timedelta(seconds=second) for second in range(30_000)]
     flood = [message("a", "incoming", "1", "", moment) for moment in times]
