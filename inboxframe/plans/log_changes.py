@@ -17,7 +17,7 @@ from inboxframe.operators.events import unlogged_messages, unusable_events
 from inboxframe.operators.sends import sent_messages
 from inboxframe.sources.log_tail import QUARANTINED_EVENTS
 from inboxframe.sources.message_log import ARCHIVED, LOG_ORDER, RECORDED_SENDS, MessageLog
-from inboxframe.sources.open_rows import SETTLED
+from inboxframe.sources.open_rows import OPEN, SETTLED
 from inboxframe.sources.table_set import is_among
 
 # Up to this many requests are looked up in their buckets. More are joined to all open rows.
@@ -28,6 +28,7 @@ MAX_REPEATED = 1000
 
 _MONTH = "coalesce(left(string(received_at), 7), '')"
 _MONTH_AND_STATE = f"concat({_MONTH}, if(read_at IS NULL, ' unread', ' read'))"
+_TIER = f"if(read_at IS NULL, '{OPEN}', '{SETTLED}')"
 
 
 def apply_read_requests(log: MessageLog, read_requests: DataFrame) -> None:
@@ -82,13 +83,16 @@ def apply_differences(log: MessageLog, differences: DataFrame, snapshot: DataFra
     """Make the log equal to a snapshot, given their ``log_differences``.
 
     Copies that were gained are appended. Rows cannot leave Parquet files, so where a month loses
-    read or unread ones, all its rows of that state are replaced by those of the snapshot.
+    read or unread ones, all its rows of that state are replaced by those of the snapshot. Only a
+    tier that has such a month scans the snapshot, which the settled one seldom has.
     """
     gain = F.col("copies_after") - F.col("copies_before")
-    losing = differences.where(~gain.between(1, MAX_REPEATED)).selectExpr(_MONTH_AND_STATE)
-    is_replaced = is_among(_MONTH_AND_STATE, [unit for (unit,) in losing.distinct().collect()])
+    losing = differences.where(~gain.between(1, MAX_REPEATED))
+    tier_by_unit = dict(losing.selectExpr(_MONTH_AND_STATE, _TIER).distinct().collect())
+    is_replaced = is_among(_MONTH_AND_STATE, tier_by_unit)
     gained = differences.where(f"NOT {is_replaced}").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), gain))
     )
+    replacements = log.with_log_columns(snapshot.where(is_replaced))
     log.exclude(is_replaced)
-    log.add(log.with_log_columns(gained).union(log.with_log_columns(snapshot.where(is_replaced))))
+    log.add(log.with_log_columns(gained), **dict.fromkeys(tier_by_unit.values(), replacements))

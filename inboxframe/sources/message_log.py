@@ -111,10 +111,14 @@ class MessageLog:
         stacked = partial(DataFrame.unionByName, allowMissingColumns=True)
         return reduce(stacked, keys, no_rows(self.tables.spark, KEYS_TYPE))
 
-    def add(self, rows: DataFrame) -> None:
-        """Add rows of any read state that have all columns of the log."""
+    def add(self, rows: DataFrame, **further: DataFrame) -> None:
+        """Add rows of any read state that have all columns of the log.
+
+        Each tier scans ``rows`` for its own, and also the ``further`` ones given under its name.
+        """
         for name, condition in _INITIAL_ROWS.items():
-            self.tables.append(name, rows.where(condition))
+            offered = rows.unionByName(further[name]) if name in further else rows
+            self.tables.append(name, offered.where(condition))
 
     def append(self, unread: DataFrame) -> DataFrame:
         """Add new, unread rows and return them as stored."""

@@ -8,6 +8,7 @@ from inboxframe.plans import log_changes, updates
 from inboxframe.plans.examples import NOW
 from inboxframe.session import settings
 from inboxframe.sources.message_log import LOG_FOLDER, read_messages
+from inboxframe.sources.open_rows import OPEN, SETTLED
 from inboxframe.sources.table_set import TableSet
 from tests.awkward_tables import awkward_tables
 from tests.support import AS_IF_LARGE, at, bag, message, write_data_folder
@@ -49,6 +50,33 @@ def test_each_sync_reports_the_differences_and_ends_at_the_snapshot(spark, tmp_p
         assert bag(read_messages(spark, copy_dir)) == bag(after)
 
 
+@pytest.mark.parametrize("losing", [[], [OPEN], [SETTLED], [SETTLED, OPEN]])
+def test_only_a_tier_that_loses_rows_scans_the_snapshot(spark, tmp_path, monkeypatch, losing):
+    def rows(name, read_at):
+        # Made-up messages: a repeated one, an undated one and one that is nearly all nulls.
+        repeated = [message(name, "incoming", "1", "", at("09:00"), read_at)] * 2
+        undated = message(name, "incoming", "1", "hi", None, read_at)
+        return [*repeated, undated, message(None, None, None, None, None, read_at)]
+
+    def noting_scans(tables, name, added):
+        if any(snapshot_dir in file for file in added.inputFiles()):
+            scanning.append(name)
+        return append(tables, name, added)
+
+    stamps, scanning, append = {SETTLED: NOW, OPEN: None}, [], TableSet.append
+    kept = [*rows("kept", NOW), *rows("kept", None)]
+    before = [*kept, *(row for tier in losing for row in rows("lost", stamps[tier]))]
+    after = [*kept, *rows("new", NOW), *rows("new", None)]
+    copy_dir = write_data_folder(tmp_path / "copy", messages=before)
+    snapshot_dir = write_data_folder(tmp_path / "new", messages=after)
+    monkeypatch.setattr(TableSet, "append", noting_scans)
+    assert bag(updates.sync_log(spark, copy_dir, snapshot_dir)) == bag(differences(before, after))
+    stored = TableSet(spark, f"{copy_dir}/{LOG_FOLDER}")
+    for tier, stamp in stamps.items():
+        assert bag(stored.read(tier)) == bag([*rows("kept", stamp), *rows("new", stamp)])
+    assert scanning == losing
+
+
 def test_a_stopped_sync_leaves_the_copy_and_nothing_applies_twice(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("made-up outage")
