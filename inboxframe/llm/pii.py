Drop common cue words early in the personal_data query

Symptom: To learn which words announce personal data, find_personal_data cut every text of the corpus into words and word pairs.
Evidence: On 0.51 GB of documents that stage took 116 of 219 JVM CPU seconds, and the query 443 CPU seconds a GB.
Fix: Cues are counted first in the texts with a numeral, @ or _. Counts only rise, so a cue that is already too common is dropped, and the other texts are searched only for the remaining cues. Their counts stay exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 578 -> 402 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 4.25 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4045 -> 2440 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 36.48 -> 42.50 GB, longest task 48 -> 31 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 366 -> 271 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -114,32 +114,59 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def _claimed(
     docs: DataFrame, accepted: DataFrame, patterns: DataFrame, bootstrap: Bootstrap
 ) -> tuple[DataFrame, Column]:
-    """The spans that telling patterns claim, and a condition that all their documents meet.
+    """The spans that telling patterns claim, and a condition that all their documents meet."""
+    telling = _telling_cues(docs, accepted, patterns, bootstrap)
+    # A cue of two words claims nothing more than its second word does, if that is telling too.
+    shortened = telling.withColumn("rest", F.regexp_replace("cue", r"^\p{L}++\P{L}*+", ""))
+    telling = join_salted(shortened, telling.toDF("rest"), ["rest"], "left_anti").drop("rest")
+    texts = _keyed(docs.where(may_have := _may_have(telling)).select("doc_id", "text"))
+    cued = matching(texts.select(*_ROW_KEY, _every_cue()), telling).groupBy(_ROW_KEY)
+    cued = materialize(cued.agg(F.collect_set("cue").alias("cues")), "cued")
+    spans = F.inline(claims(F.col("text"), F.col("cues")))
+    claimed = join_salted(texts, cued, _ROW_KEY, "inner").select(*_ROW_KEY, spans)
+    return claimed.drop("value"), may_have
+
+
+def _telling_cues(
+    docs: DataFrame, accepted: DataFrame, patterns: DataFrame, bootstrap: Bootstrap
+) -> DataFrame:
+    """The words of the trusted patterns that personal data follows nearly wherever they occur.
 
     Among identifiers alone, even a pattern like ``the {}`` may be trusted. So the words of each
-    are counted over the whole corpus and set against the accepted mentions that follow them.
+    are counted over the whole corpus and set against the accepted mentions that follow them. The
+    texts that can hold mentions come first. Counts only rise, so a cue that is too common in those
+    need not be looked for in the others, and few of them are cut into words.
     """
 
     def as_cues(rows: DataFrame) -> DataFrame:
         leading = rows.where(F.col("pattern").endswith(SLOT))
         return leading.select(F.left("pattern", F.length("pattern") - len(SLOT)).alias("cue"))
 
-    cues, every_cue = as_cues(patterns), F.explode(leading_cues(F.col("text"))).alias("cue")
+    def still_telling(tally: DataFrame, wanted: DataFrame, texts: DataFrame) -> DataFrame:
+        uses = matching(texts.where(may_have).select(_every_cue()), wanted)
+        tally = (
+            tally.unionByName(uses.withColumns({"hits": F.lit(0), "uses": F.lit(1)}))
+            .groupBy("cue")
+            .agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
+        )
+        is_telling = F.col("hits") >= bootstrap.min_confidence * F.col("uses")
+        return materialize(tally.where(is_telling), "telling-cues")
+
+    cues = as_cues(patterns)
+    may_have = _may_have(cues)
     hits = matching(as_cues(accepted.select(F.explode("cues").alias("pattern"))), cues)
-    uses = matching(docs.where(_may_have(cues)).select(every_cue), cues)
-    hits, uses = (rows.groupBy("cue").count() for rows in (hits, uses))
-    shares = hits.toDF("cue", "hits").join(uses, "cue")
-    telling = shares.where(F.col("hits") >= bootstrap.min_confidence * F.col("count"))
-    telling = materialize(telling.select("cue"), "telling-cues")
-    # A cue of two words claims nothing more than its second word does, if that is telling too.
-    shortened = telling.withColumn("rest", F.regexp_replace("cue", r"^\p{L}++\P{L}*+", ""))
-    telling = join_salted(shortened, telling.toDF("rest"), ["rest"], "left_anti").drop("rest")
-    texts = _keyed(docs.where(may_have := _may_have(telling)).select("doc_id", "text"))
-    cued = matching(texts.select(*_ROW_KEY, every_cue), telling).groupBy(_ROW_KEY)
-    cued = materialize(cued.agg(F.collect_set("cue").alias("cues")), "cued")
-    spans = F.inline(claims(F.col("text"), F.col("cues")))
-    claimed = join_salted(texts, cued, _ROW_KEY, "inner").select(*_ROW_KEY, spans)
-    return claimed.drop("value"), may_have
+    tally = hits.withColumns({"hits": F.lit(1), "uses": F.lit(0)})
+    # Words pair up across numerals of any script. A text without any spells out a cue's last word.
+    comes_first = text_or_empty().rlike(rf"[\p{{N}}{TELLTALE}]")
+    tally = still_telling(tally, cues, docs.where(comes_first))
+    last_word = F.regexp_substr("cue", F.lit(r"\p{L}+\P{L}*\z")).alias("cue")
+    others = docs.where(_may_have(tally.select(last_word).distinct()) & ~comes_first)
+    tally = still_telling(tally, tally.select("cue"), others)
+    return tally.where("hits > 0 AND uses > 0").select("cue")
+
+
+def _every_cue() -> Column:
+    return F.explode(leading_cues(F.col("text"))).alias("cue")
 
 
 def _may_have(cues: DataFrame) -> Column:

@@ -7,8 +7,9 @@ from dataclasses import astuple
 import pytest
 from pyspark.sql import functions as F
 
+from inboxframe.llm import pii
 from inboxframe.llm.pii import Bootstrap, discover, find_personal_data, redacted
-from inboxframe.llm.pii_mentions import DISCOVERED, mentions
+from inboxframe.llm.pii_mentions import DISCOVERED, leading_cues, mentions
 from inboxframe.session import settings
 from tests.llm import brute_force
 from tests.llm.odd_corpus import ODD_ROWS, runs_python, texts
@@ -35,6 +36,11 @@ def chain_of_evidence():
     return [*seeds, *bridges, *more_seeds, *codes, "Try nick_77 after hours"]
 
 
+def addresses_after(*cues):
+    """Six addresses after each cue, which leaves it telling for up to two other uses."""
+    return [f"{cue}user{number}@example.org" for cue in cues for number in range(6)]
+
+
 def test_seeds_equal_the_plain_expressions(spark):
     draw = random.Random(0)
     contents = ["".join(draw.choices(FRAGMENTS, k=length % 30)) for length in range(3000)]
@@ -97,6 +103,34 @@ def test_secret_keys_are_seeds_and_their_cue_claims_short_and_plain_ones(spark):
     assert redactions(texts(spark, *expected), Bootstrap()) == expected
 
 
+def test_texts_are_not_cut_into_words_for_a_cue_that_is_already_too_common(spark, monkeypatch):
+    def refusing(text):
+        return F.when(text == plain, F.raise_error("cut into words")).otherwise(leading_cues(text))
+
+    plain = "All of the rest"
+    monkeypatch.setattr(pii, "leading_cues", refusing)
+    common = "In 2020 the cat, the dog and the hen met"
+    docs = texts(spark, *addresses_after("the ", "login: "), common, plain, "Login: ada")
+    result = redactions(docs, Bootstrap())
+    assert (result[plain], result["Login: ada"]) == (plain, "Login: [IDENTIFIER]")
+
+
+def test_the_uses_of_a_cue_add_up_over_all_kinds_of_text(spark, monkeypatch):
+    monkeypatch.setattr(pii, "FEW_CUES", 4)
+    common = ["In 2020 the cat, the dog and the hen met", "1 name, a name or name of name is"]
+    unchanged = [
+        *("1 pin: a", "pin: b", "PIN: c"),
+        *("code: a", "code: b", "co²de: c"),
+        *("my name a", "my name b", "my name c"),
+        *(None, "", *common),
+    ]
+    expected = {text: text for text in unchanged}
+    expected |= {"1 login: a": "1 login: [IDENTIFIER]", "login: b": "login: [IDENTIFIER]"}
+    seeds = addresses_after("the ", "pin: ", "code: ", "my name ", "login: ")
+    result = redactions(texts(spark, *seeds, *expected), Bootstrap())
+    assert {text: result[text] for text in expected} == expected
+
+
 def test_no_generated_key_survives_and_clean_documents_stay(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     result = redactions(docs, Bootstrap())
