Pass over ordinary text faster in the personal_data query

Symptom: find_personal_data spent most of its CPU searching text that could not match.
Evidence: On 0.51 GB of documents the stage that finds mentions was the slowest, at 11 of 39 s. It extracted every plain word and gave it a position before rejecting it. Five later scans lowered nearly every text to look for a cue.
Fix: The token search skips plain words. Texts without @ or + skip the e-mail or phone search, and texts without a cue's closing marks are not lowered. Three expressions have an equivalent form that Java runs faster.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 578 -> 402 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 4.25 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4045 -> 2440 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 36.48 -> 42.50 GB, longest task 48 -> 31 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 0.6 GB of input CPU 366 -> 271 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.26 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -12,6 +12,7 @@ whatever else follows them. That finds PINs and plain words, which nothing about
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from string import punctuation, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -173,7 +174,10 @@ def _may_have(cues: DataFrame) -> Column:
     first = [row.cue for row in cues.take(FEW_CUES + 1)]
     if len(first) > FEW_CUES or not first:
         return F.lit(bool(first))
-    return let(F.lower(text_or_empty()), lambda text: reduce(or_, map(text.contains, first)))
+    # The marks that end a cue have no case, so a text that lacks them need not be lowered.
+    endings = sorted({cue.removeprefix(cue.rstrip(punctuation + whitespace)) for cue in first})
+    has_cue = let(F.lower(text_or_empty()), lambda text: reduce(or_, map(text.contains, first)))
+    return reduce(or_, map(text_or_empty().contains, endings)) & has_cue
 
 
 def _trusted_patterns(edges: DataFrame, known: DataFrame, bootstrap: Bootstrap) -> DataFrame:

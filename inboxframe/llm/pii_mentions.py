@@ -17,15 +17,21 @@ from inboxframe.llm.expressions import excerpt, let, running, text_blocks
 
 CONTEXT_CHARS = 48
 # Tokens this long, with one of these characters, look like identifiers and become candidates. Every
-# seed has such a character too. All other tokens are found by ``claims``.
+# seed has such a character too. All other tokens are found by ``claims``. The digits are listed,
+# because Java tests a plain set of characters faster than one that includes a range.
 MIN_CANDIDATE_CHARS = 6
-TELLTALE = "[0-9@_]"
+TELLTALE = "[0123456789@_]"
+_TOKEN_START = r"(?<![\p{L}\p{N}_])"
 # Groups of digits, the same after a dialling code, or letters and digits joined by single marks.
-CANDIDATE = (
-    r"(?<![\p{L}\p{N}_])(?:[0-9]{2,5}+(?: [0-9]{2,5}+){1,4}+(?![\p{L}\p{N}_@/+-]|\.[0-9])"
+_TOKEN = (
+    r"(?:[0-9]{2,5}+(?: [0-9]{2,5}+){1,4}+(?![\p{L}\p{N}_@/+-]|\.[0-9])"
     r"|\+[0-9]{1,3}+(?:[ .-]?+\(?+[0-9]{1,4}+\)?+){2,5}(?![0-9]|[.-][0-9])"
     r"|[\p{L}\p{N}_]++(?:[.@/+-][\p{L}\p{N}_]++)*+)"
 )
+_PLAIN_WORD = r"\p{L}++(?![.@/+-]?[\p{L}\p{N}_])"
+CANDIDATE = f"{_TOKEN_START}{_TOKEN}"
+# Nearly all tokens are mere letters, which need be neither extracted nor given a position.
+UNUSUAL_TOKEN = f"{_TOKEN_START}(?!{_PLAIN_WORD}){_TOKEN}"
 DISCOVERED = "identifier"
 SLOT = "{}"
 
@@ -34,11 +40,12 @@ _GAP = r"[^\p{L}\p{N}]{0,4}"
 
 @dataclass(frozen=True)
 class SeedKind:
-    """A kind of entity that its form alone gives away."""
+    """A kind of entity that its form alone gives away. Texts without its ``mark`` have none."""
 
     name: str
     pattern: str
     is_valid: Callable[[Column], Column]
+    mark: str = ""
 
 
 def _has_byte_parts(address: Column) -> Column:
@@ -61,6 +68,7 @@ BASE_KINDS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         F.isnotnull,
+        mark="@",
     ),
     SeedKind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_byte_parts),
     SeedKind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card_number),
@@ -68,12 +76,13 @@ BASE_KINDS = (
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
         lambda number: count_matches(number, "[0-9]").between(10, 15),
+        mark="+",
     ),
 )
 # Keys and tokens: a long unbroken run that mixes letters and digits, as no word or number does.
 SECRET = SeedKind(
     "secret",
-    r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{32,}+",
+    r"(?<!\w)\w{32,}+",
     lambda run: count_matches(run, "[0-9][A-Za-z]|[A-Za-z][0-9]") >= 3,
 )
 SEED_KINDS = (*BASE_KINDS, SECRET)
@@ -89,9 +98,12 @@ def mentions(text: Column) -> Column:
     they stood alone, such as a card number right after other digits.
     """
     seeds = (
-        _matches(text, kind.pattern, kind.is_valid, rank) for rank, kind in enumerate(SEED_KINDS)
+        F.when(
+            text.contains(kind.mark), _matches(text, kind.pattern, kind.is_valid, rank)
+        ).otherwise(F.array())
+        for rank, kind in enumerate(SEED_KINDS)
     )
-    candidates = _matches(text, CANDIDATE, _is_candidate, KINDS.index(DISCOVERED))
+    candidates = _matches(text, UNUSUAL_TOKEN, _is_candidate, KINDS.index(DISCOVERED))
     found = let(F.sort_array(F.concat(*seeds, candidates)), _without_covered_candidates)
     return let(text_blocks(text), lambda blocks: F.transform(found, _described_in(blocks)))
 
@@ -103,7 +115,7 @@ def leading_cues(text: Column) -> Column:
         pairs = F.transform(units, lambda unit, at: F.concat(F.get(units, at - 1), unit))
         return F.concat(units, pairs)
 
-    return let(F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}++{_GAP}"), 0), with_pairs)
+    return let(F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}+{_GAP}+"), 0), with_pairs)
 
 
 def claims(text: Column, cues: Column) -> Column:

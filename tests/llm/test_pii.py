@@ -7,7 +7,7 @@ from dataclasses import astuple
 import pytest
 from pyspark.sql import functions as F
 
-from inboxframe.llm import pii
+from inboxframe.llm import pii, pii_mentions
 from inboxframe.llm.pii import Bootstrap, discover, find_personal_data, redacted
 from inboxframe.llm.pii_mentions import DISCOVERED, leading_cues, mentions
 from inboxframe.session import settings
@@ -50,6 +50,24 @@ def test_seeds_equal_the_plain_expressions(spark):
     assert not runs_python(found)
 
 
+def test_plain_words_are_passed_over_without_changing_any_mention(spark, monkeypatch):
+    def found():
+        return bag(docs.select("doc_id", F.to_json(mentions(F.col("text")))))
+
+    def refusing(token):
+        return F.when(token == "word", F.raise_error("plain word")).otherwise(is_candidate(token))
+
+    draw, is_candidate = random.Random(1), pii_mentions._is_candidate
+    fragments = [*FRAGMENTS, *"/²𝐀İ", "word", " word ", "well-known", "12 34", "nick_77"]
+    contents = ["".join(draw.choices(fragments, k=length % 30)) for length in range(3000)]
+    docs = texts(spark, None, *contents)
+    with monkeypatch.context() as patch:
+        patch.setattr(pii_mentions, "_is_candidate", refusing)
+        passing_over = found()
+    monkeypatch.setattr(pii_mentions, "UNUSUAL_TOKEN", pii_mentions.CANDIDATE)
+    assert passing_over == found()
+
+
 def test_discoveries_vouch_for_further_patterns(spark):
     docs = texts(spark, *chain_of_evidence())
     once = redactions(docs, Bootstrap(iterations=1))
