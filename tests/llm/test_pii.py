@@ -12,7 +12,7 @@ from inboxframe.llm.pii import Bootstrap, discover, find_personal_data, redacted
 from inboxframe.llm.pii_mentions import DISCOVERED, leading_cues, mentions
 from inboxframe.session import settings
 from tests.llm import brute_force
-from tests.llm.odd_corpus import ODD_ROWS, runs_python, texts
+from tests.llm.odd_corpus import ODD_ROWS, document, documents, runs_python, texts
 from tests.support import AS_IF_LARGE, bag
 
 FRAGMENTS = [
@@ -149,6 +149,22 @@ def test_the_uses_of_a_cue_add_up_over_all_kinds_of_text(spark, monkeypatch):
     assert {text: result[text] for text in expected} == expected
 
 
+def test_cues_are_counted_and_claim_in_rows_with_null_or_repeated_ids(spark):
+    seeds = addresses_after("login: ")
+    expected = {
+        **dict.fromkeys(seeds, [("email", 7, 24)]),
+        "login: ada, 10.0.0.1": [(DISCOVERED, 7, 10), ("ip", 12, 20)],
+        "Login: eve": [(DISCOVERED, 7, 10)],
+        **dict.fromkeys([None, ""], []),
+    }
+    rows = [document(doc_id, text) for doc_id in (None, 1, 1) for text in expected]
+    with settings(spark, AS_IF_LARGE):
+        found = find_personal_data(documents(spark, rows)).collect()
+    assert bag([(row.doc_id, row.text, *row.spans) for row in found]) == bag(
+        [(*row[:2], *expected[row[1]]) for row in rows]
+    )
+
+
 def test_no_generated_key_survives_and_clean_documents_stay(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     result = redactions(docs, Bootstrap())
